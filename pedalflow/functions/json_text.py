@@ -12,23 +12,20 @@ def parse_object(line: ColumnOrName, fields: str) -> Column:
     """A line as a struct of the DDL ``fields``; null unless it is one object that fits them.
 
     ``from_json`` stops at the end of the first value, so it accepts two records run together or a
-    record followed by debris. The line is therefore parsed inside an array, between two seals
-    that hold its own hash: both come back only if exactly one value lies between them.
+    record followed by debris. The line is therefore parsed as the only item of an envelope whose
+    last field must be reached.
     """
-    digest = F.xxhash64(line)
-    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
-    document = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
-    schema = f"items array<struct<{fields}, _seal: bigint>>, fault string"
-    parsed = F.from_json(document, schema, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"})
+    envelope = F.concat(F.lit('{"items":['), line, F.lit('],"whole":true}'))
+    schema = f"items array<struct<{fields}>>, whole boolean, fault string"
+    parsed = F.from_json(envelope, schema, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"})
 
-    def sealed_item(result: Column) -> Column:
+    def only_item(result: Column) -> Column:
         items = result["items"]
-        seals = items["_seal"]
-        intact = (F.size(items) == 3) & (F.get(seals, 0) == digest) & (F.get(seals, 2) == digest)
-        return F.when(result["fault"].isNull() & intact, F.get(items, 1).dropFields("_seal"))
+        intact = result["whole"] & result["fault"].isNull() & (F.size(items) == 1)
+        return F.when(intact, F.get(items, 0))
 
     # Binding the result to a lambda variable guarantees a single parse, also inside a CASE branch.
-    return F.transform(F.array(parsed), sealed_item)[0]
+    return F.transform(F.array(parsed), only_item)[0]
 
 
 def json_integer(value: Column, sql_type: str) -> Column:

@@ -43,10 +43,7 @@ def names_a_month(text: ColumnOrName) -> Column:
 
 def hour_of_day(clock: ColumnOrName) -> Column:
     """The hour of an ``HH:mm:ss`` text, or null unless it begins with two digits."""
-    # The leading 1 stops the cast from accepting a sign or padding, and the range test rejects
-    # anything shorter. Together they are several times cheaper than a pattern match.
-    padded = F.concat(F.lit("1"), F.substring(clock, 1, 2)).try_cast("int")
-    return F.when(padded >= 100, padded - 100)
+    return F.when(as_column(clock).rlike(r"^\d\d"), F.substring(clock, 1, 2).try_cast("int"))
 
 
 def is_night(hour: ColumnOrName) -> Column:

@@ -61,7 +61,6 @@ def _join_up(
     scanned = hashed.select(
         "*",
         F.lead("first").over(ordered).alias("_next"),
-        F.row_number().over(ordered).alias("_place"),
         *(F.sum(name).over(so_far).alias(f"_{name}") for name in summed),
     )
     open_ended = F.expr("following IS NULL AND _next IS NOT NULL")
@@ -69,7 +68,7 @@ def _join_up(
 
     # Only the ends of runs are needed from here: each end knows the first row of the next run, and
     # a run's totals are the difference between the running sums at two ends.
-    ends = scanned.withColumn("_ends", ~extended).where("_ends OR _place = 1")
+    ends = scanned.withColumn("_ends", ~extended).where("_ends OR _length = length")
     handover = F.expr(
         "struct(IF(_ends, _next, first) AS first, _ends AS ended, "
         + ", ".join(f"IF(_ends, _{name}, 0) AS {name}" for name in summed)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.sources import tables
+from pedalflow.sources.snapshots import with_station_fields
 from pedalflow.storage.workspace import work_folder
 from pedalflow.streaming.backfill import backfill, backfill_lines
 from pedalflow.streaming.demand import MonthlyDemand, StationHourlyFlow, WeeklyTopStations
@@ -44,7 +45,7 @@ def stream_weekly_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each station's latest state."""
     job = StationStatus(spark, work_folder(spark, "status"))
-    return backfill(job, [tables.snapshots(spark, data_dir)])
+    return backfill(job, [with_station_fields(tables.snapshots(spark, data_dir), *job.FIELDS)])
 
 
 def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +57,5 @@ def stream_rider_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_low_stock_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rides that leave a station in the hour after it reports low stock."""
     job = LowStockDemand(spark, work_folder(spark, "low-stock"))
-    departures = _trips(spark, data_dir, "start_station")
-    return backfill(job, [tables.snapshots(spark, data_dir), departures])
+    snapshots = with_station_fields(tables.snapshots(spark, data_dir), *job.FIELDS)
+    return backfill(job, [snapshots, _trips(spark, data_dir, "start_station")])

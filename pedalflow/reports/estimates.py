@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from pedalflow.functions.text import trip_file_period
 from pedalflow.functions.times import year_month
 from pedalflow.operators.frequency import sums, value_counts
-from pedalflow.operators.ranking import top_k
 from pedalflow.reports.dayparts import with_daypart
 from pedalflow.sources.trips import HAS_RIDER, HAS_ROUTE, ROUTE, dated_trips, distinct_rides
 from pedalflow.storage.workspace import materialize, materialize_with
 
+# As many equally likely draws as a double can tell apart.
+_LOTS = 2**53
+
 
 def approx_riders_by_station(trips: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Rides and estimated distinct riders per start station and month, and for month ``all``.
@@ -67,18 +69,20 @@ def approx_heavy_routes(trips: DataFrame, one_in: int = 1_000) -> DataFrame:
 
 
 def stratified_trip_sample(trips: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
-    """``size`` rides from each file period and user type, with the ``weight`` that each stands for.
+    """About ``size`` rides per file period and user type, with the ``weight`` each stands for.
 
-    A stratum's rides with the lowest hashes are taken, so the choice is uniform and depends on
-    nothing but the ride ids and the seed. Smaller strata are kept whole.
+    Every ride of a stratum has the same chance, and smaller strata are kept whole. The draw is a
+    hash of the ride id and the seed, so reruns and reordered input choose the same rides.
     """
     stratum = ["period", "user_type"]
     with_period = distinct_rides(trips).withColumn("period", trip_file_period("source_file"))
     rides = materialize(with_period.select("ride_id", *stratum, *ROUTE, "travel_time"))
-    drawn = rides.withColumn("lot", F.xxhash64(F.lit(seed), "ride_id"))
-    sizes = value_counts(rides, *stratum).toDF("of_period", "of_type", "rides")
+    weights = value_counts(rides, *stratum).selectExpr(
+        "period AS of_period", "user_type AS of_type", f"greatest(rides / {size}, 1D) AS weight"
+    )
+    draw = F.pmod(F.xxhash64(F.lit(seed), "ride_id"), _LOTS) / _LOTS
     return (
-        top_k(drawn, stratum, ["lot", "ride_id"], size)
-        .join(sizes, F.expr("period <=> of_period AND user_type <=> of_type"))
-        .selectExpr(*rides.columns, f"greatest(rides / {size}, 1D) AS weight")
+        rides.join(materialize(weights), F.expr("period <=> of_period AND user_type <=> of_type"))
+        .where(draw * F.col("weight") < 1)
+        .select(*rides.columns, "weight")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.functions.text import plain_decimal, station_file_period
+from pedalflow.operators.projection import with_computed
 from pedalflow.sources import files
 from pedalflow.sources.schemas import COORDINATES, STATION_COLUMNS, STATION_LIST, ddl
 
@@ -60,6 +61,12 @@ def _flatten(records: DataFrame) -> DataFrame:
     return flat.withColumns({name: plain_decimal(name) for name in COORDINATES})
 
 
+def with_station_fields(snapshots: DataFrame, *fields: str) -> DataFrame:
+    """The snapshots with only ``id`` and ``fields`` left in their lists; Parquet reads no others."""
+    wanted = [F.col(f"stations.{name}").alias(name) for name in ("id", *fields)]
+    return snapshots.withColumn("stations", F.arrays_zip(*wanted))
+
+
 def listings(snapshots: DataFrame, *fields: str) -> DataFrame:
     """Like :func:`readings`, but with every repeat and each record's ``place`` in its list."""
     return _unnest(_field_lists(snapshots, fields), fields)
@@ -68,20 +75,17 @@ def listings(snapshots: DataFrame, *fields: str) -> DataFrame:
 def readings(snapshots: DataFrame, *fields: str, keep_repeated_polls: bool = False) -> DataFrame:
     """``taken_at, snapshot_id, recency, station`` and ``fields``, once per poll and station.
 
-    ``recency`` is a number that rises in time order. Of a station listed twice in one poll the last entry counts. Both kinds of repeat are removed
-    while a poll is still one row, so only polls are shuffled and never single readings. Callers
-    that are indifferent to repeated polls can skip that shuffle too.
+    ``recency`` is a number that rises in time order. Of a station listed twice in one poll the
+    last entry counts. Repeated polls are removed while each is still one row, so single readings
+    are never shuffled; callers that are indifferent to them can skip that shuffle too.
     """
     polls = _field_lists(snapshots, fields)
     if not keep_repeated_polls:
         polls = polls.dropDuplicates(["snapshot_id"])
-    last_entries_only = F.expr(
-        """CASE WHEN size(array_distinct(station)) = size(station) THEN station
-           ELSE transform(station, (id, place) ->
-               IF(array_contains(slice(station, place + 2, size(station)), id), NULL, id))
-           END"""
-    )
-    return _unnest(polls.withColumn("station", last_entries_only), fields).drop("place")
+    backwards = F.expr("IF(size(array_distinct(station)) < size(station), reverse(station), NULL)")
+    entries = _unnest(with_computed(polls, "backwards", backwards), fields)
+    is_last = "backwards IS NULL OR array_position(backwards, station) = size(backwards) - place"
+    return entries.where(is_last).drop("backwards", "place")
 
 
 def _field_lists(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -91,6 +95,8 @@ def _field_lists(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _unnest(polls: DataFrame, fields: Sequence[str]) -> DataFrame:
-    entries = F.posexplode(F.arrays_zip("station", *fields)).alias("place", "entry")
-    rows = polls.selectExpr("*", _RECENCY).select(*TIME_ORDER, "recency", entries)
-    return rows.select(*TIME_ORDER, "recency", "place", "entry.*").where("station IS NOT NULL")
+    per_poll = [name for name in polls.columns if name not in ("station", *fields)]
+    rows = polls.selectExpr("*", _RECENCY).selectExpr("*", "posexplode(station) AS (place, id)")
+    values = (f"{name}[place] AS {name}" for name in fields)
+    flat = rows.selectExpr(*per_poll, "recency", "place", "id AS station", *values)
+    return flat.where("station IS NOT NULL")

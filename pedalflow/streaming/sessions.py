@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.times import DAY, HOUR, plus_seconds, time_slice
-from pedalflow.operators.frequency import sums
 from pedalflow.sources.trips import HAS_RIDER, dated_trips
 from pedalflow.storage.keyed import UpsertTable
 from pedalflow.streaming.job import StreamJob, cached, near_dates_of
@@ -41,11 +40,11 @@ class RiderSessions(StreamJob):
             F.min("started_at").alias("first_start"),
             F.max("started_at").alias("last_start"),
             F.count("*").alias("rides"),
-            F.sum("travel_time").alias("travel_seconds"),
+            F.expr("coalesce(sum(travel_time), 0) AS travel_seconds"),
         )
         with cached(_with_date(reduced.drop("slice"))) as fragments:
             near = near_dates_of(fragments, days_before=2, days_after=2) | F.isnull("date")
-            stored = self.sessions.read(before=batch_id, where=near)
+            stored = self.sessions.read(before=batch_id, where=near).where("rides > 0")
             pieces = fragments.withColumn("stored", F.lit(False)).unionByName(
                 stored.withColumn("stored", F.lit(True))
             )
@@ -68,7 +67,7 @@ class RiderSessions(StreamJob):
             .agg(
                 F.max("last_start").alias("last_start"),
                 F.expr("sum(IF(blank, 0, rides)) AS rides"),
-                *sums("travel_seconds"),
+                F.expr("sum(IF(blank, 0, travel_seconds)) AS travel_seconds"),
                 F.expr("any(blank OR NOT stored) AS changed"),
             )
             .where("changed")

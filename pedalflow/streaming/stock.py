@@ -17,7 +17,7 @@ from pedalflow.streaming.job import StreamJob, near_dates_of
 class StationStatus(StreamJob):
     """Each station's latest reading, from a stream of snapshots that may come in any order."""
 
-    _FIELDS = ["name", "dock_bikes", "free_bases", "total_bases", "no_available"]
+    FIELDS = ["name", "dock_bikes", "free_bases", "total_bases", "no_available"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -26,7 +26,7 @@ class StationStatus(StreamJob):
         self.status = VersionedFolder(spark, f"{folder}/status", schema)
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
-        return readings(snapshots, *self._FIELDS, keep_repeated_polls=True).drop("recency")
+        return readings(snapshots, *self.FIELDS, keep_repeated_polls=True).drop("recency")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = self.status.latest(before=batch_id).unionByName(batch)
@@ -43,6 +43,8 @@ class LowStockDemand(StreamJob):
     arrives first. Each batch sums along the dates it touched and rewrites the alerts that changed.
     """
 
+    FIELDS = ["dock_bikes", "no_available"]
+
     def __init__(self, spark: SparkSession, folder: str, low: int = 2):
         super().__init__(spark, folder)
         self.low = low
@@ -62,7 +64,7 @@ class LowStockDemand(StreamJob):
 
     def prepare(self, snapshots: DataFrame, trips: DataFrame) -> DataFrame:
         alerts = (
-            readings(snapshots, "dock_bikes", "no_available", keep_repeated_polls=True)
+            readings(snapshots, *self.FIELDS, keep_repeated_polls=True)
             .where(f"no_available = 0 AND dock_bikes BETWEEN 0 AND {self.low}")
             .selectExpr("station", "taken_at AS at", "snapshot_id", "dock_bikes")
         )

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pedalflow.plans.catalog import with_shared_views
 from pedalflow.sources.schemas import TABLES
 
 
@@ -20,8 +22,13 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(query))
 
 
-def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
-    """Require the same columns, types and rows, in any row order and up to floating-point noise."""
+def sql_frame(query: str, data_dir: str) -> pd.DataFrame:
+    """The result of a query that may read the shared views."""
+    return run_sql(with_shared_views(query), data_dir).to_pandas()
+
+
+def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> int:
+    """Require the same columns, types and rows, in any row order, and return the row count."""
     actual, expected = result.toArrow(), run_sql(query, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
@@ -37,3 +44,4 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
             np.testing.assert_allclose(ours, theirs, rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not ours.equals(theirs):
             assert ours.to_pylist() == theirs.to_pylist(), field.name
+    return actual.num_rows
