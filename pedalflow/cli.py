@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pedalflow.loads.feeds import run_yearly_report
 from pedalflow.plans import catalog
 from pedalflow.sources import files
+from pedalflow.storage.workspace import disposable_workspace
 from pedalflow.streaming.ingest import TripIngest
 
 
@@ -56,11 +57,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = catalog.jobs()[arguments.job](_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(50, truncate=40)
+    spark = _session()
+    with disposable_workspace(spark):
+        result = catalog.jobs()[arguments.job](spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(50, truncate=40)
 
 
 def _study(arguments: argparse.Namespace) -> None:

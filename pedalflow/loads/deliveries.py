@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.loads.publish import PUBLISHED_COLUMNS, label_trips
+from pedalflow.operators.frequency import sums
 from pedalflow.sources.schemas import ddl
 from pedalflow.storage.versions import VersionedFolder
 from pedalflow.storage.workspace import materialize_with
@@ -49,8 +50,7 @@ class DeliveryTable:
 
     def summary(self) -> DataFrame:
         """``ride_month, source_file, rides, travel_seconds``: what each delivery put where."""
-        return (
-            self.read()
-            .groupBy("ride_month", "source_file")
-            .agg(F.count("*").alias("rides"), F.expr("coalesce(sum(travel_time), 0) AS travel_seconds"))
+        stored = self.read().withColumnRenamed("travel_time", "travel_seconds")
+        return stored.groupBy("ride_month", "source_file").agg(
+            F.count("*").alias("rides"), *sums("travel_seconds")
         )

@@ -12,9 +12,10 @@ from pedalflow.storage.workspace import materialize_with
 
 def deduplicate(trips: DataFrame) -> DataFrame:
     """One flat row per ride from its latest ``source_file``, with the ``copies`` delivered."""
-    latest = F.expr(f"max_by(struct({', '.join(TRIP_COLUMNS)}, source_file), source_file) AS latest")
+    latest = F.max_by(F.struct(*TRIP_COLUMNS, "source_file"), "source_file").alias("latest")
     # Grouping by the hash as well lets the sort tell apart ids that share a long prefix.
-    rides = trips.groupBy(F.xxhash64("ride_id"), "ride_id").agg(latest, F.count("*").alias("copies"))
+    by_ride = trips.groupBy(F.xxhash64("ride_id"), "ride_id")
+    rides = by_ride.agg(latest, F.count("*").alias("copies"))
     return rides.select("ride_id", "latest.*", "copies")
 
 
@@ -74,7 +75,9 @@ class StationDayCounts(SumTable):
 
     def compared_with(self, version: int) -> DataFrame:
         """``ride_date, station, rides_before, rides``: the counts at a version and now."""
-        then = self.read(before=version + 1).selectExpr(*self.key, "rides AS rides_before", "0 AS rides")
+        then = self.read(before=version + 1).selectExpr(
+            *self.key, "rides AS rides_before", "0 AS rides"
+        )
         now = self.read().selectExpr(*self.key, "0 AS rides_before", "rides")
         both = then.union(now).groupBy(self.key).agg(*sums("rides_before", "rides"))
         return both.where("rides_before > 0 OR rides > 0")

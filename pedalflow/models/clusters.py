@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.operators.frequency import sums, value_counts
@@ -24,17 +24,24 @@ def station_profile_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
     distinct = sorted(row.profile for row in profiles.select("profile").distinct().take(k + 1))
     centres = distinct if len(distinct) <= k else _fit_centres(profiles, k)
 
-    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
-    distances = f"""transform(CAST(array({listed}) AS array<array<double>>), centre ->
-        sqrt(aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)))"""
-    members = profiles.selectExpr("station", "rides", f"{distances} AS distances").selectExpr(
+    measured = profiles.withColumn("distances", _distances_to(centres))
+    members = measured.selectExpr(
         "station",
         "rides",
         "array_position(distances, array_min(distances)) AS centre",
         "array_min(distances) AS distance",
     )
     names = members.groupBy("centre").agg(F.min("station").alias("cluster"))
-    return members.join(F.broadcast(names), "centre").select("station", "rides", "cluster", "distance")
+    named = members.join(F.broadcast(names), "centre")
+    return named.select("station", "rides", "cluster", "distance")
+
+
+def _distances_to(centres: list[list[float]]) -> Column:
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    return F.transform(F.lit(centres).cast("array<array<double>>"), distance)
 
 
 def _hourly_profiles(trips: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """How the weather and the calendar move demand, and what follows from that."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.times import is_weekend
@@ -23,8 +23,8 @@ _INDEX_TERMS = {
 
 # A training day counts half as much for every so many days that it lies in the past.
 _HALF_LIFE_DAYS = 180
-# How many imaginary rides hold a station's weekend rate to its overall rate.
-_WEEKEND_SMOOTHING = 30
+# How many imaginary rides hold a station's weekday and weekend shares to its overall share.
+_SMOOTHING = 30
 
 
 def _finite_weather(weather: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def demand_index(days: DataFrame, weather: DataFrame) -> DataFrame:
         name: F.coalesce(name, F.avg(name).over(same_month), F.lit(default))
         for name, default in zip(_MEASURES, (15.0, 0.0))
     }
-    described = materialize(days.join(_finite_weather(weather), "ride_date", "left").withColumns(filled))
+    measured = days.join(_finite_weather(weather), "ride_date", "left")
+    described = materialize(measured.withColumns(filled))
     fit = fit_linear(described.where("rides > 0"), "ln(rides)", _INDEX_TERMS)
     bounded = F.least(F.greatest(fit.predict(), F.lit(-30)), F.lit(30))
     return described.select("ride_date", F.exp(bounded).alias("index"))
@@ -76,31 +77,45 @@ def forecast_station_demand(
     A station is expected to take its usual share of the city's :func:`demand_index`, with separate
     shares for weekdays and weekends. Later rides appear in ``actual`` and nowhere else.
     """
-    opens, closes = f"DATE '{train_year:04d}-01-01'", f"DATE '{train_year:04d}-12-31'"
-    in_span = f"ride_date BETWEEN {opens} AND DATE '{until}'"
-    counts = materialize(station_day_counts(trips).where(in_span))
-    past = counts.where(f"ride_date <= {closes}")
+    opens, closes = date(train_year, 1, 1), date(train_year, 12, 31)
+    day = F.col("ride_date")
+    counts = materialize(station_day_counts(trips).where(day.between(opens, until)))
+    past = counts.where(day <= closes)
 
-    calendar = trips.sparkSession.sql(f"SELECT explode(sequence({opens}, DATE '{until}')) AS ride_date")
+    calendar = trips.sparkSession.range(1, numPartitions=1).select(_each_date(opens, until))
     city = calendar.join(past.groupBy("ride_date").agg(*sums("rides")), "ride_date", "left")
-    index = demand_index(city, weather).withColumn("weekend", is_weekend("ride_date"))
+    index = demand_index(city, weather)
 
-    recency = f"pow(0.5, datediff({closes}, ride_date) / {_HALF_LIFE_DAYS})"
-    weekday_index, weekend_index = (
-        index.where(f"ride_date <= {closes}")
-        .selectExpr(*(f"sum(IF({kind}, index * {recency}, 0))" for kind in ("NOT weekend", "weekend")))
-        .first()
-    )
-    stations = past.withColumn("weekend", is_weekend("ride_date")).groupBy("station").agg(
-        F.expr(f"sum(IF(weekend, 0, rides * {recency})) AS on_weekdays"),
-        F.expr(f"sum(IF(weekend, rides * {recency}, 0)) AS on_weekends"),
-    )
-    overall = f"((on_weekdays + on_weekends) / {weekday_index + weekend_index!r}D)"
-    share = f"""(IF(weekend, on_weekends, on_weekdays) + {_WEEKEND_SMOOTHING})
-        / (IF(weekend, {weekend_index!r}D, {weekday_index!r}D) + {_WEEKEND_SMOOTHING} / {overall})"""
+    share = F.when(is_weekend(day), F.col("weekend_share")).otherwise(F.col("weekday_share"))
     return (
-        stations.selectExpr("*", f"explode(sequence({closes} + 1, DATE '{until}')) AS ride_date")
+        _station_shares(past, index.where(day <= closes), closes)
+        .select("*", _each_date(closes + timedelta(days=1), until))
         .join(index, "ride_date")
         .join(counts, ["station", "ride_date"], "left")
-        .selectExpr("station", "ride_date", "coalesce(rides, 0) AS actual", f"index * {share} AS predicted")
+        .withColumn("predicted", F.col("index") * share)
+        .selectExpr("station", "ride_date", "coalesce(rides, 0) AS actual", "predicted")
     )
+
+
+def _each_date(first: date, last: date) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("ride_date")
+
+
+def _station_shares(counts: DataFrame, index: DataFrame, today: date) -> DataFrame:
+    """Each station's rides per unit of index, as ``weekday_share`` and ``weekend_share``."""
+    recency = F.pow(0.5, F.datediff(F.lit(today), "ride_date") / _HALF_LIFE_DAYS)
+    kinds = {"weekday": ~is_weekend("ride_date"), "weekend": is_weekend("ride_date")}
+
+    def recent_totals(column: str) -> list[Column]:
+        return [
+            F.sum(F.when(applies, F.col(column) * recency).otherwise(0)).alias(kind)
+            for kind, applies in kinds.items()
+        ]
+
+    exposure = index.agg(*recent_totals("index")).first()
+    overall = (F.col("weekday") + F.col("weekend")) / sum(exposure)
+    shares = {
+        f"{kind}_share": (F.col(kind) + _SMOOTHING) / (exposure[kind] + _SMOOTHING / overall)
+        for kind in kinds
+    }
+    return counts.groupBy("station").agg(*recent_totals("rides")).withColumns(shares)

@@ -33,15 +33,37 @@ def estimate_lost_demand(trips: DataFrame, snapshots: DataFrame, weather: DataFr
             F.hour("started_at").alias("hour"),
         )
     )
+    sample = _polled_demand(snapshots, departures, _expected_demand(departures, weather))
+
+    # One imaginary open hour and one imaginary ride keep thinly polled stations near no loss.
+    unserved = "open_rides / (open_hours + 1) * (polled_hours + 1) - polled_rides"
+    lost = f"departures * greatest({unserved}, 0) / (coalesce(polled_rides, 0) + 1)"
+    totals = departures.groupBy("station").agg(F.sum("rides").alias("departures"))
+    estimates = (
+        totals.join(sample, "station", "full")
+        .fillna({"departures": 0})
+        .selectExpr("station", "departures", "blocked_share", f"round({lost}, 3) AS lost_rides")
+        .selectExpr("*", "departures + lost_rides AS adjusted_rides")
+    )
+    adjusted = ranked(estimates, [], [F.desc("adjusted_rides"), "station"], "adjusted_rank")
+    both = ranked(adjusted, [], [F.desc("departures"), "station"])
+    return both.select(*estimates.columns, "rank", "adjusted_rank")
+
+
+def _polled_demand(snapshots: DataFrame, departures: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per station, its polled hours and their rides: in all, and while it was not blocked.
+
+    ``open_hours`` counts an hour by its demand, relative to the station's average polled hour.
+    """
     polled = (
         station_states(snapshots)
         .selectExpr("station", "date(taken_at) AS ride_date", "hour(taken_at) AS hour", "state")
         .groupBy(_STATION_HOUR)
         .agg(F.expr("avg(int(state IN ('out', 'empty'))) AS blocked"))
     )
-    sample = (
+    return (
         polled.join(departures, _STATION_HOUR, "left")
-        .join(_expected_demand(departures, weather), ["ride_date", "hour"])
+        .join(expected, ["ride_date", "hour"])
         .groupBy("station")
         .agg(
             F.expr("sum(weight * blocked) / sum(weight) AS blocked_share"),
@@ -51,19 +73,6 @@ def estimate_lost_demand(trips: DataFrame, snapshots: DataFrame, weather: DataFr
             F.expr("coalesce(sum(rides) FILTER (WHERE blocked < 1), 0) AS open_rides"),
         )
     )
-    # One imaginary open hour and one imaginary ride keep thinly polled stations near no loss.
-    unserved = "open_rides / (open_hours + 1) * (polled_hours + 1) - polled_rides"
-    lost = f"departures * greatest({unserved}, 0) / (coalesce(polled_rides, 0) + 1)"
-    totals = departures.groupBy("station").agg(F.sum("rides").alias("departures"))
-    estimates = (
-        totals.join(sample, "station", "full")
-        .fillna({"departures": 0})
-        .selectExpr("station", "departures", "blocked_share", f"{lost} AS lost_rides")
-        .selectExpr("*", "departures + lost_rides AS adjusted_rides")
-    )
-    adjusted = ranked(estimates, [], [F.round("adjusted_rides", 6).desc(), "station"])
-    both = ranked(adjusted.withColumnRenamed("rank", "adjusted_rank"), [], [F.desc("departures"), "station"])
-    return both.select(*estimates.columns, "rank", "adjusted_rank")
 
 
 def _expected_demand(departures: DataFrame, weather: DataFrame) -> DataFrame:

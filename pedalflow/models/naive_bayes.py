@@ -1,6 +1,5 @@
 """Naive Bayes over categorical features with any number of values."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,9 +50,10 @@ class NaiveBayes:
             f"ln((n{i} / {prior!r}D + {self.smoothing}D) / ({total} + {self.smoothing}D))"
             for i, prior in enumerate(self.priors)
         )
+        evidence = self.counts.selectExpr("clue", f"array({lifts})")
         scored = rows
         for number, feature in enumerate(self.features):
-            table = self.counts.selectExpr(f"clue AS clue{number}", f"array({lifts}) AS lift{number}")
+            table = evidence.toDF(f"clue{number}", f"lift{number}")
             scored = scored.join(table, F.expr(f"clue{number} = {_clue(number, feature)}"), "left")
         added = [
             " + ".join(f"coalesce(lift{number}[{i}], 0)" for number in range(len(self.features)))
@@ -64,7 +64,7 @@ class NaiveBayes:
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``: per class, a positive number, together summing to 1."""
         classes = range(len(self.priors))
-        odds = [f"{prior!r}D * exp(evidence[{i}]) AS odds{i}" for i, prior in enumerate(self.priors)]
+        odds = [f"{self.priors[i]!r}D * exp(evidence[{i}]) AS odds{i}" for i in classes]
         total = " + ".join(f"odds{i}" for i in classes)
         shares = ", ".join(f"odds{i} / ({total})" for i in classes)
         weighed = self.with_evidence(rows).selectExpr(*rows.columns, *odds)

@@ -51,7 +51,8 @@ def predict_travel_time(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
     line = fit_linear(cells, "observed", _DISTANCE_TERMS).predict()
 
     fitted = cells.withColumn("estimate", line)
-    scored = with_route_metres(rides.where(held_out("ride_id")), points).withColumn("estimate", line)
+    held_back = rides.where(held_out("ride_id"))
+    scored = with_route_metres(held_back, points).withColumn("estimate", line)
     for key in (["rider_group"], ROUTE):
         miss = f"sum(rides * (observed - estimate)) / (sum(rides) + {_DURATION_SMOOTHING})"
         corrections = materialize(fitted.groupBy(key).agg(F.expr(f"{miss} AS correction")))
@@ -64,7 +65,8 @@ def predict_travel_time(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def _corrected(rows: DataFrame, corrections: DataFrame, key: Sequence[str]) -> DataFrame:
     joined = rows.join(corrections, list(key), "left")
-    return joined.withColumn("estimate", F.expr("estimate + coalesce(correction, 0)")).drop("correction")
+    corrected = F.expr("estimate + coalesce(correction, 0)")
+    return joined.withColumn("estimate", corrected).drop("correction")
 
 
 def predict_destination(trips: DataFrame, k: int = 3) -> DataFrame:
@@ -78,7 +80,8 @@ def predict_destination(trips: DataFrame, k: int = 3) -> DataFrame:
         value_counts(rides.where(~held_out("ride_id")), *ROUTE), rides=F.sum("rides")
     )
     ends = routes.groupBy("end_station").agg(F.sum("rides").alias("arrivals"))
-    most_popular = [row.end_station for row in ends.orderBy(F.desc("arrivals"), "end_station").take(k)]
+    busiest = ends.orderBy(F.desc("arrivals"), "end_station").take(k)
+    most_popular = [row.end_station for row in busiest]
 
     votes = routes.selectExpr(
         f"""stack(2, start_station, end_station, double(rides),

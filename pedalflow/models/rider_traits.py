@@ -38,10 +38,14 @@ def infer_user_type(trips: DataFrame) -> DataFrame:
     )
     activity = "IF(rider IS NULL, NULL, least(coalesce(rider_rides, 1), 12))"
     features = [activity, _PACE, _TIME_OF_WEEK, "struct(age, zip IS NULL)"]
-    model = NaiveBayes.fit(described.where("split = 'train'"), "user_type", KNOWN_USER_TYPES, features)
+    training = described.where("split = 'train'")
+    model = NaiveBayes.fit(training, "user_type", KNOWN_USER_TYPES, features)
     likeliest = "int(array_position(evidence, array_max(evidence)))"
     return model.with_evidence(described.where("split <> 'train'")).selectExpr(
-        "ride_id", "split", "user_type", f"element_at(array{KNOWN_USER_TYPES}, {likeliest}) AS predicted"
+        "ride_id",
+        "split",
+        "user_type",
+        f"element_at(array{KNOWN_USER_TYPES}, {likeliest}) AS predicted",
     )
 
 
@@ -69,7 +73,8 @@ def _split_rides(trips: DataFrame, label: str, classes: Sequence[int]) -> DataFr
         "zip": postal_code("zip_code").cast("int"),
     }
     rides = distinct_rides(with_start(trips).withColumns(derived))
-    return materialize(rides.selectExpr("ride_id", "user_type", "age", "travel_time", *ROUTE, *derived))
+    kept = ["ride_id", "user_type", "age", "travel_time", *ROUTE]
+    return materialize(rides.selectExpr(*kept, *derived))
 
 
 def _with_usual_duration(rides: DataFrame) -> DataFrame:

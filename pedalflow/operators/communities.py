@@ -99,7 +99,7 @@ def _move_nodes(ties: DataFrame, members: DataFrame, volume: int, sweep: int) ->
 
 
 def _merge_zones(ties: DataFrame, members: DataFrame, volume: int) -> DataFrame:
-    """Merge each two zones that gain most from one another; ``gain`` sums to the modularity added."""
+    """Merge each two zones that gain most from one another. ``gain`` sums to what that adds."""
     sizes = _zone_sizes(members)
     offers = (
         _pulls(ties, members)
@@ -121,7 +121,8 @@ def _merge_zones(ties: DataFrame, members: DataFrame, volume: int) -> DataFrame:
     favourite = "max(struct(gain, xxhash64(kept, absorbed), kept, absorbed, absorbed_size))"
     favourites = offers.groupBy("zone").agg(F.expr(f"{favourite} AS pair"))
     mutual = favourites.groupBy("pair").count().where("count = 2").select("pair.*")
-    joined = members.select("node", "degree", "zone").join(mutual, F.expr("zone = absorbed"), "left")
+    current = members.select("node", "degree", "zone")
+    joined = current.join(mutual, F.expr("zone = absorbed"), "left")
     return joined.selectExpr(
         "node",
         "degree",

@@ -12,7 +12,7 @@ from pedalflow.operators.ranking import hashed_groups
 
 
 def daily_peak_overlap(spans: DataFrame, start: str, seconds: str) -> DataFrame:
-    """``date, starts, peak, peak_at``: the most spans open at once on each date on which one starts.
+    """``date, starts, peak, peak_at``: the most spans open at once on each date with a start.
 
     A span includes its start, excludes its end, and lasts from one second to one day. It is cut
     at midnight so that dates are independent, and a date is at most 86,400 rows when it is sorted.

@@ -18,9 +18,11 @@ def hashed_groups(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Wind
     return frame.withColumn("_hash", F.xxhash64(*key)), Window.partitionBy("_hash", *key)
 
 
-def ranked(frame: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``rank``, from 1 in each group. A group is sorted by one task, so aggregate first."""
-    return frame.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+def ranked(
+    frame: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName], name: str = "rank"
+) -> DataFrame:
+    """Number each group's rows from 1. A group is sorted by one task, so aggregate first."""
+    return frame.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
 
 
 def top_k(

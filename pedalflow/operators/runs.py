@@ -53,7 +53,7 @@ def find_runs(
 def _join_up(
     pieces: DataFrame, key: Sequence[str], continues: Continues, summed: Sequence[str]
 ) -> DataFrame:
-    """Join neighbouring pieces of each key and slice. A piece that has a ``following`` is closed."""
+    """Join neighbouring pieces of each key and slice. A piece with a ``following`` is closed."""
     hashed, groups = hashed_groups(pieces, [*key, "_slice"])
     ordered = groups.orderBy("first")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

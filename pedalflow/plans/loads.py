@@ -1,6 +1,7 @@
 """Jobs that build a stored table in a new workspace folder and return what it holds."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,42 +15,45 @@ from pedalflow.storage.filesystem import temporary_folder
 from pedalflow.storage.workspace import work_folder, workspace
 
 
-def _landing(spark: SparkSession) -> AbstractContextManager[str]:
-    return temporary_folder(spark, workspace(spark), "landing")
+@contextmanager
+def _restored(lines: DataFrame, **options) -> Iterator[tuple[str, list[str]]]:
+    """Archived lines as files, for the length of a block: their folder and their paths."""
+    spark = lines.sparkSession
+    with temporary_folder(spark, workspace(spark), "landing") as folder:
+        yield folder, files.restore_files(lines, folder, **options)
 
 
 def load_trip_year(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """Restore a year's twelve trip files and load their sound lines as flat trips."""
-    with _landing(spark) as folder:
-        files.restore_files(tables.trip_lines(spark, data_dir), folder, files.monthly_file_names(year))
+    names = files.monthly_file_names(year)
+    with _restored(tables.trip_lines(spark, data_dir), names=names) as (folder, _):
         load = feeds.load_trip_year(spark, folder, year, work_folder(spark, "trips"))
     return load.loaded.drop("start_text")
 
 
 def load_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the station files and load the first station of each readable snapshot."""
-    with _landing(spark) as folder:
-        paths = files.restore_files(tables.snapshot_lines(spark, data_dir), folder)
+    with _restored(tables.snapshot_lines(spark, data_dir)) as (_, paths):
         return feeds.load_station_files(spark, paths, work_folder(spark, "stations")).loaded
 
 
 def yearly_usage_report(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
     """The whole study in one run, from a year's raw trip files to its stored reports."""
-    with _landing(spark) as folder:
-        files.restore_files(tables.trip_lines(spark, data_dir), folder, files.monthly_file_names(year))
+    names = files.monthly_file_names(year)
+    with _restored(tables.trip_lines(spark, data_dir), names=names) as (folder, _):
         return feeds.run_yearly_report(spark, folder, year, work_folder(spark, "study"))
 
 
 def strict_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each trip file all or nothing, and report what became of it."""
-    with _landing(spark) as folder:
-        paths = files.restore_files(tables.trip_lines(spark, data_dir), folder, keep_order=True)
+    with _restored(tables.trip_lines(spark, data_dir), keep_order=True) as (_, paths):
         return feeds.load_whole_files(spark, paths, work_folder(spark, "trips"))
 
 
 def publish_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trips as a typed, labelled table organised by month."""
-    published = publish.publish_trips(tables.trips(spark, data_dir), work_folder(spark, "published"))
+    trips = tables.trips(spark, data_dir)
+    published = publish.publish_trips(trips, work_folder(spark, "published"))
     return published.loaded.drop("source_file")
 
 

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT ride_date AS counted, count(*) AS n FROM dated_trips GROUP BY ALL
 ), calendar AS (
-    SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS ride_date
+    SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE
+               AS ride_date
     FROM (SELECT DISTINCT date_trunc('month', counted) AS first_day FROM counts)
 )
 SELECT ride_date,

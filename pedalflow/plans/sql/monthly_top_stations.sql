@@ -1,7 +1,8 @@
 WITH places AS (
     SELECT ride_month, 12 * year(ride_date) + month(ride_date) AS month_no,
            start_station AS station, count(*) AS rides,
-           row_number() OVER (PARTITION BY ride_month ORDER BY count(*) DESC, start_station)::INT AS rank
+           row_number() OVER (
+               PARTITION BY ride_month ORDER BY count(*) DESC, start_station)::INT AS rank
     FROM dated_trips
     WHERE start_station IS NOT NULL
     GROUP BY ride_month, month_no, start_station

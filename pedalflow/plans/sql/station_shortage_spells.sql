@@ -7,6 +7,7 @@ WITH states AS (
 )
 SELECT station, first(snapshot_id ORDER BY n) AS first_snapshot, state, min(taken_at) AS began_at,
        last(next_at ORDER BY n) AS ended_at, count(*) AS readings
-FROM (SELECT *, n - row_number() OVER (PARTITION BY station, state ORDER BY n) AS island FROM states)
+FROM (SELECT *, n - row_number() OVER (PARTITION BY station, state ORDER BY n) AS island
+      FROM states)
 WHERE state IS NOT NULL
 GROUP BY station, state, island

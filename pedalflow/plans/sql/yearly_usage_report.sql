@@ -2,7 +2,9 @@ WITH loaded AS (
     SELECT *, CASE WHEN hour[1:2] BETWEEN '06' AND '18' THEN 'day' ELSE 'night' END AS part
     FROM loaded_year
 ), by_month AS (
-    SELECT month, count(*) AS n, count(*) / count(DISTINCT day) AS per_day FROM loaded GROUP BY month
+    SELECT month, count(*) AS n, count(*) / count(DISTINCT day) AS per_day
+    FROM loaded
+    GROUP BY month
 )
 SELECT report, daypart, item, count(*) AS rides,
        count(*) / sum(count(*)) OVER (PARTITION BY report, daypart) AS measure

@@ -59,7 +59,7 @@ def monthly_demand(trips: DataFrame) -> DataFrame:
 
 
 def seasonal_demand(trips: DataFrame) -> DataFrame:
-    """``year, season, sum_monthly_avg, share_pct``: each season's score and its part of the year."""
+    """``year, season, sum_monthly_avg, share_pct``: a season's score and its part of the year."""
     seasons = with_share(seasons_from_months(monthly_demand(trips)), "sum_monthly_avg", ["year"])
     # Dropping floating-point noise first lets an exact half go up.
     percent = "round(round(100 * share, 9), 1) AS share_pct"
@@ -119,10 +119,11 @@ def weekday_hour_profile(trips: DataFrame) -> DataFrame:
     hourly = value_counts(
         dated_trips(trips), "user_type", "ride_date", F.hour("started_at").alias("hour")
     )
-    service_days = F.size(F.collect_set("ride_date").over(Window.partitionBy("weekday")))
+    same_weekday = Window.partitionBy("weekday")
     cells = (
         hourly.selectExpr("*", "weekday(ride_date) + 1 AS weekday")
-        .withColumn("service_days", service_days)
+        .withColumn("date_number", F.dense_rank().over(same_weekday.orderBy("ride_date")))
+        .withColumn("service_days", F.max("date_number").over(same_weekday))
         .groupBy("user_type", "weekday", "hour", "service_days")
         .agg(*sums("rides"))
     )
@@ -206,6 +207,7 @@ def station_demand_anomalies(trips: DataFrame, weeks: int = 4, deviations: float
             F.expr(f"sum(IF(weeks_on > 0, rides, 0)) / {weeks} AS expected"),
         )
     )
-    verdict = f"""CASE WHEN pow(rides - expected, 2) <= {deviations**2} * (expected + 1) THEN 'normal'
+    usual = f"pow(rides - expected, 2) <= {deviations**2} * (expected + 1)"
+    verdict = f"""CASE WHEN {usual} THEN 'normal'
                        WHEN rides > expected THEN 'high' ELSE 'low' END"""
     return days.withColumn("verdict", F.expr(verdict))

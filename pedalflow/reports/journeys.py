@@ -15,11 +15,12 @@ RIDER = ["ride_date", "user_day_code"]
 
 
 def ride_chains(trips: DataFrame, max_pause_seconds: int = 600) -> DataFrame:
-    """One row per journey: rides of one rider, each leaving soon after and where the last docked."""
+    """One row per journey: a rider's rides, each leaving soon after and where the last docked."""
 
     def rides_on(before: Column, ride: Column) -> Column:
         pause = ride["starts"] - before["ends"]
-        return (ride["start_station"] == before["end_station"]) & pause.between(0, max_pause_seconds)
+        same_station = ride["start_station"] == before["end_station"]
+        return same_station & pause.between(0, max_pause_seconds)
 
     rides = dated_rides(trips).where(f"{HAS_RIDER} AND travel_time >= 0")
     timed = rides.withColumn("starts", to_seconds("started_at"))

@@ -1,6 +1,6 @@
 """What the feeds contain and what is wrong with them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.json_text import parse_object
@@ -17,6 +17,7 @@ from pedalflow.sources.snapshot_lines import with_station_keys
 from pedalflow.sources.snapshots import first_station, with_file_period
 from pedalflow.sources.trip_lines import check_trip_lines
 from pedalflow.sources.trips import HAS_RIDER, HAS_ROUTE, with_start
+from pedalflow.storage.workspace import materialize
 
 # Each flaw of the scorecard, and the test that a trip without it passes.
 _QUALITY_TESTS = {
@@ -31,30 +32,34 @@ _QUALITY_TESTS = {
 
 def profile_json_keys(lines: DataFrame) -> DataFrame:
     """``key, records, share``: the top-level keys of the ``raw_line`` values that are objects."""
-    is_object = parse_object("raw_line", "_id: string").isNotNull()
-    return _key_usage(with_computed(lines, "keys", F.when(is_object, F.json_object_keys("raw_line"))))
+    return _key_usage(_object_keys(lines, "any")).drop("feed")
 
 
-def profile_station_keys(snapshot_lines: DataFrame) -> DataFrame:
-    """Like :func:`profile_json_keys`, for the objects in the snapshots' station lists."""
-    return _key_usage(with_station_keys(snapshot_lines).selectExpr("explode_outer(station_keys) AS keys"))
+def profile_feeds(trip_lines: DataFrame, snapshot_lines: DataFrame) -> DataFrame:
+    """``feed, key, records, share`` for ``trips``, ``snapshots`` and the ``stations`` they list."""
+    listed = with_station_keys(snapshot_lines)
+    stations = listed.selectExpr("'stations' AS feed", "explode_outer(station_keys) AS keys")
+    lines = _object_keys(trip_lines, "trips").union(_object_keys(snapshot_lines, "snapshots"))
+    return _key_usage(stations.union(lines))
 
 
-def _key_usage(records: DataFrame) -> DataFrame:
-    """Count each key of the non-null ``keys`` lists. A null key, added to all, counts the lists."""
-    layouts = value_counts(records.where("keys IS NOT NULL"), "keys", name="records")
-    mentions = layouts.selectExpr("explode(array_union(keys, array(NULL))) AS key", "records")
-    counts = mentions.groupBy("key").agg(*sums("records"))
-    total = F.max("records").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("records") / total).where("key IS NOT NULL")
+def _object_keys(lines: DataFrame, feed: str) -> DataFrame:
+    is_object = parse_object("raw_line", "_id string").isNotNull()
+    keyed = with_computed(lines, "keys", F.when(is_object, F.json_object_keys("raw_line")))
+    return keyed.select(F.lit(feed).alias("feed"), "keys")
 
 
-def profile_feeds(trip_lines: DataFrame, snapshot_lines: DataFrame) -> DataFrame:
-    """``feed, key, records, share`` for the ``trips``, ``snapshots`` and ``stations`` feeds."""
-    trips = profile_json_keys(trip_lines).selectExpr("'trips' AS feed", "*")
-    snapshots = profile_json_keys(snapshot_lines).selectExpr("'snapshots' AS feed", "*")
-    stations = profile_station_keys(snapshot_lines).selectExpr("'stations' AS feed", "*")
-    return trips.union(snapshots).union(stations)
+def _key_usage(records: DataFrame) -> DataFrame:
+    """Count the keys of each feed's records, by way of the few distinct layouts that they have."""
+    layouts = materialize(value_counts(records.dropna(), "feed", "keys", name="records"))
+    totals = layouts.groupBy("feed").agg(F.sum("records").alias("total"))
+    return (
+        layouts.selectExpr("feed", "explode(array_distinct(keys)) AS key", "records")
+        .groupBy("feed", "key")
+        .agg(*sums("records"))
+        .join(F.broadcast(totals), "feed")
+        .selectExpr("feed", "key", "records", "records / total AS share")
+    )
 
 
 def invalid_trip_records(lines: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def invalid_snapshot_records(lines: DataFrame) -> DataFrame:
 
 
 def first_trip_at_time(lines: DataFrame, year: int, time: str = "18:00:00") -> DataFrame:
-    """The first sound line of a year's trip files that starts at exactly ``time``, as a flat trip."""
+    """The first sound line of a year's trip files that starts at exactly ``time``, flattened."""
     # A line can only hold the time if it spells it out or has escapes, so no other is parsed.
     text = F.col("raw_line")
     candidates = lines.where(F.col("file_name").isin(monthly_file_names(year))).where(
@@ -94,7 +99,7 @@ def station_preview(snapshots: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def rides_by_period(trips: DataFrame) -> DataFrame:
-    """Per file period: its rows, those that belong to an earlier month, and those without a date."""
+    """Per file period: its rows, those that belong to an earlier month, and the undated ones."""
     days = value_counts(with_start(trips), "source_file", "ride_date").withColumns(
         {"period": trip_file_period("source_file"), "ride_month": year_month("ride_date")}
     )
@@ -120,7 +125,9 @@ def snapshots_by_period(snapshots: DataFrame) -> DataFrame:
 
 def trip_quality_by_period(trips: DataFrame) -> DataFrame:
     """Per file period: its rows, how many repeat a ride id, and how many have each flaw."""
-    flaws = [F.expr(f"count_if(({test}) IS NOT TRUE) AS {name}") for name, test in _QUALITY_TESTS.items()]
+    flaws = [
+        F.expr(f"count_if(({test}) IS NOT TRUE) AS {name}") for name, test in _QUALITY_TESTS.items()
+    ]
     return (
         with_start(trips)
         .groupBy(trip_file_period("source_file").alias("period"))

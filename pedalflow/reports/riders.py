@@ -34,7 +34,7 @@ def rides_by_age(trips: DataFrame) -> DataFrame:
 
 
 def daily_riders(trips: DataFrame) -> DataFrame:
-    """Per date and user type: rides, distinct riders, those who rode again, and the keenest's rides.
+    """Per date and user type: rides, riders, repeat riders and the most rides by one rider.
 
     Counting per rider first keeps the distinct count exact without holding a day's codes together.
     """

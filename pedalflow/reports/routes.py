@@ -22,7 +22,8 @@ from pedalflow.storage.workspace import materialize
 
 def route_matrix(trips: DataFrame) -> DataFrame:
     """Per route: rides, share of its origin, rides the other way, and median positive duration."""
-    durations = distribution(trips.where(HAS_ROUTE), ROUTE, F.expr("nullif(greatest(travel_time, 0), 0)"))
+    positive = F.expr("IF(travel_time > 0, travel_time, NULL)")
+    durations = distribution(trips.where(HAS_ROUTE), ROUTE, positive)
     routes = durations.groupBy(ROUTE).agg(
         F.sum("weight").alias("rides"), quantile(0.5).alias("median_seconds")
     )

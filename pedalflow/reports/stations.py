@@ -31,7 +31,7 @@ def _latest_details(station_readings: DataFrame, details: tuple[str, ...]) -> Da
         F.count("*").alias("readings"),
     )
     located = "abs(latitude) <= 90 AND abs(longitude) <= 180"
-    usable = {**{name: f"{name} IS NOT NULL" for name in details}, **dict.fromkeys(COORDINATES, located)}
+    usable = {name: f"{name} IS NOT NULL" for name in details} | dict.fromkeys(COORDINATES, located)
     latest = [
         F.expr(f"max_by({name}, recency) FILTER (WHERE {condition}) AS {name}")
         for name, condition in usable.items()
@@ -65,7 +65,8 @@ def station_history(snapshots: DataFrame) -> DataFrame:
     """Numbered versions of each station's name and size, each valid until the next begins."""
 
     def unchanged(before: Column, reading: Column) -> Column:
-        return (reading["name"] == before["name"]) & (reading["total_bases"] == before["total_bases"])
+        same_name = reading["name"] == before["name"]
+        return same_name & (reading["total_bases"] == before["total_bases"])
 
     tracked = ["name", "total_bases"]
     runs = find_runs(

@@ -22,9 +22,9 @@ def station_states(snapshots: DataFrame) -> DataFrame:
 
 
 def station_availability(snapshots: DataFrame) -> DataFrame:
-    """Per station and month: readings in service, how many were empty or full, and the mean fill."""
+    """Per station and month: readings in service, those empty or full, and the mean fill."""
     working = "activate = 1 AND no_available = 0"
-    credible = "total_bases > 0 AND dock_bikes BETWEEN 0 AND total_bases"
+    fill = "IF(dock_bikes BETWEEN 0 AND total_bases, try_divide(dock_bikes, total_bases), NULL)"
     return (
         readings(snapshots, *_STATE_FIELDS, "total_bases")
         .groupBy("station", F.last_day(F.col("taken_at").cast("date")).alias("month"))
@@ -33,7 +33,7 @@ def station_availability(snapshots: DataFrame) -> DataFrame:
             F.expr(f"count_if({working}) AS in_service"),
             F.expr(f"count_if({working} AND dock_bikes = 0) AS empty_readings"),
             F.expr(f"count_if({working} AND free_bases = 0) AS full_readings"),
-            F.expr(f"avg(IF({working} AND {credible}, dock_bikes / total_bases, NULL)) AS avg_fill"),
+            F.expr(f"avg({fill}) FILTER (WHERE {working}) AS avg_fill"),
         )
         .withColumn("month", year_month("month"))
     )

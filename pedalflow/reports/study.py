@@ -29,11 +29,12 @@ def usage_study(trips: DataFrame) -> DataFrame:
     The trips are taken to be of one year, so a stray date of another year joins the same month.
     """
     months = months_from_days(value_counts(trips, F.lit("any").alias("year"), "month", "day"))
+    seasons, top = seasons_from_months(months), top_stations(trips)
     sections = [
         _rider_mix(trips),
-        top_stations(trips).selectExpr("'top_' || role", "'all'", "string(station)", "rides", "double(rank)"),
+        top.selectExpr("'top_' || role", "'all'", "string(station)", "rides", "double(rank)"),
         months.selectExpr("'month'", "'all'", "month", "rides", "avg_daily_rides"),
-        seasons_from_months(months).selectExpr("'season'", "'all'", "season", "rides", "sum_monthly_avg"),
+        seasons.selectExpr("'season'", "'all'", "season", "rides", "sum_monthly_avg"),
     ]
     return reduce(DataFrame.union, sections)
 

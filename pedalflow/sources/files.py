@@ -41,7 +41,7 @@ def _unescape(name: Column, times: int) -> Column:
 
 
 def read_json(spark: SparkSession, paths: Sequence[str], fields: str) -> DataFrame:
-    """JSON-lines files with the DDL ``fields``. An unreadable line or a missing file is an error."""
+    """JSON-lines files with the DDL ``fields``. A bad line or a missing file is an error."""
     reader = spark.read.schema(fields).options(mode="FAILFAST", **STRICT_SYNTAX)
     return reader.json(list(paths))
 
@@ -52,8 +52,10 @@ def read_lines(spark: SparkSession, paths: Sequence[str], with_position: bool =
     ``with_position`` adds ``split``, which orders the pieces in which a file is read, and
     ``position``, which rises by one from each line of a piece to the next.
     """
+    path = F.col("_metadata.file_path")
     position = [
-        F.expr("struct(_metadata.file_path, _metadata.file_block_start) AS split"),
+        # The length comes first because part numbers outgrow their padding.
+        F.struct(F.octet_length(path), path, "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
     ]
     text = spark.read.text(list(paths), lineSep="\n")

@@ -62,7 +62,7 @@ def _flatten(records: DataFrame) -> DataFrame:
 
 
 def with_station_fields(snapshots: DataFrame, *fields: str) -> DataFrame:
-    """The snapshots with only ``id`` and ``fields`` left in their lists; Parquet reads no others."""
+    """The snapshots with only ``id`` and ``fields`` in their lists; Parquet reads no others."""
     wanted = [F.col(f"stations.{name}").alias(name) for name in ("id", *fields)]
     return snapshots.withColumn("stations", F.arrays_zip(*wanted))
 

@@ -2,11 +2,16 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from pedalflow.storage.filesystem import unique_path
+from pedalflow.storage.filesystem import temporary_folder, unique_path
+
+_disposable: ContextVar[str | None] = ContextVar("disposable_workspace", default=None)
 
 
 def workspace(spark: SparkSession) -> str:
@@ -15,15 +20,29 @@ def workspace(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return _disposable.get() or shared
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalflow-"))
     return context.getCheckpointDir()
 
 
+@contextmanager
+def disposable_workspace(spark: SparkSession) -> Iterator[None]:
+    """Run a block in a new subfolder of the workspace, and remove that subfolder afterwards.
+
+    Results are lazy and may read from it, so write or collect them inside the block.
+    """
+    with temporary_folder(spark, workspace(spark), "run") as folder:
+        token = _disposable.set(folder)
+        try:
+            yield
+        finally:
+            _disposable.reset(token)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the workspace."""
     return unique_path(workspace(spark), purpose)

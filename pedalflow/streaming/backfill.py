@@ -40,7 +40,7 @@ def backfill(job: StreamJob, tables: Sequence[DataFrame], waves: int = 3) -> Dat
 
 
 def backfill_lines(job: StreamJob, lines: DataFrame, waves: int = 3) -> DataFrame:
-    """Restore archived lines as files, let them land in a new job's inbox, and return its result."""
+    """Let archived lines land as files in a new job's inbox, and return its result."""
     spark = job.spark
     with filesystem.temporary_folder(spark, workspace(spark), "backfill") as folder:
         paths = files.restore_files(lines, f"{folder}/held")

@@ -27,7 +27,7 @@ class TripIngest(StreamJob):
         self.table.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        """``period, outcome, lines, travel_seconds``, where the outcome is ``loaded`` or a reason."""
+        """``period, outcome, lines, travel_seconds``; an outcome is ``loaded`` or a reason."""
         loaded, quarantined = self.table.everything()
         lines = loaded.selectExpr("period", "'loaded' AS outcome", "travel_time AS travel_seconds")
         lines = lines.union(quarantined.select(trip_file_period("file_name"), "reason", F.lit(0)))

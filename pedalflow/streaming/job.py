@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+_MAX_LISTED_DATES = 1_000
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in one folder.
@@ -64,9 +66,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def near_dates_of(batch: DataFrame, days_before: int = 0, days_after: int = 0) -> Column:
-    """A filter on ``date`` for the dates in a batch and around them, which Parquet can apply."""
-    touched = [row[0] for row in batch.selectExpr("unix_date(date)").dropna().distinct().collect()]
-    days = sorted({day + shift for day in touched for shift in range(-days_before, days_after + 1)})
-    literals = ", ".join(f"date_from_unix_date({day})" for day in days)
+def near_dates_of(batch: DataFrame, margin_days: int = 0) -> Column:
+    """A filter on ``date`` that keeps at least a batch's dates and those around them.
+
+    Parquet can apply it to skip data. For a batch of very many dates it keeps everything.
+    """
+    touched = batch.selectExpr("unix_date(date)").dropna().distinct().take(_MAX_LISTED_DATES + 1)
+    if len(touched) > _MAX_LISTED_DATES:
+        return F.lit(True)
+    days = {day + shift for (day,) in touched for shift in range(-margin_days, margin_days + 1)}
+    literals = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
     return F.expr(f"date IN ({literals})" if days else "false")

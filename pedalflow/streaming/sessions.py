@@ -32,10 +32,12 @@ class RiderSessions(StreamJob):
         )
 
     def prepare(self, trips: DataFrame) -> DataFrame:
-        return dated_trips(trips.where(HAS_RIDER)).select("user_day_code", "started_at", "travel_time")
+        rides = dated_trips(trips.where(HAS_RIDER))
+        return rides.select("user_day_code", "started_at", "travel_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sliced = batch.groupBy("user_day_code", time_slice("started_at", self.gap_seconds).alias("slice"))
+        gap_slice = time_slice("started_at", self.gap_seconds).alias("slice")
+        sliced = batch.groupBy("user_day_code", gap_slice)
         reduced = sliced.agg(
             F.min("started_at").alias("first_start"),
             F.max("started_at").alias("last_start"),
@@ -43,7 +45,7 @@ class RiderSessions(StreamJob):
             F.expr("coalesce(sum(travel_time), 0) AS travel_seconds"),
         )
         with cached(_with_date(reduced.drop("slice"))) as fragments:
-            near = near_dates_of(fragments, days_before=2, days_after=2) | F.isnull("date")
+            near = near_dates_of(fragments, margin_days=2) | F.isnull("date")
             stored = self.sessions.read(before=batch_id, where=near).where("rides > 0")
             pieces = fragments.withColumn("stored", F.lit(False)).unionByName(
                 stored.withColumn("stored", F.lit(True))
@@ -63,7 +65,8 @@ class RiderSessions(StreamJob):
             "*", f"explode(IF({absorbed}, array(false, true), array(false))) AS blank"
         )
         return (
-            entries.groupBy("user_day_code", F.expr("IF(blank, first_start, session) AS first_start"))
+            entries.withColumn("first_start", F.expr("IF(blank, first_start, session)"))
+            .groupBy("user_day_code", "first_start")
             .agg(
                 F.max("last_start").alias("last_start"),
                 F.expr("sum(IF(blank, 0, rides)) AS rides"),

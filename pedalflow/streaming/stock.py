@@ -79,7 +79,7 @@ class LowStockDemand(StreamJob):
 
         # A new departure can belong to an alert of the day before, but then the alert's whole hour
         # lies within those two dates. So every changed alert is summed over a complete timeline.
-        near = near_dates_of(self.timeline.read([batch_id]), days_before=1, days_after=1)
+        near = near_dates_of(self.timeline.read([batch_id]), margin_days=1)
         events = self.timeline.read(self.timeline.versions(before=batch_id + 1)).where(near)
         summed = sum_ahead(
             events.selectExpr("*", f"int(version = {batch_id}) AS news"),

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from pedalflow.storage.workspace import disposable_workspace
 from tests import messy
 from tests.rows import write_tables
 
@@ -23,7 +24,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with disposable_workspace(session):
+        yield session
 
 
 @pytest.fixture

@@ -47,6 +47,7 @@ ODD_STARTS = [
     "2020-02-29T05:59:59",
     "9000-12-31T23:59:59",
 ]
+ODD_TIME_VALUES = ["2018-01-01T10:00:00", {}, [], {"$date": 5}]
 STATIONS = [1] * 6 + [2, 2, 2, *range(3, 15), 0, -7, 2**63 - 1, -(2**63), None]
 SECONDS = [300] * 5 + [600, 600, 299, 301, 0, 1, 59, 60, -5, 7_200, 7_201, 86_400, 86_401]
 CODES = ["filler"] * 5 + ["a0", "A0", "a0 ", "b1", "c9", "d8", " ", "", None]
@@ -64,7 +65,10 @@ def tables(seed):
         {**_ride(rng, ride["_id"]), "source_file": "201902_Usage_Bikes.json"}
         for ride in rng.sample(rides, 150)
     ]
-    resends = [{**_ride(rng, f"r{rng.randrange(1_400, 1_550):x}"), "resend_id": n} for n in range(200)]
+    resends = [
+        {**_ride(rng, f"r{rng.randrange(1_400, 1_550):x}"), "resend_id": number}
+        for number in range(200)
+    ]
     polls = [_poll(rng, number) for number in rng.sample(range(-50, 500), 150)]
     return {
         "raw_trips": _shuffled(rng, rides + redelivered + rides[:100] + [rides[0]] * 300),
@@ -127,7 +131,8 @@ def _poll(rng, snapshot_id):
     listed = rng.choices([name for name in STATIONS if name != 3] + [99], k=rng.randrange(14))
     records = [_record(rng, name) if rng.random() < 0.95 else None for name in listed]
     at = _moment(rng) + timedelta(microseconds=rng.choice([0, 0, 0, 1, -1]))
-    return snapshot(snapshot_id, records if rng.random() < 0.95 else None, at, rng.choice(STATION_FILES))
+    stations = records if rng.random() < 0.95 else None
+    return snapshot(snapshot_id, stations, at, rng.choice(STATION_FILES))
 
 
 def _lines(rng, named_texts):
@@ -141,7 +146,8 @@ def _lines(rng, named_texts):
 def _broken(rng, line):
     """A deliberately corrupted line, made up for the test."""
     cut = line[: rng.randrange(1, len(line))]
-    return rng.choice(["", "  ", "null", "7", '"text"', f"[{line}]", line * 2, f"{line} x", cut, "{}"])
+    no_objects = ["", "  ", "null", "7", '"text"', f"[{line}]"]
+    return rng.choice([*no_objects, line * 2, f"{line} x", cut, "{}"])
 
 
 def _trip_lines(rng, rides):
@@ -153,7 +159,7 @@ def _trip_lines(rng, rides):
                 trip_line(ride, without=["zip_code"], remark={"zip_code": "1"}, user_type="x"),
                 trip_line(ride, user_type=rng.choice(["1", "", 1.0, True, [1], {}, 2**31])),
                 trip_line(ride, idplug_station=rng.choice([2**31, 2**63])),
-                trip_line(ride, unplug_hourTime=rng.choice(["2018-01-01T10:00:00", {}, [], {"$date": 5}])),
+                trip_line(ride, unplug_hourTime=rng.choice(ODD_TIME_VALUES)),
                 trip_line(ride, zip_code=rng.choice([7001, False, ["a"]])),
                 " " + trip_line(ride).replace("18:00", "\\u00318:00") + " ",
             ]
@@ -180,7 +186,8 @@ def _poll_line(rng, poll):
 
     records = poll["stations"] and [altered(record) for record in poll["stations"]]
     line = json.dumps({"_id": poll["taken_at"].isoformat(), "stations": records})
-    unusable = [_broken(rng, line), '{"error": "timeout"}', '{"stations": {}}', '{"stations": "[]"}']
+    no_lists = ['{"error": "timeout"}', '{"stations": {}}', '{"stations": "[]"}']
+    unusable = [_broken(rng, line), *no_lists]
     return line if rng.random() < 0.8 else rng.choice(unusable)
 
 

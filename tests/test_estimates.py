@@ -27,7 +27,7 @@ def test_rider_estimates_are_close_and_ride_counts_exact(spark, data_dir):
         data_dir,
     )
     found = jobs.approx_riders_by_station(spark, data_dir).toPandas()
-    both = found.merge(exact, "outer", left_on=["station", "ride_month"], right_on=["station", "span"])
+    both = found.rename(columns={"ride_month": "span"}).merge(exact, "outer")
     error = (both.riders - both.truth).abs()
     assert (both.rides == both.n).all()
     assert (error <= np.maximum(0.05 * both.truth, 1)).all()
@@ -62,7 +62,8 @@ def test_a_route_exactly_at_the_threshold_survives_a_flood_of_rare_ones(spark):
 def test_the_sample_keeps_small_strata_whole_and_is_repeatable(spark, data_dir):
     sample = jobs.stratified_trip_sample(spark, data_dir)
     strata = sql_frame(
-        "SELECT period, coalesce(user_type, 99) AS user_type, count(*) AS n FROM rides GROUP BY ALL",
+        """SELECT period, coalesce(user_type, 99) AS user_type, count(*) AS n
+           FROM rides GROUP BY ALL""",
         data_dir,
     )
     drawn = sample.fillna({"user_type": 99}).groupBy("period", "user_type", "weight").count()

@@ -45,7 +45,8 @@ def test_a_missing_month_fails_the_load(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "load, columns", [(feeds.load_trip_files, LOADED_TRIP), (feeds.load_station_files, LOADED_STATION)]
+    "load, columns",
+    [(feeds.load_trip_files, LOADED_TRIP), (feeds.load_station_files, LOADED_STATION)],
 )
 def test_no_files_load_as_an_empty_typed_table(spark, tmp_path, load, columns):
     loaded, quarantined = load(spark, [], str(tmp_path))

@@ -66,7 +66,7 @@ def test_copies_of_a_ride_are_dropped_before_the_shuffle(spark, sample_dir, plan
 
 
 def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):
-    # Spark splits what exceeds five times the median, which a third does only among many partitions.
+    # Spark splits a partition above five times the median; a third is that only among many.
     configure(
         {
             "spark.sql.shuffle.partitions": "64",

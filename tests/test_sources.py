@@ -1,4 +1,4 @@
-"""Reading and checking the feeds. Bad lines are deliberately corrupted and made up for the tests."""
+"""Reading and checking the feeds. The corrupted lines are made up for the tests."""
 
 import json
 import random
@@ -86,7 +86,8 @@ def test_reasons_agree_with_another_json_parser_on_mangled_lines(spark):
         line = rng.choice([line, line, f"{{{repeat}, {line[1:]}", f"{line[:-1]}, {repeat}}}"])
         for _ in range(rng.choice([0, 1, 1, 2])):
             at = rng.randrange(len(line) + 1)
-            line = line[:at] + rng.choice([*"{}[],:\"'\\\t -+.0e", ""]) + line[at + rng.randrange(2) :]
+            noise = rng.choice([*"{}[],:\"'\\\t -+.0e", ""])
+            line = line[:at] + noise + line[at + rng.randrange(2) :]
         lines.append(line)
 
     checked = check_trip_lines(frame(spark, "trip_lines", archived(lines)))
@@ -128,7 +129,8 @@ def test_recency_rises_in_time_order_at_the_extremes(spark):
     moments.append("9999-12-31 23:59:59.999999")
     polls = [snapshot(n, [station(1)], at) for at in moments for n in (-(2**63), 0, 1, 2**63 - 1)]
     read = readings(frame(spark, "station_snapshots", polls), keep_repeated_polls=True)
-    numbers = [row.recency for row in read.orderBy("taken_at", "snapshot_id").select("recency").collect()]
+    in_time_order = read.orderBy("taken_at", "snapshot_id").select("recency")
+    numbers = [row.recency for row in in_time_order.collect()]
     assert numbers == sorted(set(numbers)) and len(numbers) == len(polls)
 
 

@@ -1,12 +1,13 @@
 """The workspace, versioned folders and keyed tables."""
 
+from contextvars import Context
 from types import SimpleNamespace
 
 import pytest
 
 from pedalflow.storage import filesystem, keyed
 from pedalflow.storage.versions import VersionedFolder
-from pedalflow.storage.workspace import materialize, workspace
+from pedalflow.storage.workspace import disposable_workspace, materialize, workspace
 from tests.rows import tuples
 
 
@@ -18,10 +19,13 @@ def session_without_checkpoint_dir(master):
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
-def test_intermediate_results_are_files_in_the_workspace(spark):
-    stored = materialize(spark.range(5))
-    assert stored.count() == 5
-    assert all(workspace(spark).removeprefix("file:") in path for path in stored.inputFiles())
+def test_intermediate_results_are_files_in_the_workspace_and_go_with_it(spark):
+    kept = materialize(spark.range(3))
+    with disposable_workspace(spark):
+        paths = materialize(spark.range(5)).inputFiles()
+    assert paths and all(workspace(spark).removeprefix("file:") in path for path in paths)
+    assert not any(filesystem.exists(spark, path) for path in paths)
+    assert kept.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -32,7 +36,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_a_local_session_gets_one_folder_of_its_own():
     session = session_without_checkpoint_dir("local[2]")
-    assert workspace(session) == workspace(session) == session.sparkContext.getCheckpointDir()
+    first, second = (Context().run(workspace, session) for _ in range(2))
+    assert first == second == session.sparkContext.getCheckpointDir()
 
 
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):

@@ -55,14 +55,16 @@ def test_scrambled_rows_and_a_replayed_batch_change_nothing(
     tables, output, waves = messy.tables(seed=2), str(tmp_path / "job"), 4
     for wave in range(waves):
         for table in inputs:
-            rows.write_table(tmp_path / table / f"{wave}.parquet", table, tables[table][wave::waves])
+            arriving = tables[table][wave::waves]
+            rows.write_table(tmp_path / table / f"{wave}.parquet", table, arriving)
         streams = [open_stream(spark, tmp_path, table) for table in inputs]
         if wave == 1:
             stop_before_the_batch_is_recorded(kind(spark, output), streams)
         else:
             kind(spark, output).catch_up(*streams)
     data_dir = rows.write_tables(tmp_path / "whole", **tables)
-    assert assert_matches_sql(kind(spark, output).result(), catalog.equivalent_sql()[name], data_dir)
+    result = kind(spark, output).result()
+    assert assert_matches_sql(result, catalog.equivalent_sql()[name], data_dir) > 0
 
 
 def test_ingest_takes_each_line_once_across_a_stop(spark, tmp_path):
