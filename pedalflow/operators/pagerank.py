@@ -1,49 +1,59 @@
 """Weighted PageRank as repeated joins and sums."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.storage.workspace import materialize, materialize_with
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 5
+
+# The multiple of the last change that best cancels what is left to converge (Aitken's method).
+_CHANGE, _BEND = "(score - previous)", "(score - 2 * previous + earlier)"
+_LEAP = f"coalesce(try_divide(-sum({_CHANGE} * {_BEND}), sum({_BEND} * {_BEND})), 0)"
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``node, score`` for the graph of ``src, dst, weight``, with scores that sum to 1.
 
     A node without outgoing edges shares its score among all nodes. Iteration stops when one step
-    moves less than ``tolerance`` of the total score, which a damping below 1 guarantees.
+    moves less than ``tolerance`` of the total score. Extrapolating between passes about halves the
+    steps on a graph of loosely joined districts; it is skipped after a pass that gained too little,
+    and plain steps always converge.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (src, weight)")
-    nodes = ends.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    totals = {"mass": F.sum("score"), "stranded": F.expr("sum(IF(outflow = 0, score, 0))")}
-    scores, state = materialize_with(nodes.withColumn("score", F.lit(1.0)), **totals)
-    if not state["mass"]:
-        return scores.selectExpr("src AS node", "score")
-    node_count = state["mass"]
+    nodes, graph = materialize_with(
+        ends.groupBy("src").agg(F.sum("weight").alias("outflow")),
+        dead_ends=F.expr("coalesce(avg(int(outflow = 0)), 0)"),
+    )
 
     # A loop of weight zero on every node carries the node's own row through each aggregation.
-    shares = edges.join(scores, "src").selectExpr("src", "dst", "weight / outflow", "false")
-    loops = scores.selectExpr("src", "src AS dst", "0D AS share", "true AS own")
+    loops = nodes.selectExpr("src AS node", "src AS dst", "0D AS share", "true AS own")
+    shares = edges.join(nodes, "src").selectExpr("src", "dst", "weight / outflow", "false")
     moves = materialize(loops.union(shares))
-    kept = [
+
+    # What all nodes receive alike is held fixed. That only scales the result, which is normalised
+    # at the end, and saves a global sum per step.
+    even = 1 - damping + damping * graph["dead_ends"]
+    step = [
+        F.expr(f"{even}D + {damping}D * sum(score * share) AS score"),
         F.expr("sum(IF(own, score, 0)) AS previous"),
-        F.expr("sum(IF(own, outflow, 0)) AS outflow"),
+        F.expr("sum(IF(own, previous, 0)) AS earlier"),
     ]
 
+    scores, least_moved = nodes.selectExpr("src AS node", "1D AS score", "1D AS previous"), math.inf
     while True:
-        # What all nodes receive alike is held fixed within a pass. That only scales the fixed
-        # point, and saves a global sum per step.
-        even = ((1 - damping) * state["mass"] + damping * state["stranded"]) / node_count
-        received = F.expr(f"{even}D + {damping}D * sum(score * share) AS score")
         for _ in range(_STEPS_PER_PASS):
-            step = moves.join(scores, "src").groupBy("dst").agg(received, *kept)
-            scores = step.withColumnRenamed("dst", "src")
+            scores = moves.join(scores, "node").groupBy(F.expr("dst AS node")).agg(*step)
         scores, state = materialize_with(
-            scores, moved=F.expr("sum(abs(score - previous))"), **totals
+            scores, total=F.sum("score"), moved=F.expr(f"sum(abs({_CHANGE}))"), leap=F.expr(_LEAP)
         )
-        if state["moved"] <= tolerance * state["mass"]:
-            return scores.selectExpr("src AS node", f"score / {state['mass']}D AS score")
+        if not state["moved"] or state["moved"] <= tolerance * state["total"]:
+            return scores.select("node", (F.col("score") / state["total"]).alias("score"))
+        if state["moved"] < damping * least_moved:
+            least_moved = state["moved"]
+            scores = scores.withColumn("score", F.col("score") + state["leap"] * F.expr(_CHANGE))

@@ -22,16 +22,16 @@ def _cell(side: str) -> Column:
     return F.expr(f"struct({', '.join(f'floor(point.{a} / ({side})) AS {a}' for a in AXES)})")
 
 
-def _cells_around(frame: DataFrame, steps: int) -> DataFrame:
-    """Repeat each row for every ``near_cell`` at most ``steps`` from its ``cell`` on each axis."""
+def _cells_within(frame: DataFrame, reach: str, side: str) -> DataFrame:
+    """Repeat each row for every ``near_cell`` within ``reach`` of its point along each axis."""
     for axis in AXES:
-        span = f"sequence(cell.{axis} - {steps}, cell.{axis} + {steps})"
-        frame = frame.selectExpr("*", f"explode({span}) AS {axis}")
+        low, high = (f"floor((point.{axis} {sign} {reach}) / ({side}))" for sign in "-+")
+        frame = frame.selectExpr("*", f"explode(sequence({low}, {high})) AS {axis}")
     return frame.withColumn("near_cell", F.struct(*AXES)).drop(*AXES)
 
 
 def _metres_apart() -> Column:
-    return F.round(great_circle_metres("point", "near_point")).cast("int")
+    return F.floor(great_circle_metres("point", "near_point") + 0.5).cast("int")
 
 
 def nearest_neighbours(points: DataFrame, k: int, max_metres: int) -> DataFrame:
@@ -54,19 +54,19 @@ def nearest_neighbours(points: DataFrame, k: int, max_metres: int) -> DataFrame:
     filled = targets.groupBy("level", "cell").count().where(f"count > {k} OR level = 0")
 
     # The extra metre takes in the points that tie with the last neighbour in whole metres.
-    reach = f"min(sqrt(3) * {side}) + 1"
     searches = (
         on_every_level(points)
         .join(filled, ["level", "cell"], "left_semi")
         .groupBy("id", "point")
-        .agg(F.expr(f"int(greatest(floor(log2({widest} / ({reach}))), 0)) AS level"))
+        .agg(F.expr(f"least(min(sqrt(3) * {side}) + 1, {widest}) AS reach"))
+        .withColumn("level", F.expr(f"int(log2({widest} / reach))"))
     )
-    candidates = _cells_around(searches.withColumn("cell", _cell(side)), 1).join(
+    candidates = _cells_within(searches, "reach", side).join(
         targets.selectExpr("level", "cell AS near_cell", "id AS neighbour", "point AS near_point"),
         ["level", "near_cell"],
     )
-    in_range = candidates.select("id", "neighbour", _metres_apart().alias("metres")).where(
-        f"id <> neighbour AND metres <= {max_metres}"
+    in_range = candidates.withColumn("metres", _metres_apart()).where(
+        f"id <> neighbour AND metres <= least(reach, {max_metres})"
     )
     nearest = top_k(in_range, ["id"], ["metres", "neighbour"], k)
     return nearest.select("id", "rank", "neighbour", "metres")
@@ -88,7 +88,7 @@ def proximity_groups(points: DataFrame, max_metres: int) -> DataFrame:
     spots = members.select("cell", "point").distinct()
     gap = " + ".join(f"pow(greatest(min_{a} - point.{a}, point.{a} - max_{a}, 0), 2)" for a in AXES)
     approaches = (
-        _cells_around(spots.join(leaders, "cell"), math.ceil(reach / side))
+        _cells_within(spots.join(leaders, "cell"), f"{reach}D", f"{side}D")
         .join(cells.withColumnsRenamed({"cell": "near_cell", "node": "near_node"}), "near_cell")
         .where(f"node > near_node AND sqrt({gap}) <= {reach}")
     )

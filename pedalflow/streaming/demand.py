@@ -10,7 +10,7 @@ from pedalflow.reports.popularity import busiest_first
 from pedalflow.sources.trips import ROUTE, dated_trips, station_events
 from pedalflow.storage.keyed import SumTable
 from pedalflow.storage.versions import VersionedFolder
-from pedalflow.streaming.job import StreamJob, cached, near_dates_of
+from pedalflow.streaming.job import StreamJob, near_dates_of
 
 
 class MonthlyDemand(StreamJob):
@@ -20,6 +20,7 @@ class MonthlyDemand(StreamJob):
     """
 
     output_mode = "complete"
+    state_partitions = 2
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -54,9 +55,10 @@ class WeeklyTopStations(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = 10):
+    def __init__(self, spark: SparkSession, folder: str, k: int = 10, state_partitions: int = 8):
         super().__init__(spark, folder)
         self.k = k
+        self.state_partitions = state_partitions
         schema = "window_start date, rank int, station bigint, rides bigint"
         self.leaders = VersionedFolder(spark, f"{folder}/leaders", schema)
 
@@ -110,12 +112,11 @@ class StationHourlyFlow(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            earlier = self.accepted.read(self.accepted.versions(before=batch_id))
-            unseen = arrived.dropDuplicates(self._IDENTITY).join(
-                earlier.where(near_dates_of(arrived)), self._IDENTITY, "left_anti"
-            )
-            self.accepted.write(unseen, batch_id)
+        earlier = self.accepted.read(self.accepted.versions(before=batch_id))
+        unseen = batch.dropDuplicates(self._IDENTITY).join(
+            earlier.where(near_dates_of(batch)), self._IDENTITY, "left_anti"
+        )
+        self.accepted.write(unseen, batch_id)
         events = station_events(self.accepted.read([batch_id]))
         hours = events.groupBy("station", hour_start("at").alias("hour_start"))
         self.flow.commit(hours.agg(*sums("departures", "arrivals")), batch_id)

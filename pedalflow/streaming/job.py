@@ -1,13 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_LISTED_DATES = 1_000
 
 
@@ -20,6 +19,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Spark opens one state store per shuffle partition in every batch, and the checkpoint fixes
+    # their number for good. A job with state therefore sizes it, rather than the session.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -39,14 +42,23 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as ``1 minute``, or until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
@@ -57,15 +69,6 @@ class StreamJob(ABC):
             query.stop()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame that one batch uses several times, and release it afterwards."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def near_dates_of(batch: DataFrame, margin_days: int = 0) -> Column:
     """A filter on ``date`` that keeps at least a batch's dates and those around them.
 

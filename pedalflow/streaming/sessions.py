@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.times import DAY, HOUR, plus_seconds, time_slice
 from pedalflow.sources.trips import HAS_RIDER, dated_trips
 from pedalflow.storage.keyed import UpsertTable
-from pedalflow.streaming.job import StreamJob, cached, near_dates_of
+from pedalflow.streaming.job import StreamJob, near_dates_of
 
 
 class RiderSessions(StreamJob):
@@ -33,24 +33,21 @@ class RiderSessions(StreamJob):
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         rides = dated_trips(trips.where(HAS_RIDER))
-        return rides.select("user_day_code", "started_at", "travel_time")
+        return rides.selectExpr("user_day_code", "started_at", "travel_time", "ride_date AS date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         gap_slice = time_slice("started_at", self.gap_seconds).alias("slice")
-        sliced = batch.groupBy("user_day_code", gap_slice)
-        reduced = sliced.agg(
+        fragments = batch.groupBy("user_day_code", gap_slice).agg(
             F.min("started_at").alias("first_start"),
             F.max("started_at").alias("last_start"),
             F.count("*").alias("rides"),
             F.expr("coalesce(sum(travel_time), 0) AS travel_seconds"),
+            F.lit(False).alias("stored"),
         )
-        with cached(_with_date(reduced.drop("slice"))) as fragments:
-            near = near_dates_of(fragments, margin_days=2) | F.isnull("date")
-            stored = self.sessions.read(before=batch_id, where=near).where("rides > 0")
-            pieces = fragments.withColumn("stored", F.lit(False)).unionByName(
-                stored.withColumn("stored", F.lit(True))
-            )
-            self.sessions.commit(_with_date(self._changes(pieces)), batch_id)
+        near = near_dates_of(batch, margin_days=2) | F.isnull("date")
+        stored = self.sessions.read(before=batch_id, where=near).where("rides > 0").drop("date")
+        pieces = fragments.drop("slice").unionByName(stored.withColumn("stored", F.lit(True)))
+        self.sessions.commit(_with_date(self._changes(pieces)), batch_id)
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The sessions that hold a new fragment, and a blank for each stored one they absorb."""
