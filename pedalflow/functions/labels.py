@@ -15,7 +15,7 @@ SEASONS = ("winter", "spring", "summer", "autumn")
 
 
 def _label(names: tuple[str, ...], position: Column) -> Column:
-    return F.get(F.expr(f"array{names}"), position)
+    return F.get(F.lit(list(names)), position)
 
 
 def user_type_label(code: ColumnOrName) -> Column:
@@ -35,5 +35,5 @@ def month_label(month: ColumnOrName) -> Column:
 
 def season(month: ColumnOrName) -> Column:
     """The season of a month. Seasons are calendar quarters, so March is winter."""
-    by_month = tuple(name for name in SEASONS for _ in range(3))
-    return _label(by_month, as_column(month).try_cast("int") - 1)
+    quarter = F.ceil(as_column(month).try_cast("int") / 3).cast("int")
+    return _label(SEASONS, quarter - 1)

@@ -48,12 +48,12 @@ def hour_of_day(clock: ColumnOrName) -> Column:
 
 def is_night(hour: ColumnOrName) -> Column:
     """Whether an hour number lies in the night, which lasts from 19:00 to 05:59."""
-    return F.array_contains(F.expr(f"array{NIGHT_HOURS}"), as_column(hour))
+    return as_column(hour).isin(*NIGHT_HOURS)
 
 
 def daypart(hour: ColumnOrName) -> Column:
     """``day`` or ``night`` for an hour number; null for a null hour."""
-    return F.get(F.expr(f"array{DAYPARTS}"), is_night(hour).cast("int"))
+    return F.get(F.lit(list(DAYPARTS)), is_night(hour).cast("int"))
 
 
 def is_weekend(time: ColumnOrName) -> Column:

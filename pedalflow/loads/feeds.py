@@ -9,6 +9,7 @@ from pedalflow.loads.screened import LOADED_STATION, LOADED_TRIP, Screened, Scre
 from pedalflow.operators.frequency import sums, value_counts
 from pedalflow.reports.study import STUDY_SCHEMA, usage_study
 from pedalflow.sources import files
+from pedalflow.sources.schemas import ddl
 from pedalflow.sources.snapshot_lines import check_snapshot_lines
 from pedalflow.sources.trip_lines import check_trip_lines
 from pedalflow.storage.versions import VersionedFolder
@@ -62,10 +63,10 @@ def load_whole_files(spark: SparkSession, paths: Sequence[str], output: str) ->
     verdicts = materialize(_file_verdicts(held))
 
     accepted = held.join(verdicts.where("bad_lines = 0"), "file_name", "left_semi")
-    table = ScreenedTable(spark, output, LOADED_TRIP)
-    table.write(accepted.withColumn("raw_line", F.lit("")))
+    table = VersionedFolder(spark, output, ddl({**LOADED_TRIP, "file_name": "string"}))
+    table.write(accepted.selectExpr(*LOADED_TRIP, "file_name"))
 
-    delivered = value_counts(table.folder.latest(), "file_name", name="loaded_rows")
+    delivered = value_counts(table.latest(), "file_name", name="loaded_rows")
     return verdicts.join(delivered, "file_name", "left").selectExpr(
         "file_name",
         "IF(bad_lines = 0, 'loaded', 'refused') AS status",

@@ -27,6 +27,8 @@ class RideTable(UpsertTable):
 
     def create(self, rides: DataFrame) -> None:
         """Store the first state from rows with distinct ``ride_id``, unless the table exists."""
+        if self.folder.versions():
+            return
         fields = [name for name in rides.columns if name != "ride_id"]
         marks = ["'kept' AS status", "bigint(NULL) AS resend_id"]
         self.commit(rides.selectExpr("ride_id", *marks, *fields), version=0)

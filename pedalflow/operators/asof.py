@@ -1,13 +1,12 @@
 """The as-of join: what was last known about a key when an event happened."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions.times import DAY, time_slice
-from pedalflow.operators.ranking import latest_per_key
-from pedalflow.storage.workspace import materialize
+from pedalflow.operators.ranking import hashed_groups, latest_per_key
+from pedalflow.operators.slices import ROWS_PER_SLICE, slice_large_groups
+
+_ORDER = ["_time", "_is_event", "_serial"]
 
 
 def asof_join(
@@ -16,69 +15,49 @@ def asof_join(
     *,
     key: str,
     event_time: str,
-    state_order: Sequence[str],
-    events_per_task: int = 500_000,
+    event_id: str,
+    state_time: str,
+    state_serial: str,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Give each event the columns of its key's latest state at or before it, else nulls.
 
-    ``state_order`` is the time of a state followed by tie-breakers. Times are never null, states
-    have no null key, and the frames share no column but the key.
+    Of states with equal times, the one with the greater whole number ``state_serial`` is later.
+    Times are never null, states have no null key, and the frames share no column but the key.
 
-    No event is paired with more than one state. Both sides are sorted together, one key and day
-    at a time, and each day is seeded with the state it opened with. A day with more than
-    ``events_per_task`` events is dealt into lanes, and its states are repeated in every lane.
+    No event is ever paired with more than one state: both sides are sorted into one timeline. A
+    long timeline is cut into slices, each seeded with the state in which the earlier ones ended.
     """
     fields = [name for name in states.columns if name != key]
-    day = [key, "_day"]
-    asked = materialize(_by_day(events, key, event_time))
-    known = _by_day(states, key, state_order[0]).select(
-        *day,
-        "_group",
-        "_time",
-        F.struct(*state_order, *(n for n in fields if n not in state_order)).alias("_state"),
+    asked = events.withColumns(
+        {"_time": F.col(event_time), "_is_event": F.lit(True), "_serial": F.xxhash64(event_id)}
     )
+    known = states.select(key, state_time, F.lit(False), state_serial, F.struct(*fields))
+    timeline = asked.unionByName(known.toDF(key, *_ORDER, "_state"), allowMissingColumns=True)
 
-    load = asked.groupBy("_group").agg(F.ceil(F.count("*") / events_per_task).alias("_lanes"))
-    crowded = materialize(load.where("_lanes > 1"))
-    lanes = F.expr("coalesce(_lanes, 1)")
-    dealt = asked.join(crowded, "_group", "left").withColumn(
-        "_lane", F.pmod(F.xxhash64(*events.columns), lanes)
-    )
-    repeated = (
-        known.unionByName(_opening_states(asked, known, key), allowMissingColumns=True)
-        .join(crowded, "_group", "left")
-        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    )
+    sliced, was_cut = slice_large_groups(timeline, [key], _ORDER, rows_per_slice)
+    if was_cut:
+        sliced = sliced.unionByName(_seeds(sliced, key), allowMissingColumns=True)
 
-    timeline = Window.partitionBy("_group", "_lane", *day).orderBy(
-        F.asc_nulls_first("_time"), F.asc_nulls_last("_state")
-    )
+    hashed, groups = hashed_groups(sliced, [key, "_slice"])
+    so_far = groups.orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        dealt.unionByName(repeated, allowMissingColumns=True)
-        .withColumn("_match", _last_state(timeline))
-        .where("_state IS NULL")
-        .select(*events.columns, *(f"_match.{name}" for name in fields))
+        hashed.withColumn("_match", F.last("_state", ignorenulls=True).over(so_far))
+        .where("_is_event")
+        .select(*events.columns, "_match.*")
     )
 
 
-def _by_day(frame: DataFrame, key: str, time: str) -> DataFrame:
-    timed = frame.withColumns({"_time": F.col(time), "_day": time_slice(time, DAY)})
-    return timed.withColumn("_group", F.xxhash64(key, "_day"))
+def _seeds(sliced: DataFrame, key: str) -> DataFrame:
+    """Hand each slice's last state on, as far as the next slice that has a state of its own.
 
-
-def _opening_states(asked: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """For each key and day with an event, the last state of any earlier day, without a time."""
-    days = asked.select(key, "_day", "_group").distinct()
-    closing = latest_per_key(known, [key, "_day"], ["_state"]).drop("_time")
-    calendar = Window.partitionBy(key).orderBy("_day", F.asc_nulls_first("_state"))
+    A seed has no time, and so sorts ahead of everything in its slice.
+    """
+    handing_on = sliced.where("NOT _is_event AND _slice < _last_slice")
+    closing = latest_per_key(handing_on, [key, "_slice"], _ORDER)
+    next_closing = F.lead("_slice").over(Window.partitionBy(key).orderBy("_slice"))
     return (
-        days.unionByName(closing, allowMissingColumns=True)
-        .withColumn("_opening", _last_state(calendar))
-        .where("_state IS NULL AND _opening IS NOT NULL")
-        .selectExpr(key, "_day", "_group", "_opening AS _state")
+        closing.withColumn("_until", F.coalesce(next_closing, "_last_slice"))
+        .where("_slice < _until")
+        .selectExpr(key, "explode(sequence(_slice + 1, _until)) AS _slice", "_state")
     )
-
-
-def _last_state(order: WindowSpec) -> Column:
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last("_state", ignorenulls=True).over(so_far)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.operators.ranking import hashed_groups
+from pedalflow.operators.slices import slice_large_groups
 
 Continues = Callable[[Column, Column], Column]
 
@@ -15,7 +16,7 @@ def find_runs(
     *,
     key: Sequence[str],
     order: Sequence[str],
-    slice_by: Column,
+    slice_by: Column | int,
     first: Sequence[str],
     last: Sequence[str],
     continues: Continues,
@@ -31,12 +32,19 @@ def find_runs(
     of ``totals``, which must not be null.
 
     Runs are found within slices of a key, and then only the first and last run of each slice
-    meet to be joined up. ``slice_by`` must not fall as ``order`` rises; a time bucket is typical.
+    meet to be joined up. ``slice_by`` is either an expression that never falls as ``order`` rises,
+    such as a time bucket, or a number of rows for :func:`.slices.slice_large_groups`.
     """
+    if isinstance(slice_by, Column):
+        sliced, was_cut = frame.withColumn("_slice", slice_by), True
+    else:
+        sliced, was_cut = slice_large_groups(frame, key, order, slice_by)
+
+    # Each row begins as a piece of its own, with nothing known to follow it.
     head = F.struct(*order, *first)
-    rows = frame.select(
+    rows = sliced.select(
         *key,
-        slice_by.alias("_slice"),
+        "_slice",
         head.alias("first"),
         F.struct(*last).alias("last"),
         F.when(F.lit(False), head).alias("following"),
@@ -44,9 +52,11 @@ def find_runs(
         *totals,
     )
     summed = ["length", *totals]
-    pieces = _join_up(rows, key, continues, summed)
-    enclosed = F.expr("IF(_leads_slice OR following IS NULL, NULL, _slice)")
-    runs = _join_up(pieces.withColumn("_slice", enclosed), key, continues, summed)
+    runs = _join_up(rows, key, continues, summed)
+    if was_cut:
+        # The pieces at the edges of a key's slices move to one shared slice. The others are final.
+        regrouped = F.expr("IF(_leads_slice OR following IS NULL, NULL, _slice)")
+        runs = _join_up(runs.withColumn("_slice", regrouped), key, continues, summed)
     return runs.drop("_slice", "_leads_slice")
 
 
@@ -66,8 +76,8 @@ def _join_up(
     open_ended = F.expr("following IS NULL AND _next IS NOT NULL")
     extended = (open_ended & continues(F.col("last"), F.col("_next"))).eqNullSafe(True)
 
-    # Only the ends of runs are needed from here: each end knows the first row of the next run, and
-    # a run's totals are the difference between the running sums at two ends.
+    # Only a slice's first piece and the ends of runs are needed from here. Each end knows how the
+    # next run begins, and a run's totals are the difference between the running sums at two ends.
     ends = scanned.withColumn("_ends", ~extended).where("_ends OR _length = length")
     handover = F.expr(
         "struct(IF(_ends, _next, first) AS first, _ends AS ended, "

@@ -23,7 +23,10 @@ def night_ride_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_day_night(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat trips, each marked as belonging to the day set or the night set."""
+    """The flat trips, each marked as belonging to the day set or the night set.
+
+    ``dayparts.day_trips`` and ``dayparts.night_trips`` give either set on its own.
+    """
     return dayparts.with_daypart(tables.trips(spark, data_dir)).selectExpr("daypart", *TRIP_COLUMNS)
 
 

@@ -37,7 +37,7 @@ def ride_count(trips: DataFrame) -> DataFrame:
 def rides_by_daypart(trips: DataFrame) -> DataFrame:
     """``daypart, rides``, always for both dayparts."""
     counts = value_counts(with_daypart(trips), "daypart")
-    return with_zero_counts(counts, "daypart", DAYPARTS)
+    return with_zero_counts(counts, "daypart", DAYPARTS).orderBy("daypart")
 
 
 def daypart_mix(trips: DataFrame, column: str) -> DataFrame:

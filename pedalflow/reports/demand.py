@@ -190,7 +190,7 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
 
 
 def station_demand_anomalies(trips: DataFrame, weeks: int = 4, deviations: float = 3) -> DataFrame:
-    """Judge each station's day against the same weekday of the weeks before.
+    """Compare each station's day with the same weekday of the weeks before.
 
     A count varies by about the square root of its mean, so a day is ``high`` or ``low`` when it is
     more than ``deviations`` times ``sqrt(expected + 1)`` away. Days without a ride are judged too,

@@ -7,14 +7,17 @@ one "rider" very large, so nothing here holds a rider's rides together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.times import MINUTE, from_seconds, to_seconds
+from pedalflow.functions.times import from_seconds, to_seconds
 from pedalflow.operators.runs import find_runs
+from pedalflow.operators.slices import ROWS_PER_SLICE
 from pedalflow.sources.trips import HAS_RIDER, dated_rides
 
 RIDER = ["ride_date", "user_day_code"]
 
 
-def ride_chains(trips: DataFrame, max_pause_seconds: int = 600) -> DataFrame:
+def ride_chains(
+    trips: DataFrame, max_pause_seconds: int = 600, rides_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """One row per journey: a rider's rides, each leaving soon after and where the last docked."""
 
     def rides_on(before: Column, ride: Column) -> Column:
@@ -28,7 +31,7 @@ def ride_chains(trips: DataFrame, max_pause_seconds: int = 600) -> DataFrame:
         timed.selectExpr("*", "starts + travel_time AS ends"),
         key=RIDER,
         order=["starts", "ride_id"],
-        slice_by=F.floor(F.col("starts") / MINUTE),
+        slice_by=rides_per_slice,
         first=["start_station"],
         last=["ends", "end_station"],
         continues=rides_on,

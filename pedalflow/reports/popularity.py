@@ -28,7 +28,8 @@ def station_counts(trips: DataFrame, role: str | None = None) -> DataFrame:
     roles = ROLES if role is None else (role,)
     ends = ", ".join(f"{ROLES.index(name)}, {name}_station" for name in roles)
     visits = trips.selectExpr(f"stack({len(roles)}, {ends}) AS (role, station)")
-    return value_counts(visits, "role", "station").withColumn("role", F.expr(f"array{ROLES}[role]"))
+    counts = value_counts(visits, "role", "station")
+    return counts.withColumn("role", F.get(F.lit(list(ROLES)), "role"))
 
 
 def station_ranking(trips: DataFrame, role: str | None = None) -> DataFrame:
@@ -40,7 +41,9 @@ def station_ranking(trips: DataFrame, role: str | None = None) -> DataFrame:
 def top_stations(trips: DataFrame, role: str | None = None, k: int = 10) -> DataFrame:
     """The first ``k`` rows of :func:`station_ranking` for each role."""
     top = top_k(station_counts(trips, role), ["role"], busiest_first(), k)
-    return top.select("role", "rank", "station", "rides")
+    # The limit removes nothing. It lets Spark order these few rows without sampling them first.
+    ordered = top.orderBy(F.desc("role"), "rank").limit(k * len(ROLES))
+    return ordered.select("role", "rank", "station", "rides")
 
 
 def with_station_names(ranking: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def rides_by_period(trips: DataFrame) -> DataFrame:
 
 def snapshots_by_period(snapshots: DataFrame) -> DataFrame:
     """Per file period: its snapshots, the records in their lists and the distinct stations."""
-    lists = with_file_period(snapshots).selectExpr("period", "stations.id AS ids")
+    lists = with_file_period(snapshots.selectExpr("source_file", "stations.id AS ids"))
     records = lists.selectExpr("period", "posexplode_outer(ids) AS (place, station)")
     per_station = records.groupBy("period", "station").agg(
         F.expr("count_if(coalesce(place, 0) = 0) AS snapshots"),

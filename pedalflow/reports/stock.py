@@ -69,7 +69,9 @@ def stock_at_departure(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
         known.select("station", "snapshot_id", "taken_at", *fields),
         key="station",
         event_time="started_at",
-        state_order=TIME_ORDER,
+        event_id="ride_id",
+        state_time="taken_at",
+        state_serial="snapshot_id",
     )
 
 

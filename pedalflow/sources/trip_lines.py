@@ -1,6 +1,6 @@
 """Checking and flattening the raw lines of trip files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.json_text import json_integer, parse_object
@@ -34,11 +34,7 @@ def check_trip_lines(lines: DataFrame) -> DataFrame:
 
     has_null = " OR ".join(f"typed.{key} IS NULL" for key in TRIP_KEYS)
     absent = f"array_except(array{tuple(TRIP_KEYS)}, json_object_keys(raw_line))"
-    fits = [
-        F.is_variant_null(value) | json_integer(value, kind).isNotNull()
-        for key, kind in _INTEGER_KEYS.items()
-        for value in [F.col(f"loose.{key}")]
-    ]
+    fits = [_is_null_or_fits(F.col(f"loose.{key}"), kind) for key, kind in _INTEGER_KEYS.items()]
     reason = (
         F.when(F.expr("typed IS NULL AND loose IS NULL"), "malformed_json")
         .when(F.expr(f"({has_null}) AND size({absent}) > 0"), "missing_key")
@@ -49,3 +45,7 @@ def check_trip_lines(lines: DataFrame) -> DataFrame:
         *lines.columns, "reason", trip_file_period("file_name").alias("period"), "trip.*"
     )
     return normalize_trips(checked, keep=[*lines.columns, "reason"])
+
+
+def _is_null_or_fits(value: Column, sql_type: str) -> Column:
+    return F.is_variant_null(value) | json_integer(value, sql_type).isNotNull()

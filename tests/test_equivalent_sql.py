@@ -3,6 +3,8 @@
 import pytest
 
 from pedalflow.plans import catalog
+from pedalflow.reports.journeys import ride_chains
+from pedalflow.sources import tables
 from tests.compare import assert_matches_sql
 
 JOBS = catalog.jobs()
@@ -17,6 +19,11 @@ def test_job_matches_its_sql(spark, request, name, data):
     assert rows > 0 or data == "empty_dir"
 
 
+def test_journeys_are_the_same_when_busy_riders_are_cut_into_slices(spark, messy_dir):
+    sliced = ride_chains(tables.trips(spark, messy_dir), rides_per_slice=3)
+    assert_matches_sql(sliced, SQL["ride_chains"], messy_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
 def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).count() == (5 if name == "weather_demand_model" else 0)

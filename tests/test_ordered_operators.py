@@ -14,6 +14,7 @@ from pedalflow.operators.intervals import daily_peak_overlap, sum_ahead
 from pedalflow.operators.quantiles import distribution, lower_median, quantile
 from pedalflow.operators.ranking import numbered
 from pedalflow.operators.runs import find_runs
+from pedalflow.operators.slices import slice_large_groups
 from tests.rows import tuples
 
 KEYS = [1, 1, 1, 2, 3, 4]
@@ -45,8 +46,9 @@ def test_quantiles_are_exact(spark, rng):
             assert {low, *quantiles} == {None}
 
 
+@pytest.mark.parametrize("drawn", [False, True])
 @pytest.mark.parametrize("slice_width", [1, 7, 60, 10_000])
-def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width):
+def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width, drawn):
     rows = [(rng.choice(KEYS), at, rng.choice("aaaaab_"), rng.randrange(9)) for at in range(600)]
     rows = [(key, at, None if state == "_" else state, n) for key, at, state, n in rows]
 
@@ -64,7 +66,7 @@ def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width):
         spark.createDataFrame(rows, "key int, at int, state string, n int"),
         key=["key"],
         order=["at"],
-        slice_by=F.floor(F.col("at") / slice_width),
+        slice_by=slice_width if drawn else F.floor(F.col("at") / slice_width),
         first=["state"],
         last=["at", "state"],
         continues=lambda before, row: row["state"] == before["state"],
@@ -76,6 +78,14 @@ def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width):
     }
 
 
+def test_a_hot_group_is_sliced_even_if_all_its_rows_tie_in_time(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "0 AS at", "id")
+    sliced, was_cut = slice_large_groups(rows, ["key"], ["at", "id"], rows_per_slice=200)
+    sizes = [size for (size,) in tuples(sliced.groupBy("key", "_slice").count(), "count")]
+    assert was_cut and sum(sizes) == 30_000 and max(sizes) < 1_500
+    assert not slice_large_groups(rows.dropna(), ["key"], ["at", "id"], rows_per_slice=200)[1]
+
+
 def test_numbering_continues_across_slices(spark, rng):
     rows = sorted((rng.choice(KEYS), at) for at in range(200))
     frame = spark.createDataFrame(rows, "key int, at int")
@@ -84,8 +94,8 @@ def test_numbering_continues_across_slices(spark, rng):
     assert tuples(found, "key", "at", "place") == [(*row, n) for row, n in zip(rows, places)]
 
 
-@pytest.mark.parametrize("events_per_task", [3, 1_000])
-def test_asof_join_takes_the_latest_state_whatever_the_lanes(spark, rng, events_per_task):
+@pytest.mark.parametrize("rows_per_slice", [1, 20, 100_000])
+def test_asof_join_takes_the_latest_state_whatever_the_slices(spark, rng, rows_per_slice):
     events = [(n, rng.choice([*KEYS, 9, None]), moment(rng, 12)) for n in range(500)]
     states = [(rng.choice(KEYS), moment(rng, 12), n, rng.choice([1, 2, None])) for n in range(40)]
     states += [(key, at, 100 + n, 7) for key, at, n, _ in states[:10]]
@@ -98,8 +108,10 @@ def test_asof_join_takes_the_latest_state_whatever_the_lanes(spark, rng, events_
         spark.createDataFrame(states, "key int, since timestamp_ntz, serial int, value int"),
         key="key",
         event_time="at",
-        state_order=["since", "serial"],
-        events_per_task=events_per_task,
+        event_id="id",
+        state_time="since",
+        state_serial="serial",
+        rows_per_slice=rows_per_slice,
     )
     assert tuples(found) == [(n, key, at, *latest(key, at)) for n, key, at in events]
 
