@@ -11,6 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, as a stream of the files that are added to the table's folder."""
+    return spark.readStream.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row of the trip feed, in flat form."""
     return normalize_trips(read_table(spark, data_dir, "raw_trips"))

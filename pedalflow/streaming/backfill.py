@@ -18,13 +18,13 @@ from pedalflow.streaming.job import StreamJob
 def backfill(job: StreamJob, tables: Sequence[DataFrame], waves: int = 3) -> DataFrame:
     """Run a new job over ``tables``, one per input stream, and return its result.
 
-    Each table needs a ``source_file``. Deliveries arrive whole, and in no particular order.
+    Rows are dealt to the waves in turn, which keeps waves even. No job depends on arrival order.
     """
     spark = job.spark
     with filesystem.temporary_folder(spark, workspace(spark), "backfill") as folder:
         streams = []
         for number, table in enumerate(tables):
-            dealt = table.withColumn("wave", F.pmod(F.xxhash64("source_file"), waves))
+            dealt = table.withColumn("wave", F.monotonically_increasing_id() % waves)
             dealt.write.partitionBy("wave").parquet(f"{folder}/held/{number}")
             filesystem.make_folder(spark, f"{folder}/inbox/{number}")
             reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)

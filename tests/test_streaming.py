@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from pedalflow.plans import catalog
 from pedalflow.sources.files import stream_lines
-from pedalflow.sources.schemas import TABLES, ddl
+from pedalflow.sources.tables import stream_table
 from pedalflow.sources.trips import normalize_trips
 from pedalflow.storage import keyed
 from pedalflow.streaming.demand import MonthlyDemand, StationHourlyFlow, WeeklyTopStations
@@ -20,7 +20,7 @@ from tests.rows import frame, snapshot, station, trip, trip_line, tuples
 
 
 def open_stream(spark, folder, table):
-    stream = spark.readStream.schema(ddl(TABLES[table])).parquet(str(folder / table))
+    stream = stream_table(spark, str(folder), table)
     return normalize_trips(stream) if table == "raw_trips" else stream
 
 
@@ -56,7 +56,7 @@ def test_scrambled_rows_and_a_replayed_batch_change_nothing(
     for wave in range(waves):
         for table in inputs:
             arriving = tables[table][wave::waves]
-            rows.write_table(tmp_path / table / f"{wave}.parquet", table, arriving)
+            rows.write_table(tmp_path / f"{table}.parquet/{wave}.parquet", table, arriving)
         streams = [open_stream(spark, tmp_path, table) for table in inputs]
         if wave == 1:
             stop_before_the_batch_is_recorded(kind(spark, output), streams)
