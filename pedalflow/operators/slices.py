@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.operators.projection import with_computed
 from pedalflow.operators.ranking import top_k
 from pedalflow.storage.workspace import materialize_with
 
@@ -35,11 +36,16 @@ def slice_large_groups(
     if not found["most"]:
         return frame.selectExpr("*", "0 AS _slice", "0 AS _last_slice"), False
 
-    sliced = keyed.join(cuts, "_group", "left").selectExpr(
-        "*", "0 AS _slice", "coalesce(array_size(_cuts), 0) AS _last_slice"
+    place_type = cuts.schema["_cuts"].dataType.elementType.simpleString()
+    search = keyed.join(cuts, "_group", "left").withColumns(
+        {"_place": F.col("_place").cast(place_type), "_passed": F.lit(0)}
     )
     # A binary search for the number of cuts at or before each row, one projection per bit.
     for bit in reversed(range(found["most"].bit_length())):
-        further = f"IF(get(_cuts, _slice + {2**bit - 1}) <= _place, _slice + {2**bit}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(further))
-    return sliced.drop("_group", "_place", "_cuts"), True
+        further = f"IF(get(_cuts, _passed + {2**bit - 1}) <= _place, _passed + {2**bit}, _passed)"
+        search = search.withColumn("_passed", F.expr(further))
+
+    # A filter pushed below these projections would triple in size with each of them.
+    sliced = with_computed(search, "_slice", F.col("_passed"))
+    last_slice = F.expr("coalesce(array_size(_cuts), 0) AS _last_slice")
+    return sliced.select(*frame.columns, "_slice", last_slice), True

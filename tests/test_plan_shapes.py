@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pedalflow.operators.slices import slice_large_groups
 from pedalflow.plans import catalog
 from pedalflow.reports import routes
 from pedalflow.sources import tables
@@ -65,6 +66,12 @@ def test_copies_of_a_ride_are_dropped_before_the_shuffle(spark, sample_dir, plan
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_filter_on_slices_does_not_multiply_the_search_for_them(spark, plan_of):
+    one_group = spark.range(200).selectExpr("0 AS key", "id")
+    sliced, _ = slice_large_groups(one_group, ["key"], ["id"], rows_per_slice=1)
+    assert plan_of(sliced.where("_slice < _last_slice")).count(" <= ") == (200).bit_length()
+
+
 def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):
     # Spark splits a partition above five times the median; a third is that only among many.
     configure(
