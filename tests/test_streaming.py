@@ -12,6 +12,7 @@ from pedalflow.sources.trips import normalize_trips
 from pedalflow.storage import keyed
 from pedalflow.streaming.demand import MonthlyDemand, StationHourlyFlow, WeeklyTopStations
 from pedalflow.streaming.ingest import TripIngest
+from pedalflow.streaming.job import near_dates_of
 from pedalflow.streaming.sessions import RiderSessions
 from pedalflow.streaming.stock import LowStockDemand, StationStatus
 from tests import messy, rows
@@ -84,6 +85,15 @@ def test_ingest_takes_each_line_once_across_a_stop(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("batch_dates, kept", [(0, 0), (3, 5), (1_500, 2_000)])
+def test_the_date_filter_keeps_at_least_the_dates_around_a_batch(spark, batch_dates, kept):
+    def dates(first, count):
+        return spark.range(first, first + count).selectExpr("date_from_unix_date(id) AS date")
+
+    near = near_dates_of(dates(100, batch_dates), margin_days=1)
+    assert dates(0, 2_000).where(near).count() == kept
+
+
 def test_a_late_ride_bridges_sessions_however_long_they_are(spark, tmp_path):
     every_hour = [trip(f"2018-05-0{d}T{h:02d}:00:00") for d in range(1, 8) for h in range(24)]
     batches = [[*every_hour, trip("2018-05-08T01:00:00")], [trip("2018-05-08T00:00:00")]]
