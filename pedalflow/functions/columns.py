@@ -1,6 +1,6 @@
-"""Accepting a column by name or as an expression."""
+"""Naming columns and accepting them by name or as expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -1,7 +1,5 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,16 +15,14 @@ _disposable: ContextVar[str | None] = ContextVar("disposable_workspace", default
 def workspace(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave it unset, and then gets a temporary folder of its own.
+    A session without one works in ``_workspace`` inside its warehouse, which is shared as well.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return _disposable.get() or shared
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pedalflow-"))
-    return context.getCheckpointDir()
+    return (
+        _disposable.get()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_workspace"
+    )
 
 
 @contextmanager
