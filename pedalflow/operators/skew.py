@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName, spare_name
+from pedalflow.storage.workspace import materialize
 
 
 def salted_join(
@@ -15,10 +16,11 @@ def salted_join(
 
     Rows are dealt by the hash of ``spread_by``, so a retried task deals them in the same way. A
     lookup row is copied only to the partitions in which its key occurs, so a rare key costs one
-    copy. ``rows`` is read twice, and should therefore be a scan.
+    copy. The copies are written out, so Spark knows if they are few enough to broadcast instead.
+    ``rows`` is read twice, and should therefore be a scan.
     """
     salt = spare_name("salt", rows, lookup)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
-    copies = salted.select(*on, salt).distinct().join(lookup, list(on))
+    copies = materialize(salted.select(*on, salt).distinct().join(lookup, list(on)))
     return salted.join(copies, [*on, salt], how).drop(salt)
