@@ -8,17 +8,28 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 20
 _ROW_BYTES = 1 << 10
 _OUTPUT_ROWS = 1_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time, unless the session has chosen a size of its own.
+
+    Spark's default is 64 MB, and a task holds about six copies of a batch outside the Java heap.
+    Results are lazy, so the setting has to stay in the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Consecutive runs of whole texts of about 2 MB, each with its rows. Null becomes empty."""
+    """Consecutive runs of whole texts of about 1 MB, each with its rows. Null becomes empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(ends // _PIECE_BYTES)) + 1).tolist(), len(texts)]
     for rows in map(slice, cuts, cuts[1:]):

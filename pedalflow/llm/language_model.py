@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalflow.llm.batches import list_array, pieces
+from pedalflow.llm.batches import limit_batch_bytes, list_array, pieces
 from pedalflow.llm.suffix_tree import PSEUDO_COUNT, SuffixTree, Tokens, tokenize
 from pedalflow.storage.workspace import materialize, materialize_with
 
@@ -48,6 +48,7 @@ def train_language_model(
     A null text is empty, and so is one end token. Repeated rows count each time. No rows give a
     model that knows no word.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"))
     vocabulary, corpus = materialize_with(
         _count(texts, lambda tokens: tokens.symbols[tokens.codes]),
@@ -77,6 +78,7 @@ def score_texts(
     columns are ignored, and no rows give no rows.
     """
     tree = model.tree
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PARTIAL_SCORES)])
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalflow.llm.batches import map_groups, pieces
+from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
 from pedalflow.llm.html_blocks import IN_ARTICLE, Block, split_blocks
 from pedalflow.llm.suffix_array import repeat_spread
 from pedalflow.llm.urls import url_host
@@ -59,6 +59,7 @@ def extract_main_text(
     form one host. Copies of a page count as one page, and each gets its row. Ids may be null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
+    limit_batch_bytes(pages.sparkSession)
     hosted = pages.select(
         F.struct(key, url).alias("page"), url_host(url).alias("host"), F.col(html).alias("html")
     )

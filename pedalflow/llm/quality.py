@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName
-from pedalflow.llm.batches import list_array, matrix_of, pieces
+from pedalflow.llm.batches import limit_batch_bytes, list_array, matrix_of, pieces
 from pedalflow.llm.text_statistics import STATISTICS, text_statistics
 from pedalflow.storage.workspace import materialize_with
 
@@ -92,6 +92,7 @@ def train_quality_model(
     Other labels and null ids are ignored. Repeated rows count once, and a document with both labels
     counts once for each. Without any label, every text scores 0.5. Other columns are ignored.
     """
+    limit_batch_bytes(docs.sparkSession)
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("double").alias("label"))
     measured = docs.select(F.col(key).alias("id"), _statistics(text).alias("statistics"))
     each = [F.col("statistics")[at] for at in range(len(STATISTICS))]
@@ -114,12 +115,14 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     Every row is scored on its own and without a shuffle, null and empty texts alike. Other columns
     pass through, but those two are replaced.
     """
+    limit_batch_bytes(docs.sparkSession)
     scored = docs.withColumn("score", model.score(text))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """The rows, unchanged, that :func:`score_quality` predicts to be good."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.where(model.score(text) >= 0.5)
 
 

@@ -9,21 +9,23 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName, as_column
-from pedalflow.llm.batches import pieces
+from pedalflow.llm.batches import limit_batch_bytes, pieces
 
 # Kinds of secret with a known shape: the pattern, whose last group is the secret, and the least
 # length of that secret.
 SHAPES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         12,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -74,29 +76,31 @@ def find_secrets(
     A null or empty text has an empty list. Rows are scanned whole and independently, so repeated
     rows get equal lists. Other columns pass through, except that ``secrets`` is replaced.
     """
+    limit_batch_bytes(docs.sparkSession)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rank_lines = Path(path).read_bytes()
-    candidates = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
+    candidates = rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"
+
+    def spans_of(texts: pa.Array, encoding: tiktoken.Encoding) -> list[list[tuple]]:
+        found = [[] for _ in range(len(texts))]
+        for kind, (pattern, shortest) in SHAPES.items():
+            for row, match in _matches(texts, pattern):
+                if len(match[match.lastindex]) >= shortest:
+                    found[row].append((kind, *match.span(match.lastindex)))
+        shaped = {(row, *span[1:]) for row, spans in enumerate(found) for span in spans}
+        for row, match in _matches(texts, candidates):
+            if (row, *match.span()) in shaped or _is_harmless(match):
+                continue
+            if chars_per_token(match[0], encoding) < max_chars_per_token:
+                found[row].append(("random", *match.span()))
+        return [sorted(spans, key=itemgetter(1)) for spans in found]
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = load_encoding(rank_lines)
-
-        def spans_of(content: str) -> list[tuple[str, int, int]]:
-            spans = list(_shaped_spans(content))
-            known = {(start, end) for _, start, end in spans}
-            spans += [
-                ("random", *match.span())
-                for match in candidates.finditer(content)
-                if match.span() not in known
-                and not _is_harmless(match)
-                and chars_per_token(match[0], encoding) < max_chars_per_token
-            ]
-            return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
-
         for batch in batches:
-            contents = (content for _, piece in pieces(batch) for content in piece.to_pylist())
-            yield pa.array([spans_of(content) for content in contents], _SPANS)
+            lists = [spans for _, piece in pieces(batch) for spans in spans_of(piece, encoding)]
+            yield pa.array(lists, _SPANS)
 
     return docs.withColumn("secrets", scan(text))
 
@@ -132,12 +136,11 @@ def chars_per_token(candidate: str, encoding: tiktoken.Encoding) -> float:
     return len(candidate) / sum(len(encoding.encode_ordinary(part)) for part in parts)
 
 
-def _shaped_spans(content: str) -> Iterator[tuple[str, int, int]]:
-    for kind, (pattern, min_length) in SHAPES.items():
-        for match in re.finditer(pattern, content):
-            start, end = match.span(match.lastindex)
-            if end - start >= min_length:
-                yield kind, start, end
+def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
+    """Every match, with its row. Arrow's far faster engine picks the rows that have any."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+            yield row, match
 
 
 def _is_harmless(match: re.Match) -> bool:

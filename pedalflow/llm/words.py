@@ -10,7 +10,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +35,22 @@ class Words(NamedTuple):
     counts: np.ndarray  # each text's number of words
 
     def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word, the same in every task."""
-        spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        """A 64-bit hash of each distinct word, the same in every task.
+
+        It is the sum over a word's groups of eight bytes, each scrambled with its distance from the
+        word's end.
+        """
+        lengths = pc.binary_length(self.vocabulary).to_numpy().astype(np.int64)
+        if not len(lengths):
+            return np.empty(0, np.uint64)
+        spelled = self.vocabulary.buffers()[2].to_pybytes() + bytes(8)
+        from_each_byte = np.ndarray(len(spelled) - 7, "<u8", spelled, strides=1)
+        groups = (lengths + 7) // 8
+        firsts = np.cumsum(groups) - groups
+        to_end = np.repeat(lengths + 8 * firsts, groups) - 8 * np.arange(groups.sum())
+        values = from_each_byte[np.repeat(np.cumsum(lengths), groups) - to_end]
+        values <<= (8 * np.maximum(8 - to_end, 0)).astype(np.uint64)
+        return np.add.reduceat(scramble(scramble(values) + to_end.astype(np.uint64)), firsts)
 
 
 def split_words(texts: pa.Array) -> Words:
