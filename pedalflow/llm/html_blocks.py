@@ -31,9 +31,10 @@ _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
-    "discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply respond responses search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice notices notification overlay pager pagination popup promo related replies reply "
+    "respond responses search share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with".split())
 
@@ -44,6 +45,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 NO_LANDMARK, IN_MAIN, IN_ARTICLE = 0, 1, 2
@@ -76,7 +78,7 @@ class _Element:
 
 
 def split_blocks(page: str) -> list[Block]:
-    """A page's blocks in order, with references decoded and white space reduced to single spaces."""
+    """A page's blocks in order, with entities decoded and white space reduced to single spaces."""
     elements = [_Element("", None)]
     elements[0].box = elements[0]
     runs = [
@@ -95,12 +97,18 @@ def split_blocks(page: str) -> list[Block]:
         box = fragments[0][1].box
         heading = int(box.tag[1]) if box.tag in _HEADING_TAGS else 0
         linked = sum(len(part.strip()) for part, inside in fragments if inside.linked)
-        blocks.append(Block(text, box.path, heading, box.landmark, furniture, 2 * linked > len(text)))
+        mostly_links = 2 * linked > len(text)
+        blocks.append(Block(text, box.path, heading, box.landmark, furniture, mostly_links))
     return blocks
 
 
+def _decode(text: str) -> str:
+    """Decode character references. Eight digits are past any character, and Python limits more."""
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
-    """``text, slash, tag, attributes`` for each tag and the text before it, less scripts and such."""
+    """``text, slash, tag, attributes`` for each tag and the text before it, skipping scripts."""
     at = 0
     while match := _MARKUP.search(page, at):
         slash, tag, attributes = match.groups("")
@@ -127,7 +135,7 @@ def _fragments_by_block(page: str, elements: list[_Element]) -> Iterator[list]:
         return inner.parent
 
     for text, slash, tag, attributes in _scan(page):
-        if text and not current.unread and (text := html.unescape(text)):
+        if text and not current.unread and (text := _decode(text)):
             fragments.append((text, current))
             current.chars += len(text.strip())
         is_block = tag in _BLOCK_TAGS

@@ -58,7 +58,10 @@ def train_language_model(
     total = corpus["tokens"]
     frequent = F.col("n") >= max(2, ceil(min_sequence_share * total))
     tree = SuffixTree.root(
-        *_arrays(vocabulary.where(frequent)), total, corpus["distinct"], ceil(min_context_share * total)
+        *_arrays(vocabulary.where(frequent)),
+        tokens=total,
+        distinct=corpus["distinct"],
+        min_context=ceil(min_context_share * total),
     )
     while len(tree.levels) <= max_depth and (tree.levels[-1].counts >= tree.min_context).any():
         keys, counts = _arrays(_count(texts, tree.extensions).where(frequent))

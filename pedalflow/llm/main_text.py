@@ -172,7 +172,8 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
         for rows, piece in pieces(batch["html"]):
-            listed = (json.dumps(split_blocks(page), ensure_ascii=False) for page in piece.to_pylist())
+            pages = map(split_blocks, piece.to_pylist())
+            listed = (json.dumps(blocks, ensure_ascii=False) for blocks in pages)
             packed = pa.array([compress(blocks.encode()) for blocks in listed], pa.binary())
             yield batch[rows].drop_columns("html").append_column("blocks", packed)
 

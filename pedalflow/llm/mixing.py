@@ -116,7 +116,10 @@ def mix_sources(
     """The mixture itself: every row, unchanged, as often as :func:`plan_mixture` says."""
     size = count_matches("text") if tokens is None else as_column(tokens)
     packed = docs.select(
-        F.struct("*").alias("row"), size.alias("size"), docs[key].alias("id"), docs[source].alias("of")
+        F.struct("*").alias("row"),
+        size.alias("size"),
+        docs[key].alias("id"),
+        docs[source].alias("of"),
     )
     planned = plan_mixture(packed, target, "size", "id", "of")
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
@@ -166,7 +169,8 @@ def _plan_sources(units: DataFrame, target: MixTarget) -> DataFrame:
         )
     )
     placed = salted_join(units, sources.where("rest > 0"), ["origin"], "draw")
-    placed = placed.withColumn("block", _place(F.col("draw"), F.col("blocks"), target.seed)["block"])
+    place = _place(F.col("draw"), F.col("blocks"), target.seed)
+    placed = placed.withColumn("block", place["block"])
 
     def spent(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("origin").orderBy(order))

@@ -18,7 +18,8 @@ from pedalflow.llm.small_world import SmallWorld, draw_levels
 from pedalflow.llm.words import scramble
 from pedalflow.storage.workspace import materialize
 
-_INDEX = "dimensions int, shard long, id long, vector array<double>, node int, neighbours array<int>"
+_INDEX = """dimensions int, shard long, id long, vector array<double>,
+            node int, neighbours array<int>"""
 _MATCHES = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
@@ -69,7 +70,11 @@ def build_index(
         return rows.append_column("node", pa.array(nodes)).append_column("neighbours", flat)
 
     dealt = _usable(vectors, key, vector).withColumns(
-        {"shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "stamp": F.xxhash64("vector")}
+        {
+            "dimensions": F.size("vector"),
+            "shard": F.pmod(F.xxhash64("id"), F.lit(shards)),
+            "stamp": F.xxhash64("vector"),
+        }
     )
     table = dealt.groupBy("dimensions", "shard").applyInArrow(build_shard, _INDEX)
     return VectorIndex(materialize(table), shards, degree)
@@ -89,7 +94,7 @@ def nearest_neighbours(
     ``score`` is the exact cosine of the original vectors in double precision, and ties go to the
     smaller id. The row with a query's own id is no candidate, nor is a vector of another length. A
     query gets fewer rows only if there are fewer candidates. Queries are screened like the rows of
-    :func:`build_index`, and an id that has several vectors counts once, with its best score.
+    :func:`build_index`. An id with several vectors asks with the greatest and is found by its best.
     """
     blocks = max(1, ceil(queries.count() / block_rows))
     degree = index.degree
@@ -97,12 +102,16 @@ def nearest_neighbours(
     def search_shard(rows: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(rows) or not len(asked):
             return _MATCHES.empty_table()
-        return _search(rows.sort_by([("node", "ascending"), ("id", "ascending")]), asked, degree, k, beam)
+        in_node_order = rows.sort_by([("node", "ascending"), ("id", "ascending")])
+        return _search(in_node_order, asked, degree, k, beam)
 
     def each_of(count: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
-    asked = _usable(queries, key, vector).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    asked = _usable(queries, key, vector).groupBy("id").agg(F.max("vector").alias("vector"))
+    asked = asked.withColumns(
+        {"dimensions": F.size("vector"), "block": F.pmod(F.xxhash64("id"), F.lit(blocks))}
+    )
     tile = "dimensions", "shard", "block"
     matches = (
         index.table.withColumn("block", each_of(blocks))
@@ -111,7 +120,7 @@ def nearest_neighbours(
         .applyInArrow(search_shard, "query_id long, id long, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    ranked = matches.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 
 
@@ -121,7 +130,7 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     )
     finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda part: part != 0)
-    return typed.where(usable).withColumn("dimensions", F.size("vector"))
+    return typed.where(usable)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -144,7 +153,8 @@ def _slots_of(layer: int, degree: int) -> slice:
 
 def _read_layers(neighbours: pa.ChunkedArray, degree: int) -> list[np.ndarray]:
     """The layers of a shard whose rows are in node order."""
-    flat, sizes = pc.list_flatten(neighbours).to_numpy(), pc.list_value_length(neighbours).to_numpy()
+    flat = pc.list_flatten(neighbours).to_numpy()
+    sizes = pc.list_value_length(neighbours).to_numpy()
     starts, slots = np.cumsum(sizes) - sizes, np.arange(sizes.max())
     layers = (_slots_of(layer, degree) for layer in range(sizes.max() // degree - 1))
     return [flat[starts[sizes >= layer.stop, None] + slots[layer]] for layer in layers]

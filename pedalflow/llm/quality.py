@@ -25,23 +25,28 @@ _TIE_BREAK = 1e-3
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """A map whose inner products approximate a Gaussian kernel, plus a constant feature."""
+    """A map whose inner products approximate a Gaussian kernel, plus a constant feature.
 
-    centre: np.ndarray
+    A kernel knows nothing far from its examples, so statistics are first clipped to the range from
+    ``lowest`` to ``highest``. A text longer than any example is then judged like the longest.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
     frequencies: np.ndarray
 
     @classmethod
-    def draw(cls, centre: np.ndarray, scales: np.ndarray, count: int, seed: int):
+    def draw(cls, lowest, highest, scales: np.ndarray, count: int, seed: int) -> "FourierFeatures":
         """About ``count`` features for the kernel ``exp(-|(x - y) / scales|² / 2)``."""
-        directions = np.random.default_rng(seed).standard_normal((len(centre), count // 2))
-        return cls(centre, directions / scales[:, None])
+        directions = np.random.default_rng(seed).standard_normal((len(scales), count // 2))
+        return cls(lowest, highest, directions / scales[:, None])
 
     @property
     def size(self) -> int:
         return 2 * self.frequencies.shape[1] + 1
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.centre) @ self.frequencies
+        angles = np.clip(statistics, self.lowest, self.highest) @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
         return np.column_stack([waves, np.ones(len(waves))])
 
@@ -62,7 +67,7 @@ class QualityModel:
         return calibrated + _TIE_BREAK * ((1 + np.tanh(raw)) / 2 - calibrated)
 
     def score(self, text: ColumnOrName) -> Column:
-        """The chance that a whole text is of good quality. A null text is scored as an empty one."""
+        """The chance that a whole text is of good quality. Null is scored as an empty text."""
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -98,11 +103,12 @@ def train_quality_model(
     each = [F.col("statistics")[at] for at in range(len(STATISTICS))]
     examples, summary = materialize_with(
         measured.distinct().join(known.where("label IN (0, 1)").distinct(), "id").drop("id"),
-        centre=F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in each)),
+        lowest=F.array(*(F.coalesce(F.min(value), F.lit(0.0)) for value in each)),
+        highest=F.array(*(F.coalesce(F.max(value), F.lit(0.0)) for value in each)),
         spread=F.array(*(F.greatest(F.stddev_pop(value), F.lit(_MIN_DEVIATION)) for value in each)),
     )
-    centre, spread = np.array(list(summary["centre"])), np.array(list(summary["spread"]))
-    mapping = FourierFeatures.draw(centre, bandwidth * spread, features, seed)
+    lowest, highest, spread = (np.array(list(summary[k])) for k in ("lowest", "highest", "spread"))
+    mapping = FourierFeatures.draw(lowest, highest, bandwidth * spread, features, seed)
     equations = _normal_equations(examples, mapping)
     inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(mapping.size))
     weights = inverse @ equations[:, -1]
@@ -127,7 +133,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, text: str = "text") -
 
 
 def isotonic_fit(rates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The rising sequence nearest to ``rates`` in weighted squares, by pooling adjacent violators."""
+    """The rising least-squares fit to weighted ``rates``, by pooling adjacent violators."""
     pools: list[tuple[float, float, int]] = []
     for rate, weight in zip(rates, weights):
         length = 1
@@ -143,7 +149,8 @@ def _statistics(text: str) -> Column:
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         parts = [text_statistics(piece).reshape(-1) for _, piece in pieces(texts)]
-        return list_array(np.concatenate([np.empty(0), *parts]), np.full(len(texts), len(STATISTICS)))
+        values = np.concatenate([np.empty(0), *parts])
+        return list_array(values, np.full(len(texts), len(STATISTICS)))
 
     return statistics(text)
 

@@ -31,7 +31,7 @@ URL_RULES = (
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
     scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
 
     def of_kinds(*kinds: str) -> Column:
@@ -56,7 +56,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked at 85% similarity of three-word shingles."""
     similarity = near_duplicates.Similarity(shingle_words=3, threshold=0.85)
-    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, similarity)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path("url"), r"/([0-9]+)(/|\.[a-z]+)?\z", 1).try_cast("long")
-    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
+    bad = F.expr("quality = 0 OR toxic = 1").alias("bad")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", bad)
     outcomes = pages.withColumn("doc_id", shown).join(labels, "doc_id")
     return url_filter.judge_urls(pages, outcomes, URL_RULES).drop("url")
 
@@ -144,7 +146,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(encoded).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return sharding.assign_shards(described, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    sharded = sharding.assign_shards(described, SHARDS)
+    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def held_out(folds: int) -> Column:

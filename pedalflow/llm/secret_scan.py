@@ -119,7 +119,10 @@ def redact(text: ColumnOrName, secrets: ColumnOrName, mask: str = "[SECRET]") ->
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     return F.aggregate(
-        secrets, nothing, append, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
+        secrets,
+        nothing,
+        append,
+        finish=lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
     )
 
 
@@ -127,7 +130,9 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
     """The encoding in a rank file, whose lines each hold a base64 token and its rank."""
     pairs = map(bytes.split, rank_lines.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def chars_per_token(candidate: str, encoding: tiktoken.Encoding) -> float:

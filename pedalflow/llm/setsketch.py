@@ -50,7 +50,8 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def band_width(threshold: float, miss_rate: float) -> int:
     """The most registers a band may have, so that sets at the threshold rarely share no band."""
     widths = range(1, REGISTERS + 1)
-    return max((w for w in widths if (1 - threshold**w) ** (REGISTERS // w) <= miss_rate), default=1)
+    safe = (w for w in widths if (1 - threshold**w) ** (REGISTERS // w) <= miss_rate)
+    return max(safe, default=1)
 
 
 def estimate_jointly(

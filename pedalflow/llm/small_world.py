@@ -100,7 +100,8 @@ class SmallWorld:
             candidates = np.hstack([entries, np.broadcast_to(wave, among_wave.shape)])
             chosen = self._diverse(candidates, np.hstack([scores, among_wave]), beam, degree)
             self.layers[layer][wave, : chosen.shape[1]] = chosen
-            self._link_back(self.layers[layer], np.repeat(wave, chosen.shape[1]), chosen.reshape(-1))
+            sources = np.repeat(wave, chosen.shape[1])
+            self._link_back(self.layers[layer], sources, chosen.reshape(-1))
 
     def _diverse(self, candidates: np.ndarray, scores: np.ndarray, considered: int, count: int):
         """The neighbour heuristic: nearest first, but skip one that is nearer to a chosen one."""
@@ -117,7 +118,7 @@ class SmallWorld:
         return chosen
 
     def _link_back(self, neighbours: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
-        """Add the reverse of new links. A node that runs out of slots chooses among all of its own."""
+        """Add the reverse of new links. A node that runs out of slots chooses its links anew."""
         missing = (targets >= 0) & ~(neighbours[targets] == sources[:, None]).any(axis=1)
         order = np.argsort(targets[missing], kind="stable")
         sources, targets = sources[missing][order], targets[missing][order]

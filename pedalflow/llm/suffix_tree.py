@@ -5,8 +5,8 @@ follow frequent contexts of ``d`` words. A context becomes a state of its own on
 distribution diverges from that of its longest suffix state. A state discounts its listed words and
 shares the mass that remains as its suffix state would, so every distribution sums to 1.
 
-Probabilities are held as *lifts*: log10 of their ratio to the root's. A rare word is listed nowhere,
-so its lift depends on the context alone, and the tree needs only the frequent part of the vocabulary.
+Probabilities are held as *lifts*: log10 of their ratio to the root's. No level lists a rare word,
+so its lift depends on the context alone, and the tree needs only the frequent words.
 """
 
 from dataclasses import dataclass, replace
@@ -106,7 +106,8 @@ class SuffixTree:
         contexts, words = np.divmod(keys, len(vocabulary.keys))
         suffixes = words
         if len(self.levels) > 1:
-            suffixes = above.keys.get_indexer(above.suffixes[contexts] * len(vocabulary.keys) + words)
+            shortened = above.suffixes[contexts] * len(vocabulary.keys) + words
+            suffixes = above.keys.get_indexer(shortened)
         at_root = (vocabulary.counts[words] + PSEUDO_COUNT) / self.root_mass
         inherited = at_root * 10 ** above.lifts[suffixes]
         own = (counts - _DISCOUNT) / above.counts[contexts]

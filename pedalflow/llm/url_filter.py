@@ -59,7 +59,7 @@ def judge_urls(
     parsed = parsed.withColumn(site, urls.bare_host("host"))
 
     alpha, beta = F.col(belief)["alpha"], F.col(belief)["beta"]
-    bound = beta_quantile(alpha, beta, 1 - confidence)
+    bound = beta_lower_bound(alpha, beta, confidence)
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
     by_reputation = F.when(bound > max_bad_rate, "block").otherwise("allow")
     judgement = {
@@ -80,7 +80,7 @@ def host_reputation(
     """
     hosts = (
         outcomes.groupBy(urls.bare_host(urls.url_host("url")).alias("host"))
-        .agg(F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("bad"))
+        .agg(F.expr("double(count(bad)) AS n"), F.expr("double(count_if(bad)) AS bad"))
         .withColumn("domain", urls.registered_domain(F.col("host"), suffixes))
         .withColumn("suffix", urls.public_suffix(F.col("host"), suffixes))
         .withColumn("crawl", F.lit(""))
@@ -99,11 +99,17 @@ def host_reputation(
     return posterior.select("host", "alpha", "beta")
 
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A quantile of a beta distribution, from the normal approximation to its log odds."""
-    spread = F.sqrt(1 / alpha + 1 / beta)
-    log_odds = F.log(alpha / beta) + NormalDist().inv_cdf(probability) * spread
-    return (1 + F.tanh(log_odds / 2)) / 2
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """What a beta variable exceeds with a ``confidence`` of at least 0.5.
+
+    This is Paulson's approximation (1942), in which cube roots of gamma variables are normal. Where
+    a parameter is too small for that, the bound errs downwards.
+    """
+    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(1 / 9))
+    a, b = 1 / (9 * alpha), 1 / (9 * beta)
+    room = (1 - a) ** 2 - z**2 * a
+    root = room / ((1 - a) * (1 - b) + z * F.sqrt(room * b + (1 - b) ** 2 * a))
+    return F.when((a < 1) & (room > 0), 1 - beta / (beta + alpha * root**3)).otherwise(0.0)
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -134,7 +140,7 @@ def _correlation(children: DataFrame, parent: str) -> float:
 
 
 def _worth(correlation: float) -> Column:
-    """What each of a child's correlated pages tells its parent. So no huge child outvotes the rest."""
+    """What each of a child's correlated pages tells its parent. No huge child outvotes the rest."""
     return 1 / (1 + (F.col("n") - 1) * correlation)
 
 

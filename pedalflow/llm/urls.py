@@ -31,7 +31,7 @@ def bare_host(host: ColumnOrName) -> Column:
 
 
 def public_suffix(host: Column, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> Column:
-    """The longest of ``suffixes`` that ends a bare host, else its last label. Empty for an address."""
+    """The longest of ``suffixes`` that ends a bare host, else its last label. An IP has none."""
     return F.when(_is_address(host), "").otherwise(_last_labels(host, suffixes, extra=0))
 
 
