@@ -1,4 +1,12 @@
-"""Strict JSON parsing for lines that cannot be trusted."""
+"""Strict JSON parsing for lines that cannot be trusted.
+
+A line is first parsed with the types that it ought to have. If it does not fit them, it is read
+again *loosely*: every value as a string, in which text is marked to tell ``"1"`` from ``1``. The
+``json_*`` functions interpret such loose values. In both forms the last of a repeated key counts.
+"""
+
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,33 +15,83 @@ from pedalflow.functions.columns import ColumnOrName
 
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
+_BYTE_ORDER_MARK = "\ufeff"
+_TEXT_MARK = "="
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_NEXT_TEXT = rf'\G((?:[^"]++|"{_INSIDE_QUOTES}"\s*+:)*+")'
+
+
+def without_mark(line: ColumnOrName) -> Column:
+    """A line without a leading byte-order mark, which file readers drop only at a file's start."""
+    return F.ltrim(line, F.lit(_BYTE_ORDER_MARK))
+
 
 def parse_object(line: ColumnOrName, fields: str) -> Column:
     """A line as a struct of the DDL ``fields``; null unless it is one object that fits them.
 
     ``from_json`` stops at the end of the first value, so it accepts two records run together or a
-    record followed by debris. The line is therefore parsed as the only item of an envelope whose
-    last field must be reached.
+    record followed by debris. The line is therefore parsed inside an envelope, in which it must be
+    followed at once by a seal. A line cannot imitate either, because their key is random.
     """
-    envelope = F.concat(F.lit('{"items":['), line, F.lit('],"whole":true}'))
-    schema = f"items array<struct<{fields}>>, whole boolean, fault string"
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
+    envelope = F.concat(opening, without_mark(line), closing)
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, fault string"
     parsed = F.from_json(envelope, schema, {**STRICT_SYNTAX, "columnNameOfCorruptRecord": "fault"})
 
     def only_item(result: Column) -> Column:
-        items = result["items"]
-        intact = result["whole"] & result["fault"].isNull() & (F.size(items) == 1)
-        return F.when(intact, F.get(items, 0))
+        items = result[_SEAL]
+        intact = result["fault"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]
+        return F.when(intact, F.get(items, 0).dropFields(_SEAL))
 
     # Binding the result to a lambda variable guarantees a single parse, also inside a CASE branch.
     return F.transform(F.array(parsed), only_item)[0]
 
 
+def parse_loosely(line: ColumnOrName, keys: Iterable[str]) -> Column:
+    """A line as a struct of the loose values of ``keys``; null unless it is one object."""
+    marked = F.regexp_replace(line, rf'{_UP_TO_NEXT_TEXT}({_INSIDE_QUOTES}")', f"$1{_TEXT_MARK}$2")
+    return parse_object(marked, _as_strings(keys))
+
+
+def spelled_number(line: ColumnOrName, key: str) -> Column:
+    """The number at a top-level key of a valid line as written, so ``1.50`` stays ``1.50``."""
+    text_or_number = rf'"({_INSIDE_QUOTES})"|(-?\d[\d.eE+-]*)'
+    quoted = F.regexp_replace(without_mark(line), text_or_number, '"$1$2"')
+    return F.from_json(quoted, _as_strings([key]))[key]
+
+
+def json_members(value: Column, keys: Iterable[str]) -> Column:
+    """The loose values of an object's ``keys``, or null for anything else."""
+    return F.when(value.startswith("{"), F.from_json(value, _as_strings(keys), STRICT_SYNTAX))
+
+
+def json_items(value: Column) -> Column:
+    """The loose values of an array, or null for anything else."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+
+
+def json_string(value: Column) -> Column:
+    """A loose value as text, or null unless it is text."""
+    return F.when(value.startswith(_TEXT_MARK), F.substr(value, F.lit(2)))
+
+
+def json_text(value: Column) -> Column:
+    """A loose value as text, where any other type gives its JSON text."""
+    marked_text = rf'{_UP_TO_NEXT_TEXT}{_TEXT_MARK}?({_INSIDE_QUOTES}")'
+    unmarked = F.regexp_replace(value, marked_text, "$1$2")
+    return F.coalesce(json_string(value), unmarked)
+
+
 def json_integer(value: Column, sql_type: str) -> Column:
-    """A variant as an integer, or null unless it is an unquoted integer that fits ``sql_type``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
+    """A loose value as an integer, or null unless it is an unquoted one that fits ``sql_type``."""
+    return F.when(value.rlike(r"^-?\d+\z"), value.try_cast(sql_type))
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double, or null unless it is an unquoted number."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    """A loose value as a double, or null unless it is an unquoted number."""
+    return value.try_cast("double")
+
+
+def _as_strings(keys: Iterable[str]) -> str:
+    return ", ".join(f"`{key}` string" for key in keys)

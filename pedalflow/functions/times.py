@@ -13,6 +13,7 @@ from pedalflow.functions.columns import ColumnOrName, as_column
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
+WEEK = 7 * DAY
 
 DAYPARTS = ("day", "night")
 NIGHT_HOURS = (0, 1, 2, 3, 4, 5, 19, 20, 21, 22, 23)
@@ -21,6 +22,7 @@ NIGHT_HOURS = (0, 1, 2, 3, 4, 5, 19, 20, 21, 22, 23)
 DATE_PARTS = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 8)}
 
 _START_SHAPE = r"(?s)^(?!0000)\d{4}-\d\d-\d\d.(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_POLL_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
 _MONTH_SHAPE = r"^\d{4}-(?:0[1-9]|1[0-2])-\d\d"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -36,6 +38,11 @@ def parse_start(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_START_SHAPE), plain.try_cast("timestamp_ntz"))
 
 
+def parse_poll_time(text: Column) -> Column:
+    """A real time like ``2018-01-09T06:35:39``, with up to six decimals; else null."""
+    return F.when(text.rlike(_POLL_SHAPE), text.try_cast("timestamp_ntz"))
+
+
 def names_a_month(text: ColumnOrName) -> Column:
     """Whether a start text begins like a date whose month exists. The day is not checked."""
     return as_column(text).rlike(_MONTH_SHAPE)

@@ -19,7 +19,7 @@ SELECT *, split_part(file_name, '_', 1) AS period,
        END AS reason
 FROM (
     SELECT *, (doc -> 'unplug_hourTime') ->> '/$date' AS text
-    FROM (SELECT *, CASE WHEN json_type(TRY_CAST(raw_line AS JSON)) = 'OBJECT'
-                         THEN TRY_CAST(raw_line AS JSON) END AS doc
-          FROM trip_lines)
+    FROM (SELECT *, CASE WHEN json_type(TRY_CAST(line AS JSON)) = 'OBJECT'
+                         THEN TRY_CAST(line AS JSON) END AS doc
+          FROM (SELECT *, ltrim(raw_line, chr(65279)) AS line FROM trip_lines))
 )

@@ -1,14 +1,4 @@
 -- The sound lines of the twelve files of 2018, as flat trips.
-SELECT file_name, line_id,
-       doc ->> 'user_day_code' AS user_day_code,
-       TRY_CAST(doc ->> 'idplug_base' AS INT) AS idplug_base,
-       TRY_CAST(doc ->> 'user_type' AS INT) AS user_type,
-       TRY_CAST(doc ->> 'idunplug_base' AS INT) AS idunplug_base,
-       TRY_CAST(doc ->> 'travel_time' AS INT) AS travel_time,
-       TRY_CAST(doc ->> 'idunplug_station' AS BIGINT) AS start_station,
-       TRY_CAST(doc ->> 'idplug_station' AS BIGINT) AS end_station,
-       TRY_CAST(doc ->> 'ageRange' AS INT) AS age,
-       text[1:4] AS year, text[6:7] AS month, text[9:10] AS day, text[12:19] AS hour,
-       doc ->> 'zip_code' AS zip_code, period
-FROM checked_lines
-WHERE reason IS NULL AND regexp_full_match(file_name, '2018(0[1-9]|1[0-2])_Usage_Bikes\.json')
+SELECT * EXCLUDE (ride_id)
+FROM sound_lines
+WHERE regexp_full_match(file_name, '2018(0[1-9]|1[0-2])_Usage_Bikes\.json')

@@ -1,9 +1,9 @@
 """What the feeds contain and what is wrong with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.json_text import parse_object
+from pedalflow.functions.json_text import parse_object, without_mark
 from pedalflow.functions.labels import AGE_BANDS, USER_TYPES
 from pedalflow.functions.text import trip_file_period
 from pedalflow.functions.times import year_month
@@ -37,15 +37,20 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
 
 def profile_feeds(trip_lines: DataFrame, snapshot_lines: DataFrame) -> DataFrame:
     """``feed, key, records, share`` for ``trips``, ``snapshots`` and the ``stations`` they list."""
-    listed = with_station_keys(snapshot_lines)
-    stations = listed.selectExpr("'stations' AS feed", "explode_outer(station_keys) AS keys")
-    lines = _object_keys(trip_lines, "trips").union(_object_keys(snapshot_lines, "snapshots"))
-    return _key_usage(stations.union(lines))
+    top_level = F.when(F.expr("NOT reason <=> 'malformed_json'"), _keys_of_line())
+    layouts = F.concat(F.array(top_level), F.coalesce("station_keys", F.array()))
+    nested = with_station_keys(snapshot_lines).select(F.posexplode(layouts).alias("place", "keys"))
+    station_feed = nested.selectExpr("IF(place = 0, 'snapshots', 'stations') AS feed", "keys")
+    return _key_usage(station_feed.union(_object_keys(trip_lines, "trips")))
+
+
+def _keys_of_line() -> Column:
+    return F.json_object_keys(without_mark("raw_line"))
 
 
 def _object_keys(lines: DataFrame, feed: str) -> DataFrame:
     is_object = parse_object("raw_line", "_id string").isNotNull()
-    keyed = with_computed(lines, "keys", F.when(is_object, F.json_object_keys("raw_line")))
+    keyed = with_computed(lines, "keys", F.when(is_object, _keys_of_line()))
     return keyed.select(F.lit(feed).alias("feed"), "keys")
 
 

@@ -11,11 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions.json_text import STRICT_SYNTAX
+from pedalflow.functions.json_text import parse_object
+from pedalflow.operators.projection import with_computed
 from pedalflow.storage import filesystem
 
 TRIP_FILE_PATTERN = "{period}_Usage_Bikes.json"
 ALL_MONTHS = range(1, 13)
+SPLIT_TYPE = "struct<length: int, file_path: string, file_block_start: bigint>"
 
 
 def monthly_file_names(
@@ -40,10 +42,23 @@ def _unescape(name: Column, times: int) -> Column:
     return F.coalesce(F.when(name.contains("%"), decoded), name)
 
 
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the monthly files in a folder, which must exist. Hidden entries are skipped."""
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    names = filesystem.list_names(spark, folder)
+    return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+
 def read_json(spark: SparkSession, paths: Sequence[str], fields: str) -> DataFrame:
-    """JSON-lines files with the DDL ``fields``. A bad line or a missing file is an error."""
-    reader = spark.read.schema(fields).options(mode="FAILFAST", **STRICT_SYNTAX)
-    return reader.json(list(paths))
+    """The DDL ``fields`` and the ``source_file`` of every line of JSON-lines files.
+
+    A missing file is an error, and so is a line that is not exactly one object that fits.
+    """
+    complaint = F.expr("'unreadable line in ' || file_name || ': ' || left(raw_line, 200)")
+    record = F.coalesce(parse_object("raw_line", fields), F.raise_error(complaint))
+    parsed = with_computed(read_lines(spark, paths), "record", record)
+    return parsed.selectExpr("record.*", "file_name AS source_file")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], with_position: bool = False) -> DataFrame:
@@ -55,18 +70,27 @@ def read_lines(spark: SparkSession, paths: Sequence[str], with_position: bool =
     path = F.col("_metadata.file_path")
     position = [
         # The length comes first because part numbers outgrow their padding.
-        F.struct(F.octet_length(path), path, "_metadata.file_block_start").alias("split"),
+        F.struct(F.octet_length(path), path, "_metadata.file_block_start")
+        .cast(SPLIT_TYPE)
+        .alias("split"),
         F.monotonically_increasing_id().alias("position"),
     ]
     text = spark.read.text(list(paths), lineSep="\n")
     return _named_lines(text, *(position if with_position else ()))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that land in a folder."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_lines(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Like :func:`read_lines`, as a stream of the files that land in a folder.
+
+    At most one of the two limits may be given.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
     return _named_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 

@@ -66,7 +66,9 @@ STATION_COLUMNS = {
     if key != "activate"
 }
 
+# A station list as the feed has it, and as a load stores it.
 STATION_LIST = f"array<struct<{ddl(STATION_KEYS)}>>"
+POLLED_STATIONS = f"array<struct<{ddl(STATION_KEYS | STATION_COLUMNS)}>>"
 
 _LINES = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 _RIDE = {"_id": "string", **{key.lower(): sql_type for key, sql_type in TRIP_KEYS.items()}}
@@ -84,4 +86,5 @@ TABLES = {
     },
     "snapshot_lines": _LINES,
     "weather_days": {"obs_date": "date", "temp_c": "double", "rain_mm": "double"},
+    "dock_releases": {"release_id": "bigint", "station": "bigint", "released_at": "timestamp_ntz"},
 }

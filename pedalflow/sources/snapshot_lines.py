@@ -1,70 +1,111 @@
-"""Checking and flattening the raw lines of station files."""
+"""Checking and flattening the raw lines of station files.
+
+A line is ``malformed_json`` unless it is exactly one JSON object, and ``no_stations`` unless that
+holds a list. Within a station, a value of the wrong type nulls only its own field.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.json_text import json_integer, json_number, parse_object
+from pedalflow.functions import json_text
 from pedalflow.functions.text import plain_decimal, station_file_period
+from pedalflow.functions.times import parse_poll_time
 from pedalflow.operators.projection import with_computed
-from pedalflow.sources.schemas import COORDINATES, INTEGER_TYPES, STATION_COLUMNS, STATION_KEYS, ddl
-
-# Coordinates arrive quoted or bare, and only a variant remembers which.
-_RECORD = {key: "variant" if key in COORDINATES else STATION_KEYS[key] for key in STATION_COLUMNS}
+from pedalflow.sources.schemas import (
+    COORDINATES,
+    INTEGER_TYPES,
+    STATION_COLUMNS,
+    STATION_KEYS,
+    STATION_LIST,
+)
 
 _UNREADABLE = """CASE WHEN typed IS NULL AND loose IS NULL THEN 'malformed_json'
                       WHEN typed.stations IS NULL AND elements IS NULL THEN 'no_stations' END"""
 
+# Spark prints a very small or large number with an exponent, which in quotes would be invalid.
+_HAS_EXPONENT = "exists(typed.stations, s -> s.latitude LIKE '%E%' OR s.longitude LIKE '%E%')"
 
-def _parse(lines: DataFrame, element_type: str) -> DataFrame:
-    """Add ``typed``, the line as a list of ``element_type``, and a ``reason`` if it has no list.
 
-    A list that does not fit that type is read again as ``elements``, an array of variants.
-    """
-    typed = parse_object("raw_line", f"stations: array<{element_type}>")
-    second_look = F.when(F.isnull("typed"), parse_object("raw_line", "stations: variant"))
-    parsed = with_computed(with_computed(lines, "typed", typed), "loose", second_look)
-    listed = parsed.withColumn("elements", F.expr("try_cast(loose.stations AS array<variant>)"))
-    return listed.withColumn("reason", F.expr(_UNREADABLE))
+def check_snapshot_lines(lines: DataFrame) -> DataFrame:
+    """Add to each line (``file_name, raw_line``) its first station, ``period`` and ``reason``."""
+    parsed = _parse(lines, STATION_LIST, _HAS_EXPONENT)
+    first = _records(F.slice("typed.stations", 1, 1), F.slice("elements", 1, 1))
+    return with_computed(parsed, "first", F.get(first, 0)).select(
+        *(f"first.{key}" for key in STATION_COLUMNS),
+        station_file_period("file_name").alias("period"),
+        *lines.columns,
+        "reason",
+    )
 
 
-def check_snapshot_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line (``file_name``, ``raw_line``) its first station, ``period`` and ``reason``.
+def check_poll_lines(lines: DataFrame) -> DataFrame:
+    """Add to each line its ``snapshot_id, taken_at, stations, period`` and ``reason``.
 
-    ``reason`` is ``malformed_json`` unless the line is exactly one JSON object, ``no_stations``
-    unless that holds a list, and otherwise null. A value of the wrong type nulls only its column.
+    ``stations`` has every object of the list, with numeric coordinates. A line whose ``_id`` is no
+    real time has the reason ``bad_time``. ``snapshot_id`` is a hash, which repeated lines share.
     """
-    any_types = ddl(dict.fromkeys(STATION_COLUMNS, "variant"))
-    firsts = _parse(lines, f"struct<{ddl(_RECORD)}>").selectExpr(
-        *lines.columns,
-        "reason",
-        "get(typed.stations, 0) AS typed",
-        f"try_cast(get(elements, 0) AS struct<{any_types}>) AS loose",
+    objects = _records(
+        F.array_compact("typed.stations"), F.filter("elements", lambda item: item.startswith("{"))
     )
-    return firsts.select(
-        *(_field(key).alias(key) for key in STATION_COLUMNS),
+    taken_at = parse_poll_time(F.coalesce("typed._id", json_text.json_string(F.col("loose._id"))))
+    return _parse(lines, STATION_LIST, _HAS_EXPONENT).select(
+        F.xxhash64("raw_line").alias("snapshot_id"),
+        taken_at.alias("taken_at"),
+        objects.alias("stations"),
         station_file_period("file_name").alias("period"),
         *lines.columns,
-        "reason",
+        F.coalesce("reason", F.when(taken_at.isNull(), "bad_time")).alias("reason"),
     )
 
 
-def _field(key: str) -> Column:
-    typed, loose = F.col(f"typed.{key}"), F.col(f"loose.{key}")
-    if key in COORDINATES:
-        value = F.coalesce(typed, loose)
-        return F.coalesce(json_number(value), plain_decimal(value.cast("string")))
-    if STATION_KEYS[key] in INTEGER_TYPES:
-        return F.coalesce(typed, json_integer(loose, STATION_KEYS[key]))
-    return F.coalesce(typed, loose.cast("string"))
-
-
 def with_station_keys(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` as in :func:`check_snapshot_lines`, and ``station_keys``.
+    """Add ``reason`` and ``station_keys``.
 
     That has an entry for each element of the list: its keys, or null if it is not an object.
     """
-    station_keys = """coalesce(
-        transform(typed.stations, station -> map_keys(station)),
-        transform(elements, station -> map_keys(try_cast(station AS map<string, variant>))))"""
-    parsed = _parse(lines, "map<string, variant>")
+    station_keys = """coalesce(transform(typed.stations, station -> map_keys(station)),
+                               transform(elements, station -> json_object_keys(station)))"""
+    parsed = _parse(lines, "array<map<string, string>>")
     return parsed.selectExpr(*lines.columns, "reason", f"{station_keys} AS station_keys")
+
+
+def _parse(lines: DataFrame, list_type: str, ambiguous: str = "false") -> DataFrame:
+    """Add ``typed``, the line with a list of that type, and a ``reason`` if it has no list.
+
+    A line that does not fit, or is ``ambiguous``, is read again into ``loose`` and ``elements``.
+    """
+    typed = json_text.parse_object("raw_line", f"_id: string, stations: {list_type}")
+    loose = json_text.parse_loosely("raw_line", ["_id", "stations"])
+    parsed = with_computed(lines, "typed", typed)
+    parsed = with_computed(parsed, "loose", F.when(F.expr(f"typed IS NULL OR {ambiguous}"), loose))
+    parsed = with_computed(parsed, "elements", json_text.json_items(F.col("loose.stations")))
+    return parsed.withColumn("reason", F.expr(_UNREADABLE))
+
+
+def _records(typed: Column, elements: Column) -> Column:
+    """Stations with numeric coordinates, from the loose elements if the line needed them."""
+    members = F.transform(elements, lambda item: json_text.json_members(item, STATION_KEYS))
+    return F.coalesce(F.transform(members, _from_loose), F.transform(typed, _from_typed))
+
+
+def _from_typed(station: Column) -> Column:
+    fields = {key: station[key] for key in STATION_KEYS}
+    return _struct(fields | {key: plain_decimal(fields[key]) for key in COORDINATES})
+
+
+def _from_loose(station: Column) -> Column:
+    def field(key: str, value: Column) -> Column:
+        if key in COORDINATES:
+            quoted = plain_decimal(json_text.json_string(value))
+            return F.coalesce(json_text.json_number(value), quoted)
+        if STATION_KEYS[key] in INTEGER_TYPES:
+            return json_text.json_integer(value, STATION_KEYS[key])
+        return json_text.json_text(value)
+
+    return _struct({key: field(key, station[key]) for key in STATION_KEYS})
+
+
+def _struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*(value.alias(key) for key, value in fields.items()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.text import plain_decimal, station_file_period
 from pedalflow.operators.projection import with_computed
 from pedalflow.sources import files
-from pedalflow.sources.schemas import COORDINATES, STATION_COLUMNS, STATION_LIST, ddl
+from pedalflow.sources.schemas import COORDINATES, STATION_COLUMNS, STATION_KEYS, STATION_LIST, ddl
 
 TIME_ORDER = ["taken_at", "snapshot_id"]
 
@@ -35,11 +35,21 @@ def read_snapshots(
         F.xxhash64("_id", "stations").alias("snapshot_id"),
         F.col("_id").try_cast("timestamp_ntz").alias("taken_at"),
         "stations",
-        files.source_file_name().alias("source_file"),
+        "source_file",
     )
     return with_file_period(snapshots) if with_period else snapshots
 
 
+def from_polls(polls: DataFrame) -> DataFrame:
+    """Polls that a load has stored, as snapshots for any of the station reports."""
+    lists = {key: F.col(f"stations.{key}") for key in STATION_KEYS}
+    for key in COORDINATES:
+        spelled = "nvl2(degrees, format_string('%.17f', degrees), NULL)"
+        lists[key] = F.expr(f"transform(stations.{key}, degrees -> {spelled})")
+    stations = F.arrays_zip(*(values.alias(key) for key, values in lists.items()))
+    return polls.select(*TIME_ORDER, stations.alias("stations"), F.expr("file_name AS source_file"))
+
+
 def with_file_period(snapshots: DataFrame) -> DataFrame:
     """Add the ``period`` that the snapshot's file is named for."""
     return snapshots.withColumn("period", station_file_period("source_file"))

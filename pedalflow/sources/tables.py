@@ -44,3 +44,8 @@ def snapshot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's temperature and rainfall, one row per date."""
     return read_table(spark, data_dir, "weather_days")
+
+
+def releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The docks' own log of the bikes taken from them."""
+    return read_table(spark, data_dir, "dock_releases")

@@ -3,15 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.json_text import json_integer, parse_object
+from pedalflow.functions import json_text
 from pedalflow.functions.text import trip_file_period
 from pedalflow.functions.times import parse_start
 from pedalflow.operators.projection import with_computed
 from pedalflow.sources.schemas import INTEGER_TYPES, TRIP_KEYS, ddl
 from pedalflow.sources.trips import normalize_trips
 
-_INTEGER_KEYS = {key: kind for key, kind in TRIP_KEYS.items() if kind in INTEGER_TYPES}
-_ANY_TYPES = {key: "string" if kind == "string" else "variant" for key, kind in TRIP_KEYS.items()}
+_KEYS = {"_id": "string", **TRIP_KEYS}
+_INTEGER_KEYS = [key for key, kind in TRIP_KEYS.items() if kind in INTEGER_TYPES]
+_TEXT_KEYS = [key for key, kind in TRIP_KEYS.items() if kind == "string"]
+
+# What Spark makes of other types where it expects text: a number that it may have respelled, and
+# anything at all.
+_PRINTED_FRACTION = r'^(-?\d+\.\d+(E-?\d+)?|0|"-?Infinity")\z'
+_PRINTED_VALUE = r'^([\[{"]|(true|false|[-\d.E]+)\z)'
 
 
 def check_trip_lines(lines: DataFrame) -> DataFrame:
@@ -24,28 +30,48 @@ def check_trip_lines(lines: DataFrame) -> DataFrame:
     * ``bad_type``: an integer key holds neither null nor an integer that fits its column;
     * ``bad_time``: the start is not a real date and time.
 
-    An ordinary line is parsed once. Only a line with a null or ill-typed value is read again.
+    ``ride_id`` is null unless ``_id`` is text, and ``source_file`` is the file's name. An ordinary
+    line is parsed once. Only a line with a null or ill-typed value is read again.
     """
-    parsed = with_computed(lines, "typed", parse_object("raw_line", ddl(TRIP_KEYS)))
-    second_look = F.when(F.isnull("typed"), parse_object("raw_line", ddl(_ANY_TYPES)))
-    parsed = with_computed(parsed, "loose", second_look).withColumn(
-        "trip", F.expr(f"coalesce(typed, try_cast(loose AS struct<{ddl(TRIP_KEYS)}>))")
-    )
+    parsed = with_computed(lines, "typed", json_text.parse_object("raw_line", ddl(_KEYS)))
+    second_look = F.when(F.isnull("typed"), json_text.parse_loosely("raw_line", _KEYS))
+    salvaged = F.struct(*(_from_loose(key).alias(key) for key in _KEYS))
+    parsed = with_computed(parsed, "loose", second_look)
+    parsed = with_computed(parsed, "trip", F.coalesce("typed", salvaged))
 
-    has_null = " OR ".join(f"typed.{key} IS NULL" for key in TRIP_KEYS)
-    absent = f"array_except(array{tuple(TRIP_KEYS)}, json_object_keys(raw_line))"
-    fits = [_is_null_or_fits(F.col(f"loose.{key}"), kind) for key, kind in _INTEGER_KEYS.items()]
+    has_null = F.expr(" OR ".join(f"typed.{key} IS NULL" for key in TRIP_KEYS))
+    present = F.json_object_keys(json_text.without_mark("raw_line"))
+    absent = F.array_except(F.lit(list(TRIP_KEYS)), present)
+    misfit = " OR ".join(f"isnotnull(loose.{key}) AND isnull(trip.{key})" for key in _INTEGER_KEYS)
     reason = (
         F.when(F.expr("typed IS NULL AND loose IS NULL"), "malformed_json")
-        .when(F.expr(f"({has_null}) AND size({absent}) > 0"), "missing_key")
-        .when(F.isnull("typed") & F.array_contains(F.array(*fits), False), "bad_type")
+        .when(has_null & (F.size(absent) > 0), "missing_key")
+        .when(F.expr(misfit), "bad_type")
         .when(parse_start("trip.unplug_hourTime.`$date`").isNull(), "bad_time")
     )
-    checked = with_computed(parsed, "reason", reason).select(
-        *lines.columns, "reason", trip_file_period("file_name").alias("period"), "trip.*"
-    )
-    return normalize_trips(checked, keep=[*lines.columns, "reason"])
+    checked = with_computed(parsed, "reason", reason).select(*lines.columns, "reason", "trip.*")
+    exact = {key: _as_written(key) for key in _TEXT_KEYS} | {"_id": _id_if_text()}
+    origin = {"source_file": F.col("file_name"), "period": trip_file_period("file_name")}
+    return normalize_trips(checked.withColumns(exact | origin), keep=[*lines.columns, "reason"])
+
+
+def _from_loose(key: str) -> Column:
+    value = F.col("loose")[key]
+    if key in _INTEGER_KEYS:
+        return json_text.json_integer(value, _KEYS[key])
+    if _KEYS[key] == "string":
+        return json_text.json_text(value)
+    start = json_text.json_members(value, ["$date"])["$date"]
+    return F.struct(json_text.json_string(start).alias("$date"))
+
+
+def _as_written(key: str) -> Column:
+    value = F.col(key)
+    written = json_text.spelled_number("raw_line", key)
+    return F.when(value.rlike(_PRINTED_FRACTION), written).otherwise(value)
 
 
-def _is_null_or_fits(value: Column, sql_type: str) -> Column:
-    return F.is_variant_null(value) | json_integer(value, sql_type).isNotNull()
+def _id_if_text() -> Column:
+    value = F.col("_id")
+    text = json_text.json_string(json_text.parse_loosely("raw_line", ["_id"])["_id"])
+    return F.when(value.rlike(_PRINTED_VALUE), text).otherwise(value)

@@ -55,7 +55,6 @@ def read_trips(spark: SparkSession, paths: Sequence[str], with_period: bool = Fa
     No paths give an empty frame. To set bad lines aside instead, use :mod:`pedalflow.loads.feeds`.
     """
     raw = files.read_json(spark, paths, ddl({"_id": "string", **TRIP_KEYS}))
-    raw = raw.withColumn("source_file", files.source_file_name())
     if with_period:
         raw = raw.withColumn("period", trip_file_period("source_file"))
     return normalize_trips(raw)

@@ -4,14 +4,14 @@ import json
 import random
 import re
 from datetime import datetime
+from unittest.mock import ANY
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from pedalflow.sources import files
-from pedalflow.sources.schemas import TRIP_COLUMNS, TRIP_KEYS
-from pedalflow.sources.snapshot_lines import check_snapshot_lines
+from pedalflow.sources.schemas import COORDINATES, STATION_KEYS, TRIP_COLUMNS, TRIP_KEYS
+from pedalflow.sources.snapshot_lines import check_poll_lines, check_snapshot_lines
 from pedalflow.sources.snapshots import read_snapshots, readings
 from pedalflow.sources.trip_lines import check_trip_lines
 from pedalflow.sources.trips import dated_rides, read_trip_months, read_trips
@@ -34,10 +34,52 @@ def test_no_files_give_an_empty_typed_frame(spark):
     assert trips.dtypes[: len(TRIP_COLUMNS)] == list(TRIP_COLUMNS.items())
 
 
-def test_the_plain_reader_fails_on_a_bad_line(spark, tmp_path):
-    path = write_lines(tmp_path / "201801_Usage_Bikes.json", [trip_line(), trip_line()[:40]])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        read_trips(spark, [path]).collect()
+@pytest.mark.parametrize("read", [read_trips, read_snapshots])
+@pytest.mark.parametrize("bad", ['{"_id": "a', '{"_id": "a"}{"_id": "b"}', '{"_id": "a"} junk', ""])
+def test_the_plain_readers_fail_on_a_bad_line(spark, tmp_path, read, bad):
+    path = write_lines(tmp_path / "201801_Usage_Bikes.json", [trip_line(), bad])
+    with pytest.raises(SparkRuntimeException, match="unreadable line in 201801_Usage_Bikes.json"):
+        read(spark, [path]).count()
+
+
+def test_a_line_cannot_pass_by_closing_what_it_is_parsed_in(spark):
+    line = trip_line()
+    tails = ['],"x":[1', '],"whole":true} junk', f'],"items":[{line}', ",{}", ",null", "]}", ","]
+    lines = [line + tail for tail in tails] + [f"null,{line}", f"\ufeff{line}", f" {line}\r"]
+    checked = check_trip_lines(frame(spark, "trip_lines", archived(lines)))
+    reasons = [reason for _, reason in tuples(checked, "line_id", "reason")]
+    assert reasons == ["malformed_json"] * 8 + [None] * 2
+
+
+def test_text_keys_keep_a_numbers_spelling_and_a_ride_id_must_be_text(spark):
+    cases = [
+        ("1.50", "1.50", None),
+        ("1e3", "1e3", None),
+        ("-0", "-0", None),
+        ("true", "true", None),
+        ("null", None, None),
+        ('"1.5"', "1.5", "1.5"),
+        ('"=12"', "=12", "=12"),
+        ('["=a"]', '["=a"]', None),
+    ]
+    lines = [
+        f'{{{opening}{trip_line()[1:-1]}, "zip_code": {written}, "_id": {written}}}'
+        for opening in ("", '"unplug_hourTime": [{"$date": 1, "$date": 2}], ')
+        for written, *_ in cases
+    ]
+    checked = check_trip_lines(frame(spark, "trip_lines", archived(lines))).where("reason IS NULL")
+    found = tuples(checked, "line_id", "zip_code", "ride_id")
+    assert [row[1:] for row in found] == [case[1:] for case in cases] * 2
+
+
+def test_a_repeated_nested_key_and_a_wrong_type_do_not_make_a_line_malformed(spark):
+    line = trip_line(user_type="x").replace('{"$date"', '{"$date": 1, "$date"')
+    assert tuples(check_trip_lines(frame(spark, "trip_lines", archived([line]))), "reason") == [
+        ("bad_type",)
+    ]
+    line = f'{{"stations":[{json.dumps(station(1))},{{"id":2,"id":3,"light":"x"}}]}}'
+    checked = check_snapshot_lines(frame(spark, "snapshot_lines", archived([line])))
+    assert tuples(checked, "id", "name", "reason") == [(1, "Station 1", None)]
 
 
 def test_restored_files_read_back_exactly(spark, tmp_path):
@@ -75,6 +117,72 @@ def expected_reason(line):
     return None
 
 
+def with_repeat(rng, line, member):
+    return rng.choice([line, line, f"{{{member}, {line[1:]}", f"{line[:-1]}, {member}}}"])
+
+
+def mangled(rng, line):
+    for _ in range(rng.choice([0, 1, 1, 2])):
+        at = rng.randrange(len(line) + 1)
+        noise = rng.choice([*"{}[],:\"'\\\t -+.0e", ""])
+        line = line[:at] + noise + line[at + rng.randrange(2) :]
+    return line
+
+
+def expected_poll(line):
+    """A station line's reason, or else its stations, from Python's own JSON parser."""
+
+    def field(key, value):
+        if key in COORDINATES:
+            plain = type(value) is str and re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", value)
+            return float(value) if plain or type(value) in (int, float) else None
+        limit = {"int": 2**31, "bigint": 2**63}.get(STATION_KEYS[key])
+        if limit:
+            return value if type(value) is int and -limit <= value < limit else None
+        return value if value is None or type(value) is str else ANY
+
+    try:
+        document = json.loads(line, parse_constant=_not_json)
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(document.get("stations"), list):
+        return "no_stations"
+    try:
+        shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
+        datetime.fromisoformat(re.fullmatch(shape, document["_id"])[0][:19])
+    except (KeyError, TypeError, ValueError):
+        return "bad_time"
+    objects = [item for item in document["stations"] if isinstance(item, dict)]
+    return [tuple(field(key, item.get(key)) for key in STATION_KEYS) for item in objects]
+
+
+def test_polls_agree_with_another_json_parser_on_mangled_lines(spark):
+    rng = random.Random(4)
+    values = [None, 1, 2.5, 1e-5, 2**31, 2**63, True, [], {}, [{"a": "b"}]]
+    values += ["1", "1.0E-5", "", '=":']
+
+    def element():
+        changed = station(1) | {
+            key: rng.choice(values) for key in STATION_KEYS if rng.random() < 0.04
+        }
+        repeat = f'"{rng.choice(list(STATION_KEYS))}": {json.dumps(rng.choice(values))}'
+        usual = with_repeat(rng, json.dumps(changed), repeat)
+        return usual if rng.random() < 0.9 else json.dumps(rng.choice(values))
+
+    def poll():
+        listed = ", ".join(element() for _ in range(rng.randrange(3)))
+        repeat = f'"{rng.choice(["_id", "stations", "x"])}": {json.dumps(rng.choice(values))}'
+        return with_repeat(
+            rng, f'{{"_id": "2018-01-09T06:35:39.13", "stations": [{listed}]}}', repeat
+        )
+
+    lines = [mangled(rng, poll()) for _ in range(5_000)]
+    checked = check_poll_lines(frame(spark, "snapshot_lines", archived(lines))).collect()
+    wrong = [r.raw_line for r in checked if expected_poll(r.raw_line) != (r.reason or r.stations)]
+    assert wrong == []
+    assert len({row.reason for row in checked}) == 4
+
+
 def test_reasons_agree_with_another_json_parser_on_mangled_lines(spark):
     rng = random.Random(3)
     values = [None, 1, -0.0, 1e2, "1", "", True, [], {}, [{"a": 1}], 2**31, -(2**63), 10**40]
@@ -83,12 +191,7 @@ def test_reasons_agree_with_another_json_parser_on_mangled_lines(spark):
     for _ in range(6_000):
         line = trip_line(**{key: rng.choice(values) for key in TRIP_KEYS if rng.random() < 0.05})
         repeat = f'"{rng.choice(list(TRIP_KEYS))}": {json.dumps(rng.choice(values))}'
-        line = rng.choice([line, line, f"{{{repeat}, {line[1:]}", f"{line[:-1]}, {repeat}}}"])
-        for _ in range(rng.choice([0, 1, 1, 2])):
-            at = rng.randrange(len(line) + 1)
-            noise = rng.choice([*"{}[],:\"'\\\t -+.0e", ""])
-            line = line[:at] + noise + line[at + rng.randrange(2) :]
-        lines.append(line)
+        lines.append(mangled(rng, with_repeat(rng, line, repeat)))
 
     checked = check_trip_lines(frame(spark, "trip_lines", archived(lines)))
     reasons = dict(tuples(checked, "raw_line", "reason"))
