@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.functions.times import WEEK, time_slice
 from pedalflow.operators.ranking import hashed_groups, latest_per_key
-from pedalflow.operators.slices import ROWS_PER_SLICE, slice_large_groups
+from pedalflow.operators.slices import ROWS_PER_SLICE, slice_groups
+from pedalflow.storage.workspace import materialize
 
 _ORDER = ["_time", "_is_event", "_serial"]
 
@@ -25,8 +27,8 @@ def asof_join(
     Of states with equal times, the one with the greater whole number ``state_serial`` is later.
     Times are never null, states have no null key, and the frames share no column but the key.
 
-    No event is ever paired with more than one state: both sides are sorted into one timeline. A
-    long timeline is cut into slices, each seeded with the state in which the earlier ones ended.
+    No event is ever paired with more than one state: both sides are sorted into one timeline. That
+    is cut into slices, each seeded with the state in which the earlier ones ended.
     """
     fields = [name for name in states.columns if name != key]
     asked = events.withColumns(
@@ -35,11 +37,11 @@ def asof_join(
     known = states.select(key, state_time, F.lit(False), state_serial, F.struct(*fields))
     timeline = asked.unionByName(known.toDF(key, *_ORDER, "_state"), allowMissingColumns=True)
 
-    sliced, was_cut = slice_large_groups(timeline, [key], _ORDER, rows_per_slice)
-    if was_cut:
-        sliced = sliced.unionByName(_seeds(sliced, key), allowMissingColumns=True)
+    week = time_slice("_time", WEEK)
+    sliced = slice_groups(materialize(timeline), [key], _ORDER, week, rows_per_slice)
+    seeded = sliced.unionByName(_seeds(sliced, key), allowMissingColumns=True)
 
-    hashed, groups = hashed_groups(sliced, [key, "_slice"])
+    hashed, groups = hashed_groups(seeded, [key, "_slice"])
     so_far = groups.orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         hashed.withColumn("_match", F.last("_state", ignorenulls=True).over(so_far))
@@ -49,15 +51,17 @@ def asof_join(
 
 
 def _seeds(sliced: DataFrame, key: str) -> DataFrame:
-    """Hand each slice's last state on, as far as the next slice that has a state of its own.
+    """For each slice with events, the last state of the slices before it.
 
-    A seed has no time, and so sorts ahead of everything in its slice.
+    One row for each slice is sorted here. A seed has no time, and so sorts first in its slice.
     """
-    handing_on = sliced.where("NOT _is_event AND _slice < _last_slice")
-    closing = latest_per_key(handing_on, [key, "_slice"], _ORDER)
-    next_closing = F.lead("_slice").over(Window.partitionBy(key).orderBy("_slice"))
+    columns = [key, "_slice", "_is_event"]
+    closing = latest_per_key(sliced.where("NOT _is_event"), [key, "_slice"], _ORDER)
+    asking = sliced.where("_is_event").select(columns).distinct()
+    in_order = Window.partitionBy(key).orderBy("_slice", F.desc("_is_event"))
     return (
-        closing.withColumn("_until", F.coalesce(next_closing, "_last_slice"))
-        .where("_slice < _until")
-        .selectExpr(key, "explode(sequence(_slice + 1, _until)) AS _slice", "_state")
+        asking.unionByName(closing.select(*columns, "_state"), allowMissingColumns=True)
+        .withColumn("_state", F.last("_state", ignorenulls=True).over(in_order))
+        .where("_is_event AND _state IS NOT NULL")
+        .drop("_is_event")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName
-from pedalflow.storage.workspace import materialize
 
 
 def hashed_groups(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
@@ -43,23 +42,6 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -
     return hashed.withColumn("_age", age).where("_age = 1").drop("_hash", "_age")
 
 
-def numbered(
-    frame: DataFrame, key: str, order: Sequence[str], slice_by: Column, name: str
-) -> DataFrame:
-    """Number each key's rows from 1 without bringing them together.
-
-    Rows are numbered within their slice and shifted by the size of the earlier slices.
-    ``slice_by`` must not fall as ``order`` rises, and neither it nor the key may be null.
-    """
-    rows = materialize(frame.withColumn("_slice", slice_by))
-    so_far = F.sum("count").over(Window.partitionBy(key).orderBy("_slice"))
-    sizes = rows.groupBy(key, "_slice").count()
-    offsets = sizes.select(key, "_slice", (so_far - F.col("count")).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
-    shifted = rows.join(offsets, [key, "_slice"]).withColumn(name, place + F.col("_offset"))
-    return shifted.drop("_slice", "_offset")
-
-
 def preview(frame: DataFrame, rows: int, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """The first rows in an order, or any rows if none is given. Nothing is sorted as a whole."""
     return (frame.orderBy(*order_by) if order_by else frame).limit(rows)

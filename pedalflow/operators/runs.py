@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.operators.ranking import hashed_groups
-from pedalflow.operators.slices import slice_large_groups
+from pedalflow.operators.slices import ROWS_PER_SLICE, slice_groups
+from pedalflow.storage.workspace import materialize
 
 Continues = Callable[[Column, Column], Column]
 
@@ -16,11 +17,12 @@ def find_runs(
     *,
     key: Sequence[str],
     order: Sequence[str],
-    slice_by: Column | int,
+    bucket: Column | None,
     first: Sequence[str],
     last: Sequence[str],
     continues: Continues,
     totals: Sequence[str] = (),
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Collapse each key's rows, taken in ``order``, into one row per longest run.
 
@@ -31,14 +33,10 @@ def find_runs(
     ``following`` (the ``first`` of the key's next run, or null), ``length``, and the sum of each
     of ``totals``, which must not be null.
 
-    Runs are found within slices of a key, and then only the first and last run of each slice
-    meet to be joined up. ``slice_by`` is either an expression that never falls as ``order`` rises,
-    such as a time bucket, or a number of rows for :func:`.slices.slice_large_groups`.
+    Runs are found within the slices of :func:`.slices.slice_groups`. Only the first and last run of
+    a slice are shuffled a second time, to be joined up, and only if its key has other slices.
     """
-    if isinstance(slice_by, Column):
-        sliced, was_cut = frame.withColumn("_slice", slice_by), True
-    else:
-        sliced, was_cut = slice_large_groups(frame, key, order, slice_by)
+    sliced = slice_groups(frame, key, order, bucket, rows_per_slice)
 
     # Each row begins as a piece of its own, with nothing known to follow it.
     head = F.struct(*order, *first)
@@ -52,12 +50,12 @@ def find_runs(
         *totals,
     )
     summed = ["length", *totals]
-    runs = _join_up(rows, key, continues, summed)
-    if was_cut:
-        # The pieces at the edges of a key's slices move to one shared slice. The others are final.
-        regrouped = F.expr("IF(_leads_slice OR following IS NULL, NULL, _slice)")
-        runs = _join_up(runs.withColumn("_slice", regrouped), key, continues, summed)
-    return runs.drop("_slice", "_leads_slice")
+    at_edge = F.expr("NOT _slice.whole AND (_leads_slice OR following IS NULL)")
+    runs = _join_up(rows, key, continues, summed).withColumn("_at_edge", at_edge)
+    runs = materialize(runs.drop("_slice", "_leads_slice"))
+    edges = _join_up(runs.where("_at_edge").withColumn("_slice", F.lit(0)), key, continues, summed)
+    final = runs.where("NOT _at_edge").drop("_at_edge")
+    return final.union(edges.select(final.columns))
 
 
 def _join_up(

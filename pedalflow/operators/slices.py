@@ -1,41 +1,40 @@
-"""Cutting oversized groups into consecutive slices at points drawn from their own rows."""
+"""Cutting groups into consecutive slices: by time, and then at points drawn from their own rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.operators.projection import with_computed
-from pedalflow.operators.ranking import top_k
-from pedalflow.storage.workspace import materialize_with
+from pedalflow.storage.workspace import materialize, materialize_with
 
 ROWS_PER_SLICE = 50_000
 
-# Keeps one group's list of cuts to a few megabytes. A still larger group gets longer slices.
-_MAX_CUTS_PER_GROUP = 2**16 - 1
 
+def slice_groups(
+    frame: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    bucket: Column | None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Add ``_slice``, a struct that rises with ``order``; it is ``whole`` if the key has no other.
 
-def slice_large_groups(
-    frame: DataFrame, key: Sequence[str], order: Sequence[str], rows_per_slice: int
-) -> tuple[DataFrame, bool]:
-    """Add ``_slice``, which rises from 0 to ``_last_slice`` with ``order``; say if any was cut.
-
-    The last column of ``order`` must identify a row within its group. One row in
-    ``rows_per_slice``, picked by the hash of that id, becomes a cut, so slices stay short however
-    the rows tie in the other columns. Spark pushes that choice down to the scan, which makes
-    finding the cuts far cheaper than computing the frame.
+    ``bucket`` is a span of time, or any other value that never falls as ``order`` rises. It may be
+    left out if the key holds one already. Within a bucket, one row in ``rows_per_slice`` becomes a
+    cut. It is picked by the hash of the last column of ``order``, which must identify a row within
+    its key, so slices stay short however the rows tie in other columns. Spark pushes that choice
+    down to the scan, which makes finding the cuts far cheaper than computing the frame.
     """
-    keyed = frame.withColumns({"_group": F.xxhash64(*key), "_place": F.struct(*order)})
-    lot = F.xxhash64(order[-1])
-    drawn = keyed.where(F.pmod(lot, rows_per_slice) == 0)
-    per_group = top_k(drawn, ["_group"], [lot], _MAX_CUTS_PER_GROUP).groupBy("_group")
-    listed = per_group.agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+    span = F.lit(0) if bucket is None else bucket
+    keyed = frame.withColumns({"_group": F.xxhash64(*key, span), "_place": F.struct(*order)})
+    drawn = keyed.where(F.pmod(F.xxhash64(order[-1]), rows_per_slice) == 0)
+    listed = drawn.groupBy("_group").agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
 
     # Any small group can be drawn once by chance.
-    cuts, found = materialize_with(listed.where("size(_cuts) > 1"), most=F.max(F.size("_cuts")))
-    if not found["most"]:
-        return frame.selectExpr("*", "0 AS _slice", "0 AS _last_slice"), False
-
+    cuts, found = materialize_with(
+        listed.where("size(_cuts) > 1"), most=F.expr("coalesce(max(size(_cuts)), 1)")
+    )
     place_type = cuts.schema["_cuts"].dataType.elementType.simpleString()
     search = keyed.join(cuts, "_group", "left").withColumns(
         {"_place": F.col("_place").cast(place_type), "_passed": F.lit(0)}
@@ -45,7 +44,23 @@ def slice_large_groups(
         further = f"IF(get(_cuts, _passed + {2**bit - 1}) <= _place, _passed + {2**bit}, _passed)"
         search = search.withColumn("_passed", F.expr(further))
 
+    whole = F.lit(bucket is None) & F.isnull("_cuts")
+    place = F.struct(span.alias("bucket"), F.col("_passed").alias("part"), whole.alias("whole"))
     # A filter pushed below these projections would triple in size with each of them.
-    sliced = with_computed(search, "_slice", F.col("_passed"))
-    last_slice = F.expr("coalesce(array_size(_cuts), 0) AS _last_slice")
-    return sliced.select(*frame.columns, "_slice", last_slice), True
+    return with_computed(search, "_slice", place).select(*frame.columns, "_slice")
+
+
+def numbered(
+    frame: DataFrame, key: str, order: Sequence[str], bucket: Column, name: str
+) -> DataFrame:
+    """Number each key's rows from 1 without bringing them together. The key must not be null.
+
+    Rows are numbered within their slice and shifted by the size of the earlier slices.
+    """
+    rows = slice_groups(materialize(frame), [key], order, bucket)
+    so_far = F.sum("count").over(Window.partitionBy(key).orderBy("_slice"))
+    sizes = rows.groupBy(key, "_slice").count()
+    offsets = sizes.select(key, "_slice", (so_far - F.col("count")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order))
+    shifted = rows.join(offsets, [key, "_slice"]).withColumn(name, place + F.col("_offset"))
+    return shifted.drop("_slice", "_offset")

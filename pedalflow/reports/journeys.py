@@ -31,11 +31,12 @@ def ride_chains(
         timed.selectExpr("*", "starts + travel_time AS ends"),
         key=RIDER,
         order=["starts", "ride_id"],
-        slice_by=rides_per_slice,
+        bucket=None,
         first=["start_station"],
         last=["ends", "end_station"],
         continues=rides_on,
         totals=["travel_time"],
+        rows_per_slice=rides_per_slice,
     )
     return journeys.withColumn("started_at", from_seconds("first.starts")).selectExpr(
         "first.ride_id AS first_ride",

@@ -12,6 +12,7 @@ from pedalflow.operators.frequency import sums, value_counts, with_share
 from pedalflow.operators.ranking import latest_per_key, ranked, top_k
 from pedalflow.sources.snapshots import TIME_ORDER, listings
 from pedalflow.sources.trips import dated_trips, station_events
+from pedalflow.storage.workspace import materialize
 
 ROLES = ("start", "end")
 
@@ -47,8 +48,13 @@ def top_stations(trips: DataFrame, role: str | None = None, k: int = 10) -> Data
 
 
 def with_station_names(ranking: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the ``name`` last listed for each ``station``, or null. No row is added or lost."""
+    """Add the ``name`` last listed for each ``station``, or null. No row is added or lost.
+
+    Only the listings of the ranked stations are sorted.
+    """
+    ranking = materialize(ranking)
     named = listings(snapshots, "name").where("name IS NOT NULL")
+    named = named.join(ranking, "station", "left_semi")
     names = latest_per_key(named, ["station"], [*TIME_ORDER, "place"]).select("station", "name")
     return ranking.join(names, "station", "left").select(*ranking.columns, "name")
 

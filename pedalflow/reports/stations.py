@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.geo import surface_point
 from pedalflow.functions.text import plain_decimal
-from pedalflow.functions.times import DAY, time_slice
+from pedalflow.functions.times import WEEK, time_slice
 from pedalflow.operators.frequency import sums, value_counts
-from pedalflow.operators.ranking import numbered
 from pedalflow.operators.runs import find_runs
+from pedalflow.operators.slices import numbered
 from pedalflow.operators.spatial import nearest_neighbours, proximity_groups
 from pedalflow.reports.popularity import station_counts
 from pedalflow.sources.schemas import COORDINATES
@@ -68,18 +68,18 @@ def station_history(snapshots: DataFrame) -> DataFrame:
         same_name = reading["name"] == before["name"]
         return same_name & (reading["total_bases"] == before["total_bases"])
 
-    tracked = ["name", "total_bases"]
+    tracked, week = ["name", "total_bases"], time_slice("taken_at", WEEK)
     runs = find_runs(
         readings(snapshots, *tracked).dropna(subset=tracked),
         key=["station"],
         order=TIME_ORDER,
-        slice_by=time_slice("taken_at", DAY),
+        bucket=week,
         first=tracked,
         last=tracked,
         continues=unchanged,
     )
     flat = runs.selectExpr("station", "first.*", "following.taken_at AS valid_to", "length")
-    return numbered(flat, "station", TIME_ORDER, time_slice("taken_at", DAY), "version").selectExpr(
+    return numbered(flat, "station", TIME_ORDER, week, "version").selectExpr(
         "station",
         "int(version) AS version",
         *tracked,

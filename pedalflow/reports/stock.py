@@ -1,12 +1,13 @@
 """How many bikes and free docks the stations had."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions.times import DAY, time_slice, year_month
+from pedalflow.functions.times import WEEK, time_slice, year_month
 from pedalflow.operators.asof import asof_join
 from pedalflow.operators.frequency import sums
 from pedalflow.operators.runs import find_runs
+from pedalflow.operators.slices import ROWS_PER_SLICE
 from pedalflow.sources.snapshots import TIME_ORDER, readings
 from pedalflow.sources.trips import dated_rides, station_events
 
@@ -45,7 +46,7 @@ def station_shortage_spells(snapshots: DataFrame) -> DataFrame:
         station_states(snapshots),
         key=["station"],
         order=TIME_ORDER,
-        slice_by=time_slice("taken_at", DAY),
+        bucket=time_slice("taken_at", WEEK),
         first=["state"],
         last=["state"],
         continues=lambda before, reading: reading["state"] == before["state"],
@@ -60,7 +61,9 @@ def station_shortage_spells(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stock_at_departure(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
+def stock_at_departure(
+    trips: DataFrame, snapshots: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """Each ride with the last reading of its start station at or before its start, however old."""
     fields = ["name", "dock_bikes", "free_bases"]
     known = readings(snapshots, *fields)
@@ -72,6 +75,7 @@ def stock_at_departure(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
         event_id="ride_id",
         state_time="taken_at",
         state_serial="snapshot_id",
+        rows_per_slice=rows_per_slice,
     )
 
 
@@ -94,7 +98,7 @@ def unexplained_stock_changes(trips: DataFrame, snapshots: DataFrame) -> DataFra
         timeline,
         key=["station"],
         order=["at", "snapshot_id"],
-        slice_by=time_slice("at", DAY),
+        bucket=time_slice("at", WEEK),
         first=["dock_bikes"],
         last=["at"],
         continues=is_ride_event,
@@ -110,3 +114,41 @@ def unexplained_stock_changes(trips: DataFrame, snapshots: DataFrame) -> DataFra
     return changes.where("stock_change IS NOT NULL").selectExpr(
         "*", "stock_change - arrivals + departures AS unexplained"
     )
+
+
+def station_capacity_need(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per station and date: the bikes and docks that would have served it without restocking.
+
+    The day starts at a balance of 0. ``bikes_needed`` is how far the balance falls below that, and
+    ``docks_needed`` its whole range. ``too_small`` compares that with the station's last known
+    ``total_bases``. Events are netted per second first, so a day is at most 86,400 rows to sort.
+    """
+    seconds = station_events(dated_rides(trips)).groupBy("station", "at")
+    changes = seconds.agg(F.expr("sum(arrivals - departures) AS change"))
+    day = ["station", "event_date"]
+    needs = (
+        changes.selectExpr("*", "date(at) AS event_date")
+        .withColumn("balance", F.sum("change").over(Window.partitionBy(day).orderBy("at")))
+        .groupBy(day)
+        .agg(
+            F.expr("-least(min(balance), 0) AS bikes_needed"),
+            F.expr("greatest(max(balance), 0) - least(min(balance), 0) AS docks_needed"),
+        )
+    )
+    sizes = (
+        readings(snapshots, "total_bases", keep_repeated_polls=True)
+        .where("total_bases > 0")
+        .groupBy("station", F.expr("CAST(date(taken_at) AS timestamp_ntz) AS sized_on"))
+        .agg(F.max_by("total_bases", "recency").alias("total_bases"), F.lit(0).alias("serial"))
+    )
+    sized = asof_join(
+        needs.selectExpr("*", "CAST(event_date AS timestamp_ntz) AS midnight"),
+        sizes,
+        key="station",
+        event_time="midnight",
+        event_id="event_date",
+        state_time="sized_on",
+        state_serial="serial",
+    )
+    too_small = "docks_needed > total_bases AS too_small"
+    return sized.selectExpr(*needs.columns, "total_bases", too_small)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pedalflow.operators.asof import asof_join
 from pedalflow.operators.intervals import daily_peak_overlap, sum_ahead
 from pedalflow.operators.quantiles import distribution, lower_median, quantile
-from pedalflow.operators.ranking import numbered
 from pedalflow.operators.runs import find_runs
-from pedalflow.operators.slices import slice_large_groups
+from pedalflow.operators.slices import numbered, slice_groups
 from tests.rows import tuples
 
 KEYS = [1, 1, 1, 2, 3, 4]
@@ -46,9 +45,11 @@ def test_quantiles_are_exact(spark, rng):
             assert {low, *quantiles} == {None}
 
 
-@pytest.mark.parametrize("drawn", [False, True])
-@pytest.mark.parametrize("slice_width", [1, 7, 60, 10_000])
-def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width, drawn):
+@pytest.mark.parametrize(
+    "bucket_width, rows_per_slice",
+    [(60, 4), *(pair for size in (1, 7, 60, 10_000) for pair in [(None, size), (size, 10_000)])],
+)
+def test_runs_do_not_depend_on_the_slices(spark, rng, bucket_width, rows_per_slice):
     rows = [(rng.choice(KEYS), at, rng.choice("aaaaab_"), rng.randrange(9)) for at in range(600)]
     rows = [(key, at, None if state == "_" else state, n) for key, at, state, n in rows]
 
@@ -66,7 +67,8 @@ def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width, drawn):
         spark.createDataFrame(rows, "key int, at int, state string, n int"),
         key=["key"],
         order=["at"],
-        slice_by=slice_width if drawn else F.floor(F.col("at") / slice_width),
+        bucket=bucket_width and F.floor(F.col("at") / bucket_width),
+        rows_per_slice=rows_per_slice,
         first=["state"],
         last=["at", "state"],
         continues=lambda before, row: row["state"] == before["state"],
@@ -80,10 +82,10 @@ def test_runs_do_not_depend_on_the_slices(spark, rng, slice_width, drawn):
 
 def test_a_hot_group_is_sliced_even_if_all_its_rows_tie_in_time(spark):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "0 AS at", "id")
-    sliced, was_cut = slice_large_groups(rows, ["key"], ["at", "id"], rows_per_slice=200)
+    sliced = slice_groups(rows, ["key"], ["at", "id"], bucket=None, rows_per_slice=200)
     sizes = [size for (size,) in tuples(sliced.groupBy("key", "_slice").count(), "count")]
-    assert was_cut and sum(sizes) == 30_000 and max(sizes) < 1_500
-    assert not slice_large_groups(rows.dropna(), ["key"], ["at", "id"], rows_per_slice=200)[1]
+    assert sum(sizes) == 30_000 and max(sizes) < 1_500
+    assert tuples(sliced.where("NOT _slice.whole").select("key").distinct()) == [(None,)]
 
 
 def test_numbering_continues_across_slices(spark, rng):

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pedalflow.operators.slices import slice_large_groups
+from pedalflow.operators.runs import find_runs
+from pedalflow.operators.slices import slice_groups
 from pedalflow.plans import catalog
 from pedalflow.reports import routes
 from pedalflow.sources import tables
@@ -57,7 +59,7 @@ def test_readings_skip_unused_fields_of_the_station_list(spark, sample_dir, plan
 def test_text_is_parsed_once_per_row(spark, sample_dir, plan_of):
     assert plan_of(JOBS["station_net_flow"](spark, sample_dir)).count("RLIKE") == 1
     lines = plan_of(JOBS["invalid_trip_records"](spark, sample_dir))
-    assert len(re.findall(r"from_json\(", lines)) == 2
+    assert len(re.findall(r"transform\(array\(from_json\(", lines)) == 2
     assert re.search(r"CASE WHEN isnull\(typed#\d+\) THEN transform\(array\(from_json", lines)
 
 
@@ -68,8 +70,30 @@ def test_copies_of_a_ride_are_dropped_before_the_shuffle(spark, sample_dir, plan
 
 def test_a_filter_on_slices_does_not_multiply_the_search_for_them(spark, plan_of):
     one_group = spark.range(200).selectExpr("0 AS key", "id")
-    sliced, _ = slice_large_groups(one_group, ["key"], ["id"], rows_per_slice=1)
-    assert plan_of(sliced.where("_slice < _last_slice")).count(" <= ") == (200).bit_length()
+    sliced = slice_groups(one_group, ["key"], ["id"], bucket=None, rows_per_slice=1)
+    assert plan_of(sliced.where("_slice.part > 3")).count(" <= ") == (200).bit_length()
+
+
+def test_only_the_runs_at_the_edges_of_slices_are_shuffled_again(spark, plan_of):
+    runs = find_runs(
+        spark.range(100).selectExpr("0 AS key", "id", "id DIV 2 AS pair"),
+        key=["key"],
+        order=["id"],
+        bucket=F.expr("id DIV 20"),
+        first=["pair"],
+        last=["pair"],
+        continues=lambda before, row: before["pair"] == row["pair"],
+    )
+    unshuffled, shuffled = plan_of(runs).split("Exchange")
+    assert "NOT _at_edge" in unshuffled
+    assert "_at_edge" in shuffled and "NOT _at_edge" not in shuffled
+    assert spark.read.parquet(*runs.inputFiles()).where("_at_edge").count() == 10
+
+
+def test_only_the_ranked_stations_listings_are_sorted_for_names(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["top_stations_named"](spark, sample_dir))
+    above, below = plan.split("LeftSemi")
+    assert "Sort" in above and "Sort" not in below and "Exchange hashpartitioning" not in below
 
 
 def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):
