@@ -1,31 +1,31 @@
-"""Communities of high modularity, found by moving nodes and merging zones in parallel.
+"""Communities of high modularity, by merging zones and then moving single nodes between them.
 
-The two steps are those of the Louvain method (Blondel et al., 2008). They alternate on the whole
-graph instead of nesting, which needs fewer Spark jobs and lets a node leave a zone after a merge.
-Every choice follows from whole-number weights and hashes, so reruns agree.
+Merging follows the greedy method of Clauset, Newman and Moore (2004) on a graph of zones that is
+contracted after every step. While zones are many, a step takes the better half of the merges at
+once. The last merges each decide much of the result, and are taken one at a time, best first.
+
+Every step raises the modularity, and the search ends only when no merge and no move does. All
+choices follow from whole-number weights and hashes, so reruns agree. Edges are only ever joined and
+aggregated; what is ranked in one task is one row per zone.
 """
 
 import itertools
-import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.operators.frequency import sums
+from pedalflow.operators.ranking import ranked
 from pedalflow.storage.workspace import materialize, materialize_with
 
-# If all nodes moved at once, neighbours could trade places for ever.
-_MOVING_PERCENT = 80
-_IDLE_PASSES = 3
-_NOISE = 1e-12
+_ZONES_MERGED_SINGLY = 14
+_NOISE = 1e-14
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """``node, degree, community, modularity`` for the undirected graph of ``src, dst, weight``.
 
-    Edges join two different nodes. A community is named by its lowest node. The search ends when
-    no move or merge promises more than ``tolerance`` of the modularity reached, or when several
-    passes in a row fail to gain that much, and it returns the best division that it has seen.
+    Edges join two different nodes. A community is named by its lowest node.
     """
     # A tie of weight zero to itself makes a node's own zone one of its options.
     ends = edges.selectExpr(
@@ -35,103 +35,131 @@ def find_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     ties, graph = materialize_with(
         ends.groupBy("node", "other").agg(*sums("weight")), volume=F.sum("weight")
     )
-    volume = graph["volume"]
+    volume = float(graph["volume"] or 1)
     degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
     members = materialize(degrees.selectExpr("node", "degree", "node AS zone"))
-    if not volume:
-        return _named_by_lowest(members, 0.0)
 
-    best, best_modularity, idle, merge_gain = members, -math.inf, 0, math.inf
-    for sweep in itertools.count():
-        moved, before = materialize_with(
-            _move_nodes(ties, members, volume, sweep), modularity=F.sum("fit"), gain=F.sum("gain")
-        )
-        worthwhile = tolerance * abs(before["modularity"]) + _NOISE
-        idle = 0 if before["modularity"] > best_modularity + worthwhile else idle + 1
-        if before["modularity"] > best_modularity + _NOISE:
-            best, best_modularity = members, before["modularity"]
-        if before["gain"] + merge_gain <= worthwhile or idle == _IDLE_PASSES:
-            break
-        members, merges = materialize_with(_merge_zones(ties, moved, volume), gain=F.sum("gain"))
-        merge_gain = merges["gain"]
-    return _named_by_lowest(best, best_modularity)
+    modularity = 0.0
+    while (merged := _merge_zones(ties, members, volume)) is not None:
+        members, modularity = _move_nodes(ties, merged, volume)
+    names = members.groupBy("zone").agg(F.min("node").alias("community"))
+    named = members.join(names, "zone")
+    return named.select("node", "degree", "community", F.lit(modularity).alias("modularity"))
 
 
 def _pulls(ties: DataFrame, members: DataFrame) -> DataFrame:
-    """Each tie with the ``zone`` and ``degree`` of its node and the ``target`` zone it leads to."""
-    targets = members.selectExpr("node AS other", "degree AS other_degree", "zone AS target")
-    return ties.join(members.select("node", "degree", "zone"), "node").join(targets, "other")
+    """Each tie with its node's ``zone`` and the ``target`` zone it leads to, and their sizes."""
+    size = F.sum("degree").over(Window.partitionBy("zone"))
+    sized = materialize(members.withColumn("size", size))
+    targets = sized.selectExpr("node AS other", "zone AS target", "size AS target_size")
+    return ties.join(sized, "node").join(targets, "other")
+
+
+def _merge_zones(ties: DataFrame, members: DataFrame, volume: float) -> DataFrame | None:
+    """The members once no merge gains any more, or None if none gained at all."""
+    between = _pulls(ties, members)
+    for step in itertools.count():
+        pairs = between.where("zone <> target").groupBy("zone", "size", "target", "target_size")
+        between = materialize(pairs.agg(*sums("weight")))
+        merges, chosen = materialize_with(_choose_merges(between, volume, step), zones=F.count("*"))
+        if not chosen["zones"]:
+            return members if step else None
+        between = _renamed(between, merges, "zone", "size")
+        between = _renamed(between, merges, "target", "target_size")
+        members = _renamed(members, merges, "zone")
+
+
+def _renamed(rows: DataFrame, merges: DataFrame, zone: str, size: str | None = None) -> DataFrame:
+    changes = {zone: F.coalesce("host", zone)} | ({size: F.coalesce("total", size)} if size else {})
+    joined = rows.join(merges.withColumnRenamed("zone", zone), zone, "left")
+    return joined.withColumns(changes).drop("host", "total")
+
+
+def _choose_merges(between: DataFrame, volume: float, step: int) -> DataFrame:
+    """``zone, host, total`` for the zones that merge in this step, hosts included."""
+    # The hash breaks ties the same way from both sides, and differently along a chain of equals.
+    gains = between.selectExpr(
+        "*",
+        f"weight * {volume}D - double(size) * target_size AS gain",
+        "xxhash64(least(zone, target), greatest(zone, target)) AS pair",
+    )
+    offers = (
+        gains.where("gain > 0")
+        .groupBy("zone", "size")
+        .agg(F.expr("max(struct(gain, pair, target, target_size)) AS best"))
+        .selectExpr("zone", "size", "best.*", "count(*) OVER () AS zones")
+        .selectExpr("*", "count(zones) OVER (PARTITION BY pair) = 2 AS mutual")
+        .where("NOT mutual OR size < target_size OR size = target_size AND zone < target")
+    )
+    best_first = [F.desc("gain"), "pair"]
+    taken = ranked(_without_conflicts(offers, step), [], best_first).where(
+        f"rank <= greatest(1, ceil((zones - {_ZONES_MERGED_SINGLY}) / 2))"
+    )
+    # Earlier guests enlarge a host, so a later one joins only if it gains even so.
+    guests = Window.partitionBy("target")
+    earlier = F.sum("size").over(guests.orderBy("rank")) - F.col("size")
+    return (
+        taken.withColumn("earlier", earlier)
+        .where("gain > double(size) * earlier")
+        .withColumn("total", F.col("target_size") + F.sum("size").over(guests))
+        .selectExpr("explode(array(zone, target)) AS zone", "target AS host", "total")
+        .distinct()
+    )
 
 
-def _zone_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy(F.col("zone").alias("target")).agg(F.sum("degree").alias("size"))
+def _without_conflicts(offers: DataFrame, step: int) -> DataFrame:
+    """No zone both leaves and hosts. One that could do either tosses a coin, unless it is its own
+    favourite's favourite."""
+    insists = f"mutual OR pmod(xxhash64(zone, {step}), 2) = 0"
+    of_party = "OVER (PARTITION BY party)"
+    leaves = f"any(guest AND ({insists})) {of_party} OR every(guest) {of_party}"
+    return (
+        offers.selectExpr("*", "stack(2, zone, true, target, false) AS (party, guest)")
+        .selectExpr(*offers.columns, f"guest = ({leaves}) AS agreed")
+        .groupBy(offers.columns)
+        .agg(F.expr("every(agreed) AS agreed"))
+        .where("agreed")
+    )
 
 
-def _move_nodes(ties: DataFrame, members: DataFrame, volume: int, sweep: int) -> DataFrame:
-    """Let most nodes join the zone that suits them best.
+def _move_nodes(ties: DataFrame, members: DataFrame, volume: float) -> tuple[DataFrame, float]:
+    """The members once no node gains by moving, and their modularity.
 
-    ``fit`` sums to the modularity before the move, and ``gain`` is what moving alone would add.
+    Nodes that move together can spoil one another's gain. Such a sweep is undone and tried again
+    with the better half of them, down to a single move, which cannot fail.
     """
-    options = (
+    choices, state = _weigh_moves(ties, members, volume)
+    quota = state["movers"]
+    while movers := min(quota, state["movers"]):
+        moved = ranked(choices, [], [F.desc("gain"), "node"]).selectExpr(
+            "node", "degree", f"IF(rank <= {movers}, target, zone) AS zone"
+        )
+        trial, outcome = _weigh_moves(ties, moved, volume)
+        if outcome["modularity"] > state["modularity"] + _NOISE:
+            choices, state, quota = trial, outcome, 2 * movers
+        else:
+            quota = movers // 2
+    return choices.select("node", "degree", "zone"), state["modularity"]
+
+
+def _weigh_moves(ties: DataFrame, members: DataFrame, volume: float) -> tuple[DataFrame, dict]:
+    """Each node's best ``target`` and ``gain``; and the ``modularity`` and number of ``movers``."""
+    others = "IF(target = zone, target_size - degree, target_size)"
+    choices = (
         _pulls(ties, members)
-        .groupBy("node", "degree", "zone", "target")
+        .groupBy("node", "degree", "zone", "target", "target_size")
         .agg(*sums("weight"))
-        .join(_zone_sizes(members), "target")
         .selectExpr(
             "*",
-            f"(weight - degree / {volume} * size) / {volume} AS fit",
-            f"2 * (weight - degree / {volume} * IF(target = zone, size - degree, size))"
-            f" / {volume} AS appeal",
+            f"(weight - degree / {volume}D * target_size) / {volume}D AS fit",
+            f"weight * {volume}D - double(degree) * {others} AS appeal",
         )
-    )
-    choices = options.groupBy("node", "degree", "zone").agg(
-        F.expr("max(struct(appeal, target = zone AS stays, target)) AS best"),
-        F.expr("max(IF(target = zone, struct(appeal, fit), NULL)) AS own"),
-    )
-    may_move = f"pmod(xxhash64(node, '{sweep}'), 100) < {_MOVING_PERCENT}"
-    return choices.selectExpr(
-        "node",
-        "degree",
-        f"IF({may_move}, best.target, zone) AS zone",
-        "own.fit",
-        "best.appeal - own.appeal AS gain",
-    )
-
-
-def _merge_zones(ties: DataFrame, members: DataFrame, volume: int) -> DataFrame:
-    """Merge each two zones that gain most from one another. ``gain`` sums to what that adds."""
-    sizes = _zone_sizes(members)
-    offers = (
-        _pulls(ties, members)
-        .where("zone <> target")
-        .groupBy("zone", "target")
-        .agg(*sums("weight"))
-        .join(sizes, "target")
-        .join(sizes.toDF("zone", "own_size"), "zone")
-        .selectExpr(
-            "zone",
-            f"2 * (weight - double(size) * own_size / {volume}) / {volume} AS gain",
-            "least(zone, target) AS kept",
-            "greatest(zone, target) AS absorbed",
-            "IF(zone > target, own_size, size) AS absorbed_size",
+        .groupBy("node", "degree", "zone")
+        .agg(
+            F.expr("max(struct(appeal, target = zone AS stays, target)) AS best"),
+            F.expr("max(IF(target = zone, struct(appeal, fit), NULL)) AS own"),
         )
-        .where("gain > 0")
+        .withColumn("gain", F.expr("best.appeal - own.appeal"))
+        .select("node", "degree", "zone", "best.target", "own.fit", "gain")
     )
-    # The hash breaks ties the same way from both sides, and differently along a chain of equals.
-    favourite = "max(struct(gain, xxhash64(kept, absorbed), kept, absorbed, absorbed_size))"
-    favourites = offers.groupBy("zone").agg(F.expr(f"{favourite} AS pair"))
-    mutual = favourites.groupBy("pair").count().where("count = 2").select("pair.*")
-    current = members.select("node", "degree", "zone")
-    joined = current.join(mutual, F.expr("zone = absorbed"), "left")
-    return joined.selectExpr(
-        "node",
-        "degree",
-        "coalesce(kept, zone) AS zone",
-        "coalesce(gain * degree / absorbed_size, 0) AS gain",
-    )
-
-
-def _named_by_lowest(members: DataFrame, modularity: float) -> DataFrame:
-    names = members.groupBy("zone").agg(F.min("node").alias("community"))
-    named = members.join(names, "zone")
-    return named.select("node", "degree", "community", F.lit(modularity).alias("modularity"))
+    return materialize_with(choices, modularity=F.sum("fit"), movers=F.expr("count_if(gain > 0)"))

@@ -93,6 +93,28 @@ def test_two_nodes_are_one_community(spark):
     assert_good_communities(find_communities(spark.createDataFrame(edges, WEIGHTED)), edges)
 
 
+def random_graph(seed):
+    rng = random.Random(seed)
+    nodes = rng.randint(5, 32)
+    return [
+        (*rng.sample(range(nodes), 2), rng.randint(1, 9)) for _ in range(nodes * rng.randint(1, 3))
+    ]
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [
+        [(9, 40, 9), (9, 12, 5), (32, 40, 7)],
+        [(54, 123, 3), (33, 90, 7), (33, 85, 5), (33, 54, 3), (90, 123, 6)],
+        [(42, 56, 8), (70, 119, 3), (42, 70, 3), (42, 148, 3)]
+        + [(56, 119, 9), (56, 130, 7), (56, 148, 1), (42, 58, 5)],
+        *map(random_graph, range(1, 6)),
+    ],
+)
+def test_communities_of_small_weighted_graphs_rival_the_greedy_ones(spark, edges):
+    assert_good_communities(find_communities(spark.createDataFrame(edges, WEIGHTED)), edges)
+
+
 def test_shortest_paths_may_be_long_and_prefer_fewer_hops(spark):
     rng = random.Random(2)
     edges = [(node, node + 1, 1) for node in range(14)] + [(0, 2, 2), (90, 0, 1)]
