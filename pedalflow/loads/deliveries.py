@@ -35,7 +35,7 @@ class DeliveryTable:
             labelled = label_trips(trips.join(due, "source_file", "left_semi"))
             rows = labelled.where("started_at IS NOT NULL").selectExpr(*PUBLISHED_COLUMNS)
             with self.folder.writing() as path:
-                rows.write.partitionBy("ride_month").parquet(path)
+                rows.hint("rebalance", "ride_month").write.partitionBy("ride_month").parquet(path)
                 due.write.parquet(f"{path}/_ledger/entries")
         return found["deliveries"]
 

@@ -1,26 +1,44 @@
 """Loading feed files that may hold bad lines. Running a load again replaces its output."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pedalflow.loads.screened import LOADED_STATION, LOADED_TRIP, Screened, ScreenedTable
+from pedalflow.loads.screened import (
+    LOADED_POLL,
+    LOADED_STATION,
+    LOADED_TRIP,
+    Screened,
+    ScreenedTable,
+)
 from pedalflow.operators.frequency import sums, value_counts
-from pedalflow.reports.study import STUDY_SCHEMA, usage_study
+from pedalflow.reports.study import named_leaders, station_study, usage_study
 from pedalflow.sources import files
 from pedalflow.sources.schemas import ddl
-from pedalflow.sources.snapshot_lines import check_snapshot_lines
+from pedalflow.sources.snapshot_lines import check_poll_lines, check_snapshot_lines
 from pedalflow.sources.trip_lines import check_trip_lines
 from pedalflow.storage.versions import VersionedFolder
 from pedalflow.storage.workspace import materialize
 
 
+class StationStudy(NamedTuple):
+    """The stored report on every station, and on the busiest."""
+
+    stations: DataFrame
+    top: DataFrame
+
+
 def load_trip_files(spark: SparkSession, paths: Sequence[str], output: str) -> Screened:
     """Store the sound lines of trip files as flat trips, and quarantine the others."""
-    table = ScreenedTable(spark, output, LOADED_TRIP)
-    table.write(check_trip_lines(files.read_lines(spark, paths)))
-    return table.latest()
+    checked = check_trip_lines(files.read_lines(spark, paths))
+    return ScreenedTable(spark, output, LOADED_TRIP).replace(checked)
+
+
+def read_loaded_trips(spark: SparkSession, output: str) -> Screened:
+    """What :func:`load_trip_files` last stored in a folder."""
+    return ScreenedTable(spark, output, LOADED_TRIP).latest()
 
 
 def load_trip_year(
@@ -33,9 +51,8 @@ def load_trip_year(
 
 def load_station_files(spark: SparkSession, paths: Sequence[str], output: str) -> Screened:
     """Store the first station of each readable snapshot, and quarantine the other lines."""
-    table = ScreenedTable(spark, output, LOADED_STATION)
-    table.write(check_snapshot_lines(files.read_lines(spark, paths)))
-    return table.latest()
+    checked = check_snapshot_lines(files.read_lines(spark, paths))
+    return ScreenedTable(spark, output, LOADED_STATION).replace(checked)
 
 
 def run_yearly_report(
@@ -46,10 +63,39 @@ def run_yearly_report(
     The JSON is parsed once; the reports read a few columns each from the loaded table.
     """
     trips = load_trip_year(spark, folder, year, f"{output}/trips", pattern).loaded
-    study = usage_study(trips)
-    reports = VersionedFolder(spark, f"{output}/reports", STUDY_SCHEMA)
-    reports.write(study, partition_by=["report"])
-    return reports.latest().select(study.columns)
+    return _publish(usage_study(trips), f"{output}/reports", partition_by=["report"])
+
+
+def run_station_report(
+    spark: SparkSession,
+    trip_folder: str,
+    station_folder: str,
+    year: int,
+    k: int,
+    output: str,
+    pattern: str = files.TRIP_FILE_PATTERN,
+) -> StationStudy:
+    """Load a year of trips into ``<output>/trips``, then run :func:`report_stations` on them."""
+    trips = load_trip_year(spark, trip_folder, year, f"{output}/trips", pattern).loaded
+    return report_stations(trips, station_folder, year, k, output)
+
+
+def report_stations(
+    trips: DataFrame, station_folder: str, year: int, k: int, output: str
+) -> StationStudy:
+    """Load all station files into ``<output>/polls``, with their quarantine. Then write the station
+    study to ``<output>/stations``, and its ``k`` busiest with their names to ``<output>/top``."""
+    spark = trips.sparkSession
+    checked = check_poll_lines(files.read_lines(spark, files.files_in(spark, station_folder)))
+    polls = ScreenedTable(spark, f"{output}/polls", LOADED_POLL).replace(checked).loaded
+    stations = _publish(station_study(trips, polls, year), f"{output}/stations")
+    return StationStudy(stations, _publish(named_leaders(stations, k), f"{output}/top"))
+
+
+def _publish(report: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    folder = VersionedFolder(report.sparkSession, path, report.schema)
+    folder.replace(report, partition_by)
+    return folder.latest().select(report.columns)
 
 
 def load_whole_files(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
@@ -64,7 +110,7 @@ def load_whole_files(spark: SparkSession, paths: Sequence[str], output: str) ->
 
     accepted = held.join(verdicts.where("bad_lines = 0"), "file_name", "left_semi")
     table = VersionedFolder(spark, output, ddl({**LOADED_TRIP, "file_name": "string"}))
-    table.write(accepted.selectExpr(*LOADED_TRIP, "file_name"))
+    table.replace(accepted.selectExpr(*LOADED_TRIP, "file_name"))
 
     delivered = value_counts(table.latest(), "file_name", name="loaded_rows")
     return verdicts.join(delivered, "file_name", "left").selectExpr(

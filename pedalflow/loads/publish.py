@@ -1,6 +1,7 @@
 """The published trip table: typed, labelled and partitioned by the month of the ride.
 
-Deliveries already arrive month by month, so rows are written where they are read, with no shuffle.
+Rows are rebalanced by month as they are written. Otherwise the few late rides in every task would
+each make a tiny file in some earlier month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,8 @@ def publish_trips(trips: DataFrame, path: str) -> Screened:
         "IF(started_at IS NULL, start_text, NULL) AS start_text",
         "IF(started_at IS NULL, 'quarantined', 'loaded') AS outcome",
     )
-    VersionedFolder(trips.sparkSession, path).write(routed, partition_by=["outcome", "ride_month"])
+    by_month = routed.hint("rebalance", "ride_month")
+    VersionedFolder(trips.sparkSession, path).replace(by_month, ["outcome", "ride_month"])
     return read_published(trips.sparkSession, path)
 
 

@@ -1,15 +1,31 @@
-"""A table of accepted lines together with its quarantine."""
+"""Tables of accepted lines together with their quarantine.
+
+One write serves both, so each line is parsed once and neither can appear without the other. Only a
+quarantined line keeps its text. A filter on ``period`` reads that period alone.
+"""
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalflow.sources.schemas import STATION_COLUMNS, TRIP_COLUMNS, ddl
-from pedalflow.storage.versions import VersionedFolder
+from pedalflow.sources.schemas import POLLED_STATIONS, STATION_COLUMNS, TRIP_COLUMNS, ddl
+from pedalflow.storage import filesystem
+from pedalflow.storage.versions import VersionedFolder, replace_partitions
 
-LOADED_TRIP = {**TRIP_COLUMNS, "start_text": "string", "period": "string"}
+LOADED_TRIP = {
+    **TRIP_COLUMNS,
+    **dict.fromkeys(["start_text", "ride_id", "source_file", "period"], "string"),
+}
 LOADED_STATION = {**STATION_COLUMNS, "period": "string"}
+LOADED_POLL = {
+    "snapshot_id": "bigint",
+    "taken_at": "timestamp_ntz",
+    "stations": POLLED_STATIONS,
+    "file_name": "string",
+    "period": "string",
+}
 
 _QUARANTINE = {"file_name": "string", "reason": "string", "raw_line": "string"}
 
@@ -22,37 +38,67 @@ class Screened(NamedTuple):
 
 
 class ScreenedTable:
-    """Checked lines, stored in the subfolders ``outcome=loaded`` and ``outcome=quarantined``.
+    """Checked lines in whole versions, each with ``outcome=loaded`` and ``outcome=quarantined``."""
 
-    One write serves both, so each line is parsed once and neither can appear without the other.
-    """
+    _PARTITIONS = ["outcome", "period"]
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
-        self.columns = list(columns)
-        stored = ddl({**columns, **_QUARANTINE, "outcome": "string"})
-        self.folder = VersionedFolder(spark, path, stored)
-
-    def write(self, checked: DataFrame, version: int | None = None) -> None:
-        """Store checked lines as one version. Only a quarantined line keeps its text."""
-        routed = checked.selectExpr(
-            *self.columns,
-            "file_name",
-            "reason",
-            "IF(reason IS NULL, NULL, raw_line) AS raw_line",
-            "IF(reason IS NULL, 'loaded', 'quarantined') AS outcome",
-        )
-        self.folder.write(routed, version, partition_by=["outcome"])
+        self.columns = columns
+        self.folder = VersionedFolder(spark, path, _stored_schema(columns))
+
+    def replace(self, checked: DataFrame) -> Screened:
+        """Let checked lines take the place of all earlier ones, and read them back."""
+        self.folder.replace(_routed(checked, self.columns), self._PARTITIONS)
+        return self.latest()
+
+    def append(self, checked: DataFrame, version: int) -> None:
+        """Add checked lines as a version, unless it exists."""
+        self.folder.write(_routed(checked, self.columns), version, self._PARTITIONS)
 
     def latest(self) -> Screened:
         """The newest version, for loads that replace the table."""
-        return self._split(self.folder.latest())
+        return _split(self.folder.latest(), self.columns)
 
     def everything(self) -> Screened:
         """All versions together, for loads that append to the table."""
-        return self._split(self.folder.read())
+        return _split(self.folder.read(), self.columns)
+
+
+class PeriodTable:
+    """Checked lines in a folder for each period, which a load replaces without touching others."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+
+    def replace_periods(self, checked: DataFrame) -> Screened:
+        """Store checked lines in place of the periods that they belong to, and read the table."""
+        replace_partitions(_routed(checked, self.columns), self.path, ["period", "outcome"])
+        return self.read()
+
+    def read(self) -> Screened:
+        """All periods."""
+        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
+        stored = self.spark.read.schema(_stored_schema(self.columns)).parquet(*paths)
+        return _split(stored, self.columns)
+
+
+def _stored_schema(columns: Mapping[str, str]) -> str:
+    return ddl({**columns, **_QUARANTINE, "outcome": "string"})
+
+
+def _routed(checked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return checked.select(*{**columns, **_QUARANTINE}).withColumns(
+        {
+            "raw_line": F.expr("IF(reason IS NULL, NULL, raw_line)"),
+            "outcome": F.expr("IF(reason IS NULL, 'loaded', 'quarantined')"),
+        }
+    )
+
 
-    def _split(self, stored: DataFrame) -> Screened:
-        return Screened(
-            stored.where("outcome = 'loaded'").selectExpr(*self.columns),
-            stored.where("outcome = 'quarantined'").selectExpr(*_QUARANTINE),
-        )
+def _split(stored: DataFrame, columns: Mapping[str, str]) -> Screened:
+    return Screened(
+        stored.where("outcome = 'loaded'").selectExpr(*columns),
+        stored.where("outcome = 'quarantined'").selectExpr(*_QUARANTINE),
+    )

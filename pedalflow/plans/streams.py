@@ -14,7 +14,7 @@ from pedalflow.streaming.stock import LowStockDemand, StationStatus
 
 def _trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Just the columns that a job needs, since a backfill copies what it is given."""
-    return tables.trips(spark, data_dir).select("start_text", *columns)
+    return tables.trips(spark, data_dir).select("start_text", "source_file", *columns)
 
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_hourly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly departures and arrivals per station, from a stream that repeats some rows."""
     job = StationHourlyFlow(spark, work_folder(spark, "hourly-flow"))
-    columns = ["ride_id", "source_file", "travel_time", "start_station", "end_station"]
+    columns = ["ride_id", "travel_time", "start_station", "end_station"]
     return backfill(job, [_trips(spark, data_dir, *columns)])
 
 

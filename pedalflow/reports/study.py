@@ -1,4 +1,4 @@
-"""The yearly study: the rider, station, month, season and daypart reports in one table."""
+"""The yearly studies, each of which gathers several reports in one table."""
 
 from functools import reduce
 
@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.operators.frequency import sums, value_counts, with_share
+from pedalflow.operators.ranking import ranked
 from pedalflow.reports.dayparts import with_daypart
 from pedalflow.reports.demand import months_from_days, seasons_from_months
-from pedalflow.reports.popularity import top_stations
-
-STUDY_SCHEMA = "report string, daypart string, item string, rides bigint, measure double"
+from pedalflow.reports.popularity import busiest_first, station_counts, top_stations
 
 
 def usage_study(trips: DataFrame) -> DataFrame:
@@ -51,3 +50,45 @@ def _rider_mix(trips: DataFrame) -> DataFrame:
     )
     counts = entries.groupBy("report", "daypart", "item").agg(*sums("rides"))
     return with_share(counts, "rides", ["report", "daypart"], "measure")
+
+
+def station_study(trips: DataFrame, polls: DataFrame, year: int) -> DataFrame:
+    """Each station of either feed, with its name, traffic, ranks and availability.
+
+    ``name`` is the latest of any year. ``records`` counts the station's entries in the polls of
+    ``year``, repeats too; ``out_records`` those out of service, and ``empty_records`` the others
+    without a bike. A station without departures or arrivals has no rank in that role.
+    """
+    traffic = ranked(station_counts(trips), ["role"], busiest_first())
+    in_year, out = f"year(taken_at) = {year}", "(no_available <=> 1 OR activate <=> 0)"
+    fields = (f"stations.{key}" for key in ("id", "name", "no_available", "activate", "dock_bikes"))
+    listed = (
+        polls.selectExpr("taken_at", f"inline(arrays_zip({', '.join(fields)}))")
+        .where("id IS NOT NULL")
+        .groupBy(F.col("id").alias("station"), "name")
+        .agg(
+            F.expr("max(taken_at) AS last_seen"),
+            F.expr(f"count_if({in_year}) AS records"),
+            F.expr(f"count_if({in_year} AND {out}) AS out_records"),
+            F.expr(f"count_if({in_year} AND NOT {out} AND dock_bikes = 0) AS empty_records"),
+        )
+    )
+    return (
+        traffic.unionByName(listed, allowMissingColumns=True)
+        .groupBy("station")
+        .agg(
+            F.expr("max_by(name, struct(last_seen, name)) FILTER (WHERE name IS NOT NULL) AS name"),
+            F.expr("sum(IF(role = 'start', rides, 0)) AS departures"),
+            F.expr("sum(IF(role = 'end', rides, 0)) AS arrivals"),
+            F.expr("max(rank) FILTER (WHERE role = 'start') AS start_rank"),
+            F.expr("max(rank) FILTER (WHERE role = 'end') AS end_rank"),
+            *sums("records", "out_records", "empty_records"),
+        )
+    )
+
+
+def named_leaders(stations: DataFrame, k: int) -> DataFrame:
+    """``role, rank, station, name, rides`` for the ``k`` busiest of a :func:`station_study`."""
+    roles = "stack(2, 'start', start_rank, departures, 'end', end_rank, arrivals)"
+    entries = stations.selectExpr(f"{roles} AS (role, rank, rides)", "station", "name")
+    return entries.where(f"rank <= {k}").select("role", "rank", "station", "name", "rides")

@@ -4,11 +4,15 @@ Every write goes to a hidden folder and is then renamed to ``version=N``. A job
 leaves nothing that a reader would see, a retry cannot write the same version twice, and no job
 overwrites files that another is reading. Like Spark's streaming checkpoints, this needs a file
 system with atomic renames and one writer per folder.
+
+Output that a rerun replaces is kept under ``_superseded``, where no Parquet reader looks, so that
+the table holds one copy and a bad run can still be undone. Nothing here deletes it.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +64,12 @@ class VersionedFolder:
         with self.writing(version) as path:
             frame.write.partitionBy(*partition_by).parquet(path)
 
+    def replace(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a frame as the next version, and then take all earlier ones out of sight."""
+        self.write(frame, partition_by=partition_by)
+        for version in self.versions()[:-1]:
+            _supersede(self.spark, self.path, f"{_PREFIX}{version}")
+
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given versions, by default of all, with a ``version`` column."""
         versions = self.versions() if versions is None else versions
@@ -76,3 +86,25 @@ class VersionedFolder:
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, for folders in which each version replaces the last."""
         return self.read(self.versions(before)[-1:]).drop("version")
+
+
+def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those top-level partitions of a plain Parquet folder for which a frame has rows.
+
+    All are written before the first is swapped in. A stop between the two renames of a swap leaves
+    that partition absent until the next run, but never doubled or half written.
+    """
+    spark = frame.sparkSession
+    with filesystem.temporary_folder(spark, path, "_pending") as pending:
+        frame.write.partitionBy(*partition_by).parquet(pending)
+        for name in filesystem.list_names(spark, pending):
+            if name.startswith(f"{partition_by[0]}="):
+                if filesystem.exists(spark, f"{path}/{name}"):
+                    _supersede(spark, path, name)
+                filesystem.move(spark, f"{pending}/{name}", f"{path}/{name}")
+
+
+def _supersede(spark: SparkSession, folder: str, name: str) -> None:
+    moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    shelf = filesystem.unique_path(f"{folder}/_superseded", moment)
+    filesystem.move(spark, f"{folder}/{name}", f"{shelf}/{name}")

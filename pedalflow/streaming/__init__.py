@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rides arrive up to months late and must still count, so no job sets a watermark. State that the
-calendar bounds lives in Spark's state store; state that grows with the rides lives in Parquet
-tables, of which a batch reads only the dates that it touches.
+calendar bounds lives in Spark's state store. State that grows with the rides lives in Parquet
+tables partitioned by week, of which a batch opens only the weeks that it touches.
 """

@@ -1,10 +1,12 @@
-"""Feeding stored history to a streaming job.
+"""Feeding stored history to a streaming job, in the order in which it was delivered.
 
-The history is released in waves. The job stops after each and resumes from its checkpoint for the
-next, exactly as it would between scheduled runs, so no batch has to hold everything.
+Deliveries are released in waves of at most about ``batch_bytes``, and the job stops after each and
+resumes from its checkpoint, exactly as it would between scheduled runs. A delivery that is larger
+by itself is read in several batches. So a batch is bounded, and touches few dates.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,40 +16,58 @@ from pedalflow.storage import filesystem
 from pedalflow.storage.workspace import workspace
 from pedalflow.streaming.job import StreamJob
 
+BATCH_BYTES = 64 << 30
+_MIN_WAVES = 3
 
-def backfill(job: StreamJob, tables: Sequence[DataFrame], waves: int = 3) -> DataFrame:
+
+def backfill(
+    job: StreamJob, tables: Sequence[DataFrame], batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Run a new job over ``tables``, one per input stream, and return its result.
 
-    Rows are dealt to the waves in turn, which keeps waves even. No job depends on arrival order.
+    A delivery is the rows whose ``source_file`` names the same period.
     """
-    spark = job.spark
+    spark, streams, deliveries = job.spark, [], defaultdict(dict)
+    period = F.regexp_extract("source_file", r"\d{6}", 0)
     with filesystem.temporary_folder(spark, workspace(spark), "backfill") as folder:
-        streams = []
         for number, table in enumerate(tables):
-            dealt = table.withColumn("wave", F.monotonically_increasing_id() % waves)
-            dealt.write.partitionBy("wave").parquet(f"{folder}/held/{number}")
-            filesystem.make_folder(spark, f"{folder}/inbox/{number}")
-            reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-            streams.append(reader.parquet(f"{folder}/inbox/{number}"))
-
-        for wave in range(waves):
-            for number in range(len(tables)):
-                held = f"{folder}/held/{number}/wave={wave}"
-                if filesystem.exists(spark, held):
-                    filesystem.move(spark, held, f"{folder}/inbox/{number}/{wave}")
-            job.catch_up(*streams)
+            held, inbox = f"{folder}/held/{number}", f"{folder}/inbox/{number}"
+            table.withColumn("delivery", period).write.partitionBy("delivery").parquet(held)
+            for name in filesystem.list_names(spark, held):
+                if name.startswith("delivery="):
+                    deliveries[name][f"{held}/{name}"] = f"{inbox}/{name}"
+            filesystem.make_folder(spark, inbox)
+            reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+            streams.append(reader.parquet(inbox, recursiveFileLookup=True))
+        _release(job, streams, [deliveries[name] for name in sorted(deliveries)], batch_bytes)
     return job.result()
 
 
-def backfill_lines(job: StreamJob, lines: DataFrame, waves: int = 3) -> DataFrame:
+def backfill_lines(job: StreamJob, lines: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Let archived lines land as files in a new job's inbox, and return its result."""
     spark = job.spark
     with filesystem.temporary_folder(spark, workspace(spark), "backfill") as folder:
         paths = files.restore_files(lines, f"{folder}/held")
         filesystem.make_folder(spark, f"{folder}/inbox")
-        stream = files.stream_lines(spark, f"{folder}/inbox")
-        for wave in range(waves):
-            for path in paths[wave::waves]:
-                filesystem.move(spark, path, f"{folder}/inbox/{path.rsplit('/', 1)[1]}")
-            job.catch_up(stream)
+        stream = files.stream_lines(spark, f"{folder}/inbox", bytes_per_batch=batch_bytes)
+        deliveries = [{path: f"{folder}/inbox/{path.rsplit('/', 1)[1]}"} for path in paths]
+        _release(job, [stream], deliveries, batch_bytes)
     return job.result()
+
+
+def _release(
+    job: StreamJob,
+    streams: Sequence[DataFrame],
+    deliveries: Sequence[Mapping[str, str]],
+    batch_bytes: int,
+) -> None:
+    """Move each delivery's folders to their inboxes, and catch up whenever a wave is full."""
+    sizes = [sum(filesystem.size(job.spark, held) for held in delivery) for delivery in deliveries]
+    full_wave, waiting = sum(sizes) / _MIN_WAVES, 0
+    for delivery, size, next_size in zip(deliveries, sizes, [*sizes[1:], batch_bytes + 1]):
+        for held, inbox in delivery.items():
+            filesystem.move(job.spark, held, inbox)
+        waiting += size
+        if waiting >= full_wave or waiting + next_size > batch_bytes:
+            job.catch_up(*streams)
+            waiting = 0

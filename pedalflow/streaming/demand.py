@@ -8,9 +8,9 @@ from pedalflow.operators.frequency import sums, value_counts
 from pedalflow.operators.ranking import top_k
 from pedalflow.reports.popularity import busiest_first
 from pedalflow.sources.trips import ROUTE, dated_trips, station_events
-from pedalflow.storage.keyed import SumTable
+from pedalflow.storage.dated import DatedTable, add_up
 from pedalflow.storage.versions import VersionedFolder
-from pedalflow.streaming.job import StreamJob, near_dates_of
+from pedalflow.streaming.job import DatedStreamJob, StreamJob
 
 
 class MonthlyDemand(StreamJob):
@@ -82,7 +82,7 @@ class WeeklyTopStations(StreamJob):
         return self.leaders.latest()
 
 
-class StationHourlyFlow(StreamJob):
+class StationHourlyFlow(DatedStreamJob):
     """Departures and arrivals per station and clock hour, counting a re-sent row once.
 
     Rows equal in ride id and source file are copies, however far apart they arrive. Copies share
@@ -93,17 +93,18 @@ class StationHourlyFlow(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.accepted = VersionedFolder(
+        self.accepted = DatedTable(
             spark,
             f"{folder}/accepted",
             """ride_id string, source_file string, date date, started_at timestamp_ntz,
                travel_time int, start_station bigint, end_station bigint""",
         )
-        self.flow = SumTable(
+        self.flow = DatedTable(
             spark,
             f"{folder}/flow",
-            ["station", "hour_start"],
-            "station bigint, hour_start timestamp_ntz, departures bigint, arrivals bigint",
+            """station bigint, hour_start timestamp_ntz, date date, departures bigint,
+               arrivals bigint""",
+            add_up(["station", "hour_start"], "departures", "arrivals"),
         )
 
     def prepare(self, trips: DataFrame) -> DataFrame:
@@ -111,15 +112,14 @@ class StationHourlyFlow(StreamJob):
             *self._IDENTITY, "ride_date AS date", "started_at", "travel_time", *ROUTE
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.accepted.read(self.accepted.versions(before=batch_id))
-        unseen = batch.dropDuplicates(self._IDENTITY).join(
-            earlier.where(near_dates_of(batch)), self._IDENTITY, "left_anti"
-        )
-        self.accepted.write(unseen, batch_id)
-        events = station_events(self.accepted.read([batch_id]))
+    def update(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        earlier = self.accepted.read_days(days, before=batch_id)
+        unseen = batch.dropDuplicates(self._IDENTITY).join(earlier, self._IDENTITY, "left_anti")
+        self.accepted.commit(unseen, batch_id)
+        events = station_events(self.accepted.changes_of(batch_id))
         hours = events.groupBy("station", hour_start("at").alias("hour_start"))
-        self.flow.commit(hours.agg(*sums("departures", "arrivals")), batch_id)
+        counts = hours.agg(*sums("departures", "arrivals"))
+        self.flow.commit(counts.selectExpr("*", "date(hour_start) AS date"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.flow.read()
+        return self.flow.read().drop("date", "version")

@@ -24,7 +24,7 @@ class TripIngest(StreamJob):
         return check_trip_lines(lines)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch, batch_id)
+        self.table.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         """``period, outcome, lines, travel_seconds``; an outcome is ``loaded`` or a reason."""

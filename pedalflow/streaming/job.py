@@ -2,12 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MAX_LISTED_DATES = 1_000
 
 
 class StreamJob(ABC):
@@ -69,14 +68,20 @@ class StreamJob(ABC):
             query.stop()
 
 
-def near_dates_of(batch: DataFrame, margin_days: int = 0) -> Column:
-    """A filter on ``date`` that keeps at least a batch's dates and those around them.
+class DatedStreamJob(StreamJob):
+    """A job whose rows have a ``date``, and affect only state within ``margin_days`` of it."""
 
-    Parquet can apply it to skip data. For a batch of very many dates it keeps everything.
-    """
-    touched = batch.selectExpr("unix_date(date)").dropna().distinct().take(_MAX_LISTED_DATES + 1)
-    if len(touched) > _MAX_LISTED_DATES:
-        return F.lit(True)
-    days = {day + shift for (day,) in touched for shift in range(-margin_days, margin_days + 1)}
-    literals = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-    return F.expr(f"date IN ({literals})" if days else "false")
+    margin_days = 0
+
+    @abstractmethod
+    def update(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        """Like :meth:`apply`, given the days, counted from 1970, whose state the batch needs."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            touched = batch.selectExpr("unix_date(date)").distinct().collect()
+            shifts = range(-self.margin_days, self.margin_days + 1)
+            self.update(batch, {day + shift for (day,) in touched for shift in shifts}, batch_id)
+        finally:
+            batch.unpersist()

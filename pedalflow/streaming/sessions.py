@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.times import DAY, HOUR, plus_seconds, time_slice
 from pedalflow.sources.trips import HAS_RIDER, dated_trips
-from pedalflow.storage.keyed import UpsertTable
-from pedalflow.streaming.job import StreamJob, near_dates_of
+from pedalflow.storage.dated import DatedTable, keep_latest
+from pedalflow.streaming.job import DatedStreamJob
 
 
-class RiderSessions(StreamJob):
+class RiderSessions(DatedStreamJob):
     """Each code's runs of rides that start at most ``gap_seconds`` after one another.
 
     Rides within one gap-long slice of time always share a session, so a batch is first reduced to
@@ -18,24 +18,26 @@ class RiderSessions(StreamJob):
     sessions, the later one is overwritten with zero rides.
     """
 
+    margin_days = 2
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = HOUR):
         if not 0 < gap_seconds <= DAY:
             raise ValueError(f"the gap must be from one second to one day, not {gap_seconds}")
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self.sessions = UpsertTable(
+        self.sessions = DatedTable(
             spark,
             f"{folder}/sessions",
-            ["user_day_code", "first_start"],
             """user_day_code string, first_start timestamp_ntz, last_start timestamp_ntz,
                rides bigint, travel_seconds bigint, date date""",
+            keep_latest(["user_day_code", "first_start"]),
         )
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         rides = dated_trips(trips.where(HAS_RIDER))
         return rides.selectExpr("user_day_code", "started_at", "travel_time", "ride_date AS date")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
         gap_slice = time_slice("started_at", self.gap_seconds).alias("slice")
         fragments = batch.groupBy("user_day_code", gap_slice).agg(
             F.min("started_at").alias("first_start"),
@@ -44,8 +46,8 @@ class RiderSessions(StreamJob):
             F.expr("coalesce(sum(travel_time), 0) AS travel_seconds"),
             F.lit(False).alias("stored"),
         )
-        near = near_dates_of(batch, margin_days=2) | F.isnull("date")
-        stored = self.sessions.read(before=batch_id, where=near).where("rides > 0").drop("date")
+        nearby = self.sessions.read_days(days, batch_id, batch.select("user_day_code").distinct())
+        stored = nearby.where("rides > 0").drop("date", "version")
         pieces = fragments.drop("slice").unionByName(stored.withColumn("stored", F.lit(True)))
         self.sessions.commit(_with_date(self._changes(pieces)), batch_id)
 
@@ -75,7 +77,7 @@ class RiderSessions(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where("rides > 0").drop("date")
+        return self.sessions.read().where("rides > 0").drop("date", "version")
 
 
 def _with_date(sessions: DataFrame) -> DataFrame:

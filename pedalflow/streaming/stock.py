@@ -9,9 +9,9 @@ from pedalflow.operators.intervals import sum_ahead
 from pedalflow.operators.ranking import latest_per_key
 from pedalflow.sources.snapshots import TIME_ORDER, readings
 from pedalflow.sources.trips import dated_trips
-from pedalflow.storage.keyed import UpsertTable
+from pedalflow.storage.dated import DatedTable, keep_latest
 from pedalflow.storage.versions import VersionedFolder
-from pedalflow.streaming.job import StreamJob, near_dates_of
+from pedalflow.streaming.job import DatedStreamJob, StreamJob
 
 
 class StationStatus(StreamJob):
@@ -36,7 +36,7 @@ class StationStatus(StreamJob):
         return self.status.latest()
 
 
-class LowStockDemand(StreamJob):
+class LowStockDemand(DatedStreamJob):
     """The departures in the hour after each reading of at most ``low`` bikes at a working station.
 
     Alerts and per-second departure counts go into one stored timeline, so it does not matter which
@@ -45,21 +45,25 @@ class LowStockDemand(StreamJob):
 
     FIELDS = ["dock_bikes", "no_available"]
 
+    # A new departure can belong to an alert of the day before, but then the alert's whole hour lies
+    # within those two dates. So every changed alert is summed over a complete timeline.
+    margin_days = 1
+
     def __init__(self, spark: SparkSession, folder: str, low: int = 2):
         super().__init__(spark, folder)
         self.low = low
-        self.timeline = VersionedFolder(
+        self.timeline = DatedTable(
             spark,
             f"{folder}/timeline",
             """station bigint, at timestamp_ntz, snapshot_id bigint, dock_bikes int,
                departures bigint, date date""",
         )
-        self.alerts = UpsertTable(
+        self.alerts = DatedTable(
             spark,
             f"{folder}/alerts",
-            ["station", "snapshot_id"],
             """station bigint, snapshot_id bigint, taken_at timestamp_ntz, dock_bikes int,
-               departures bigint""",
+               departures bigint, date date""",
+            keep_latest(["station", "snapshot_id"]),
         )
 
     def prepare(self, snapshots: DataFrame, trips: DataFrame) -> DataFrame:
@@ -71,16 +75,12 @@ class LowStockDemand(StreamJob):
         departures = dated_trips(trips.where("start_station IS NOT NULL")).selectExpr(
             "start_station AS station", "started_at AS at"
         )
-        return alerts.unionByName(departures, allowMissingColumns=True)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counted = value_counts(batch, *batch.columns, name="departures")
-        self.timeline.write(counted.selectExpr("*", "date(at) AS date"), batch_id)
+        events = alerts.unionByName(departures, allowMissingColumns=True)
+        return events.selectExpr("*", "date(at) AS date")
 
-        # A new departure can belong to an alert of the day before, but then the alert's whole hour
-        # lies within those two dates. So every changed alert is summed over a complete timeline.
-        near = near_dates_of(self.timeline.read([batch_id]), margin_days=1)
-        events = self.timeline.read(self.timeline.versions(before=batch_id + 1)).where(near)
+    def update(self, batch: DataFrame, days: set[int], batch_id: int) -> None:
+        self.timeline.commit(value_counts(batch, *batch.columns, name="departures"), batch_id)
+        events = self.timeline.read_days(days, before=batch_id + 1)
         summed = sum_ahead(
             events.selectExpr("*", f"int(version = {batch_id}) AS news"),
             key="station",
@@ -89,10 +89,15 @@ class LowStockDemand(StreamJob):
             amounts=["departures", "news"],
             seconds=HOUR,
         )
-        changed = summed.where(f"news > 0 OR version = {batch_id}").select(
-            "station", "snapshot_id", F.col("at").alias("taken_at"), "dock_bikes", "departures"
+        changed = summed.where(f"news > 0 OR version = {batch_id}").selectExpr(
+            "station",
+            "snapshot_id",
+            "at AS taken_at",
+            "dock_bikes",
+            "departures",
+            "date(at) AS date",
         )
         self.alerts.commit(changed.distinct(), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("date", "version")

@@ -1,21 +1,24 @@
 """Reruns, stops and quarantines of the batch loads. Bad lines are made up for the tests."""
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from pedalflow.loads import feeds
+from pedalflow.loads import archive, feeds
 from pedalflow.loads.deliveries import DeliveryTable
 from pedalflow.loads.publish import publish_trips, read_published
 from pedalflow.loads.resends import RideTable, StationDayCounts
 from pedalflow.loads.screened import LOADED_STATION, LOADED_TRIP
+from pedalflow.reports.stations import station_directory
 from pedalflow.sources.files import monthly_file_names
-from pedalflow.sources.trips import normalize_trips, with_start
+from pedalflow.sources.snapshots import from_polls
+from pedalflow.sources.trips import distinct_rides, normalize_trips, with_start
 from pedalflow.storage import filesystem, keyed
 from tests import rows
-from tests.rows import frame, trip, trip_line, tuples, write_lines
+from tests.rows import frame, station, trip, trip_line, tuples, write_lines
 
 
 def write_year(folder, january):
@@ -28,10 +31,16 @@ def resent(spark, *rides):
     return with_start(normalize_trips(frame(spark, "trip_resends", rides)))
 
 
+def poll_line(at, *stations):
+    return json.dumps({"_id": at, "stations": stations})
+
+
 def test_loaded_and_quarantined_lines_add_up(spark, tmp_path):
     folder = write_year(tmp_path / "in", [trip_line(), "", "{}", trip_line()])
     load = feeds.load_trip_year(spark, folder, 2018, str(tmp_path / "out"))
     assert tuples(load.loaded, "period") == [("201801",)] * 2
+    assert distinct_rides(load.loaded).count() == 2
+    assert all("/period=201801/" in path for path in load.loaded.inputFiles())
     assert tuples(load.quarantined) == [
         ("201801_Usage_Bikes.json", "malformed_json", ""),
         ("201801_Usage_Bikes.json", "missing_key", "{}"),
@@ -61,6 +70,66 @@ def test_a_rerun_replaces_the_reports(spark, tmp_path):
         study = feeds.run_yearly_report(spark, folder, 2018, output)
     types = study.where("report = 'user_type'").drop("report")
     assert tuples(types) == [("all", "2", 1, 1.0), ("day", "2", 1, 1.0)]
+    assert spark.read.parquet(f"{output}/reports").count() == study.count()
+    assert tuples(spark.read.parquet(f"{output}/trips"), "user_type") == [(2,)]
+
+
+def test_the_station_study_names_its_leaders_and_a_rerun_leaves_one_copy(spark, tmp_path):
+    lines = [trip_line(trip(start=start, end=2)) for start in (1, 1, None)]
+    trips, output = write_year(tmp_path / "trips", [*lines, "{"]), str(tmp_path / "out")
+    polls = [
+        poll_line("2018-03-01T10:00:00", station(1, dock_bikes=0), station(7, activate=0)),
+        poll_line("2019-01-01T00:00:00.5", station(1, name="Renamed"), station(7, name=None)),
+        poll_line("2018-02-30T10:00:00", station(9)),
+    ]
+    write_lines(tmp_path / "polls" / "Bikes_Docks_201803.json", polls)
+    for _ in range(2):
+        study = feeds.run_station_report(spark, trips, str(tmp_path / "polls"), 2018, 1, output)
+    assert tuples(spark.read.parquet(f"{output}/stations"), *study.stations.columns) == [
+        (1, "Renamed", 2, 0, 1, None, 1, 0, 1),
+        (2, None, 0, 3, None, 1, 0, 0, 0),
+        (7, "Station 7", 0, 0, None, None, 1, 1, 0),
+        (None, None, 1, 0, 2, None, 0, 0, 0),
+    ]
+    assert tuples(study.top) == [("end", 1, 2, None, 3), ("start", 1, 1, "Renamed", 2)]
+    set_aside = spark.read.parquet(f"{output}/polls").where("outcome = 'quarantined'")
+    assert tuples(set_aside, "file_name", "reason") == [("Bikes_Docks_201803.json", "bad_time")]
+
+
+def test_reloading_a_period_replaces_only_that_period_of_the_archive(spark, tmp_path):
+    def load(folder, period, *lines):
+        path = write_lines(tmp_path / folder / f"{period}_Usage_Bikes.json", lines)
+        return archive.archive_trip_files(spark, [path], str(tmp_path / "archive"))
+
+    def line(ride_id, seconds):
+        return trip_line(trip(_id=ride_id, seconds=seconds))
+
+    load("first", 201802, line("a", 9), "{")
+    load("first", 201801, line("a", 1), line(None, 2), line(None, 2))
+    stored = load("again", 201802, line("a", 4), line("a", 3))
+    assert stored.quarantined.count() == 0
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 5
+    rides = tuples(
+        archive.archived_rides(stored.loaded), "ride_id", "period", "travel_time", "copies"
+    )
+    assert rides == [("a", "201802", 3, 3), (None, "201801", 2, 1), (None, "201801", 2, 1)]
+
+
+def test_archived_polls_feed_the_station_reports(spark, tmp_path):
+    line = poll_line(
+        "2018-03-01T10:00:00", station(1, longitude=-1e-5), "junk", station(2, latitude=None)
+    )
+    path = write_lines(tmp_path / "Bikes_Stations_201803.json", [line, line, '{"error": 1}'])
+    for _ in range(2):
+        polls, quarantined = archive.archive_station_files(spark, [path], str(tmp_path / "out"))
+    assert polls.count() == 2 and tuples(quarantined, "reason") == [("no_stations",)]
+    directory = tuples(station_directory(from_polls(polls)), "station", "longitude", "readings")
+    assert directory == [(1, -1e-5, 1), (2, None, 1)]
+
+
+def test_late_rides_in_many_tasks_make_one_file_a_month(spark, tmp_path):
+    trips = rows.trips(spark, [trip(f"2018-0{1 + n % 2}-05T10:00:00") for n in range(80)])
+    assert len(publish_trips(trips.repartition(8), str(tmp_path)).loaded.inputFiles()) == 2
 
 
 def test_a_refused_file_leaves_no_rows_and_names_its_first_bad_line(spark, tmp_path, configure):
@@ -84,6 +153,7 @@ def test_publishing_twice_leaves_one_table_whose_months_stand_alone(spark, tmp_p
     publish_trips(trips, str(tmp_path))
     table, quarantined = read_published(spark, str(tmp_path))
     assert tuples(table) == first and len(first) == 2
+    assert spark.read.parquet(str(tmp_path)).count() == 3
     assert tuples(quarantined, "start_text") == [("?",)]
     [(path,)] = table.where("ride_month = '201802'").select(F.input_file_name()).collect()
     assert "/ride_month=201802/" in path

@@ -5,20 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from pedalflow.storage import filesystem, keyed
+from pedalflow.storage import dated, filesystem, keyed
 from pedalflow.storage.versions import VersionedFolder
 from pedalflow.storage.workspace import disposable_workspace, materialize, workspace
 from tests.rows import tuples
 
 
-def session_without_checkpoint_dir(master):
-    folders = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    return SimpleNamespace(conf={}, sparkContext=context)
-
-
 def test_intermediate_results_are_files_in_the_workspace_and_go_with_it(spark):
     kept = materialize(spark.range(3))
     with disposable_workspace(spark):
@@ -28,16 +20,16 @@ def test_intermediate_results_are_files_in_the_workspace_and_go_with_it(spark):
     assert kept.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace(session_without_checkpoint_dir(master))
-
-
-def test_a_local_session_gets_one_folder_of_its_own():
-    session = session_without_checkpoint_dir("local[2]")
-    first, second = (Context().run(workspace, session) for _ in range(2))
-    assert first == second == session.sparkContext.getCheckpointDir()
+@pytest.mark.parametrize(
+    "settings, folder",
+    [({"spark.checkpoint.dir": "hdfs:/shared"}, "hdfs:/shared"), ({}, "hdfs:/tables/_workspace")],
+)
+def test_the_workspace_is_the_named_folder_or_else_in_the_warehouse(settings, folder):
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "hdfs:/tables/", **settings},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    assert Context().run(workspace, session) == folder
 
 
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
@@ -79,3 +71,28 @@ def test_keyed_tables_fold_changes_across_full_copies(
     assert tuples(table.read()) == final
     assert tuples(table.read(where="id = 1")) == [final[1]]
     assert not any("version=2" in path for path in table.read().inputFiles())
+
+
+@pytest.mark.parametrize(
+    "fold, amounts",
+    [
+        (dated.keep_all, [0, 1, 2, 3]),
+        (dated.keep_latest(["id"]), [3]),
+        (dated.add_up(["id"], "n"), [6]),
+    ],
+)
+def test_a_dated_table_folds_its_busy_weeks_and_leaves_the_others(
+    spark, tmp_path, monkeypatch, fold, amounts
+):
+    monkeypatch.setattr(dated, "MAX_PIECES", 2)
+    table = dated.DatedTable(spark, str(tmp_path), "id bigint, date date, n bigint", fold)
+    for version in [0, 1, 2, 2, 3]:
+        days = spark.range(-1, 0 if version else 200, 100, 1)
+        table.commit(
+            days.selectExpr("id", "date_from_unix_date(id) AS date", f"{version}L AS n"), version
+        )
+    busy, quiet = table.read_days([-1], before=4), table.read_days([99], before=4)
+    assert tuples(busy, "n") == list(zip(amounts)) and len(busy.inputFiles()) == 2
+    assert ["version=0" in path for path in quiet.inputFiles()] == [True]
+    assert tuples(table.read_days([-1], before=1), "n") == [(0,)]
+    assert table.read().count() == len(amounts) + 2

@@ -1,6 +1,7 @@
 """Streaming jobs under scrambled arrival, stops and replayed batches."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +10,11 @@ from pedalflow.plans import catalog
 from pedalflow.sources.files import stream_lines
 from pedalflow.sources.tables import stream_table
 from pedalflow.sources.trips import normalize_trips
-from pedalflow.storage import keyed
+from pedalflow.storage import dated
+from pedalflow.streaming.backfill import backfill
 from pedalflow.streaming.demand import MonthlyDemand, StationHourlyFlow, WeeklyTopStations
 from pedalflow.streaming.ingest import TripIngest
-from pedalflow.streaming.job import near_dates_of
+from pedalflow.streaming.job import StreamJob
 from pedalflow.streaming.sessions import RiderSessions
 from pedalflow.streaming.stock import LowStockDemand, StationStatus
 from tests import messy, rows
@@ -52,7 +54,7 @@ def stop_before_the_batch_is_recorded(job, streams):
 def test_scrambled_rows_and_a_replayed_batch_change_nothing(
     spark, tmp_path, monkeypatch, name, kind, inputs
 ):
-    monkeypatch.setattr(keyed, "FULL_COPY_EVERY", 2)
+    monkeypatch.setattr(dated, "MAX_PIECES", 2)
     tables, output, waves = messy.tables(seed=2), str(tmp_path / "job"), 4
     for wave in range(waves):
         for table in inputs:
@@ -85,13 +87,59 @@ def test_ingest_takes_each_line_once_across_a_stop(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("batch_dates, kept", [(0, 0), (3, 5), (1_500, 2_000)])
-def test_the_date_filter_keeps_at_least_the_dates_around_a_batch(spark, batch_dates, kept):
-    def dates(first, count):
-        return spark.range(first, first + count).selectExpr("date_from_unix_date(id) AS date")
+@pytest.mark.parametrize("kind", [StationHourlyFlow, RiderSessions, LowStockDemand])
+def test_a_one_day_batch_opens_only_nearby_weeks_of_a_years_state(
+    spark, tmp_path, monkeypatch, kind
+):
+    def batch_of(*days):
+        inputs = [rows.trips(spark, [trip(f"{day}T10:00:00") for day in days])]
+        if kind is LowStockDemand:
+            polls = [
+                snapshot(d.toordinal(), [station(1, dock_bikes=0)], f"{d} 09:30") for d in days[1:]
+            ]
+            inputs.insert(0, frame(spark, "station_snapshots", polls))
+        return job.prepare(*inputs)
+
+    job, late_day = kind(spark, str(tmp_path)), date(2018, 6, 6)
+    job.apply(batch_of(*(date(2018, 1, 1) + timedelta(days=n) for n in range(365))), 0)
+
+    opened, scan = [], dated.DatedTable._scan
+
+    def watched_scan(table, pieces):
+        opened.extend(scan(table, pieces).inputFiles())
+        return scan(table, pieces)
+
+    monkeypatch.setattr(dated.DatedTable, "_scan", watched_scan)
+    job.apply(batch_of(late_day), 1)
+    week = (late_day - date(1970, 1, 1)).days // 7
+    assert {week} <= {int(re.search(r"week=(\d+)", path)[1]) for path in opened} <= {week, week + 1}
+    count = "rides" if kind is RiderSessions else "departures"
+    assert job.result().where(f"{count} = 2").count() == 1
+
+
+class BatchRecorder(StreamJob):
+    """Notes which files each batch came from."""
+
+    batches = ()
 
-    near = near_dates_of(dates(100, batch_dates), margin_days=1)
-    assert dates(0, 2_000).where(near).count() == kept
+    def prepare(self, trips):
+        return trips
+
+    def apply(self, batch, batch_id):
+        self.batches += (sorted({int(row.source_file[4:6]) for row in batch.collect()}),)
+
+    def result(self):
+        return list(self.batches)
+
+
+@pytest.mark.parametrize(
+    "batch_bytes, months", [(1 << 30, [[1, 2], [3, 4], [5]]), (1, [[n // 2] for n in range(2, 12)])]
+)
+def test_a_backfill_keeps_delivery_order_and_bounds_its_batches(
+    spark, tmp_path, batch_bytes, months
+):
+    history = spark.range(10, numPartitions=2).selectExpr("'20180' || (5 - id % 5) AS source_file")
+    assert backfill(BatchRecorder(spark, str(tmp_path)), [history], batch_bytes) == months
 
 
 def test_a_late_ride_bridges_sessions_however_long_they_are(spark, tmp_path):
