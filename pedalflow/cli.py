@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from pedalflow.loads.feeds import run_yearly_report
+from pedalflow.loads import feeds
 from pedalflow.plans import catalog
 from pedalflow.sources import files
 from pedalflow.storage.workspace import disposable_workspace
@@ -29,6 +29,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting that list shows"
+    )
     run.set_defaults(command=_run)
 
     study = commands.add_parser("study", help="load a year of trip files and write its reports")
@@ -36,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("year", type=int)
     study.add_argument("output_dir")
     study.add_argument("--pattern", default=files.TRIP_FILE_PATTERN, help="default: %(default)s")
+    study.add_argument("--stations", metavar="DIR", help="station files, to name and rate stations")
+    study.add_argument("--top", type=int, default=10, help="how many stations to name per role")
     study.set_defaults(command=_study)
 
     ingest = commands.add_parser("ingest", help="append the trip files that land in a folder")
@@ -51,15 +56,33 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("pedalflow").getOrCreate()
 
 
+def _defaults(job: catalog.Job) -> dict[str, int | str]:
+    """A job's settings: its parameters after the session and the data folder."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}
+
+
+def _settings(job: catalog.Job, assignments: Sequence[str]) -> dict[str, int | str]:
+    defaults, settings = _defaults(job), {}
+    for name, _, value in (assignment.partition("=") for assignment in assignments):
+        try:
+            settings[name] = type(defaults[name])(value)
+        except (KeyError, ValueError):
+            raise SystemExit(f"cannot set {name} to {value!r}; this job has {defaults}") from None
+    return settings
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in catalog.jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        settings = "".join(f" [{key}={value}]" for key, value in _defaults(job).items())
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}{settings}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    spark = _session()
+    job = catalog.jobs()[arguments.job]
+    settings, spark = _settings(job, arguments.set), _session()
     with disposable_workspace(spark):
-        result = catalog.jobs()[arguments.job](spark, arguments.data_dir)
+        result = job(spark, arguments.data_dir, **settings)
         if arguments.output:
             result.write.parquet(arguments.output)
         else:
@@ -67,10 +90,13 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _study(arguments: argparse.Namespace) -> None:
-    study = run_yearly_report(
-        _session(), arguments.input_dir, arguments.year, arguments.output_dir, arguments.pattern
-    )
+    spark, year, output = _session(), arguments.year, arguments.output_dir
+    study = feeds.run_yearly_report(spark, arguments.input_dir, year, output, arguments.pattern)
     study.orderBy("report", "daypart", "item").show(200)
+    if arguments.stations:
+        trips = feeds.read_loaded_trips(spark, f"{output}/trips").loaded
+        top = feeds.report_stations(trips, arguments.stations, year, arguments.top, output).top
+        top.orderBy("role", "rank").show(2 * arguments.top, truncate=40)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:

@@ -1,84 +1,202 @@
-"""The rides that did not happen because a station had nothing to offer."""
+"""The rides that did not happen because a station had nothing to offer.
 
-from pyspark.sql import DataFrame
+A station is *blocked* from a reading that shows it empty or out of service until the next reading.
+Time is weighed by the day's demand index, and divided into *cells*: one station at one hour of a
+weekday or of the weekend. The estimate has two parts.
+
+* How many riders still leave while a station is blocked is one ratio for the whole city. Blocked
+  and open time are compared within each cell and pooled (Mantel and Haenszel, 1959), so neither a
+  station's own daily rhythm nor the noise of single stations is mistaken for a loss.
+* How many riders came is a rate per cell, from all its rides, shrunk towards its station's rate and
+  that towards the city's. So a station that was never open still gets one.
+"""
+
+from math import exp, sqrt
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions.times import is_weekend
+from pedalflow.functions.times import DAY, HOUR, WEEK, is_weekend, time_slice, to_seconds
 from pedalflow.models.demand import demand_index
-from pedalflow.operators.frequency import sums, value_counts, with_share
+from pedalflow.operators.asof import asof_join
+from pedalflow.operators.frequency import sums, value_counts
 from pedalflow.operators.ranking import ranked
+from pedalflow.operators.runs import find_runs
 from pedalflow.reports.stock import station_states
-from pedalflow.sources.trips import dated_trips
-from pedalflow.storage.workspace import materialize
+from pedalflow.sources.snapshots import TIME_ORDER
+from pedalflow.storage.workspace import materialize, materialize_with
+
+_CELL = ["station", "weekend", "hour"]
+_Z_95 = 1.96
+# How many imaginary rides hold a station to the city's rate, and a cell to its station's.
+_STATION_SMOOTHING, _CELL_SMOOTHING = 1, 5
 
-_STATION_HOUR = ["station", "ride_date", "hour"]
 
+class _Served(NamedTuple):
+    """The share of riders who leave although their station is blocked, with its 95% interval."""
 
-def estimate_lost_demand(trips: DataFrame, snapshots: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per station, the departures that it lost while empty or out of service ("blocked").
+    estimate: float
+    low: float
+    high: float
 
-    Polls are treated as a sample of time, and each polled hour is weighed by the city's expected
-    demand, so an outage on a sunny evening costs more than one on a wet night. The station's open
-    hours give its departures per unit of weight. What its blocked hours fall short of that rate is
-    lost, and is scaled up from the polled hours to all of its departures.
 
-    The columns are ``station, departures, blocked_share`` (of demand; null if never polled),
-    ``lost_rides, adjusted_rides``, and the ``rank`` and ``adjusted_rank`` that follow from them.
+def estimate_lost_demand(
+    departures: DataFrame, snapshots: DataFrame, weather: DataFrame, max_age_seconds: int = 3 * DAY
+) -> DataFrame:
+    """Per station, the rides that it lost while blocked, given each departure's ``station, at``.
+
+    The columns are ``station, departures, blocked_share`` (of demand), ``lost_rides`` with its 95%
+    interval ``lost_low, lost_high``, ``adjusted_rides``, and the ``rank`` and ``adjusted_rank``.
+
+    A reading is believed for at most ``max_age_seconds``, and other time adds no loss. The loss is
+    null, and the station is not adjusted, if nothing can be known: if it was never polled, or if it
+    was blocked but no cell in the city was seen both blocked and open.
     """
-    departures = materialize(
-        value_counts(
-            dated_trips(trips.where("start_station IS NOT NULL")),
-            F.col("start_station").alias("station"),
-            "ride_date",
-            F.hour("started_at").alias("hour"),
+    seconds, log = materialize_with(
+        value_counts(departures.dropna(subset=["station", "at"]), "station", "at"),
+        end=F.max(to_seconds("at")),
+    )
+    spells = materialize(_spells(snapshots, max_age_seconds, log["end"]))
+    measured = _exposure(spells, seconds, weather).unionByName(
+        _rides_by_state(spells, seconds), allowMissingColumns=True
+    )
+    cells = materialize(
+        measured.groupBy(_CELL).agg(
+            *sums("open_time", "blocked_time", "open_rides", "blocked_rides")
         )
     )
-    sample = _polled_demand(snapshots, departures, _expected_demand(departures, weather))
-
-    # One imaginary open hour and one imaginary ride keep thinly polled stations near no loss.
-    unserved = "open_rides / (open_hours + 1) * (polled_hours + 1) - polled_rides"
-    lost = f"departures * greatest({unserved}, 0) / (coalesce(polled_rides, 0) + 1)"
-    totals = departures.groupBy("station").agg(F.sum("rides").alias("departures"))
+    totals = seconds.groupBy("station").agg(F.sum("rides").alias("departures"))
     estimates = (
-        totals.join(sample, "station", "full")
+        totals.join(_losses(cells, _served_share(cells)), "station", "full")
         .fillna({"departures": 0})
-        .selectExpr("station", "departures", "blocked_share", f"round({lost}, 3) AS lost_rides")
-        .selectExpr("*", "departures + lost_rides AS adjusted_rides")
+        .selectExpr("*", "departures + coalesce(lost_rides, 0) AS adjusted_rides")
     )
-    adjusted = ranked(estimates, [], [F.desc("adjusted_rides"), "station"], "adjusted_rank")
-    both = ranked(adjusted, [], [F.desc("departures"), "station"])
+    # A fraction of a ride is no reason to reorder two stations.
+    by_adjusted = [F.round("adjusted_rides").desc(), F.desc("departures"), "station"]
+    both = ranked(ranked(estimates, [], by_adjusted, "adjusted_rank"), [], by_adjusted[1:])
     return both.select(*estimates.columns, "rank", "adjusted_rank")
 
 
-def _polled_demand(snapshots: DataFrame, departures: DataFrame, expected: DataFrame) -> DataFrame:
-    """Per station, its polled hours and their rides: in all, and while it was not blocked.
+def _spells(snapshots: DataFrame, max_age: int, log_end: int | None) -> DataFrame:
+    """The spells, ``since`` and ``until`` a second, in which a station stayed blocked or open."""
 
-    ``open_hours`` counts an hour by its demand, relative to the station's average polled hour.
-    """
-    polled = (
-        station_states(snapshots)
-        .selectExpr("station", "date(taken_at) AS ride_date", "hour(taken_at) AS hour", "state")
-        .groupBy(_STATION_HOUR)
-        .agg(F.expr("avg(int(state IN ('out', 'empty'))) AS blocked"))
+    def unchanged(before: Column, reading: Column) -> Column:
+        fresh = reading["second"] - before["second"] <= max_age
+        return fresh & (reading["blocked"] == before["blocked"])
+
+    states = station_states(snapshots).withColumns(
+        {"blocked": F.expr("state IN ('out', 'empty')"), "second": to_seconds("taken_at")}
+    )
+    runs = find_runs(
+        states,
+        key=["station"],
+        order=TIME_ORDER,
+        bucket=time_slice("taken_at", WEEK),
+        first=["blocked", "second"],
+        last=["blocked", "second"],
+        continues=unchanged,
     )
+    next_news = F.coalesce("following.second", F.greatest("last.second", F.lit(log_end)) + 1)
+    return runs.select(
+        "station",
+        *(f"first.{name}" for name in (*TIME_ORDER, "blocked")),
+        F.col("first.second").alias("since"),
+        F.least(next_news, F.col("last.second") + max_age).alias("until"),
+    )
+
+
+def _exposure(spells: DataFrame, seconds: DataFrame, weather: DataFrame) -> DataFrame:
+    """The spells cut into clock hours, as ``open_time`` or ``blocked_time`` weighed by demand."""
+
+    def each(unit: int) -> DataFrame:
+        steps = f"explode(sequence(floor(since / {unit}), floor((until - 1) / {unit}))) AS step"
+        cut = spells.where("until > since").selectExpr("*", steps)
+        day = f"int(floor(step * {unit} / {DAY}))"
+        return cut.selectExpr("*", f"date_from_unix_date({day}) AS ride_date")
+
+    daily = seconds.groupBy(F.expr("date(at) AS ride_date")).agg(*sums("rides"))
+    dates = each(DAY).select("ride_date").distinct()
+    index = demand_index(dates.join(daily, "ride_date", "left"), weather)
+    time = f"index * (least(until, (step + 1) * {HOUR}) - greatest(since, step * {HOUR}))"
     return (
-        polled.join(departures, _STATION_HOUR, "left")
-        .join(expected, ["ride_date", "hour"])
+        each(HOUR)
+        .join(index, "ride_date")
+        .select(
+            "station",
+            is_weekend("ride_date").alias("weekend"),
+            F.expr("int(pmod(step, 24)) AS hour"),
+            F.expr(f"IF(blocked, 0, {time}) AS open_time"),
+            F.expr(f"IF(blocked, {time}, 0) AS blocked_time"),
+        )
+    )
+
+
+def _rides_by_state(spells: DataFrame, seconds: DataFrame) -> DataFrame:
+    placed = asof_join(
+        seconds,
+        spells,
+        key="station",
+        event_time="at",
+        event_id="at",
+        state_time="taken_at",
+        state_serial="snapshot_id",
+    )
+    return placed.where(to_seconds("at") < F.col("until")).select(
+        "station",
+        is_weekend("at").alias("weekend"),
+        F.hour("at").alias("hour"),
+        F.expr("IF(blocked, 0, rides) AS open_rides"),
+        F.expr("IF(blocked, rides, 0) AS blocked_rides"),
+    )
+
+
+def _served_share(cells: DataFrame) -> _Served | None:
+    """The pooled rate ratio, with the variance of Greenland and Robins (1985)."""
+    blocked = "try_divide(blocked_time, open_time + blocked_time)"
+    seen, expected, variance = cells.selectExpr(
+        f"sum(blocked_rides * (1 - {blocked})) + 0.5",
+        f"sum(open_rides * {blocked}) + 0.5",
+        f"sum((open_rides + blocked_rides) * {blocked} * (1 - {blocked})) + 0.5",
+    ).first()
+    if expected is None or expected < 1:
+        return None
+    margin = exp(_Z_95 * sqrt(variance / (seen * expected)))
+    return _Served(*(min(1.0, seen / expected * factor) for factor in (1, 1 / margin, margin)))
+
+
+def _losses(cells: DataFrame, served: _Served | None) -> DataFrame:
+    rides = F.col("open_rides") + F.col("blocked_rides")
+    time = F.col("open_time") + F.col("blocked_time") * (served.estimate if served else 1)
+    same_hour, same_station = Window.partitionBy(_CELL[1:]), Window.partitionBy("station")
+    rate = F.col("rate")
+
+    def corrected(seen: Column, expected: Column, smoothing: int) -> Column:
+        return rate * (seen + smoothing) / (expected + smoothing)
+
+    by_hour = (F.sum(amount).over(same_hour) for amount in (rides, time))
+    by_station = (F.sum(amount).over(same_station) for amount in (rides, rate * time))
+    stations = (
+        cells.withColumn("rate", F.try_divide(*by_hour))
+        .withColumn("rate", corrected(*by_station, _STATION_SMOOTHING))
+        .withColumn("rate", corrected(rides, rate * time, _CELL_SMOOTHING))
         .groupBy("station")
         .agg(
-            F.expr("sum(weight * blocked) / sum(weight) AS blocked_share"),
-            F.expr("sum(weight * (1 - blocked)) / avg(weight) AS open_hours"),
-            F.expr("count(*) AS polled_hours"),
-            F.expr("coalesce(sum(rides), 0) AS polled_rides"),
-            F.expr("coalesce(sum(rides) FILTER (WHERE blocked < 1), 0) AS open_rides"),
+            F.sum(rate * F.col("blocked_time")).alias("blocked_demand"),
+            F.sum(rate * F.expr("open_time + blocked_time")).alias("demand"),
+            F.exp(_Z_95 / F.sqrt(F.sum(rides) + _STATION_SMOOTHING)).alias("margin"),
         )
     )
 
+    def lost(bound: str, factor: Column) -> Column:
+        gave_up = F.lit(1 - getattr(served, bound) if served else None)
+        loss = F.round(gave_up * F.col("blocked_demand") * factor, 3)
+        return F.when(F.col("blocked_demand") == 0, 0.0).otherwise(loss)
 
-def _expected_demand(departures: DataFrame, weather: DataFrame) -> DataFrame:
-    """``ride_date, hour, weight``: the day's demand index, spread over its hours as is usual."""
-    typed = departures.withColumn("weekend", is_weekend("ride_date"))
-    usual = with_share(typed.groupBy("weekend", "hour").agg(*sums("rides")), "rides", ["weekend"])
-    days = demand_index(departures.groupBy("ride_date").agg(*sums("rides")), weather)
-    hours = days.withColumn("weekend", is_weekend("ride_date")).join(F.broadcast(usual), "weekend")
-    return hours.selectExpr("ride_date", "hour", "index * share AS weight")
+    return stations.select(
+        "station",
+        F.try_divide("blocked_demand", "demand").alias("blocked_share"),
+        lost("estimate", F.lit(1)).alias("lost_rides"),
+        lost("high", 1 / F.col("margin")).alias("lost_low"),
+        lost("low", F.col("margin")).alias("lost_high"),
+    )

@@ -1,4 +1,4 @@
-"""Least squares from one pass over the data."""
+"""Regression from one pass over the data."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Terms count as collinear when their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-11
+_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -54,3 +55,20 @@ def fit_linear(rows: DataFrame, target: str, terms: Mapping[str, str]) -> Linear
     slopes = scaled / spread
     intercept = float(means[-1] - slopes @ means[:-1])
     return LinearFit(terms, intercept, dict(zip(terms, slopes.tolist())), count, rank == len(terms))
+
+
+def fit_logistic(rows: DataFrame, outcome: Column, score: Column) -> Column:
+    """The chance of a boolean ``outcome``, as a logistic curve in a ``score`` that has few values.
+
+    Spark counts the outcomes per value. A light ridge keeps the curve finite if they never overlap,
+    and flat at 0.5 if there are none.
+    """
+    counted = rows.groupBy(score).agg(F.count("*"), F.count_if(outcome)).collect()
+    values, trials, hits = np.array(sorted(counted), float).reshape(-1, 3).T
+    design, weights = np.column_stack([np.ones(len(values)), values]), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(design @ weights / 2)) / 2
+        curvature = design.T * (trials * chance * (1 - chance)) @ design + np.eye(2)
+        weights += np.linalg.solve(curvature, design.T @ (hits - trials * chance) - weights)
+    intercept, slope = weights.tolist()
+    return (1 + F.tanh((intercept + slope * score) / 2)) / 2

@@ -48,3 +48,8 @@ def duration_by_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride lengths by day and by night, in five-minute buckets."""
     return dayparts.duration_histogram(tables.trips(spark, data_dir))
+
+
+def daypart_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, and how strongly, user types, ages and ride lengths differ by day and by night."""
+    return dayparts.daypart_difference_test(tables.trips(spark, data_dir))

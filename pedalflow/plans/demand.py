@@ -22,14 +22,14 @@ def season_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.season_share(tables.trips(spark, data_dir))
 
 
-def rides_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides on each day of March."""
-    return demand.rides_by_day(tables.trips(spark, data_dir), month=3)
+def rides_by_day(spark: SparkSession, data_dir: str, month: int = 3) -> DataFrame:
+    """Rides on each day of one month, by default March."""
+    return demand.rides_by_day(tables.trips(spark, data_dir), month)
 
 
-def trips_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trips that start at exactly 18:00:00."""
-    return demand.trips_at_time(tables.trips(spark, data_dir)).selectExpr(*TRIP_COLUMNS)
+def trips_at_time(spark: SparkSession, data_dir: str, time: str = "18:00:00") -> DataFrame:
+    """All trips that start at an exact time of day, by default 18:00:00."""
+    return demand.trips_at_time(tables.trips(spark, data_dir), time).selectExpr(*TRIP_COLUMNS)
 
 
 def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:

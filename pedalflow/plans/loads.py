@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.loads import feeds, publish
+from pedalflow.functions.times import DATE_PARTS
+from pedalflow.loads import archive, feeds, publish
 from pedalflow.loads.deliveries import DeliveryTable
 from pedalflow.loads.resends import RideTable, StationDayCounts, deduplicate
 from pedalflow.sources import files, tables
@@ -44,6 +45,39 @@ def yearly_usage_report(spark: SparkSession, data_dir: str, year: int = 2018) ->
         return feeds.run_yearly_report(spark, folder, year, work_folder(spark, "study"))
 
 
+def yearly_station_report(
+    spark: SparkSession, data_dir: str, year: int = 2018, k: int = 10
+) -> DataFrame:
+    """Every station's name, traffic, ranks and availability, from both raw feeds in one run."""
+    names, output = files.monthly_file_names(year), work_folder(spark, "station-study")
+    with (
+        _restored(tables.trip_lines(spark, data_dir), names=names) as (trip_folder, _),
+        _restored(tables.snapshot_lines(spark, data_dir)) as (station_folder, _),
+    ):
+        study = feeds.run_station_report(spark, trip_folder, station_folder, year, k, output)
+    return study.stations
+
+
+def load_station_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the station files and store every station of each readable poll, by period."""
+    with _restored(tables.snapshot_lines(spark, data_dir)) as (_, paths):
+        polls = archive.archive_station_files(spark, paths, work_folder(spark, "polls")).loaded
+    identity = ["id", "name", "number", "address", "longitude", "latitude"]
+    service = ["activate", "no_available", "light"]
+    stock = ["total_bases", "free_bases", "dock_bikes", "reservations_count"]
+    records = polls.selectExpr("period", "taken_at", "inline(stations)")
+    return records.select("period", "taken_at", *identity, *service, *stock)
+
+
+def build_ride_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore all trip files, archive them by period with ride ids, and read each ride once."""
+    with _restored(tables.trip_lines(spark, data_dir), keep_order=True) as (_, paths):
+        stored = archive.archive_trip_files(spark, paths, work_folder(spark, "archive")).loaded
+    fields = [name for name in TRIP_COLUMNS if name not in DATE_PARTS]
+    rides = with_start(archive.archived_rides(stored))
+    return rides.select("ride_id", "period", "started_at", *fields, "copies")
+
+
 def strict_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each trip file all or nothing, and report what became of it."""
     with _restored(tables.trip_lines(spark, data_dir), keep_order=True) as (_, paths):

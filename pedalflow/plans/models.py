@@ -1,11 +1,19 @@
 """Jobs that fit a model and apply it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.models import clusters, demand, lost_demand, ride_outcomes, rider_traits
+from pedalflow.models import (
+    clusters,
+    demand,
+    empty_stations,
+    lost_demand,
+    ride_outcomes,
+    rider_traits,
+)
 from pedalflow.sources import tables
+from pedalflow.sources.trips import dated_trips
 
 
 def weather_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,16 +22,35 @@ def weather_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.weather_demand_model(trips, weather)
 
 
-def forecast_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily departures in January and February 2019, forecast from 2018."""
+def forecast_station_demand(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
+    """Each station's daily departures in January and February, forecast from the year before."""
     trips, weather = tables.trips(spark, data_dir), tables.weather(spark, data_dir)
-    return demand.forecast_station_demand(trips, weather, train_year=2018, until=date(2019, 2, 28))
+    end_of_february = date(year + 1, 3, 1) - timedelta(days=1)
+    return demand.forecast_station_demand(trips, weather, train_year=year, until=end_of_february)
+
+
+def forecast_empty_stations(spark: SparkSession, data_dir: str, year: int = 2018) -> DataFrame:
+    """How likely each station is to have no bike three hours ahead, after the training year."""
+    snapshots = tables.snapshots(spark, data_dir)
+    return empty_stations.forecast_empty_stations(snapshots, train_before=date(year + 1, 1, 1))
 
 
 def estimate_lost_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides each station lost while empty or out of service, and the corrected ranking."""
-    trips, snapshots = tables.trips(spark, data_dir), tables.snapshots(spark, data_dir)
-    return lost_demand.estimate_lost_demand(trips, snapshots, tables.weather(spark, data_dir))
+    trips = dated_trips(tables.trips(spark, data_dir))
+    return _lost(trips.selectExpr("start_station AS station", "started_at AS at"), data_dir)
+
+
+def estimate_lost_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same estimate from the docks' own log of the bikes taken from them."""
+    releases = tables.releases(spark, data_dir).distinct()
+    return _lost(releases.selectExpr("station", "released_at AS at"), data_dir)
+
+
+def _lost(departures: DataFrame, data_dir: str) -> DataFrame:
+    spark = departures.sparkSession
+    snapshots, weather = tables.snapshots(spark, data_dir), tables.weather(spark, data_dir)
+    return lost_demand.estimate_lost_demand(departures, snapshots, weather)
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

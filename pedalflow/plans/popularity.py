@@ -22,19 +22,19 @@ def end_station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.station_ranking(tables.trips(spark, data_dir), "end").drop("role")
 
 
-def top_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_start_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten busiest start stations."""
-    return popularity.top_stations(tables.trips(spark, data_dir), "start").drop("role")
+    return popularity.top_stations(tables.trips(spark, data_dir), "start", k).drop("role")
 
 
-def top_end_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_end_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten busiest end stations."""
-    return popularity.top_stations(tables.trips(spark, data_dir), "end").drop("role")
+    return popularity.top_stations(tables.trips(spark, data_dir), "end", k).drop("role")
 
 
-def top_stations_named(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_named(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten busiest start stations and end stations, with their names."""
-    top = popularity.top_stations(tables.trips(spark, data_dir))
+    top = popularity.top_stations(tables.trips(spark, data_dir), k=k)
     named = popularity.with_station_names(top, tables.snapshots(spark, data_dir))
     return named.select("role", "rank", "station", "name", "rides")
 
@@ -45,14 +45,14 @@ def top_end_station_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.top_end_station_probe(records, tables.trips(spark, data_dir))
 
 
-def top_station_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_station_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Whether the ten busiest start stations are also the ten busiest end stations."""
-    return popularity.top_station_overlap(tables.trips(spark, data_dir))
+    return popularity.top_station_overlap(tables.trips(spark, data_dir), k)
 
 
-def monthly_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_top_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each month's ten busiest start stations and where they stood the month before."""
-    return popularity.monthly_top_stations(tables.trips(spark, data_dir))
+    return popularity.monthly_top_stations(tables.trips(spark, data_dir), k)
 
 
 def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:

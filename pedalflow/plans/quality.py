@@ -24,9 +24,11 @@ def invalid_snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.invalid_snapshot_records(tables.snapshot_lines(spark, data_dir)).drop("raw_line")
 
 
-def first_trip_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A peek at the trip files of 2018: the first sound line that starts at 18:00:00."""
-    return quality.first_trip_at_time(tables.trip_lines(spark, data_dir), year=2018)
+def first_trip_at_time(
+    spark: SparkSession, data_dir: str, year: int = 2018, time: str = "18:00:00"
+) -> DataFrame:
+    """A peek at a year's trip files: the first sound line that starts at an exact time of day."""
+    return quality.first_trip_at_time(tables.trip_lines(spark, data_dir), year, time)
 
 
 def station_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.reports import network, routes
+from pedalflow.reports import network, routes, tracks
 from pedalflow.sources import tables
 
 
@@ -40,3 +40,9 @@ def station_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_paths_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly each station can be reached from the busiest one, over ridden routes."""
     return network.fastest_paths_from_hub(tables.trips(spark, data_dir))
+
+
+def ride_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance ridden, straight-line distance and speed of each ride that has a position track."""
+    measured = tracks.ride_track_summary(tables.trip_lines(spark, data_dir))
+    return measured.drop("file_name", "raw_line")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.reports import stations, stock
+from pedalflow.reports import rebalancing, stations, stock
 from pedalflow.sources import snapshots as feed
 from pedalflow.sources import tables
 
@@ -64,3 +64,15 @@ def unexplained_stock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes that appeared at or left a station between readings without a recorded ride."""
     trips, snapshots = tables.trips(spark, data_dir), tables.snapshots(spark, data_dir)
     return stock.unexplained_stock_changes(trips, snapshots)
+
+
+def station_capacity_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes and docks each station needed on each day, against the docks that it had."""
+    trips, snapshots = tables.trips(spark, data_dir), tables.snapshots(spark, data_dir)
+    return stock.station_capacity_need(trips, snapshots)
+
+
+def plan_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's short moves from the stations that gained bikes to those that lost them."""
+    trips, snapshots = tables.trips(spark, data_dir), tables.snapshots(spark, data_dir)
+    return rebalancing.plan_rebalancing(trips, snapshots)

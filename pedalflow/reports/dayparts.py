@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.times import DAYPARTS, MINUTE, daypart, hour_of_day
 from pedalflow.operators.frequency import value_counts, with_share, with_zero_counts
+from pedalflow.operators.independence import chi_square_tests
 from pedalflow.operators.projection import with_computed
 from pedalflow.operators.quantiles import distribution, quantile
 
@@ -70,3 +71,31 @@ def duration_histogram(trips: DataFrame, minutes: int = 5, last_bucket: int = 12
     return with_share(counts, "rides", ["daypart"]).withColumn(
         "cumulative_share", so_far / F.sum("rides").over(by_daypart)
     )
+
+
+def daypart_difference_test(trips: DataFrame) -> DataFrame:
+    """Whether, and how strongly, user type, age band and duration differ between day and night.
+
+    There is always a row for each ``attribute``. Every value is a category, null too. Durations are
+    counted in steps of five minutes, and from two hours on together.
+    """
+    attributes = {
+        "user_type": "user_type",
+        "age": "age",
+        "duration": f"IF(travel_time >= 0, int(least(travel_time DIV {5 * MINUTE}, 24)), NULL)",
+    }
+    values = (F.expr(f"{value} AS {name}") for name, value in attributes.items())
+    entries = ", ".join(f"'{name}', {name}" for name in attributes)
+    cells = (
+        value_counts(with_daypart(trips), "daypart", *values)
+        .selectExpr("*", f"stack({len(attributes)}, {entries}) AS (attribute, value)")
+        .groupBy("attribute", "value")
+        .agg(
+            F.expr("sum(IF(daypart = 'day', rides, 0)) AS one"),
+            F.expr("sum(IF(daypart = 'night', rides, 0)) AS other"),
+        )
+    )
+    tests = chi_square_tests(cells, "attribute").withColumnRenamed("total", "rides")
+    names = F.explode(F.lit(list(attributes))).alias("attribute")
+    expected = trips.sparkSession.range(1, numPartitions=1).select(names)
+    return expected.join(tests, "attribute", "left").fillna({"rides": 0, "categories": 0})

@@ -1,11 +1,14 @@
 """The command line."""
 
+import json
 from pathlib import Path
 
+import pytest
+
 from pedalflow.cli import main
 from pedalflow.plans import catalog
 from pedalflow.sources.files import monthly_file_names
-from tests.rows import trip_line, write_lines
+from tests.rows import station, trip_line, write_lines
 
 
 def test_every_job_is_listed_with_its_purpose_and_is_in_the_readme(capsys):
@@ -21,11 +24,22 @@ def test_a_job_writes_its_result(spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
+def test_a_job_takes_the_settings_that_it_has(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "out")
+    main(["run", "top_start_stations", sample_dir, "--set", "k=3", "--output", output])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    with pytest.raises(SystemExit, match="cannot set month"):
+        main(["run", "top_start_stations", sample_dir, "--set", "month=3"])
+
+
 def test_the_study_and_the_ingest_read_plain_files(spark, tmp_path, capsys):
     for name in monthly_file_names(2018, pattern="{period}_Rides.json"):
         write_lines(tmp_path / "in" / name, [trip_line()])
     inbox, study, ingest = (str(tmp_path / name) for name in ("in", "study", "ingest"))
-    main(["study", inbox, "2018", study, "--pattern", "{period}_Rides.json"])
-    assert "winter" in capsys.readouterr().out
+    poll = json.dumps({"_id": "2018-01-01T10:00:00", "stations": [station(2)]})
+    polls = str(Path(write_lines(tmp_path / "polls" / "Stations_201801.json", [poll])).parent)
+    main(["study", inbox, "2018", study, "--pattern", "{period}_Rides.json", "--stations", polls])
+    shown = capsys.readouterr().out
+    assert "winter" in shown and "Station 2" in shown
     main(["ingest", inbox, ingest])
     assert spark.read.parquet(f"{ingest}/trips").count() == 12

@@ -2,8 +2,10 @@
 
 import pytest
 
+from pedalflow.operators import asof, slices
 from pedalflow.plans import catalog
 from pedalflow.reports.journeys import ride_chains
+from pedalflow.reports.stock import stock_at_departure
 from pedalflow.sources import tables
 from tests.compare import assert_matches_sql
 
@@ -24,6 +26,23 @@ def test_journeys_are_the_same_when_busy_riders_are_cut_into_slices(spark, messy
     assert_matches_sql(sliced, SQL["ride_chains"], messy_dir)
 
 
+def test_stock_at_departure_is_the_same_when_the_hub_is_cut_into_slices(
+    spark, messy_dir, monkeypatch
+):
+    timelines = []
+
+    def watched_slices(*arguments):
+        timelines.append(slices.slice_groups(*arguments))
+        return timelines[-1]
+
+    monkeypatch.setattr(asof, "slice_groups", watched_slices)
+    trips, snapshots = tables.trips(spark, messy_dir), tables.snapshots(spark, messy_dir)
+    sliced = stock_at_departure(trips, snapshots, rows_per_slice=5)
+    assert_matches_sql(sliced, SQL["stock_at_departure"], messy_dir)
+    assert timelines[0].where("station = 1 AND _slice.part > 5").count() > 0
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in SQL])
 def test_job_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).count() == (5 if name == "weather_demand_model" else 0)
+    fixed_rows = {"weather_demand_model": 5, "daypart_difference_test": 3}
+    assert JOBS[name](spark, empty_dir).count() == fixed_rows.get(name, 0)

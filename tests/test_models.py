@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalflow.models import clusters, demand, lost_demand, ride_outcomes, rider_traits
+from pedalflow.models import clusters, demand, empty_stations, ride_outcomes, rider_traits
 from pedalflow.models.holdout import held_out
 from pedalflow.plans import models as jobs
 from pedalflow.sources import tables
@@ -86,34 +86,36 @@ def test_later_rides_never_affect_the_forecast(spark, request, messy_dir, weathe
     assert assert_same_values(*forecasts, ["station", "ride_date"], "predicted").min() >= 0
 
 
-def test_lost_demand_recovers_the_rides_that_an_outage_prevented(spark):
-    hours = [datetime(2018, 5, day, hour) for day in range(1, 29) for hour in (8, 12, 18)]
-    wanted = {1: 10, 2: 8, 3: 6, 4: 1}
-
-    def empty(at):
-        return at.day % 3 == 0
-
-    trips = [
-        trip(at.isoformat(), start=number)
-        for at in hours
-        for number, rides in wanted.items()
-        for _ in range(0 if number == 1 and empty(at) else rides)
-    ]
-    # Station 3 reports being empty too, but its riders still leave. Station 4 is never polled.
-    polls = [
-        snapshot(n, [station(s, dock_bikes=int(s == 2 or not empty(at))) for s in (1, 2, 3)], at)
-        for n, at in enumerate(hours[::2])
-    ]
-    estimates = lost_demand.estimate_lost_demand(
-        rows.trips(spark, trips),
-        frame(spark, "station_snapshots", polls),
-        frame(spark, "weather_days", []),
+def test_empty_stations_are_forecast_far_better_than_by_their_usual_share(spark, sample_dir):
+    used = sql_frame(
+        """SELECT station, snapshot_id, year(taken_at) AS year, dock_bikes = 0 AS is_empty
+           FROM readings WHERE activate = 1 AND no_available = 0 AND dock_bikes >= 0""",
+        sample_dir,
     )
-    prevented = wanted[1] * sum(map(empty, hours))
-    lost = dict(tuples(estimates, "station", "lost_rides"))
-    assert lost == pytest.approx({1: prevented, 2: 0, 3: 0, 4: 0}, abs=0.1 * prevented)
-    ranks = tuples(estimates, "station", "rank", "adjusted_rank")
-    assert ranks == [(1, 2, 1), (2, 1, 2), (3, 3, 3), (4, 4, 4)]
+    past, later = used[used.year < 2019], used[used.year >= 2019]
+    found = jobs.forecast_empty_stations(spark, sample_dir).toPandas()
+    assert len(found) == len(later) == len(found.merge(later))
+    usual = found.station.map(past.groupby("station").is_empty.mean()).fillna(past.is_empty.mean())
+    errors = [((guess - found.is_empty) ** 2).mean() for guess in (found.probability, usual)]
+    assert errors[0] < 0.6 * errors[1]
+
+
+def test_an_empty_station_forecast_sees_nothing_of_the_last_three_hours(spark):
+    def forecasts(late_stock):
+        past = [(datetime(2018, 5, 1) + timedelta(hours=5 * n), n // 9 % 4 * 2) for n in range(200)]
+        clock = ["00:00:00", "06:00:00", "08:59:59", "09:00:00"]
+        later = [(f"2019-01-01 {at}", late_stock if n else 4) for n, at in enumerate(clock)]
+        polls = [
+            snapshot(n, [station(1, dock_bikes=b)], at) for n, (at, b) in enumerate(past + later)
+        ]
+        polls.append(snapshot(999, [station(2)], "2019-01-02 00:00:00"))
+        snapshots = frame(spark, "station_snapshots", polls)
+        found = empty_stations.forecast_empty_stations(snapshots, date(2019, 1, 1))
+        return [chance for _, chance in tuples(found, "snapshot_id", "probability")]
+
+    drained, stocked = forecasts(0), forecasts(6)
+    assert drained[:3] == pytest.approx(stocked[:3]) and drained[3] > stocked[3] + 0.3
+    assert 0 < drained[4] < 1
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
