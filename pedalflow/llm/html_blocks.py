@@ -27,7 +27,7 @@ _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FAMILIES = {"li": "li", "dd": "dd", "dt": "dd", "td": "td", "th": "td", "tr": "tr"}
 
 # Tags, roles and words in class names or ids that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
@@ -48,16 +48,16 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-NO_LANDMARK, IN_MAIN, IN_ARTICLE = 0, 1, 2
-
 
 class Block(NamedTuple):
     """A paragraph, heading, cell or other run of text between two block-level tags."""
 
     text: str
     path: int  # a hash of the tags and names around it, the same for the blocks of one container
+    reach: int  # the number of the last block inside that container
     heading: int  # its level, or 0
-    landmark: int
+    article: int  # tells the <article> elements apart; 0 outside of them
+    in_main: bool
     furniture: bool
     mostly_links: bool
 
@@ -67,39 +67,51 @@ class _Element:
     tag: str
     parent: "_Element | None"
     box: "_Element | None" = None  # the nearest block-level element, which may be this one
+    container: "_Element | None" = None  # the same, not counting paragraphs and headings
     path: int = 0
-    landmark: int = NO_LANDMARK
+    article: int = 0
+    in_main: bool = False
     unread: bool = False
     linked: bool = False
     marked: bool = False
     furniture: bool = False
     has_title: bool = False
     chars: int = 0
+    last_block: int = -1
 
 
 def split_blocks(page: str) -> list[Block]:
     """A page's blocks in order, with entities decoded and white space reduced to single spaces."""
     elements = [_Element("", None)]
-    elements[0].box = elements[0]
-    runs = [
-        (text, fragments)
-        for fragments in _fragments_by_block(page, elements)
-        if (text := " ".join("".join([part for part, _ in fragments]).split()))
-    ]
-    _settle_furniture(elements)
-
-    blocks = []
-    for text, fragments in runs:
-        furniture = all(inside.furniture for part, inside in fragments if not part.isspace())
-        if not furniture and any(inside.furniture for _, inside in fragments):
-            fragments = [(part, inside) for part, inside in fragments if not inside.furniture]
-            text = " ".join("".join([part for part, _ in fragments]).split())
-        box = fragments[0][1].box
-        heading = int(box.tag[1]) if box.tag in _HEADING_TAGS else 0
-        linked = sum(len(part.strip()) for part, inside in fragments if inside.linked)
-        mostly_links = 2 * linked > len(text)
-        blocks.append(Block(text, box.path, heading, box.landmark, furniture, mostly_links))
-    return blocks
+    elements[0].box = elements[0].container = elements[0]
+    runs = [(text, run) for run in _fragments_by_block(page, elements) if (text := _joined(run))]
+    for number, (_, fragments) in enumerate(runs):
+        fragments[0][1].last_block = number
+    _settle(elements)
+    return [_block(*run) for run in runs]
+
+
+def _joined(fragments: list) -> str:
+    return " ".join("".join([part for part, _ in fragments]).split())
+
+
+def _block(text: str, fragments: list) -> Block:
+    furniture = all(inside.furniture for part, inside in fragments if not part.isspace())
+    if not furniture and any(inside.furniture for _, inside in fragments):
+        fragments = [(part, inside) for part, inside in fragments if not inside.furniture]
+        text = _joined(fragments)
+    box = fragments[0][1].box
+    linked = sum(len(part.strip()) for part, inside in fragments if inside.linked)
+    return Block(
+        text=text,
+        path=box.path,
+        reach=box.container.last_block,
+        heading=int(box.tag[1]) if box.tag in _HEADING_TAGS else 0,
+        article=box.article,
+        in_main=box.in_main,
+        furniture=furniture,
+        mostly_links=2 * linked > len(text),
+    )
 
 
 def _decode(text: str) -> str:
@@ -155,14 +167,14 @@ def _fragments_by_block(page: str, elements: list[_Element]) -> Iterator[list]:
             current = close(current.box.tag)
         if tag in _UNREAD_TAGS and attributes.endswith("/"):
             continue
-        current = _open(tag, attributes, current)
+        current = _open(tag, attributes, current, len(elements))
         opened[tag] += 1
         elements.append(current)
     yield fragments
 
 
-def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.box, parent.path, parent.landmark, parent.unread)
+def _open(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+    element = _Element(tag, parent, parent.box, parent.container, parent.path, unread=parent.unread)
     element.linked = parent.linked or tag == "a" and "href" in attributes.lower()
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     role, classes = values.get("role", ""), values.get("class", "")
@@ -176,25 +188,28 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     if tag in _BLOCK_TAGS:
         element.box = element
         if tag != "p" and tag not in _HEADING_TAGS:
+            element.container = element
             element.path = zlib.crc32(f"{tag} {sorted(words)}".encode(), parent.path)
-    if tag == "main" or role == "main":
-        element.landmark = max(IN_MAIN, parent.landmark)
-    elif tag == "article" or role == "article":
-        element.landmark = IN_ARTICLE
+    is_article = "article" in (tag, role)
+    element.article = parent.article or number * is_article
+    element.in_main = parent.in_main or "main" in (tag, role)
     element.has_title = tag in ("h1", "main")
 
     if tag not in ("html", "body", "main") and tag not in _HEADING_TAGS:
-        page_header = (tag == "header" or "header" in words) and not parent.landmark
+        page_header = "header" in (tag, *words) and not (parent.article or parent.in_main)
+        comment = is_article and bool(parent.article)
         named = not words.isdisjoint(_FURNITURE_WORDS)
-        element.marked = tag in _FURNITURE_TAGS or tag == "form" or page_header or named
+        element.marked = tag in _FURNITURE_TAGS or page_header or comment or named
     return element
 
 
-def _settle_furniture(elements: list[_Element]) -> None:
-    """Believe each mark, unless the element wraps the page's title and most of its text."""
+def _settle(elements: list[_Element]) -> None:
+    """Sum up each element's content. Then believe its mark, unless it wraps the page's title and
+    most of its text."""
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.has_title |= element.has_title
+        element.parent.last_block = max(element.parent.last_block, element.last_block)
     for element in elements[1:]:
         wraps_page = element.has_title and 2 * element.chars > elements[0].chars
         believed = element.marked and not (wraps_page and element.tag in ("div", "form", "article"))

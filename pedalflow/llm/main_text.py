@@ -9,10 +9,8 @@ host with one page. So the runs are then narrowed to the article by what the mar
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pedalflow.llm.articles import article_blocks
 from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
-from pedalflow.llm.html_blocks import IN_ARTICLE, Block, split_blocks
+from pedalflow.llm.html_blocks import Block, split_blocks
 from pedalflow.llm.suffix_array import repeat_spread
 from pedalflow.llm.urls import url_host
 from pedalflow.storage.workspace import materialize
 
-# Articles are quoted and republished too. So text that a small share of the host's other pages
-# repeat may still be an article, and its own paragraphs go only if most pages repeat them.
-_REPUBLISHED_SHARE = 0.1
-_SHARE_AMONG_PARAGRAPHS = 0.6
-_SHARE_IN_ARTICLE = 0.9
-_MIN_PAGES_IN_ARTICLE = 6
-_MIN_MENU_ITEMS = 3
 _PAGE_OVERHEAD_BYTES = 256
 
 
@@ -112,62 +104,6 @@ def repeated_shares(pages: list[list[Block]], min_repeat: int) -> list[np.ndarra
     return np.split(shares, np.cumsum(sizes)[:-1])
 
 
-def article_blocks(blocks: list[Block], shares: np.ndarray, host_pages: int) -> list[Block]:
-    """The blocks of one page that make up its article, given how widely each is repeated."""
-    landmark = max((block.landmark for block in blocks if not block.furniture), default=0)
-    menus = _menu_items(blocks)
-    eligible = [
-        block.landmark == landmark and not block.furniture and at not in menus
-        for at, block in enumerate(blocks)
-    ]
-    if landmark == IN_ARTICLE:
-        limit = _SHARE_IN_ARTICLE if host_pages >= _MIN_PAGES_IN_ARTICLE else np.inf
-        kept = np.flatnonzero(eligible & (shares < limit))
-    else:
-        kept = _article_runs(blocks, shares, np.array(eligible, bool))
-    # Where all pages tell the same story nothing is unique, and only the markup can decide.
-    if not len(kept) and landmark:
-        kept = np.flatnonzero(eligible)
-    return [blocks[at] for at in kept]
-
-
-def _menu_items(blocks: list[Block]) -> set[int]:
-    links = _runs(np.array([block.mostly_links and not block.furniture for block in blocks]))
-    return {at for run in links if len(run) >= _MIN_MENU_ITEMS for at in run}
-
-
-def _runs(flags: np.ndarray) -> list[list[int]]:
-    return [list(run) for flag, run in groupby(range(len(flags)), flags.__getitem__) if flag]
-
-
-def _article_runs(blocks: list[Block], shares: np.ndarray, eligible: np.ndarray) -> list[int]:
-    """The runs of unique text that reach into the article's body.
-
-    The body is the container with most unique text in the run that follows the page's own title,
-    or in the whole page if it has no such title. Outside the body, a block is unique if it is
-    repeated no more widely than the body itself, which usually means not at all.
-    """
-    unlinked = np.array([not block.mostly_links for block in blocks], bool)
-    prose = unlinked & np.array([not block.heading for block in blocks], bool)
-    rare = eligible & (shares < _REPUBLISHED_SHARE)
-    if not (rare & prose).any():
-        rare = eligible & (shares < _SHARE_AMONG_PARAGRAPHS)
-    title = [at for at in np.flatnonzero(rare) if blocks[at].heading == 1][:1]
-    runs = [run for run in _runs(rare) if prose[run].any()]
-    if not runs:
-        return title
-    following = [run for run in runs if title and run[-1] >= title[0]][:1]
-    weights = Counter()
-    for at in (at for run in following or runs for at in run if prose[at]):
-        weights[blocks[at].path] += len(blocks[at].text)
-    body = max(weights, key=weights.get)
-
-    in_body = eligible & np.array([block.path == body for block in blocks], bool)
-    unique = rare & unlinked & (shares <= 2 * np.median(shares[in_body & rare]))
-    wanted = unique | (in_body & (shares < _SHARE_AMONG_PARAGRAPHS))
-    return sorted({*title, *(at for run in _runs(wanted) if in_body[run].any() for at in run)})
-
-
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pedalflow.llm import queries
+from pedalflow.llm.articles import article_blocks
 from pedalflow.llm.html_blocks import split_blocks
-from pedalflow.llm.main_text import article_blocks, extract_main_text
+from pedalflow.llm.main_text import extract_main_text
 from pedalflow.llm.suffix_array import repeat_spread, suffix_array
 from tests.llm import corpus
 from tests.llm.corpus import invented_words, table
@@ -56,6 +57,10 @@ def test_the_suffix_array_and_its_repeats_equal_a_plain_search(streams, length):
         ("<form><div class='content-sidebar'><h1>T</h1><p>story</p></div></form>", "T\nstory"),
         ("<article class='post tag-social'><p>story</article><footer>f", "story"),
         ("<nav>menu</nav><article></article><div class='cookie-notice'>accept</div>", ""),
+        ("<div><p>a<div class=ad>x</div><ul><li>b</ul></div><nav>y</nav><ol><li>z", "a\nb"),
+        ("<article><h1>T</h1>a<article>reply</article></article><article>teaser", "T\na"),
+        ("<h1>T</h1><article>a</article><p>b", "T\na"),
+        ("<div><h1>T</h1><p>the story itself</div><nav>x</nav><article>y", "T\nthe story itself"),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
     ],

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pedalflow.llm import queries, urls
 from pedalflow.llm.url_filter import beta_lower_bound, host_reputation, judge_urls
