@@ -18,7 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.llm.words import ascii_lower, count_matches
+from pedalflow.llm.words import ascii_lower, word_list
 from pedalflow.operators.skew import salted_join
 from pedalflow.storage.workspace import materialize, materialize_with
 
@@ -71,9 +71,10 @@ def find_contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     findings = _merge_spans(hits).join(items, "doc")
+    n_words = F.regexp_count(text, F.lit(f"[^{_SEPARATORS}]+"))
     counted = docs.select(
         _identity(docs, key, text).alias("doc"),
-        count_matches(text, f"[^{_SEPARATORS}]+").alias("n_words"),
+        F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
     )
     return counted.join(findings, "doc", "left").select(
         F.col("doc.id").alias(key),
@@ -102,7 +103,7 @@ def _identity(docs: DataFrame, key: str, text: str) -> Column:
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(ascii_lower(text), f"[{_SEPARATORS}]+"), "")
+    return word_list(ascii_lower(text), _SEPARATORS)
 
 
 def _phrase_key() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName, as_column, spare_name
-from pedalflow.llm.words import count_matches
+from pedalflow.llm.words import count_words
 from pedalflow.operators.skew import salted_join
 from pedalflow.storage.workspace import materialize, materialize_with
 
@@ -83,7 +83,7 @@ def plan_mixture(
     an id, or have none, are drawn together. Other columns pass through, but those four are
     replaced. No rows give no rows.
     """
-    size = count_matches("text") if tokens is None else F.greatest(as_column(tokens), F.lit(0))
+    size = count_words("text") if tokens is None else F.greatest(as_column(tokens), F.lit(0))
     origin, plan = spare_name("origin", docs), spare_name("plan", docs)
     # Structs are equal if their fields are both null, so the null source joins like any other.
     keyed = docs.withColumn(origin, F.struct(F.col(source).alias("name")))
@@ -114,7 +114,7 @@ def mix_sources(
     source: str = "source",
 ) -> DataFrame:
     """The mixture itself: every row, unchanged, as often as :func:`plan_mixture` says."""
-    size = count_matches("text") if tokens is None else as_column(tokens)
+    size = count_words("text") if tokens is None else as_column(tokens)
     packed = docs.select(
         F.struct("*").alias("row"),
         size.alias("size"),

@@ -17,7 +17,7 @@ from pedalflow.llm import (
 )
 from pedalflow.llm.tables import read_table
 from pedalflow.llm.urls import url_path
-from pedalflow.llm.words import count_matches
+from pedalflow.llm.words import count_words
 
 MIX_TARGET = mixing.MixTarget(entropy=0.97, max_epochs=2, budget=0.9)
 SHARDS = 8
@@ -63,7 +63,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document occurs in a mixture with flattened source weights."""
     docs = read_table(spark, data_dir, "documents")
-    sized = docs.select("doc_id", "source", count_matches("text").alias("n_tokens"))
+    sized = docs.select("doc_id", "source", count_words("text").alias("n_tokens"))
     return mixing.plan_mixture(sized, MIX_TARGET, "n_tokens")
 
 

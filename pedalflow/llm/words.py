@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName
 
+_WHITE_SPACE = r"\x20\x09-\x0D"
+
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A-Z lower-cased and nothing else changed."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def count_matches(text: ColumnOrName, pattern: str = r"[^\x20\x09-\x0D]+") -> Column:
-    """The number of words, or of matches of another pattern. Null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("long")
+def word_list(text: ColumnOrName, separators: str = _WHITE_SPACE) -> Column:
+    """The runs between ``separators``, which are given as the inside of a character class."""
+    return F.array_remove(F.split(text, f"[{separators}]+"), "")
+
+
+def count_words(text: ColumnOrName, separators: str = _WHITE_SPACE) -> Column:
+    """The length of :func:`word_list`, which is far faster than ``regexp_count``. Null has none."""
+    return F.coalesce(F.array_size(word_list(text, separators)), F.lit(0)).cast("long")
 
 
 class Words(NamedTuple):
