@@ -29,7 +29,7 @@ def load_trip_year(spark: SparkSession, data_dir: str, year: int = 2018) -> Data
     names = files.monthly_file_names(year)
     with _restored(tables.trip_lines(spark, data_dir), names=names) as (folder, _):
         load = feeds.load_trip_year(spark, folder, year, work_folder(spark, "trips"))
-    return load.loaded.drop("start_text")
+    return load.loaded.selectExpr(*TRIP_COLUMNS, "period")
 
 
 def load_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ MAX_PIECES = 8
 Fold = Callable[[DataFrame], DataFrame]
 
 _UNDATED = "week=undated"
+# Filters use this number, since Spark shifts some old dates when it hands a filter to Parquet.
+_DAY = "unix_date(date) AS day"
 _WEEK = "coalesce(string(floor(unix_date(date) / 7)), 'undated') AS week"
 
 
@@ -52,7 +54,7 @@ class DatedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold = keep_all):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
-        self.schema = f"{schema}, version int"
+        self.schema = f"{schema}, version int, day int"
         self.fold = fold
 
     def commit(self, changes: DataFrame, version: int) -> None:
@@ -66,8 +68,8 @@ class DatedTable:
 
         with self.folder.writing(version) as pending:
             for part, rows in parts.items():
-                by_week = rows.selectExpr("*", _WEEK).hint("rebalance", "week")
-                in_order = by_week.sortWithinPartitions("week", "date")
+                by_week = rows.selectExpr("*", _DAY, _WEEK).hint("rebalance", "week")
+                in_order = by_week.sortWithinPartitions("week", "day")
                 in_order.write.partitionBy("week").parquet(f"{pending}/{part}")
                 for week in filesystem.list_names(self.spark, f"{pending}/{part}"):
                     if week.startswith("week="):
@@ -86,9 +88,9 @@ class DatedTable:
         With ``keys``, only the rows that equal one of its rows in all its columns.
         """
         pieces, weeks = self._pieces(before), {_UNDATED, *(f"week={day // 7}" for day in days)}
-        rows = self._scan([piece for week in sorted(weeks) for piece in pieces.get(week, ())])
-        dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days)) or "NULL"
-        rows = rows.where(f"date IS NULL OR date IN ({dates})")
+        nearby = [piece for week in sorted(weeks) for piece in pieces.get(week, ())]
+        wanted = ", ".join(map(str, sorted(days))) or "NULL"
+        rows = self._scan(nearby, where=f"day IS NULL OR day IN ({wanted})")
         return self.fold(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
     def changes_of(self, version: int) -> DataFrame:
@@ -103,6 +105,6 @@ class DatedTable:
         listing = f"{self.folder.location(versions[-1])}/_pieces.json"
         return json.loads(filesystem.read_text(self.spark, listing))
 
-    def _scan(self, pieces: Sequence[tuple[int, str]]) -> DataFrame:
+    def _scan(self, pieces: Sequence[tuple[int, str]], where: str = "true") -> DataFrame:
         paths = (f"{self.folder.location(version)}/{inside}" for version, inside in pieces)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths).where(where).drop("day")

@@ -1,7 +1,6 @@
 """Live views of station stock."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pedalflow.functions.times import HOUR
 from pedalflow.operators.frequency import value_counts

@@ -105,9 +105,9 @@ def test_a_one_day_batch_opens_only_nearby_weeks_of_a_years_state(
 
     opened, scan = [], dated.DatedTable._scan
 
-    def watched_scan(table, pieces):
+    def watched_scan(table, pieces, **options):
         opened.extend(scan(table, pieces).inputFiles())
-        return scan(table, pieces)
+        return scan(table, pieces, **options)
 
     monkeypatch.setattr(dated.DatedTable, "_scan", watched_scan)
     job.apply(batch_of(late_day), 1)
