@@ -12,15 +12,21 @@ from pedalflow.storage.workspace import materialize
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: ColumnOrName, how="inner"
 ) -> DataFrame:
-    """An inner or left join that deals the rows of every key over all shuffle partitions.
+    """An inner or left join that deals each key over as many partitions as its rows would fill.
 
-    Rows are dealt by the hash of ``spread_by``, so a retried task deals them in the same way. A
-    lookup row is copied only to the partitions in which its key occurs, so a rare key costs one
-    copy. The copies are written out, so Spark knows if they are few enough to broadcast instead.
-    ``rows`` is read twice, and should therefore be a scan.
+    Fewer keys than there are shuffle partitions can fill more than one, so their list is broadcast,
+    and only their lookup rows are copied. Rows are dealt by the hash of ``spread_by``, so a retried
+    task deals them in the same way. ``rows`` is read three times, and should therefore be a scan.
     """
-    salt = spare_name("salt", rows, lookup)
+    on = list(on)
+    salt, salts = spare_name("salt", rows, lookup), spare_name("salts", rows, lookup)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
-    copies = materialize(salted.select(*on, salt).distinct().join(lookup, list(on)))
-    return salted.join(copies, [*on, salt], how).drop(salt)
+    filled = F.ceil(F.count("*") / max(1.0, rows.count() / partitions)).alias(salts)
+    hot = F.broadcast(materialize(rows.groupBy(on).agg(filled).where(F.col(salts) > 1)))
+
+    ways = F.coalesce(salts, F.lit(1))
+    dealt = rows.join(hot, on, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), ways))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    copies = lookup.join(hot, on, "left").withColumn(salt, every_salt)
+    # Once written out, the lookup has a known size, and Spark broadcasts it if it is small.
+    return dealt.drop(salts).join(materialize(copies.drop(salts)), [*on, salt], how).drop(salt)
