@@ -104,17 +104,23 @@ class SmallWorld:
             self._link_back(self.layers[layer], sources, chosen.reshape(-1))
 
     def _diverse(self, candidates: np.ndarray, scores: np.ndarray, considered: int, count: int):
-        """The neighbour heuristic: nearest first, but skip one that is nearer to a chosen one."""
+        """The neighbour heuristic: nearest first, but skip one that is nearer to a chosen one.
+
+        Skipped ones then fill up to half of the slots. Without them, all of a tight cluster would
+        link to its centre alone, which has no room to link back.
+        """
         rows = np.arange(len(candidates))[:, None]
         nearest = rows, np.argsort(-scores, axis=1, kind="stable")[:, :considered]
         candidates, scores = candidates[nearest], scores[nearest]
-        vectors, available = self.vectors[candidates], scores > -np.inf
+        vectors, unused = self.vectors[candidates], scores > -np.inf
+        diverse = unused.copy()
         chosen = np.full((len(candidates), count), -1, np.int32)
         for slot in range(count):
-            pick = rows[:, 0], available.argmax(axis=1)
-            chosen[:, slot] = np.where(available[pick], candidates[pick], -1)
-            available[pick] = False
-            available &= (vectors @ vectors[pick][..., None])[..., 0] <= scores
+            options = np.where(diverse.any(axis=1)[:, None], diverse, unused & (2 * slot < count))
+            pick = rows[:, 0], options.argmax(axis=1)
+            chosen[:, slot] = np.where(options[pick], candidates[pick], -1)
+            unused[pick] = False
+            diverse &= unused & ((vectors @ vectors[pick][..., None])[..., 0] <= scores)
         return chosen
 
     def _link_back(self, neighbours: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:

@@ -39,6 +39,15 @@ def test_layers_are_nested_flat_arrays_and_every_node_can_be_found():
     assert graph.search(vectors, beam=20)[:, 0].tolist() == list(range(1_200))
 
 
+def test_every_member_of_a_cluster_around_one_vector_can_be_found():
+    rng = np.random.default_rng(3)
+    vectors = (1 + rng.normal(0, 0.1, (600, 48))).astype(np.float32)
+    vectors[0] = 1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld.build(vectors, draw_levels(np.sort(1 - rng.random(600)), 24), 24, beam=96)
+    assert (graph.search(vectors, beam=80)[:, 0] == np.arange(600)).mean() > 0.95
+
+
 def test_recall_over_several_shards_with_a_hot_vector_and_tight_clusters(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(4_500, 32)) * rng.uniform(0.1, 9, (4_500, 1))
