@@ -60,7 +60,7 @@ def extract_main_text(
     large_hosts = materialize(large_hosts.where("slices > 1"))
 
     carried = [hosted.schema["page"], hosted.schema["host"]]
-    parsed = hosted.withColumn("draw", F.xxhash64("html")).mapInArrow(
+    parsed = hosted.withColumn("draw", F.xxhash64("page", "html")).mapInArrow(
         _parse, StructType([*carried, *StructType.fromDDL("draw long, blocks binary")])
     )
     sliced = parsed.join(large_hosts, "host", "left").select(
