@@ -6,7 +6,7 @@ paragraphs go only if most pages repeat them.
 """
 
 from collections import Counter
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 
@@ -15,7 +15,7 @@ from pedalflow.llm.html_blocks import Block
 _REPUBLISHED_SHARE = 0.1
 _SHARE_AMONG_PARAGRAPHS = 0.6
 # Where the page itself says what its article is, overruling it takes nearly all of several pages.
-_SHARE_IN_ARTICLE, _MIN_PAGES_IN_ARTICLE = 0.9, 6
+_SHARE_IN_ARTICLE, _SEVERAL_PAGES = 0.9, 6
 _MIN_MENU_ITEMS = 3
 
 
@@ -31,13 +31,16 @@ def article_blocks(blocks: list[Block], shares: np.ndarray, host_pages: int) ->
     if (eligible & page.in_main).any():
         eligible &= page.in_main
 
-    declared = _declared_article(page, shares, eligible)
-    if declared.any():
-        kept = declared & ((shares < _SHARE_IN_ARTICLE) | (host_pages < _MIN_PAGES_IN_ARTICLE))
-    else:
-        kept, declared = _unique_runs(page, shares, eligible), eligible & page.in_main
     # Where all pages tell the same story nothing is unique, and only the markup can decide.
-    return [blocks[at] for at in np.flatnonzero(kept if kept.any() else declared)]
+    several_pages = host_pages >= _SEVERAL_PAGES
+    kept = _declared_article(page, shares, eligible)
+    if not kept.any():
+        kept = _unique_runs(page, shares, eligible)
+        if not kept.any() and not several_pages:
+            kept = _unique_runs(page, np.zeros_like(shares), eligible)
+    elif several_pages and (shares[kept] < _SHARE_IN_ARTICLE).any():
+        kept &= shares < _SHARE_IN_ARTICLE
+    return [blocks[at] for at in np.flatnonzero(kept)]
 
 
 def _runs(flags: np.ndarray) -> list[list[int]]:
@@ -59,9 +62,9 @@ def _declared_article(page: Block, shares: np.ndarray, eligible: np.ndarray) ->
 def _unique_runs(page: Block, shares: np.ndarray, eligible: np.ndarray) -> np.ndarray:
     """The page's own title, and the runs of unique text that reach into the article's body.
 
-    The body is the container with most unique text in the run that follows the title, or in the
-    whole page if it has none. Beside the body's own paragraphs, a block is unique if it is repeated
-    hardly more than they are, which usually means not at all.
+    Beside the body's own paragraphs, a block is unique if it is repeated hardly more than they are,
+    which usually means not at all. The article begins at the title, or else at the first heading or
+    paragraph, and ends with the title's and the body's containers.
     """
     prose = ~page.mostly_links & (page.heading == 0)
     rare = eligible & (shares < _REPUBLISHED_SHARE)
@@ -70,19 +73,28 @@ def _unique_runs(page: Block, shares: np.ndarray, eligible: np.ndarray) -> np.nd
     title = np.flatnonzero(rare & (page.heading == 1))[:1]
     kept = np.zeros_like(eligible)
     kept[title] = True
-    runs = [run for run in _runs(rare) if prose[run].any()]
+    runs = [[at for at in run if prose[at]] for run in _runs(rare) if prose[run].any()]
     if not runs:
         return kept
 
-    following = [run for run in runs if (run[-1] >= title).any()][:1]
-    weights = Counter()
-    for at in (at for run in following or runs for at in run if prose[at]):
-        weights[page.path[at]] += page.text[at]
-    paragraphs = eligible & (page.path == max(weights, key=weights.get))
+    paragraphs = eligible & (page.path == _body_path(page, runs, title))
     paragraphs &= shares < _SHARE_AMONG_PARAGRAPHS
-    in_body = np.maximum.accumulate(np.where(paragraphs, page.reach, -1)) >= np.arange(len(kept))
-
     unique = rare & ~page.mostly_links & (shares <= 2 * np.median(shares[paragraphs & rare]))
-    for run in _runs(unique | paragraphs):
+    openers = paragraphs | (kept if len(title) else unique & (page.heading > 0))
+    places = np.arange(len(kept))
+    in_article = (places >= openers.argmax()) & (places <= page.reach[paragraphs | kept].max())
+    in_body = places <= np.maximum.accumulate(np.where(paragraphs, page.reach, -1))
+    for run in _runs((unique | paragraphs) & in_article):
         kept[run] |= in_body[run].any()
     return kept
+
+
+def _body_path(page: Block, runs: list[list[int]], title: np.ndarray) -> int:
+    """The container with most unique prose: in the run after the title, and if possible inside the
+    title's own container. Without such a run, in the whole page."""
+    following = [run for run in runs if (run[-1] > title).any()][:1]
+    beside_title = [at for run in following for at in run if at <= page.reach[title[0]]]
+    weights = Counter()
+    for at in beside_title or chain.from_iterable(following or runs):
+        weights[page.path[at]] += page.text[at]
+    return max(weights, key=weights.get)

@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     "respond responses search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# Words that make a header the article's own, and first words of names that only describe a page.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _STATE_WORDS = frozenset("category has is no tag with".split())
 
 _MARKUP = re.compile(
@@ -53,7 +55,7 @@ class Block(NamedTuple):
     """A paragraph, heading, cell or other run of text between two block-level tags."""
 
     text: str
-    path: int  # a hash of the tags and names around it, the same for the blocks of one container
+    path: int  # a hash of the tags and names around it, the same for a container's paragraphs
     reach: int  # the number of the last block inside that container
     heading: int  # its level, or 0
     article: int  # tells the <article> elements apart; 0 outside of them
@@ -187,7 +189,9 @@ def _open(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
         element.unread = True
     if tag in _BLOCK_TAGS:
         element.box = element
-        if tag != "p" and tag not in _HEADING_TAGS:
+        if tag == "p" or tag in _HEADING_TAGS:
+            element.path = zlib.crc32(b"p", parent.path)
+        else:
             element.container = element
             element.path = zlib.crc32(f"{tag} {sorted(words)}".encode(), parent.path)
     is_article = "article" in (tag, role)
@@ -196,7 +200,8 @@ def _open(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
     element.has_title = tag in ("h1", "main")
 
     if tag not in ("html", "body", "main") and tag not in _HEADING_TAGS:
-        page_header = "header" in (tag, *words) and not (parent.article or parent.in_main)
+        of_article = parent.article or parent.in_main or not words.isdisjoint(_ARTICLE_WORDS)
+        page_header = "header" in (tag, *words) and not of_article
         comment = is_article and bool(parent.article)
         named = not words.isdisjoint(_FURNITURE_WORDS)
         element.marked = tag in _FURNITURE_TAGS or page_header or comment or named

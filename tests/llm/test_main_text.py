@@ -61,6 +61,8 @@ def test_the_suffix_array_and_its_repeats_equal_a_plain_search(streams, length):
         ("<article><h1>T</h1>a<article>reply</article></article><article>teaser", "T\na"),
         ("<h1>T</h1><article>a</article><p>b", "T\na"),
         ("<div><h1>T</h1><p>the story itself</div><nav>x</nav><article>y", "T\nthe story itself"),
+        ("x<div><h1>T</h1><div>lead</div><p>the story</div><ul><li>y", "T\nlead\nthe story"),
+        ("<div id=header>x</div><div class=post-header><h2>T</h2></div><div><p>a</div>", "T\na"),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
     ],
@@ -122,11 +124,14 @@ def test_odd_repeated_and_very_long_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).count() == 0
 
 
+def article_of(page):
+    parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
+
 def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     pages = corpus.sample_table(sample_dir, "pages").set_index("page_id").html
     found = queries.page_texts(spark, sample_dir).collect()
     assert len(found) == len(pages) and sum(row.n_repeated for row in found) > 0
     for row in found:
-        parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", pages[row.page_id])[1])
-        blocks = filter(None, (" ".join(html.unescape(part).split()) for part in parts))
-        assert row.text == "\n".join(blocks) and row.n_chars == len(row.text)
+        assert row.text == article_of(pages[row.page_id]) and row.n_chars == len(row.text)
