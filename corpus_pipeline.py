@@ -4,11 +4,14 @@ Each stage takes the documents that the last one kept, and the corpus folder for
 Its result is written as Parquet and read again, so no stage depends on the executors of another.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.llm import decontamination, mixing, near_duplicates, quality, queries, sharding
 from pedalflow.llm.tables import read_table
-from pedalflow.storage.workspace import materialize
+from pedalflow.storage.workspace import disposable_workspace, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +49,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a corpus folder."""
+    """Apply all stages to a corpus folder's ``documents``. The caller writes the last result."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write a subfolder for each shard, and remove the intermediate tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir", help="a new folder")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    with disposable_workspace(spark):
+        run(spark, arguments.corpus_dir).write.partitionBy("shard").parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

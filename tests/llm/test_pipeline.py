@@ -70,4 +70,5 @@ def test_an_empty_corpus_passes_through(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = read_table(spark, sample_dir, name).limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "shards")])
+    assert spark.read.schema("doc_id long").parquet(str(tmp_path / "shards")).count() == 0
