@@ -18,6 +18,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.functions.columns import spare_name
+from pedalflow.llm.bloom import sift
 from pedalflow.llm.words import ascii_lower, word_list
 from pedalflow.operators.skew import salted_join
 from pedalflow.storage.workspace import materialize, materialize_with
@@ -73,7 +75,7 @@ def find_contamination(
     findings = _merge_spans(hits).join(items, "doc")
     n_words = F.regexp_count(text, F.lit(f"[^{_SEPARATORS}]+"))
     counted = docs.select(
-        _identity(docs, key, text).alias("doc"),
+        _identity(key, text).alias("doc"),
         F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
     )
     return counted.join(findings, "doc", "left").select(
@@ -94,12 +96,14 @@ def drop_contaminated(
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
     _, hits = _occurrences(docs, benchmark, overlap, key, text)
     tainted = materialize(hits.select("doc").distinct())
-    return docs.join(tainted, _identity(docs, key, text) == tainted["doc"], "left_anti")
+    identity, listed = _identity(key, text), spare_name("tainted", docs)
+    maybe, clean = sift(docs, identity, tainted)
+    return clean.union(maybe.join(tainted.toDF(listed), identity == F.col(listed), "left_anti"))
 
 
-def _identity(docs: DataFrame, key: str, text: str) -> Column:
+def _identity(key: str, text: str) -> Column:
     """Tells rows apart even if ids repeat. As a struct it also joins where the id is null."""
-    return F.struct(docs[key].alias("id"), F.xxhash64(docs[text]).alias("stamp"))
+    return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("stamp"))
 
 
 def _words(text: str) -> Column:
@@ -131,7 +135,7 @@ def _occurrences(
     widths = range(measured["narrowest"], _SHINGLE_WORDS + 1)
     shingles = F.array(*(_shingle("words", F.col("at"), width) for width in widths))
     corpus = (
-        docs.select(_identity(docs, key, text).alias("doc"), _words(text).alias("words"))
+        docs.select(_identity(key, text).alias("doc"), _words(text).alias("words"))
         .select("*", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("at"))
         .select("*", F.explode(shingles).alias("shingle"))
     )
