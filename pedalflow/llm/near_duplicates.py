@@ -23,8 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.functions.columns import spare_name
 from pedalflow.llm import setsketch
 from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
+from pedalflow.llm.bloom import sift
 from pedalflow.llm.words import shingle_sets, split_words
 from pedalflow.operators.components import connected_components
 from pedalflow.operators.skew import salted_join
@@ -81,15 +83,16 @@ def drop_near_duplicates(
 
     Rows without an id cannot be linked, and stay.
     """
+    listed, stamp = spare_name("listed", docs), spare_name("stamp", docs)
     affected = materialize(
         _group(docs, similarity, key, text)
         .where("id <> group OR rows > 1")
-        .select("id", F.when(F.col("id") == F.col("group"), F.col("stamp")).alias("stamp"))
+        .selectExpr(f"id AS {listed}", f"IF(id = group, stamp, NULL) AS {stamp}")
     )
-    repeated = materialize(affected.where("stamp IS NOT NULL"))
-    chosen = (docs[key] == repeated["id"]) & (F.xxhash64(docs[text]) == repeated["stamp"])
-    untouched = docs.join(affected, docs[key] == affected["id"], "left_anti")
-    return untouched.union(docs.join(repeated, chosen, "left_semi").dropDuplicates([key]))
+    maybe, untouched = sift(docs, F.col(key).cast("long"), affected.select(listed))
+    stays = F.isnull(listed) | (F.col(stamp) == F.xxhash64(text))
+    judged = maybe.join(affected, F.col(key) == F.col(listed), "left").where(stays)
+    return untouched.union(judged.drop(listed, stamp).dropDuplicates([key]))
 
 
 def _group(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
@@ -135,7 +138,8 @@ def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     members = materialize(_shared_buckets(sketches, similarity.band_width))
     suspects = sketches.join(members.select("id").distinct(), "id", "left_semi")
     suspects = materialize(suspects.select("id", "stamp", "size", "registers"))
-    wanted = texts.join(suspects.select("id", "stamp"), ["id", "stamp"], "left_semi")
+    wanted = sift(texts, F.col("id"), suspects.select("id")).maybe
+    wanted = wanted.join(suspects.select("id", "stamp"), ["id", "stamp"], "left_semi")
     texts = materialize(wanted.dropDuplicates(["id", "stamp"]).drop("stamp"))
 
     def confirmed_links(contest: DataFrame) -> DataFrame:
