@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import spare_name
 from pedalflow.llm.bloom import sift
-from pedalflow.llm.words import ascii_lower, word_list
+from pedalflow.llm.words import ascii_lower, count_words, word_list
 from pedalflow.operators.skew import salted_join
 from pedalflow.storage.workspace import materialize, materialize_with
 
@@ -73,10 +73,9 @@ def find_contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     findings = _merge_spans(hits).join(items, "doc")
-    n_words = F.regexp_count(text, F.lit(f"[^{_SEPARATORS}]+"))
     counted = docs.select(
         _identity(key, text).alias("doc"),
-        F.coalesce(n_words, F.lit(0)).cast("long").alias("n_words"),
+        count_words(text, _SEPARATORS).alias("n_words"),
     )
     return counted.join(findings, "doc", "left").select(
         F.col("doc.id").alias(key),
