@@ -103,11 +103,11 @@ def _group(docs: DataFrame, similarity: Similarity, key: str, text: str) -> Data
         F.col(text).alias("text"),
     ).where("id IS NOT NULL")
     sketches = materialize(_sketch(texts, similarity.shingle_words))
-    originals = materialize(
-        sketches.where("size > 0").groupBy("fingerprint").agg(F.min("id").alias("id"))
-    )
-    distinct = sketches.join(originals.select("id"), "id", "left_semi")
-    groups = _with_group(originals, _link(distinct, texts, similarity)).drop("id")
+    lowest = F.min(F.struct("id", "stamp", "size", "registers")).alias("lowest")
+    originals = sketches.where("size > 0").groupBy("fingerprint").agg(lowest)
+    originals = materialize(originals.select("fingerprint", "lowest.*"))
+    components = _link(originals, texts, similarity)
+    groups = _with_group(originals, components).select("fingerprint", "group")
     everyone = salted_join(sketches.drop("registers"), groups, ["fingerprint"], "id", "left")
     return everyone.withColumn("group", F.coalesce("group", "id"))
 
@@ -136,7 +136,8 @@ def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
 def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the sketched documents that have a near copy."""
     members = materialize(_shared_buckets(sketches, similarity.band_width))
-    suspects = sketches.join(members.select("id").distinct(), "id", "left_semi")
+    suspects = sift(sketches, F.col("id"), members.select("id")).maybe
+    suspects = suspects.join(members.select("id").distinct(), "id", "left_semi")
     suspects = materialize(suspects.select("id", "stamp", "size", "registers"))
     wanted = sift(texts, F.col("id"), suspects.select("id")).maybe
     wanted = wanted.join(suspects.select("id", "stamp"), ["id", "stamp"], "left_semi")
@@ -173,7 +174,8 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
         .groupBy("lowest", "total", "roster")
         .agg(F.min_by("bucket", "band").alias("bucket"))
     )
-    return banded.join(materialize(shared.drop("roster")), "bucket")
+    shared = materialize(shared.drop("roster"))
+    return sift(banded, F.col("bucket"), shared.select("bucket")).maybe.join(shared, "bucket")
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
