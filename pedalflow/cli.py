@@ -53,7 +53,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("pedalflow").getOrCreate()
+    # Recording the call site of every expression makes the larger plans slow to build.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName("pedalflow").getOrCreate()
 
 
 def _defaults(job: catalog.Job) -> dict[str, int | str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.storage.workspace import materialize_with
+from pedalflow.storage.workspace import materialize, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node of its neighbourhood."""
     both_ways = links.selectExpr("stack(2, src, dst, dst, dst) AS (dst, other)")
     lowest = both_ways.groupBy("dst").agg(F.min("other").alias("lowest"))
-    return links.join(lowest, "dst").selectExpr("src", "lowest AS dst")
+    # The centre of a large star is a hot key, which Spark splits only in a join of two plain scans.
+    return links.join(materialize(lowest), "dst").selectExpr("src", "lowest AS dst")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
