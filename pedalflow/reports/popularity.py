@@ -12,7 +12,6 @@ from pedalflow.operators.frequency import sums, value_counts, with_share
 from pedalflow.operators.ranking import latest_per_key, ranked, top_k
 from pedalflow.sources.snapshots import TIME_ORDER, listings
 from pedalflow.sources.trips import dated_trips, station_events
-from pedalflow.storage.workspace import materialize
 
 ROLES = ("start", "end")
 
@@ -52,7 +51,6 @@ def with_station_names(ranking: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Only the listings of the ranked stations are sorted.
     """
-    ranking = materialize(ranking)
     named = listings(snapshots, "name").where("name IS NOT NULL")
     named = named.join(ranking, "station", "left_semi")
     names = latest_per_key(named, ["station"], [*TIME_ORDER, "place"]).select("station", "name")

@@ -40,7 +40,10 @@ def plan_rebalancing(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
         .where("spare <> 0")
     )
     located = balances.join(points, "id").select("ride_date", "id", "spare", "point.*")
-    return located.groupBy("ride_date").applyInPandas(_nearest_first, _MOVES)
+    # A date is few bytes but much work, so Spark must not merge the partitions by their size.
+    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dates = located.repartition(partitions, "ride_date").groupBy("ride_date")
+    return dates.applyInPandas(_nearest_first, _MOVES)
 
 
 def _nearest_first(stations: pd.DataFrame) -> pd.DataFrame:

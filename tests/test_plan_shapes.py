@@ -93,7 +93,15 @@ def test_only_the_runs_at_the_edges_of_slices_are_shuffled_again(spark, plan_of)
 def test_only_the_ranked_stations_listings_are_sorted_for_names(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["top_stations_named"](spark, sample_dir))
     above, below = plan.split("LeftSemi")
-    assert "Sort" in above and "Sort" not in below and "Exchange hashpartitioning" not in below
+    listings = below[: below.index("station_snapshots")]
+    assert re.search(r"Sort \[.*taken_at", above)
+    assert "Sort" not in listings and "Exchange" not in listings
+
+
+def test_naming_the_top_stations_scans_the_trips_once(spark, sample_dir, plan_of):
+    named = JOBS["top_stations_named"](spark, sample_dir)
+    named.collect()
+    assert plan_of(named).split("== Initial Plan ==")[0].count("raw_trips") == 1
 
 
 def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):
