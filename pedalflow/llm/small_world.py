@@ -11,6 +11,7 @@ import numpy as np
 
 _WALKS_AT_ONCE = 256
 _EXPANDED_PER_STEP = 4
+_GATHERED_BYTES = 1 << 18
 
 
 def draw_levels(uniform: np.ndarray, degree: int) -> np.ndarray:
@@ -18,6 +19,38 @@ def draw_levels(uniform: np.ndarray, degree: int) -> np.ndarray:
     return np.floor(-np.log(uniform) / np.log(degree)).astype(np.int64)
 
 
+def _pack(nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Open entries of a beam, as integers that sort nearest first.
+
+    From the top, an entry holds the bits of its distance, its node plus 1, and whether it is open.
+    """
+    distances = np.maximum(1 - cosines, 0).view(np.int32).astype(np.int64)
+    return (distances << 32) | ((nodes + 1) << 1) | 1
+
+
+_VACANT = _pack(np.array([-1]), np.array([-np.inf], np.float32))[0] & ~1
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
+
+
+def _cosines_of(entries: np.ndarray) -> np.ndarray:
+    return 1 - (entries >> 32).astype(np.int32).view(np.float32)
+
+
+def _close_nearest(beams: np.ndarray) -> np.ndarray:
+    """Close the first open entries of each beam, and return their nodes, padded with -1."""
+    is_open = (beams & 1).astype(bool)
+    closed = np.empty((len(beams), _EXPANDED_PER_STEP), np.int32)
+    for turn in range(_EXPANDED_PER_STEP):
+        first = np.arange(len(beams)), is_open.argmax(axis=1)
+        closed[:, turn] = np.where(is_open[first], _nodes_of(beams[first]), -1)
+        is_open[first] = False
+        beams[first] &= ~1
+    return closed
+
+
 @dataclass(frozen=True)
 class SmallWorld:
     """Nodes are numbered from the highest level down, so that layer ``l`` holds the first
@@ -61,34 +94,42 @@ class SmallWorld:
     def _search_layer(self, queries: np.ndarray, entries: np.ndarray, layer: int, beam: int):
         """Best-first search: expand the nearest open nodes of each beam, until none is open."""
         neighbours = self.layers[layer]
-        nodes = np.full((len(queries), beam), -1, np.int32)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        is_open = np.zeros(nodes.shape, bool)
-        seen = np.zeros((len(queries), len(neighbours) + 1), bool)
-        seen[:, -1] = True
+        beams = np.full((len(queries), beam), _VACANT)
+        # Each walk has a flag for every node, after one for the -1 of an unused slot.
+        stride = len(neighbours) + 1
+        unseen = np.ones(len(queries) * stride, bool)
+        unseen[::stride] = False
         walks, reached = np.arange(len(queries)), entries
         while len(walks):
-            reached = np.sort(reached, axis=1)
-            fresh = ~seen[walks[:, None], reached] & (np.diff(reached, prepend=-1) != 0)
-            walk, node = np.repeat(walks, fresh.sum(axis=1)), reached[fresh]
-            seen[walk, node] = True
-            measured = np.full(reached.shape, -np.inf, np.float32)
-            measured[fresh] = np.einsum("ij,ij->i", queries[walk], self.vectors[node])
-
-            pooled = np.hstack([scores[walks], measured])
-            rows = np.arange(len(walks))[:, None]
-            best = rows, np.argsort(-pooled, axis=1)[:, :beam]
-            scores[walks] = pooled[best]
-            nodes[walks] = np.hstack([nodes[walks], reached])[best]
-            is_open[walks] = np.hstack([is_open[walks], fresh])[best]
-
-            walks = walks[is_open[walks].any(axis=1)]
-            first_open = np.argsort(~is_open[walks], axis=1, kind="stable")[:, :_EXPANDED_PER_STEP]
-            is_open[walks[:, None], first_open] = False
-            expanded = nodes[walks[:, None], first_open]
-            reached = np.where(expanded[..., None] >= 0, neighbours[expanded], -1)
-            reached = reached.reshape(len(walks), reached.shape[1] * reached.shape[2])
-        return nodes, scores
+            reached = np.sort(reached.reshape(len(walks), -1), axis=1)
+            flags = (reached + (walks * stride + 1)[:, None]).reshape(-1)
+            fresh = unseen.take(flags)
+            fresh[1:] &= flags[1:] != flags[:-1]
+            places = np.flatnonzero(fresh)
+            unseen[flags.take(places)] = False
+
+            nodes, askers = reached.take(places), walks.take(places // reached.shape[1])
+            found = np.full(reached.size, _VACANT)
+            found[places] = _pack(nodes, self._cosines(queries, askers, nodes))
+            pooled = np.hstack([beams[walks], found.reshape(reached.shape)])
+            best = np.sort(pooled, axis=1)[:, :beam]
+            expanded = _close_nearest(best)
+            beams[walks] = best
+
+            walks, expanded = walks[expanded[:, 0] >= 0], expanded[expanded[:, 0] >= 0]
+            reached = neighbours.take(expanded, axis=0)
+            reached[expanded < 0] = -1
+        return _nodes_of(beams), _cosines_of(beams)
+
+    def _cosines(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The cosine of each pair of a query and a node, a few at a time to stay in the cache."""
+        cosines = np.empty(len(nodes), np.float32)
+        step = max(1, _GATHERED_BYTES // self.vectors[0].nbytes)
+        for start in range(0, len(nodes), step):
+            some = slice(start, start + step)
+            pairs = queries.take(askers[some], axis=0), self.vectors.take(nodes[some], axis=0)
+            cosines[some] = np.einsum("ij,ij->i", *pairs)
+        return cosines
 
     def _insert(self, wave: np.ndarray, level: int, degree: int, beam: int) -> None:
         own = self.vectors[wave]
@@ -112,7 +153,7 @@ class SmallWorld:
         rows = np.arange(len(candidates))[:, None]
         nearest = rows, np.argsort(-scores, axis=1, kind="stable")[:, :considered]
         candidates, scores = candidates[nearest], scores[nearest]
-        vectors, unused = self.vectors[candidates], scores > -np.inf
+        vectors, unused = self.vectors.take(candidates, axis=0), scores > -np.inf
         diverse = unused.copy()
         chosen = np.full((len(candidates), count), -1, np.int32)
         for slot in range(count):
