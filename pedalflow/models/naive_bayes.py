@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.storage.workspace import materialize_with
+from pedalflow.operators.skew import busiest_keys, look_up
+from pedalflow.storage.workspace import materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,8 @@ class NaiveBayes:
         smoothing: float = 100.0,
     ) -> "NaiveBayes":
         """Count, in one pass, the ``classes`` of ``label`` for each value of each SQL feature."""
-        clues = ", ".join(_clue(number, feature) for number, feature in enumerate(features))
         tallies = [F.expr(f"count_if(label = {code}) AS n{i}") for i, code in enumerate(classes)]
-        seen = rows.selectExpr(f"{label} AS label", f"explode(array({clues})) AS clue")
+        seen = rows.selectExpr(f"{label} AS label", _each_clue(features))
         counts, totals = materialize_with(
             seen.groupBy("clue").agg(*tallies),
             **{f"n{i}": F.expr(f"coalesce(sum(n{i}), 0)") for i in range(len(classes))},
@@ -43,7 +43,10 @@ class NaiveBayes:
         return cls(features, [size / sum(sizes) for size in sizes], counts, smoothing)
 
     def with_evidence(self, rows: DataFrame) -> DataFrame:
-        """Add ``evidence``: per class, the log of how much likelier the row's features make it."""
+        """Add ``evidence``: per class, the log of how much likelier the row's features make it.
+
+        ``rows`` is read twice: first to find the values that so many rows share that they are hot.
+        """
         classes = range(len(self.priors))
         total = " + ".join(f"n{i}" for i in classes)
         lifts = ", ".join(
@@ -51,10 +54,11 @@ class NaiveBayes:
             for i, prior in enumerate(self.priors)
         )
         evidence = self.counts.selectExpr("clue", f"array({lifts})")
+        common = materialize(busiest_keys(rows.selectExpr(_each_clue(self.features)), ["clue"]))
         scored = rows
         for number, feature in enumerate(self.features):
-            table = evidence.toDF(f"clue{number}", f"lift{number}")
-            scored = scored.join(table, F.expr(f"clue{number} = {_clue(number, feature)}"), "left")
+            asking = scored.withColumn("clue", F.expr(_clue(number, feature)))
+            scored = look_up(asking, evidence.toDF("clue", f"lift{number}"), ["clue"], common)
         added = [
             " + ".join(f"coalesce(lift{number}[{i}], 0)" for number in range(len(self.features)))
             for i in classes
@@ -71,6 +75,11 @@ class NaiveBayes:
         return weighed.selectExpr(*rows.columns, f"array({shares}) AS probabilities")
 
 
+def _each_clue(features: Sequence[str]) -> str:
+    clues = ", ".join(_clue(number, feature) for number, feature in enumerate(features))
+    return f"explode(array({clues})) AS clue"
+
+
 def _clue(number: int, feature: str) -> str:
     """One 64-bit key for a feature and its value, whatever the value's type, null included."""
     return f"xxhash64('feature {number}', {feature})"

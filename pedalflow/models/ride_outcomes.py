@@ -9,6 +9,7 @@ from pedalflow.models.holdout import held_out
 from pedalflow.models.regression import fit_linear
 from pedalflow.operators.frequency import sums, value_counts
 from pedalflow.operators.ranking import top_k
+from pedalflow.operators.skew import look_up
 from pedalflow.reports.routes import with_route_metres
 from pedalflow.reports.stations import station_points
 from pedalflow.sources.trips import (
@@ -21,6 +22,7 @@ from pedalflow.sources.trips import (
 from pedalflow.storage.workspace import materialize, materialize_with
 
 _RIDER_GROUP = "xxhash64(user_type, 'and', age) AS rider_group"
+_CELL = [*ROUTE, "rider_group"]
 _DISTANCE_TERMS = {
     "log_metres": "ln(coalesce(metres, 0) + 300)",
     "returns_to_start": "start_station = end_station",
@@ -39,20 +41,22 @@ def predict_travel_time(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The logarithm of the duration is a line in the distance, corrected for the kind of rider and
     then for the route. An unseen rider or route has no correction. Working in logarithms aims at
-    the median, which a few very slow rides do not move.
+    the median, which a few very slow rides do not move. Each kind of rider on each route is
+    predicted once, however many such rides there are.
     """
     usable = distinct_rides(trips).where(f"{HAS_ROUTE} AND {PLAUSIBLE_DURATION}")
     rides = materialize(usable.selectExpr("ride_id", "travel_time", *ROUTE, _RIDER_GROUP))
     points = materialize(station_points(snapshots))
 
-    training = rides.where(~held_out("ride_id")).groupBy(*ROUTE, "rider_group")
+    training = rides.where(~held_out("ride_id")).groupBy(_CELL)
     means = training.agg(F.count("*").alias("rides"), F.expr("avg(ln(travel_time)) AS observed"))
     cells = materialize(with_route_metres(means, points))
     line = fit_linear(cells, "observed", _DISTANCE_TERMS).predict()
 
     fitted = cells.withColumn("estimate", line)
     held_back = rides.where(held_out("ride_id"))
-    scored = with_route_metres(held_back, points).withColumn("estimate", line)
+    asked = held_back.select(_CELL).distinct()
+    scored = with_route_metres(asked, points).withColumn("estimate", line)
     for key in (["rider_group"], ROUTE):
         miss = f"sum(rides * (observed - estimate)) / (sum(rides) + {_DURATION_SMOOTHING})"
         corrections = materialize(fitted.groupBy(key).agg(F.expr(f"{miss} AS correction")))
@@ -60,7 +64,8 @@ def predict_travel_time(trips: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     shortest, longest = PLAUSIBLE_SECONDS
     predicted = f"least(greatest(exp(estimate), {shortest}), {longest}) AS predicted"
-    return scored.selectExpr("ride_id", "travel_time", predicted)
+    predictions = materialize(scored.selectExpr(*_CELL, predicted))
+    return look_up(held_back, predictions, _CELL).select("ride_id", "travel_time", "predicted")
 
 
 def _corrected(rows: DataFrame, corrections: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -98,5 +103,5 @@ def predict_destination(trips: DataFrame, k: int = 3) -> DataFrame:
 
     fallback = F.lit(most_popular).cast("array<bigint>")
     guesses = F.slice(F.array_union(F.coalesce("likeliest", fallback), fallback), 1, k)
-    scored = rides.where(held_out("ride_id")).join(materialize(shortlists), "start_station", "left")
+    scored = look_up(rides.where(held_out("ride_id")), materialize(shortlists), ["start_station"])
     return scored.select("ride_id", "end_station", guesses.alias("guesses"))

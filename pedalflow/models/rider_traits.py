@@ -15,6 +15,7 @@ from pedalflow.functions.times import is_weekend
 from pedalflow.models.holdout import held_out
 from pedalflow.models.naive_bayes import NaiveBayes
 from pedalflow.operators.frequency import value_counts
+from pedalflow.operators.skew import busiest_keys, look_up
 from pedalflow.sources.trips import HAS_RIDER, PLAUSIBLE_DURATION, ROUTE, distinct_rides, with_start
 from pedalflow.storage.workspace import materialize
 
@@ -33,8 +34,9 @@ def infer_user_type(trips: DataFrame) -> DataFrame:
     """
     rides = _split_rides(trips, "user_type", KNOWN_USER_TYPES)
     per_rider = value_counts(rides.where("rider IS NOT NULL"), "rider", name="rider_rides")
-    described = _with_usual_duration(rides).join(
-        materialize(per_rider.where("rider_rides > 1")), "rider", "left"
+    regulars = materialize(per_rider.where("rider_rides > 1"))
+    described = materialize(
+        look_up(_with_usual_duration(rides), regulars, ["rider"], busiest_keys(rides, ["rider"]))
     )
     activity = "IF(rider IS NULL, NULL, least(coalesce(rider_rides, 1), 12))"
     features = [activity, _PACE, _TIME_OF_WEEK, "struct(age, zip IS NULL)"]
@@ -51,7 +53,7 @@ def infer_user_type(trips: DataFrame) -> DataFrame:
 
 def infer_age_band(trips: DataFrame) -> DataFrame:
     """``ride_id, split, age, probabilities``, with one probability for each of bands 1 to 6."""
-    described = _with_usual_duration(_split_rides(trips, "age", KNOWN_AGES))
+    described = materialize(_with_usual_duration(_split_rides(trips, "age", KNOWN_AGES)))
     features = [_PACE, _TIME_OF_WEEK, "start_station", "user_type", "zip"]
     model = NaiveBayes.fit(described.where("split = 'train'"), "age", KNOWN_AGES, features)
     scored = model.with_probabilities(described.where("split <> 'train'"))
@@ -82,4 +84,4 @@ def _with_usual_duration(rides: DataFrame) -> DataFrame:
     usual = timed.groupBy(ROUTE).agg(
         F.expr("IF(count(*) >= 3, avg(ln(travel_time)), NULL) AS usual_log_seconds")
     )
-    return rides.join(materialize(usual.dropna()), ROUTE, "left")
+    return look_up(rides, materialize(usual.dropna()), ROUTE)

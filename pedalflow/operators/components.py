@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.operators.skew import heaviest_keys, look_up
 from pedalflow.storage.workspace import materialize, materialize_with
 
 
@@ -30,9 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node of its neighbourhood."""
     both_ways = links.selectExpr("stack(2, src, dst, dst, dst) AS (dst, other)")
-    lowest = both_ways.groupBy("dst").agg(F.min("other").alias("lowest"))
-    # The centre of a large star is a hot key, which Spark splits only in a join of two plain scans.
-    return links.join(materialize(lowest), "dst").selectExpr("src", "lowest AS dst")
+    nodes = materialize(
+        both_ways.groupBy("dst").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+    )
+    centres = heaviest_keys(nodes, ["dst"], "degree")
+    return look_up(links, nodes.drop("degree"), ["dst"], centres).selectExpr("src", "lowest AS dst")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pedalflow.functions.columns import ColumnOrName, spare_name
 from pedalflow.storage.workspace import materialize
 
+_HOT_KEYS = 10_000
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: ColumnOrName, how="inner"
@@ -30,3 +32,42 @@ def salted_join(
     copies = lookup.join(hot, on, "left").withColumn(salt, every_salt)
     # Once written out, the lookup has a known size, and Spark broadcasts it if it is small.
     return dealt.drop(salts).join(materialize(copies.drop(salts)), [*on, salt], how).drop(salt)
+
+
+def heaviest_keys(
+    keys: DataFrame, on: Sequence[str], weight: str, count: int = _HOT_KEYS
+) -> DataFrame:
+    """Of one row per key, the ``count`` keys with the greatest ``weight``."""
+    return keys.orderBy(F.desc(weight), *on).limit(count).select(*on)
+
+
+def busiest_keys(rows: DataFrame, on: Sequence[str], count: int = _HOT_KEYS) -> DataFrame:
+    """The ``count`` most used keys, null included. No other key has a ``count``-th of the rows."""
+    uses = spare_name("uses", rows)
+    return heaviest_keys(rows.groupBy(*on).agg(F.count("*").alias(uses)), on, uses, count)
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], busiest: DataFrame | None = None
+) -> DataFrame:
+    """A left join with one row per key, in which the rows of a hot key never meet in one task.
+
+    The :func:`busiest_keys` are answered by a broadcast, also where the answer is that there is no
+    match. Their rows then cross the join for the other keys scattered by the hash of their content.
+    Both frames are read twice. Where ``rows`` is costly, pass ``busiest`` from a cheaper source.
+    """
+    on = list(on)
+    key, early, late, route = (
+        spare_name(stem, rows, lookup) for stem in ("key", "early", "late", "route")
+    )
+    values = F.struct(*(name for name in lookup.columns if name not in on))
+    typed = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+    hot = (busiest_keys(rows, on) if busiest is None else busiest).join(lookup, on, "left")
+    hot = hot.select(F.struct(*on).alias(key), values.alias(early))
+    rest = lookup.select(*on, F.xxhash64(*typed).alias(route), values.alias(late))
+
+    # Structs are equal if their fields are both null, so a null key is recognised as hot too.
+    asked = rows.withColumn(key, F.struct(*on)).join(F.broadcast(hot), key, "left")
+    scattered = F.when(F.isnull(early), F.xxhash64(*on)).otherwise(F.xxhash64(*rows.columns))
+    joined = asked.withColumn(route, scattered).join(rest, [*on, route], "left")
+    return joined.withColumn(early, F.coalesce(early, late)).select(*rows.columns, f"{early}.*")

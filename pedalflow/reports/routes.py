@@ -8,6 +8,7 @@ from pedalflow.functions.times import HOUR
 from pedalflow.operators.frequency import sums, value_counts, with_share
 from pedalflow.operators.quantiles import distribution, quantile
 from pedalflow.operators.ranking import top_k
+from pedalflow.operators.skew import look_up
 from pedalflow.reports.dayparts import with_daypart
 from pedalflow.reports.stations import station_points
 from pedalflow.sources.trips import (
@@ -87,7 +88,7 @@ def duration_outliers(trips: DataFrame, min_rides: int = 8, spreads: float = 3)
         .agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
         .selectExpr(*ROUTE, f"q3 + {spreads} * (q3 - q1) AS limit_seconds")
     )
-    return rides.join(materialize(limits), ROUTE, "left").selectExpr(
+    return look_up(rides, materialize(limits), ROUTE).selectExpr(
         *rides.columns,
         "limit_seconds",
         "coalesce(travel_time > limit_seconds, false) AS is_outlier",

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from pedalflow.operators.runs import find_runs
 from pedalflow.operators.slices import slice_groups
 from pedalflow.plans import catalog
-from pedalflow.reports import routes
 from pedalflow.sources import tables
 from pedalflow.sources.trips import distinct_rides
-from tests import rows
-from tests.rows import trip
 
 JOBS = catalog.jobs()
 
@@ -102,20 +99,3 @@ def test_naming_the_top_stations_scans_the_trips_once(spark, sample_dir, plan_of
     named = JOBS["top_stations_named"](spark, sample_dir)
     named.collect()
     assert plan_of(named).split("== Initial Plan ==")[0].count("raw_trips") == 1
-
-
-def test_a_hot_route_is_split_when_its_lookup_is_too_large_to_broadcast(spark, configure, plan_of):
-    # Spark splits a partition above five times the median; a third is that only among many.
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        }
-    )
-    trips = rows.trips(spark, [trip(start=0 if n % 3 == 0 else n % 100) for n in range(9_000)])
-    flagged = routes.duration_outliers(trips)
-    assert len(flagged.collect()) == 9_000
-    assert "skew=true" in plan_of(flagged)

@@ -1,14 +1,18 @@
-"""The salted join against a plain one."""
+"""Joins with hot keys against plain ones, and the jobs that rely on them."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from pedalflow.operators.skew import salted_join
-from tests.rows import tuples
+from pedalflow.models import ride_outcomes
+from pedalflow.models.naive_bayes import NaiveBayes
+from pedalflow.operators.skew import busiest_keys, look_up, salted_join
+from pedalflow.reports import routes
+from tests.rows import trip, trips, tuples
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_hot_key_is_spread_without_adaptive_execution(spark, configure, how):
+@pytest.fixture(autouse=True)
+def plain_shuffle_joins(configure):
+    """Neither an automatic broadcast nor adaptive execution comes to the help of a hot key."""
     configure(
         {
             "spark.sql.adaptive.enabled": "false",
@@ -16,9 +20,47 @@ def test_a_hot_key_is_spread_without_adaptive_execution(spark, configure, how):
             "spark.sql.shuffle.partitions": "32",
         }
     )
+
+
+def assert_even(joined):
+    sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert max(sizes) < sum(sizes) / 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_spread_without_adaptive_execution(spark, how):
     rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "id AS _salt")
     lookup = spark.range(8_000).selectExpr("id % 7000 AS key", "id AS value")
     joined = salted_join(rows, lookup, ["key"], "_salt", how)
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
-    sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
-    assert max(sizes) < sum(sizes) / 6
+    assert_even(joined)
+
+
+def test_a_lookup_spreads_hot_keys_that_match_that_do_not_and_that_are_null(spark):
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = spark.range(9_000).selectExpr(key, "'a' AS kind", "id AS _route")
+    lookup = spark.range(7_000).selectExpr(
+        "int(nullif(id, 1)) AS key", "'a' AS kind", "nullif(id, 7) AS value", "-id AS _early"
+    )
+    on = ["key", "kind"]
+    joined = look_up(rows, lookup, on, busiest_keys(rows, on, count=5))
+    assert tuples(joined) == tuples(rows.join(lookup, on, "left"))
+    assert_even(joined)
+    assert look_up(rows, lookup.limit(0), on).where("value IS NULL").count() == 9_000
+
+
+@pytest.mark.parametrize("job", [routes.duration_outliers, ride_outcomes.predict_destination])
+def test_the_rides_of_a_hot_route_are_spread(spark, job):
+    assert_even(job(trips(spark, [trip(start=0 if n % 3 == 0 else n % 100) for n in range(9_000)])))
+
+
+def test_no_ride_of_a_hot_route_is_lost(spark):
+    rides = trips(spark, [trip(start=0 if n % 3 == 0 else n % 100) for n in range(9_000)])
+    assert len(routes.duration_outliers(rides).collect()) == 9_000
+
+
+def test_a_feature_with_two_values_is_scored_in_many_tasks(spark):
+    rows = spark.range(3_000).selectExpr("id", "id % 2 AS label")
+    scored = NaiveBayes.fit(rows, "label", [0, 1], ["id % 5", "id % 2"]).with_evidence(rows)
+    assert scored.where("evidence[int(label)] > evidence[int(1 - label)]").count() == 3_000
+    assert_even(scored)
