@@ -5,6 +5,7 @@ again *loosely*: every value as a string, in which text is marked to tell ``"1"`
 ``json_*`` functions interpret such loose values. In both forms the last of a repeated key counts.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -54,6 +55,19 @@ def parse_loosely(line: ColumnOrName, keys: Iterable[str]) -> Column:
     return parse_object(marked, _as_strings(keys))
 
 
+def with_first_item_only(line: ColumnOrName, key: str) -> Column:
+    """A line whose list at ``key`` ends after its first object, so that a parse builds no other.
+
+    The other items move to a key that nobody reads. Their syntax is still checked, so the line is
+    valid exactly if it was before. A line stays as it is unless only texts precede the list and its
+    first item is a flat object.
+    """
+    text = f'"{_INSIDE_QUOTES}"'
+    earlier = rf"\A{_BYTE_ORDER_MARK}*+\s*+\{{(?:\s*+{text}\s*+:\s*+{text}\s*+,)*+"
+    first = rf'\s*+"{re.escape(key)}"\s*+:\s*+\[\s*+\{{(?:[^"{{}}\[\]]++|{text})*+\}}'
+    return F.regexp_replace(line, earlier + first, f'$0],"after{_SEAL}":[0')
+
+
 def spelled_number(line: ColumnOrName, key: str) -> Column:
     """The number at a top-level key of a valid line as written, so ``1.50`` stays ``1.50``."""
     text_or_number = rf'"({_INSIDE_QUOTES})"|(-?\d[\d.eE+-]*)'

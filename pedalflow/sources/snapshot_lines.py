@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions import json_text
+from pedalflow.functions.columns import ColumnOrName
 from pedalflow.functions.text import plain_decimal, station_file_period
 from pedalflow.functions.times import parse_poll_time
 from pedalflow.operators.projection import with_computed
@@ -30,7 +31,8 @@ _HAS_EXPONENT = "exists(typed.stations, s -> s.latitude LIKE '%E%' OR s.longitud
 
 def check_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Add to each line (``file_name, raw_line``) its first station, ``period`` and ``reason``."""
-    parsed = _parse(lines, STATION_LIST, _HAS_EXPONENT)
+    shortened = json_text.with_first_item_only("raw_line", "stations")
+    parsed = _parse(lines, STATION_LIST, _HAS_EXPONENT, shortened)
     first = _records(F.slice("typed.stations", 1, 1), F.slice("elements", 1, 1))
     return with_computed(parsed, "first", F.get(first, 0)).select(
         *(f"first.{key}" for key in STATION_COLUMNS),
@@ -71,13 +73,15 @@ def with_station_keys(lines: DataFrame) -> DataFrame:
     return parsed.selectExpr(*lines.columns, "reason", f"{station_keys} AS station_keys")
 
 
-def _parse(lines: DataFrame, list_type: str, ambiguous: str = "false") -> DataFrame:
+def _parse(
+    lines: DataFrame, list_type: str, ambiguous: str = "false", line: ColumnOrName = "raw_line"
+) -> DataFrame:
     """Add ``typed``, the line with a list of that type, and a ``reason`` if it has no list.
 
     A line that does not fit, or is ``ambiguous``, is read again into ``loose`` and ``elements``.
     """
-    typed = json_text.parse_object("raw_line", f"_id: string, stations: {list_type}")
-    loose = json_text.parse_loosely("raw_line", ["_id", "stations"])
+    typed = json_text.parse_object(line, f"_id: string, stations: {list_type}")
+    loose = json_text.parse_loosely(line, ["_id", "stations"])
     parsed = with_computed(lines, "typed", typed)
     parsed = with_computed(parsed, "loose", F.when(F.expr(f"typed IS NULL OR {ambiguous}"), loose))
     parsed = with_computed(parsed, "elements", json_text.json_items(F.col("loose.stations")))

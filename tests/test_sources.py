@@ -8,9 +8,17 @@ from unittest.mock import ANY
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
+from pedalflow.functions.json_text import with_first_item_only
 from pedalflow.sources import files
-from pedalflow.sources.schemas import COORDINATES, STATION_KEYS, TRIP_COLUMNS, TRIP_KEYS
+from pedalflow.sources.schemas import (
+    COORDINATES,
+    STATION_COLUMNS,
+    STATION_KEYS,
+    TRIP_COLUMNS,
+    TRIP_KEYS,
+)
 from pedalflow.sources.snapshot_lines import check_poll_lines, check_snapshot_lines
 from pedalflow.sources.snapshots import read_snapshots, readings
 from pedalflow.sources.trip_lines import check_trip_lines
@@ -129,9 +137,7 @@ def mangled(rng, line):
     return line
 
 
-def expected_poll(line):
-    """A station line's reason, or else its stations, from Python's own JSON parser."""
-
+def expected_station(item):
     def field(key, value):
         if key in COORDINATES:
             plain = type(value) is str and re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", value)
@@ -141,6 +147,11 @@ def expected_poll(line):
             return value if type(value) is int and -limit <= value < limit else None
         return value if value is None or type(value) is str else ANY
 
+    return tuple(field(key, item.get(key)) for key in STATION_KEYS)
+
+
+def expected_poll(line):
+    """A station line's reason, or else its stations, from Python's own JSON parser."""
     try:
         document = json.loads(line, parse_constant=_not_json)
     except ValueError:
@@ -152,11 +163,21 @@ def expected_poll(line):
         datetime.fromisoformat(re.fullmatch(shape, document["_id"])[0][:19])
     except (KeyError, TypeError, ValueError):
         return "bad_time"
-    objects = [item for item in document["stations"] if isinstance(item, dict)]
-    return [tuple(field(key, item.get(key)) for key in STATION_KEYS) for item in objects]
+    return [expected_station(item) for item in document["stations"] if isinstance(item, dict)]
+
 
+def expected_first_station(line):
+    reason = expected_poll(line)
+    if reason in ("malformed_json", "no_stations"):
+        return reason
+    first = next(iter(json.loads(line)["stations"]), None)
+    fields = dict(zip(STATION_KEYS, expected_station(first if isinstance(first, dict) else {})))
+    return tuple(fields[key] for key in STATION_COLUMNS)
 
-def test_polls_agree_with_another_json_parser_on_mangled_lines(spark):
+
+@pytest.fixture
+def mangled_polls(spark):
+    """Station lines made up for the tests, many of them deliberately corrupted."""
     rng = random.Random(4)
     values = [None, 1, 2.5, 1e-5, 2**31, 2**63, True, [], {}, [{"a": "b"}]]
     values += ["1", "1.0E-5", "", '=":']
@@ -176,8 +197,24 @@ def test_polls_agree_with_another_json_parser_on_mangled_lines(spark):
             rng, f'{{"_id": "2018-01-09T06:35:39.13", "stations": [{listed}]}}', repeat
         )
 
-    lines = [mangled(rng, poll()) for _ in range(5_000)]
-    checked = check_poll_lines(frame(spark, "snapshot_lines", archived(lines))).collect()
+    return frame(spark, "snapshot_lines", archived([mangled(rng, poll()) for _ in range(5_000)]))
+
+
+def test_first_stations_agree_with_another_json_parser_on_mangled_lines(mangled_polls):
+    checked = check_snapshot_lines(mangled_polls).select("raw_line", "reason", *STATION_COLUMNS)
+    found = {line: reason or tuple(first) for line, reason, *first in checked.collect()}
+    assert [line for line in found if found[line] != expected_first_station(line)] == []
+
+
+def test_only_the_first_item_of_a_list_is_left_to_parse(spark):
+    first = {"name": 'a"}],[{', "id": 1}
+    line = json.dumps({"_id": '"stations":[{}', "stations": [first, {"id": "x"}, 3], "more": [4]})
+    [shortened] = spark.range(1).select(with_first_item_only(F.lit(line), "stations")).first()
+    assert json.loads(shortened).items() >= (json.loads(line) | {"stations": [first]}).items()
+
+
+def test_polls_agree_with_another_json_parser_on_mangled_lines(mangled_polls):
+    checked = check_poll_lines(mangled_polls).collect()
     wrong = [r.raw_line for r in checked if expected_poll(r.raw_line) != (r.reason or r.stations)]
     assert wrong == []
     assert len({row.reason for row in checked}) == 4
