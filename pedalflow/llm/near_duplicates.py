@@ -29,7 +29,7 @@ from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
 from pedalflow.llm.bloom import sift
 from pedalflow.llm.words import shingle_sets, split_words
 from pedalflow.operators.components import connected_components
-from pedalflow.operators.skew import salted_join
+from pedalflow.operators.skew import heaviest_keys, look_up, salted_join
 from pedalflow.storage.workspace import materialize
 
 # A tile is two blocks. A block holds about this many shingles, and at most about 256 documents.
@@ -175,7 +175,13 @@ def _shared_buckets(sketches: DataFrame, width: int) -> DataFrame:
         .agg(F.min_by("bucket", "band").alias("bucket"))
     )
     shared = materialize(shared.drop("roster"))
-    return sift(banded, F.col("bucket"), shared.select("bucket")).maybe.join(shared, "bucket")
+    return _in_buckets(sift(banded, F.col("bucket"), shared.select("bucket")).maybe, shared)
+
+
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of these buckets, with their columns. A heavy bucket stays spread over tasks."""
+    heavy = heaviest_keys(buckets, ["bucket"], "total")
+    return look_up(members, buckets, ["bucket"], heavy).where("total IS NOT NULL")
 
 
 def _with_group(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -203,10 +209,14 @@ def _strays_against_all(members: DataFrame) -> DataFrame:
         members.groupBy("bucket", "group")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "group")).alias("largest"), F.count("*").alias("groups"))
+        .agg(
+            F.max(F.struct("weight", "group")).alias("largest"),
+            F.sum("weight").alias("total"),
+            F.count("*").alias("groups"),
+        )
         .where("groups > 1")
     )
-    return members.join(materialize(divided), "bucket").withColumns(
+    return _in_buckets(members.drop("total"), materialize(divided)).withColumns(
         {
             "probe": F.col("group") != F.col("largest.group"),
             "probe_blocks": _blocks(F.col("total") - F.col("largest.weight")),
