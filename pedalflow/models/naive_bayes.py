@@ -53,12 +53,13 @@ class NaiveBayes:
             f"ln((n{i} / {prior!r}D + {self.smoothing}D) / ({total} + {self.smoothing}D))"
             for i, prior in enumerate(self.priors)
         )
-        evidence = self.counts.selectExpr("clue", f"array({lifts})")
+        evidence = self.counts.selectExpr("clue", f"array({lifts}) AS lift")
         common = materialize(busiest_keys(rows.selectExpr(_each_clue(self.features)), ["clue"]))
         scored = rows
         for number, feature in enumerate(self.features):
             asking = scored.withColumn("clue", F.expr(_clue(number, feature)))
-            scored = look_up(asking, evidence.toDF("clue", f"lift{number}"), ["clue"], common)
+            answered = look_up(asking, evidence, ["clue"], common)
+            scored = answered.withColumnRenamed("lift", f"lift{number}")
         added = [
             " + ".join(f"coalesce(lift{number}[{i}], 0)" for number in range(len(self.features)))
             for i in classes
