@@ -79,6 +79,16 @@ def test_groups_equal_those_of_all_pairs_when_buckets_span_many_tiles(spark, mon
     assert 20 < sum(row.kept for row in found) < 220
 
 
+def test_a_third_of_all_documents_form_a_group_with_plain_shuffle_joins(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(5)
+    base = invented_words(rng, 60)
+    texts = [invented_words(rng, 60) if key % 3 else [*base, str(key)] for key in range(1_800)]
+    found = near_duplicate_groups(table(spark, enumerate(map(" ".join, texts))))
+    expected = [(key, key if key % 3 else 0) for key in range(len(texts))]
+    assert tuples(found, "doc_id", "component_id") == expected
+
+
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     long_words = invented_words(random.Random(4), 150_000)
     long_text, other_end = " ".join(long_words), " ".join(long_words[:100_000] + ["end"])
