@@ -1,8 +1,9 @@
 """Lookups whose keys may be very unevenly used."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.columns import ColumnOrName, spare_name
@@ -11,27 +12,53 @@ from pedalflow.storage.workspace import materialize
 _HOT_KEYS = 10_000
 
 
+@dataclass(frozen=True)
+class Salts:
+    """A further join column, ``name``, that deals the rows of each hot key over several tasks.
+
+    ``hot`` lists the keys ``on`` with their number of salts under ``name``. It is broadcast, so it
+    must have a bounded size. Every other key has the one salt 0.
+    """
+
+    hot: DataFrame
+    on: Sequence[str]
+    name: str
+
+    @classmethod
+    def of_heaviest(cls, keys: DataFrame, on: Sequence[str], name: str) -> "Salts":
+        """From one row per key with the salts it asks for. The 10,000 highest get them."""
+        asking = keys.select(*on, name).where(F.col(name) > 1)
+        return cls(materialize(asking.orderBy(F.desc(name), *on).limit(_HOT_KEYS)), on, name)
+
+    def deal(self, rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+        """Give each row one of its key's salts, by a hash, so that a retried task deals alike."""
+        return self._salted(rows, lambda salts: F.pmod(F.xxhash64(spread_by), salts))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def _salted(self, frame: DataFrame, salt_of: Callable[[Column], Column]) -> DataFrame:
+        counted = frame.join(F.broadcast(self.hot), list(self.on), "left")
+        return counted.withColumn(self.name, salt_of(F.coalesce(self.name, F.lit(1))))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: ColumnOrName, how="inner"
 ) -> DataFrame:
     """An inner or left join that deals each key over as many partitions as its rows would fill.
 
     Fewer keys than there are shuffle partitions can fill more than one, so their list is broadcast,
-    and only their lookup rows are copied. Rows are dealt by the hash of ``spread_by``, so a retried
-    task deals them in the same way. ``rows`` is read three times, and should therefore be a scan.
+    and only their lookup rows are copied. Rows are dealt by the hash of ``spread_by``. ``rows`` is
+    read three times, and should therefore be a scan.
     """
-    on = list(on)
-    salt, salts = spare_name("salt", rows, lookup), spare_name("salts", rows, lookup)
+    salt = spare_name("salt", rows, lookup)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filled = F.ceil(F.count("*") / max(1.0, rows.count() / partitions)).alias(salts)
-    hot = F.broadcast(materialize(rows.groupBy(on).agg(filled).where(F.col(salts) > 1)))
-
-    ways = F.coalesce(salts, F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), ways))
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    copies = lookup.join(hot, on, "left").withColumn(salt, every_salt)
+    filled = F.ceil(F.count("*") / max(1.0, rows.count() / partitions)).alias(salt)
+    salts = Salts(materialize(rows.groupBy(*on).agg(filled).where(F.col(salt) > 1)), on, salt)
     # Once written out, the lookup has a known size, and Spark broadcasts it if it is small.
-    return dealt.drop(salts).join(materialize(copies.drop(salts)), [*on, salt], how).drop(salt)
+    copies = materialize(salts.copy(lookup))
+    return salts.deal(rows, spread_by).join(copies, [*on, salt], how).drop(salt)
 
 
 def heaviest_keys(

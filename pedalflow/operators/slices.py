@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.operators.projection import with_computed
+from pedalflow.operators.skew import Salts
 from pedalflow.storage.workspace import materialize, materialize_with
 
 ROWS_PER_SLICE = 50_000
+_SLICES_PER_SALT = 20
 
 
 def slice_groups(
@@ -25,6 +27,8 @@ def slice_groups(
     cut. It is picked by the hash of the last column of ``order``, which must identify a row within
     its key, so slices stay short however the rows tie in other columns. Spark pushes that choice
     down to the scan, which makes finding the cuts far cheaper than computing the frame.
+
+    The join with the cuts is salted, so a hot group stays spread if they are too many to broadcast.
     """
     span = F.lit(0) if bucket is None else bucket
     keyed = frame.withColumns({"_group": F.xxhash64(*key, span), "_place": F.struct(*order)})
@@ -36,7 +40,10 @@ def slice_groups(
         listed.where("size(_cuts) > 1"), most=F.expr("coalesce(max(size(_cuts)), 1)")
     )
     place_type = cuts.schema["_cuts"].dataType.elementType.simpleString()
-    search = keyed.join(cuts, "_group", "left").withColumns(
+    needed = cuts.withColumn("_salt", F.ceil(F.size("_cuts") / _SLICES_PER_SALT))
+    salts = Salts.of_heaviest(needed, ["_group"], "_salt")
+    dealt, copies = salts.deal(keyed, order[-1]), materialize(salts.copy(cuts))
+    search = dealt.join(copies, ["_group", "_salt"], "left").withColumns(
         {"_place": F.col("_place").cast(place_type), "_passed": F.lit(0)}
     )
     # A binary search for the number of cuts at or before each row, one projection per bit.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pedalflow.models import ride_outcomes
 from pedalflow.models.naive_bayes import NaiveBayes
-from pedalflow.operators.skew import busiest_keys, look_up, salted_join
+from pedalflow.operators.skew import Salts, busiest_keys, look_up, salted_join
+from pedalflow.operators.slices import slice_groups
 from pedalflow.reports import routes
 from tests.rows import trip, trips, tuples
 
@@ -36,6 +37,23 @@ def test_a_hot_key_is_spread_without_adaptive_execution(spark, how):
     assert_even(joined)
 
 
+def test_only_the_keys_that_ask_for_salts_are_copied(spark):
+    asking = spark.range(4).selectExpr("id AS key", "id AS salt")
+    salts = Salts.of_heaviest(asking, ["key"], "salt")
+    copies = salts.copy(spark.range(5).selectExpr("id AS key"))
+    assert tuples(copies) == [(0, 0), (1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2), (4, 0)]
+    dealt = salts.deal(spark.range(500).selectExpr("id % 5 AS key", "id"), "id")
+    assert tuples(dealt.select("key", "salt").distinct()) == tuples(copies)
+
+
+def test_a_hot_group_meets_its_cuts_in_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    sliced = slice_groups(rows, ["key"], ["id"], bucket=None, rows_per_slice=10)
+    assert_even(sliced)
+    parts = [part for _, part in tuples(sliced.where("key = 0"), "id", "_slice.part")]
+    assert len(parts) == 10_000 and parts == sorted(parts) and len(set(parts)) > 500
+
+
 def test_a_lookup_spreads_hot_keys_that_match_that_do_not_and_that_are_null(spark):
     key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
     rows = spark.range(9_000).selectExpr(key, "'a' AS kind", "id AS _route")
