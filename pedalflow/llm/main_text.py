@@ -25,6 +25,7 @@ from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
 from pedalflow.llm.html_blocks import Block, split_blocks
 from pedalflow.llm.suffix_array import repeat_spread
 from pedalflow.llm.urls import url_host
+from pedalflow.operators.skew import heaviest_keys, look_up
 from pedalflow.storage.workspace import materialize
 
 _PAGE_OVERHEAD_BYTES = 256
@@ -55,17 +56,11 @@ def extract_main_text(
     hosted = pages.select(
         F.struct(key, url).alias("page"), url_host(url).alias("host"), F.col(html).alias("html")
     )
-    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(size / slice_bytes).alias("slices"))
-    large_hosts = materialize(large_hosts.where("slices > 1"))
-
     carried = [hosted.schema["page"], hosted.schema["host"]]
     parsed = hosted.withColumn("draw", F.xxhash64("page", "html")).mapInArrow(
         _parse, StructType([*carried, *StructType.fromDDL("draw long, blocks binary")])
     )
-    sliced = parsed.join(large_hosts, "host", "left").select(
-        "page", "host", F.pmod("draw", F.coalesce("slices", F.lit(1))).alias("slice"), "blocks"
-    )
+    sliced = deal_into_slices(parsed, hosted, slice_bytes)
     results = StructType.fromDDL("text string, n_blocks long, n_repeated long")
     extracted = map_groups(
         sliced, ["host", "slice"], partial(_extract, min_repeat), StructType([carried[0], *results])
@@ -73,6 +68,19 @@ def extract_main_text(
     return extracted.select("page.*", *results.names)
 
 
+def deal_into_slices(rows: DataFrame, pages: DataFrame, slice_bytes: int) -> DataFrame:
+    """Replace each row's ``draw`` by a ``slice`` of its ``host``, sized by the ``html`` of pages.
+
+    The largest hosts are answered by a bounded broadcast, so their rows never meet in one task.
+    """
+    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES)
+    hosts = pages.groupBy("host").agg(F.ceil(size / slice_bytes).alias("slices"))
+    large = materialize(hosts.where("slices > 1"))
+    sized = look_up(rows, large, ["host"], heaviest_keys(large, ["host"], "slices"))
+    dealt = sized.withColumn("slice", F.pmod("draw", F.coalesce("slices", F.lit(1))))
+    return dealt.drop("draw", "slices")
+
+
 def repeated_shares(pages: list[list[Block]], min_repeat: int) -> list[np.ndarray]:
     """For each block of distinct pages, the share of the other pages that repeat its average word.
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pedalflow.llm import queries
 from pedalflow.llm.articles import article_blocks
 from pedalflow.llm.html_blocks import split_blocks
-from pedalflow.llm.main_text import extract_main_text
+from pedalflow.llm.main_text import deal_into_slices, extract_main_text
 from pedalflow.llm.suffix_array import repeat_spread, suffix_array
 from tests.llm import corpus
 from tests.llm.corpus import invented_words, table
@@ -135,3 +135,15 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     assert len(found) == len(pages) and sum(row.n_repeated for row in found) > 0
     for row in found:
         assert row.text == article_of(pages[row.page_id]) and row.n_chars == len(row.text)
+
+
+def test_a_hot_host_is_sliced_in_many_tasks_with_plain_shuffle_joins(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages = spark.range(3_000).selectExpr(
+        "string(IF(id % 3 = 0, 0, id)) AS host", "'<p>' AS html", "xxhash64(id) AS draw"
+    )
+    dealt = deal_into_slices(pages, pages, slice_bytes=25_900)
+    dealt = dealt.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(dealt) == 3_000 and dealt.task.value_counts().max() < 500
+    assert set(dealt[dealt.host == "0"].slice) == set(range(10))
+    assert set(dealt[dealt.host != "0"].slice) == {0}
