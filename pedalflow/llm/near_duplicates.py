@@ -29,12 +29,13 @@ from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
 from pedalflow.llm.bloom import sift
 from pedalflow.llm.words import shingle_sets, split_words
 from pedalflow.operators.components import connected_components
-from pedalflow.operators.skew import heaviest_keys, look_up, salted_join
+from pedalflow.operators.skew import Salts, heaviest_keys, look_up, salted_join
 from pedalflow.storage.workspace import materialize
 
 # A tile is two blocks. A block holds about this many shingles, and at most about 256 documents.
 _BLOCK_WEIGHT = 1 << 19
 _MIN_WEIGHT = 1 << 11
+_TILES_PER_SALT = 256
 
 
 @dataclass(frozen=True)
@@ -144,10 +145,11 @@ def _link(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     texts = materialize(wanted.dropDuplicates(["id", "stamp"]).drop("stamp"))
 
     def confirmed_links(contest: DataFrame) -> DataFrame:
-        tiles = _tiles(contest).join(suspects.drop("stamp"), "id")
+        salts = _salts(contest)
+        tiles = _fetch(_tiles(contest), suspects.drop("stamp"), salts)
         screen = partial(_screen, similarity, similarity.band_width)
         schema = "tile long, id long, group long, partners array<long>"
-        plausible = map_groups(tiles, ["tile"], screen, schema).join(texts, "id")
+        plausible = _fetch(map_groups(tiles, ["tile"], screen, schema), texts, salts)
         return map_groups(plausible, ["tile"], partial(_confirm, similarity), "src long, dst long")
 
     stars = materialize(connected_components(confirmed_links(_lowest_against_rest(members))))
@@ -225,12 +227,27 @@ def _strays_against_all(members: DataFrame) -> DataFrame:
     )
 
 
+def _tiles_met() -> Column:
+    return F.expr("probe_blocks + IF(probe, other_blocks, 0)")
+
+
+def _salts(contest: DataFrame) -> Salts:
+    """A probe is in every tile of its bucket, so in a huge bucket its id is a hot key."""
+    needed = F.ceil(F.sum(_tiles_met()) / _TILES_PER_SALT).alias("salt")
+    busy = contest.where(_tiles_met() > 1).groupBy("id").agg(needed)
+    return Salts.of_heaviest(busy, ["id"], "salt")
+
+
+def _fetch(tiles: DataFrame, documents: DataFrame, salts: Salts) -> DataFrame:
+    return salts.deal(tiles, "tile").join(salts.copy(documents), ["id", "salt"]).drop("salt")
+
+
 def _tiles(contest: DataFrame) -> DataFrame:
     """Deal each bucket into tiles, so that every probe meets every other member in exactly one."""
     probe, probes, others = F.col("probe"), F.col("probe_blocks"), F.col("other_blocks")
     draw = F.xxhash64("id")
     own = F.when(probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
-    met = F.sequence(F.lit(0), F.when(probe, probes + others).otherwise(probes) - 1)
+    met = F.sequence(F.lit(0), _tiles_met() - 1)
     return contest.select("*", own.alias("own"), F.explode(met).alias("met")).select(
         F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("tile"),
         F.sign(F.col("own") - F.col("met")).cast("int").alias("side"),

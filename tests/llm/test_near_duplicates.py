@@ -59,6 +59,7 @@ def test_the_joint_estimate_is_centred_and_seldom_rejects_the_truth(shared, left
 
 def test_groups_equal_those_of_all_pairs_when_buckets_span_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_BLOCK_WEIGHT", 40_000)
+    monkeypatch.setattr(near_duplicates, "_TILES_PER_SALT", 8)
     rng = random.Random(3)
     base, chain, cut = (invented_words(rng, size) for size in (120, 400, 104))
 
