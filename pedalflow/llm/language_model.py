@@ -1,156 +1,248 @@
 """Training a probabilistic suffix tree on a corpus, and scoring texts with it.
 
-Every count is exact and covers all training text. The vocabulary grows with the corpus, so it stays
-a table, and scoring joins the rare words to it. No key of that join is hot, because frequent words
-are answered by the tree, whose size is bounded and which travels with the job.
+Every count is exact and covers all training text. The tree grows with the corpus, so it stays a
+table, and scoring joins a text's rare word sequences to it. No key of that table is hot, because
+frequent sequences are answered by a copy of bounded size that travels with the job.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil, log
+from functools import partial
+from math import ceil, log, log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalflow.llm.batches import limit_batch_bytes, list_array, pieces
-from pedalflow.llm.suffix_tree import PSEUDO_COUNT, SuffixTree, Tokens, tokenize
-from pedalflow.storage.workspace import materialize, materialize_with
+from pedalflow.llm.packed_keys import KeyFilter, pack, unpack
+from pedalflow.llm.suffix_tree import (
+    MIN_COUNT,
+    PSEUDO_COUNT,
+    Tokens,
+    grow,
+    sequence_keys,
+    sequences,
+    tokenize,
+)
+from pedalflow.storage.workspace import materialize, materialize_only, materialize_with
 
 _BUFFERED_KEYS = 4_000_000
+_BUFFERED_SEQUENCES = 2_000_000
+_PART_TOKENS = 1_000_000
+_PACKED_COUNTS = "part long, contexts binary, suffixes binary, counts binary"
 _PARTIAL_SCORES = "n_tokens long, n_frequent long, frequent double, lift double, rare array<long>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree, and ``word, n`` for each training word that is too rare for it."""
+    """The whole ``tree``, and the number of all and of distinct training tokens.
 
-    tree: SuffixTree
-    rare_words: DataFrame
+    The tree has ``key, n, worth, lift, is_state``. Only words have a ``worth``, which is log10 of
+    their probability at the root over that of an unseen word.
+    """
 
+    tree: DataFrame
+    depth: int
+    tokens: int
+    distinct: int
 
-def train_language_model(
-    docs: DataFrame,
-    text: str = "text",
-    max_depth: int = 3,
-    min_context_share: float = 5e-5,
-    min_sequence_share: float = 5e-7,
-) -> LanguageModel:
+
+def train_language_model(docs: DataFrame, text: str = "text", max_depth: int = 3) -> LanguageModel:
     """Grow a tree with contexts of up to ``max_depth`` words, in one scan for each level.
 
-    A context is tested if it makes up ``min_context_share`` of the tokens. It lists the words with
-    which it makes up ``min_sequence_share`` of them, and occurs at least twice. So no level has
-    more than ``1 / min_sequence_share`` entries, of about 40 bytes, whatever the corpus. The price
-    of a listed word in the divergence test is that of the Bayesian information criterion.
+    Every context is tested, and lists the words that follow it at least twice, whatever the size of
+    the corpus. The price of a listed word in the divergence test is that of the Bayesian
+    information criterion.
 
     A null text is empty, and so is one end token. Repeated rows count each time. No rows give a
     model that knows no word.
     """
-    limit_batch_bytes(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batch_bytes(spark)
     texts = docs.select(F.col(text).alias("text"))
     vocabulary, corpus = materialize_with(
-        _count(texts, lambda tokens: tokens.symbols[tokens.codes]),
-        tokens=F.coalesce(F.sum("n"), F.lit(0)),
-        distinct=F.count("*"),
+        _count_words(texts), tokens=F.coalesce(F.sum("n"), F.lit(0)), distinct=F.count("*")
     )
     total = corpus["tokens"]
-    frequent = F.col("n") >= max(2, ceil(min_sequence_share * total))
-    tree = SuffixTree.root(
-        *_arrays(vocabulary.where(frequent)),
-        tokens=total,
-        distinct=corpus["distinct"],
-        min_context=ceil(min_context_share * total),
+    root = vocabulary.select(
+        "*",
+        ((F.col("n") + PSEUDO_COUNT) / _root_mass(**corpus)).alias("probability"),
+        F.log10(1 + F.col("n") / PSEUDO_COUNT).alias("worth"),
+        F.lit(0.0).alias("lift"),
+        F.lit(False).alias("is_state"),
     )
-    while len(tree.levels) <= max_depth and (tree.levels[-1].counts >= tree.min_context).any():
-        keys, counts = _arrays(_count(texts, tree.extensions).where(frequent))
-        tree = tree.grow(keys, counts, penalty=log(total) / 2)
-    return LanguageModel(tree, vocabulary.where(~frequent).withColumnRenamed("key", "word"))
+
+    def next_level(level: DataFrame, depth: int) -> DataFrame:
+        above = level.where(~F.col("is_state") & (F.col("n") >= MIN_COUNT))
+        counts = _count_sequences(texts, depth, KeyFilter.of(above), ceil(total / _PART_TOKENS))
+        return grow(above, materialize(counts), penalty=log(total) / 2)
+
+    def all_levels() -> DataFrame:
+        tree = level = root
+        for depth in range(1, max_depth + 1) if total else ():
+            level = materialize_only(spark, partial(next_level, level, depth))
+            tree = tree.unionByName(level, allowMissingColumns=True)
+        return tree.drop("probability")
+
+    return LanguageModel(materialize_only(spark, all_levels), max_depth, **corpus)
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    key: str = "doc_id",
+    text: str = "text",
+    hot_share: float = 5e-7,
 ) -> DataFrame:
     """``key, n_tokens, n_known, base_score, score`` for every row.
 
     ``score`` is the log10 probability of the whole text, with its end, under the tree.
     ``base_score`` is that under the root alone, and ``n_known`` counts the tokens seen in training.
 
+    Sequences that make up ``hot_share`` of the training tokens travel with the job, so at most
+    ``1 / hot_share`` of each length. The others are joined, and no score depends on the share.
+
     A null text is empty. Each row is scored on its own, whether its id is null or repeated. Other
     columns are ignored, and no rows give no rows.
     """
-    tree = model.tree
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    scores = materialize_only(docs.sparkSession, partial(_scores, texts, model, hot_share))
+    return scores.withColumnRenamed("id", key)
+
+
+def _root_mass(tokens: int, distinct: int) -> float:
+    """What a smoothed count is divided by. One more word stands for all unseen ones."""
+    return tokens + PSEUDO_COUNT * (distinct + 1)
+
+
+def _gathered(
+    batches: Iterable[pa.RecordBatch], find: Callable[[Tokens], np.ndarray], size: int
+) -> Iterator[np.ndarray]:
+    """What a function finds in the texts, in non-empty arrays of about ``size`` rows."""
+    found = []
+    for batch in batches:
+        for _, piece in pieces(batch["text"]):
+            found.append(find(tokenize(piece)))
+            if sum(map(len, found)) >= size:
+                whole, found = np.concatenate(found), []
+                yield whole
+    if any(map(len, found)):
+        yield np.concatenate(found)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """``key, n`` for every token, summed within tasks first."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _gathered(batches, lambda text: text.symbols[text.codes], _BUFFERED_KEYS):
+            keys, counts = np.unique(found, return_counts=True)
+            yield pa.record_batch({"key": keys, "n": counts})
+
+    return texts.mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _count_sequences(texts: DataFrame, depth: int, above: KeyFilter, parts: int) -> DataFrame:
+    """``key, context, suffix, n`` for every repeated sequence of ``depth + 1`` tokens.
+
+    One can be repeated only if it is without its last word and without its first.
+    """
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_repeat = above.load()
+
+        def halves(tokens: Tokens) -> np.ndarray:
+            *_, (shorter, _), (_, inside) = sequences(tokens, depth)
+            repeated = may_repeat(shorter)
+            ends = np.flatnonzero(inside & repeated & np.roll(repeated, 1))
+            return np.column_stack([shorter[ends - 1], shorter[ends]])
+
+        for found in _gathered(batches, halves, _BUFFERED_SEQUENCES):
+            keys, *columns = _add_up(*found.T, np.ones(len(found), np.int32))
+            packed = list(map(pa.array, zip(*pack(keys, parts, *columns))))
+            yield pa.record_batch(packed, ["part", "contexts", "suffixes", "counts"])
+
+    def merge(part: pa.Table) -> pa.Table:
+        contexts, suffixes = (unpack(part[name].to_pylist()) for name in ("contexts", "suffixes"))
+        counts = unpack(part["counts"].to_pylist(), np.int32).astype(np.int64)
+        columns = _add_up(contexts, suffixes, counts)
+        repeated = columns[-1] >= MIN_COUNT
+        return pa.table([column[repeated] for column in columns], ["key", "context", "suffix", "n"])
+
+    packed = texts.mapInArrow(tally, _PACKED_COUNTS)
+    return packed.groupBy("part").applyInArrow(merge, "key long, context long, suffix long, n long")
+
+
+def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple:
+    """The distinct sequences' keys in order, with their contexts, suffixes and summed counts."""
+    keys = sequence_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    sums = np.add.reduceat(counts[order], starts, dtype=counts.dtype)
+    return keys[starts], contexts[order[starts]], suffixes[order[starts]], sums
+
+
+def _scores(texts: DataFrame, model: LanguageModel, hot_share: float) -> DataFrame:
+    is_hot = F.col("n") >= max(MIN_COUNT, ceil(hot_share * model.tokens))
+    frequent = model.tree.where(is_hot).groupBy("key").agg(F.sum("worth"), F.sum("lift"))
+    hot_keys, *amounts = (column.to_numpy() for column in frequent.fillna(0.0).toArrow().columns)
+    hot = pd.Index(hot_keys), *(np.append(amount, 0) for amount in amounts)
+    rare = model.tree.where(~is_hot & F.col("lift").isNotNull()).select("key", "worth", "lift")
+    rare_keys, depth = KeyFilter.of(rare), model.depth
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PARTIAL_SCORES)])
 
     def score_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_be_rare = rare_keys.load()
         for batch in batches:
             for rows, piece in pieces(batch["text"]):
-                columns = _partial_scores(tree, tokenize(piece))
+                columns = _partial_scores(tokenize(piece), depth, hot, may_be_rare)
                 yield pa.record_batch([batch["id"][rows], *columns], schema.names)
 
-    partial = texts.mapInArrow(score_frequent, schema)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    # Rare words were scored as unseen; this adds what their counts are worth.
-    seen = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(model.rare_words, "word")
+    begun = texts.mapInArrow(score_frequent, schema)
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+    rest = (
+        begun.select("row", F.explode("rare").alias("key"))
+        .join(rare, "key")
         .groupBy("row")
         .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(1 + F.col("n") / PSEUDO_COUNT)).alias("worth"),
+            F.count("worth").alias("n_rare"),
+            F.sum("worth").alias("worth"),
+            F.sum("lift").alias("rare_lift"),
         )
     )
-    base_score = F.col("frequent") + F.coalesce("worth", F.lit(0.0))
-    return partial.join(seen, "row", "left").select(
-        F.col("id").alias(key),
+    unseen = log10(PSEUDO_COUNT / _root_mass(model.tokens, model.distinct))
+    base_score = F.col("n_tokens") * unseen + F.col("frequent") + F.coalesce("worth", F.lit(0.0))
+    return begun.join(rest, "row", "left").select(
+        "id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
     )
 
 
-def _count(texts: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFrame:
-    """``key, n`` for the keys that a function finds in the texts, summed within tasks first."""
-
-    def tally(found: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        return pa.record_batch({"key": keys, "n": counts})
-
-    def count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for batch in batches:
-            for _, piece in pieces(batch["text"]):
-                found.append(keys_of(tokenize(piece)))
-                if sum(map(len, found)) >= _BUFFERED_KEYS:
-                    yield tally(found)
-                    found = []
-        if found:
-            yield tally(found)
-
-    partial = texts.mapInArrow(count_partition, "key long, n long")
-    return partial.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fetch the frequent keys, whose number the least share bounds, in order with their counts."""
-    table = counts.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["n"].to_numpy()
-
-
-def _partial_scores(tree: SuffixTree, tokens: Tokens) -> list:
-    places = tree.word_places(tokens)
-    counts = np.append(tree.levels[0].counts, 0)
-    at_root = np.log10((counts + PSEUDO_COUNT) / tree.root_mass)[places]
-    n_tokens = np.diff(tokens.starts, append=len(places))
-    n_frequent = np.add.reduceat(places >= 0, tokens.starts, dtype=np.int64)
+def _partial_scores(tokens: Tokens, depth: int, hot: tuple, may_be_rare: Callable) -> list:
+    """What the frequent sequences give each text, and the keys of the others that may count."""
+    hot_keys, worths, lifts = hot
+    keys, inside = map(np.column_stack, zip(*sequences(tokens, depth)))
+    places = np.full(keys.shape, -1)
+    places[:, 0] = hot_keys.get_indexer(tokens.symbols)[tokens.codes]
+    for level in range(1, depth + 1):
+        shorter = places[:, level - 1] >= 0
+        possible = np.flatnonzero(inside[:, level] & shorter & np.roll(shorter, 1))
+        places[possible, level] = hot_keys.get_indexer(keys[possible, level])
+    rare = inside & (places < 0)
+    rare[rare] = may_be_rare(keys[rare])
+    first_keys = tokens.starts * (depth + 1)
     return [
-        n_tokens,
-        n_frequent,
-        np.add.reduceat(at_root, tokens.starts),
-        np.add.reduceat(tree.lifts(tokens), tokens.starts),
-        list_array(tokens.symbols[tokens.codes[places < 0]], n_tokens - n_frequent),
+        np.diff(tokens.starts, append=len(keys)),
+        np.add.reduceat(places[:, 0] >= 0, tokens.starts, dtype=np.int64),
+        np.add.reduceat(worths[places[:, 0]], tokens.starts),
+        np.add.reduceat(lifts[places].ravel(), first_keys),
+        list_array(keys[rare], np.add.reduceat(rare.ravel(), first_keys, dtype=np.int64)),
     ]

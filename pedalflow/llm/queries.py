@@ -76,7 +76,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out(5).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tree.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -1,26 +1,30 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in flat arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held in tables.
 
-The root is the word distribution of the whole corpus. Level ``d`` lists the frequent words that
-follow frequent contexts of ``d`` words. A context becomes a state of its own only if its
-distribution diverges from that of its longest suffix state. A state discounts its listed words and
-shares the mass that remains as its suffix state would, so every distribution sums to 1.
+The root is the word distribution of the whole corpus. Level ``d`` lists the words that repeatedly
+follow a context of ``d`` words. A context becomes a state of its own only if its distribution
+diverges from that of its longest suffix state. A state discounts its listed words and shares the
+mass that remains as its suffix state would, so every distribution sums to 1.
 
-Probabilities are held as *lifts*: log10 of their ratio to the root's. No level lists a rare word,
-so its lift depends on the context alone, and the tree needs only the frequent words.
+A *lift* is what an entry adds to a log10 probability. A state's lift is its backoff, and a word
+that it lists has the rest of the way to its own probability. A token's score in its longest state
+is thus the root's plus the lifts on the way there, and a text's is a sum over its word sequences.
 """
 
-from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.llm.words import split_words
+from pedalflow.llm.words import scramble, split_words
+from pedalflow.storage.workspace import materialize
 
 END = 0  # stands for the hash of the token that ends every text
 PSEUDO_COUNT = 0.5
+MIN_COUNT = 2
 _DISCOUNT = 0.75
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens(NamedTuple):
@@ -40,105 +44,58 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(symbols, codes, ends - words.counts + np.arange(len(texts)))
 
 
-class Level(NamedTuple):
-    """The listed sequences of one length. Each is a context, from the level above, and a word."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    lifts: np.ndarray
-    suffixes: np.ndarray  # the place, in the level above, of the sequence without its first word
-    backoffs: np.ndarray  # for each context: what it adds to the lift of an unlisted word
-    states: np.ndarray  # for each context: whether it passed the divergence test
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """``levels[0]`` holds the frequent words, keyed by hash. ``tokens`` and ``distinct`` count all
-    training tokens. A sequence serves as a context if it occurs ``min_context`` times."""
-
-    levels: tuple[Level, ...]
-    tokens: int
-    distinct: int
-    min_context: int
-
-    @classmethod
-    def root(cls, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, min_context):
-        """A tree without contexts, from the hashes and counts of the frequent words."""
-        nothing = np.empty(0)
-        level = Level(pd.Index(words), counts, np.zeros(len(words)), nothing, nothing, nothing)
-        return cls((level,), tokens, distinct, min_context)
-
-    @property
-    def root_mass(self) -> float:
-        """What a smoothed count is divided by. One more word stands for all unseen ones."""
-        return self.tokens + PSEUDO_COUNT * (self.distinct + 1)
-
-    def word_places(self, tokens: Tokens) -> np.ndarray:
-        """Each token's place among the frequent words, or -1."""
-        return self.levels[0].keys.get_indexer(tokens.symbols)[tokens.codes]
-
-    def lifts(self, tokens: Tokens) -> np.ndarray:
-        """Each token's lift in the longest state that is a suffix of the text before it."""
-        lifts = np.zeros(len(tokens.codes))
-        words = places = self.word_places(tokens)
-        for depth, level in enumerate(self.levels[1:], 1):
-            contexts = self._contexts(places, tokens, depth)
-            places = self._descend(level, contexts, places, words)
-            lifts += np.append(level.backoffs, 0)[contexts]
-            listed = places >= 0
-            lifts[listed] = level.lifts[places[listed]]
-        return lifts
-
-    def extensions(self, tokens: Tokens) -> np.ndarray:
-        """The key of every occurrence of a sequence that the next level could list."""
-        words = places = self.word_places(tokens)
-        for depth, level in enumerate(self.levels[1:], 1):
-            places = self._descend(level, self._contexts(places, tokens, depth), places, words)
-        return self._keys(self._contexts(places, tokens, len(self.levels)), places, words)[1]
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, penalty: float) -> "SuffixTree":
-        """The tree with one more level, from the counts of the frequent :meth:`extensions`.
-
-        A context is retained if its count times its divergence from its suffix state, which is the
-        log-likelihood that it gains, exceeds ``penalty`` for each word that it lists.
-        """
-        vocabulary, above = self.levels[0], self.levels[-1]
-        contexts, words = np.divmod(keys, len(vocabulary.keys))
-        suffixes = words
-        if len(self.levels) > 1:
-            shortened = above.suffixes[contexts] * len(vocabulary.keys) + words
-            suffixes = above.keys.get_indexer(shortened)
-        at_root = (vocabulary.counts[words] + PSEUDO_COUNT) / self.root_mass
-        inherited = at_root * 10 ** above.lifts[suffixes]
-        own = (counts - _DISCOUNT) / above.counts[contexts]
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, minlength=len(above.keys))
-
-        backoff = (1 - per_context(own)) / np.maximum(1 - per_context(inherited), 1e-15)
-        unlisted = above.counts - per_context(counts)
-        gain = per_context(counts * np.log(own / inherited)) + unlisted * np.log(backoff)
-        states = gain > penalty * per_context(None)
-        lifts = np.log10(np.where(states[contexts], own, inherited) / at_root)
-        backoffs = np.where(states, np.log10(backoff), 0)
-        level = Level(pd.Index(keys), counts, lifts, suffixes, backoffs, states)
-        return replace(self, levels=(*self.levels, level))
-
-    def _contexts(self, places: np.ndarray, tokens: Tokens, depth: int) -> np.ndarray:
-        """The ``depth`` tokens before each token, or -1. Before a text stands one ``END``."""
-        usable = np.append(self.levels[depth - 1].counts >= self.min_context, False)
-        contexts = np.roll(np.where(usable[places], places, -1), 1)
-        if depth > 1:
-            contexts[tokens.starts] = -1
-        return contexts
-
-    def _keys(self, contexts: np.ndarray, places: np.ndarray, words: np.ndarray):
-        """A sequence can be frequent only if it is without its last word and without its first."""
-        possible = np.flatnonzero((contexts >= 0) & (places >= 0))
-        return possible, contexts[possible] * len(self.levels[0].keys) + words[possible]
-
-    def _descend(self, level: Level, contexts: np.ndarray, places: np.ndarray, words: np.ndarray):
-        possible, keys = self._keys(contexts, places, words)
-        found = np.full(len(places), -1)
-        found[possible] = level.keys.get_indexer(keys)
-        return found
+def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hash of each sequence, from those of it without its last word and without its first."""
+    combined = contexts.view(np.uint64) * _ODD + suffixes.view(np.uint64) + _ODD
+    return scramble(combined).view(np.int64)
+
+
+def sequences(tokens: Tokens, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each level down to ``depth``: the key of the sequence that ends at each token, and
+    whether it lies within the text. Before a text stands one ``END``."""
+    keys, inside = tokens.symbols[tokens.codes], np.ones(len(tokens.codes), bool)
+    levels = [(keys, inside)]
+    for level in range(1, depth + 1):
+        keys, inside = sequence_keys(np.roll(keys, 1), keys), np.roll(inside, 1)
+        inside[tokens.starts] = level == 1
+        levels.append((keys, inside))
+    return levels
+
+
+def grow(above: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
+    """The next level, from ``key, context, suffix, n`` for the sequences that it lists.
+
+    ``above`` has ``key, n, probability`` for the sequences of the level above. The result has
+    those columns, ``lift`` and ``is_state``: a row for each sequence, whose lift is null unless a
+    state lists it, and a row for each retained context.
+
+    A context is retained if its count times its divergence from its suffix state, which is the
+    log-likelihood that it gains, exceeds ``penalty`` for each word that it lists.
+    """
+    n, total, inherited = F.col("n"), F.col("total"), F.col("inherited")
+    suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
+    listed = materialize(counts.join(suffixes, "suffix").drop("suffix"))
+    contexts = listed.groupBy("context").agg(
+        F.count("*").alias("words"),
+        F.sum(n).alias("n"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(n * F.log((n - _DISCOUNT) / inherited)).alias("fit"),
+    )
+    left_over = (total - n + _DISCOUNT * F.col("words")) / total
+    backoff = left_over / F.greatest(1 - inherited, F.lit(1e-15))
+    gain = F.col("fit") - n * F.log(total) + (total - n) * F.log(backoff)
+    states = materialize(
+        contexts.join(above.selectExpr("key AS context", "n AS total"), "context")
+        .where(gain > penalty * F.col("words"))
+        .select("context", "total", F.log10(backoff).alias("lift"))
+    )
+    own = (n - _DISCOUNT) / total
+    entries = listed.join(states, "context", "left").select(
+        "key",
+        "n",
+        F.coalesce(own, inherited).alias("probability"),
+        (F.log10(own / inherited) - F.col("lift")).alias("lift"),
+        F.lit(False).alias("is_state"),
+    )
+    retained = states.selectExpr("context AS key", "total AS n", "lift", "true AS is_state")
+    return entries.unionByName(retained, allowMissingColumns=True)

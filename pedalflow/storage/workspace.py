@@ -1,6 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pedalflow.storage.filesystem import temporary_folder, unique_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _disposable: ContextVar[str | None] = ContextVar("disposable_workspace", default=None)
 
 
@@ -56,6 +57,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and keep nothing that it made on the way.
+
+    Its own tables are removed at the end, and Spark frees the shuffle files after each of its steps
+    instead of at some later garbage collection.
+    """
+    path, usual = work_folder(spark, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with disposable_workspace(spark):
+            frame = build()
+            frame.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning aggregates of the frame taken in the same pass."""
     observation = Observation()

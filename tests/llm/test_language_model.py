@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from math import ceil, log, log10
+from math import log, log10
 
 import pytest
 
@@ -19,7 +19,7 @@ END = None
 class PlainModel:
     """The same rules, applied one context at a time."""
 
-    def __init__(self, texts, depth=0, context_share=0.0, sequence_share=0.0):
+    def __init__(self, texts, depth=0):
         self.depth, self.states = depth, {}
         following = defaultdict(Counter)
         for history, token in (pair for text in texts for pair in self.histories(text)):
@@ -28,9 +28,9 @@ class PlainModel:
         self.counts = following.pop((), Counter())
         self.total = self.counts.total()
         for context in sorted(following, key=len):
-            seen, frequent = following[context], max(2, ceil(sequence_share * self.total))
-            own = {word: (n - 0.75) / seen.total() for word, n in seen.items() if n >= frequent}
-            if not own or seen.total() < ceil(context_share * self.total):
+            seen = following[context]
+            own = {word: (n - 0.75) / seen.total() for word, n in seen.items() if n >= 2}
+            if not own:
                 continue
             shorter = {word: self.probability(context[1:], word) for word in own}
             backoff = (1 - sum(own.values())) / (1 - sum(shorter.values()))
@@ -72,18 +72,25 @@ def phrases(rng, count):
 def test_scores_equal_the_plain_model_whose_distributions_sum_to_one(spark):
     rng = random.Random(1)
     training, unseen = phrases(rng, 300) + ODD_TEXTS * 2, phrases(rng, 40) + ["never seen"]
-    settings = 3, 0.002, 0.0004
-    plain = PlainModel(training, *settings)
+    plain = PlainModel(training, depth=3)
     assert {len(context) for context in plain.states} == {1, 2, 3}
     for context in plain.states:
         everything = [*plain.counts, "unseen"]
         assert sum(plain.probability(context, word) for word in everything) == pytest.approx(1)
 
-    model = train_language_model(table(spark, enumerate(training)), "text", *settings)
-    assert sum(level.states.sum() for level in model.tree.levels) == len(plain.states)
+    model = train_language_model(table(spark, enumerate(training)))
+    assert model.tree.where("is_state").count() == len(plain.states)
     texts = training + unseen
-    found = tuples(score_texts(table(spark, enumerate(texts)), model))
-    assert [row[1:] for row in found] == [pytest.approx(plain.scores(text)) for text in texts]
+    for hot_share in (0.0, 0.002, 1.0):
+        found = tuples(score_texts(table(spark, enumerate(texts)), model, hot_share=hot_share))
+        assert [row[1:] for row in found] == [pytest.approx(plain.scores(text)) for text in texts]
+
+
+def test_a_phrase_seen_twice_is_learnt_among_millions_of_other_words(spark):
+    training = ["filler " * 100_000] * 45 + ["rare phrase"] * 2
+    model = train_language_model(table(spark, enumerate(training)))
+    [found] = score_texts(table(spark, [(1, "rare phrase")]), model).collect()
+    assert found.score == pytest.approx(log10(1.25 / 47) + 2 * log10(1.25 / 2))
 
 
 def test_each_row_is_scored_on_its_own_and_whole(spark):
@@ -106,12 +113,12 @@ def test_a_model_of_nothing_knows_no_word(spark):
 def test_contexts_improve_on_word_counts_for_held_out_documents(spark, sample_dir):
     texts = corpus.sample_table(sample_dir, "documents").set_index("doc_id").text
     held_out = {key for key in texts.index if zlib.crc32(str(key).encode()) % 5 == 1}
-    plain = PlainModel(texts.drop(held_out))
+    plain = PlainModel(texts.drop(held_out), depth=3)
     found = queries.language_model_scores(spark, sample_dir).collect()
     assert len(found) == len(texts) and {row.doc_id for row in found if row.held_out} == held_out
     for row in found:
-        expected = (plain.total, *plain.scores(texts[row.doc_id])[:3])
-        reported = (row.train_tokens, row.n_tokens, row.n_known, row.base_score)
+        expected = (plain.total, *plain.scores(texts[row.doc_id]))
+        reported = (row.train_tokens, row.n_tokens, row.n_known, row.base_score, row.score)
         assert reported == pytest.approx(expected)
     gains = [row.score - row.base_score for row in found if row.held_out]
     assert sum(gains) > 0 and sum(gain > 0 for gain in gains) > 0.6 * len(gains)
