@@ -11,8 +11,10 @@ host with one page. So the runs are then narrowed to the article by what the mar
 import json
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -23,12 +25,18 @@ from pyspark.sql.types import StructType
 from pedalflow.llm.articles import article_blocks
 from pedalflow.llm.batches import limit_batch_bytes, map_groups, pieces
 from pedalflow.llm.html_blocks import Block, split_blocks
-from pedalflow.llm.suffix_array import repeat_spread
+from pedalflow.llm.packed_keys import pack, unpack
+from pedalflow.llm.suffix_array import repeat_spread, substring_pages
 from pedalflow.llm.urls import url_host
+from pedalflow.llm.words import Words, scramble
 from pedalflow.operators.skew import heaviest_keys, look_up
-from pedalflow.storage.workspace import materialize
+from pedalflow.storage.workspace import materialize, materialize_only
 
 _PAGE_OVERHEAD_BYTES = 256
+_EVERY_PAGE = 0  # stands for the hash of the empty substring, which counts a host's pages
+_COUNTS = "host string, slice long, part long, hashes binary, pages binary"
+_ELSEWHERE = "host string, slice long, hashes binary, pages binary"
+_VERDICTS = "content binary, kept array<int>, n_repeated long"
 
 
 def extract_main_text(
@@ -45,8 +53,8 @@ def extract_main_text(
     whole. Of the page's ``n_blocks``, repeats of ``min_repeat`` tokens cover ``n_repeated``.
 
     A host with more than ``slice_bytes`` of HTML is dealt at random into slices of that size, each
-    with its own suffix array. Templates are recognised by their share of the pages, which is the
-    same in every slice. Pages are parsed first, and cross the one shuffle as compressed blocks.
+    with its own suffix array. Slices only bound memory: their counts are summed, and every page is
+    judged against its whole host. Pages are parsed first, and are shuffled as compressed blocks.
 
     Null or empty HTML, or a page that is all furniture, gives an empty text. Pages without a host
     form one host. Copies of a page count as one page, and each gets its row. Ids may be null or
@@ -57,19 +65,31 @@ def extract_main_text(
         F.struct(key, url).alias("page"), url_host(url).alias("host"), F.col(html).alias("html")
     )
     carried = [hosted.schema["page"], hosted.schema["host"]]
-    parsed = hosted.withColumn("draw", F.xxhash64("page", "html")).mapInArrow(
-        _parse, StructType([*carried, *StructType.fromDDL("draw long, blocks binary")])
-    )
-    sliced = deal_into_slices(parsed, hosted, slice_bytes)
+    parsed = hosted.mapInArrow(_parse, StructType([*carried, *StructType.fromDDL("blocks binary")]))
+    content = F.unhex(F.sha2(F.concat(F.sha2("blocks", 256), "host"), 256))
+    parsed = materialize(parsed.withColumn("content", content))
+
+    def judge() -> DataFrame:
+        distinct = parsed.drop("page").dropDuplicates(["content"])
+        drawn = distinct.withColumn("draw", F.xxhash64("content"))
+        sliced = materialize(deal_into_slices(drawn, hosted, slice_bytes))
+        by_slice = ["host", "slice"]
+        counts = map_groups(
+            sliced.where("slices > 1"), by_slice, partial(_count_slice, min_repeat), _COUNTS
+        )
+        elsewhere = materialize(map_groups(counts, ["host", "part"], _sum_slices, _ELSEWHERE))
+        informed = sliced.unionByName(elsewhere, allowMissingColumns=True)
+        return map_groups(informed, by_slice, partial(_judge_slice, min_repeat), _VERDICTS)
+
+    verdicts = materialize_only(pages.sparkSession, judge)
     results = StructType.fromDDL("text string, n_blocks long, n_repeated long")
-    extracted = map_groups(
-        sliced, ["host", "slice"], partial(_extract, min_repeat), StructType([carried[0], *results])
-    )
+    judged = look_up(parsed.drop("host"), verdicts, ["content"])
+    extracted = judged.mapInArrow(_extract, StructType([carried[0], *results]))
     return extracted.select("page.*", *results.names)
 
 
 def deal_into_slices(rows: DataFrame, pages: DataFrame, slice_bytes: int) -> DataFrame:
-    """Replace each row's ``draw`` by a ``slice`` of its ``host``, sized by the ``html`` of pages.
+    """Replace ``draw`` by a ``slice`` among the ``slices`` that the host's ``html`` fills.
 
     The largest hosts are answered by a bounded broadcast, so their rows never meet in one task.
     """
@@ -77,39 +97,52 @@ def deal_into_slices(rows: DataFrame, pages: DataFrame, slice_bytes: int) -> Dat
     hosts = pages.groupBy("host").agg(F.ceil(size / slice_bytes).alias("slices"))
     large = materialize(hosts.where("slices > 1"))
     sized = look_up(rows, large, ["host"], heaviest_keys(large, ["host"], "slices"))
-    dealt = sized.withColumn("slice", F.pmod("draw", F.coalesce("slices", F.lit(1))))
-    return dealt.drop("draw", "slices")
+    return sized.fillna({"slices": 1}).withColumn("slice", F.pmod("draw", "slices")).drop("draw")
+
+
+class _Stream(NamedTuple):
+    """The words and markup of distinct pages, each followed by a token of its own."""
+
+    vocabulary: pa.Array
+    tokens: np.ndarray
+    pages: np.ndarray
 
+    @classmethod
+    def of(cls, pages: list[list[Block]]) -> "_Stream":
+        # A line feed occurs in no block, so it sets markup and page ends apart from words.
+        streams = [
+            " ".join([*(f"\n<{block.path} {block.text}" for block in page), f"\n{number}"])
+            for number, page in enumerate(pages)
+        ]
+        split = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
+        coded = pc.dictionary_encode(split.flatten())
+        owners = pc.list_parent_indices(split).to_numpy()
+        return cls(coded.dictionary, coded.indices.to_numpy(), owners)
 
-def repeated_shares(pages: list[list[Block]], min_repeat: int) -> list[np.ndarray]:
-    """For each block of distinct pages, the share of the other pages that repeat its average word.
+    def starts_with(self, prefix: str) -> np.ndarray:
+        return pc.starts_with(self.vocabulary, prefix).to_numpy(zero_copy_only=False)[self.tokens]
+
+    def substrings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start of each substring within a page, and a hash that is the same in every task."""
+        symbols = Words(*self, np.bincount(self.pages)).vocabulary_hashes()[self.tokens]
+        starts = np.flatnonzero(self.pages[length:] == self.pages[:-length])
+        hashes = np.zeros(len(starts), np.uint64)
+        for step in range(length):
+            hashes = scramble(hashes + symbols[starts + step])
+        return starts, hashes.view(np.int64)
+
+
+def _repeated_shares(stream: _Stream, spread: np.ndarray, host_pages: int) -> np.ndarray:
+    """For each block, the share of the host's other pages that repeat its average word.
 
     The share is 0 unless repeats cover most of the block's words.
     """
-    blocks = [block for page in pages for block in page]
-    sizes = np.array([len(page) for page in pages])
-    if not blocks:
-        return [np.empty(0)] * len(pages)
-    # A line feed occurs in no block, so it sets markup and page ends apart from words.
-    streams = [
-        " ".join([*(f"\n<{block.path} {block.text}" for block in page), f"\n{number}"])
-        for number, page in enumerate(pages)
-    ]
-    split = pc.split_pattern(pa.array(streams, pa.large_string()), " ")
-    coded = pc.dictionary_encode(split.flatten())
-    tokens = coded.indices.to_numpy()
-    others = repeat_spread(tokens, pc.list_parent_indices(split).to_numpy(), min_repeat) - 1
-
-    def starts_with(prefix: str) -> np.ndarray:
-        return pc.starts_with(coded.dictionary, prefix).to_numpy(zero_copy_only=False)[tokens]
-
-    is_word, block_starts = ~starts_with("\n"), np.flatnonzero(starts_with("\n<"))
+    is_word, block_starts = ~stream.starts_with("\n"), np.flatnonzero(stream.starts_with("\n<"))
     words, covered, repeats = (
         np.add.reduceat(values * is_word, block_starts, dtype=np.int64)
-        for values in (1, others > 0, others)
+        for values in (1, spread > 1, spread - 1)
     )
-    shares = np.where(2 * covered > words, repeats / words / max(1, len(pages) - 1), 0)
-    return np.split(shares, np.cumsum(sizes)[:-1])
+    return np.where(2 * covered > words, repeats / words / max(1, host_pages - 1), 0)
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +155,59 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows].drop_columns("html").append_column("blocks", packed)
 
 
-def _extract(min_repeat: int, rows: list[tuple]) -> Iterator[tuple]:
-    distinct = list({row.blocks for row in rows})
-    pages = [list(map(Block._make, json.loads(zstandard.decompress(page)))) for page in distinct]
-    results = {}
-    for packed, blocks, shares in zip(distinct, pages, repeated_shares(pages, min_repeat)):
-        text = "\n".join(block.text for block in article_blocks(blocks, shares, len(pages)))
-        results[packed] = text, len(blocks), int(np.count_nonzero(shares))
-    return ((row.page, *results[row.blocks]) for row in rows)
+def _blocks_of(packed: bytes) -> list[Block]:
+    return list(map(Block._make, json.loads(zstandard.decompress(packed))))
+
+
+def _count_slice(min_repeat: int, rows: list[tuple]) -> Iterator[tuple]:
+    """Every substring's hash and number of pages, in as many parts as the host has slices."""
+    stream, first = _Stream.of([_blocks_of(row.blocks) for row in rows]), rows[0]
+    starts, hashes = stream.substrings(min_repeat)
+    pages = substring_pages(stream.tokens, stream.pages, min_repeat)[starts]
+    hashes, places = np.unique(np.append(hashes, _EVERY_PAGE), return_index=True)
+    pages = np.append(pages, len(rows))[places]
+    return ((first.host, first.slice, *part) for part in pack(hashes, first.slices, hashes, pages))
+
+
+def _sum_slices(rows: list[tuple]) -> Iterator[tuple]:
+    """Tell each slice on how many pages of the other slices its substrings occur, if on any."""
+    hashes, pages = unpack(row.hashes for row in rows), unpack(row.pages for row in rows)
+    _, substrings = np.unique(hashes, return_inverse=True)
+    others = np.bincount(substrings, pages).astype(np.int64)[substrings] - pages
+    cuts = np.cumsum([len(row.hashes) // hashes.itemsize for row in rows])
+    for row, own, more in zip(rows, np.split(hashes, cuts), np.split(others, cuts)):
+        if more.any():
+            yield row.host, row.slice, own[more > 0].tobytes(), more[more > 0].tobytes()
+
+
+def _judge_slice(min_repeat: int, rows: list[tuple]) -> Iterator[tuple]:
+    """The numbers of each page's article blocks, from its slice and the counts of the others."""
+    counts = [row for row in rows if row.blocks is None]
+    rows = [row for row in rows if row.blocks is not None]
+    pages = [_blocks_of(row.blocks) for row in rows]
+    stream, host_pages = _Stream.of(pages), len(pages)
+    elsewhere = np.zeros(len(stream.tokens), np.int64)
+    if counts:
+        shared = pd.Index(unpack(row.hashes for row in counts))
+        more = np.append(unpack(row.pages for row in counts), 0)
+        starts, hashes = stream.substrings(min_repeat)
+        elsewhere[starts] = more[shared.get_indexer(hashes)]
+        host_pages += more[shared.get_loc(_EVERY_PAGE)]
+    spread = repeat_spread(stream.tokens, stream.pages, min_repeat, elsewhere)
+    cuts = np.cumsum([len(page) for page in pages])
+    all_shares = np.split(_repeated_shares(stream, spread, host_pages), cuts)
+    for row, blocks, shares in zip(rows, pages, all_shares):
+        numbers = {block: number for number, block in enumerate(blocks)}
+        kept = [numbers[block] for block in article_blocks(blocks, shares, host_pages)]
+        yield row.content, kept, int(np.count_nonzero(shares))
+
+
+def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, sizes = [], []
+        for packed, kept in zip(batch["blocks"].to_pylist(), batch["kept"].to_pylist()):
+            blocks = _blocks_of(packed)
+            texts.append("\n".join(blocks[number].text for number in kept))
+            sizes.append(len(blocks))
+        found = {"text": pa.array(texts, pa.string()), "n_blocks": pa.array(sizes, pa.int64())}
+        yield pa.record_batch({"page": batch["page"], **found, "n_repeated": batch["n_repeated"]})

@@ -23,16 +23,27 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = intervals
 
 
-def repeat_spread(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most pages on which a substring through it, of ``min_length``, occurs.
+def substring_pages(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the number of pages with the substring of ``length`` that starts there.
 
     ``pages`` numbers each token's page and never falls. Each page must end in a token of its own,
     so that no repeat runs on into the next.
     """
-    order, intervals = suffix_array(tokens, min_length)
+    order, intervals = suffix_array(tokens, length)
     new_page = (np.diff(intervals, prepend=-1) != 0) | (np.diff(pages[order], prepend=-1) != 0)
     starting_here = np.empty(len(tokens), np.int64)
     starting_here[order] = np.bincount(intervals[new_page])[intervals]
+    return starting_here
+
+
+def repeat_spread(
+    tokens: np.ndarray, pages: np.ndarray, min_length: int, elsewhere: np.ndarray | int = 0
+) -> np.ndarray:
+    """For each token, the most pages on which a substring through it, of ``min_length``, occurs.
+
+    ``elsewhere`` is added to :func:`substring_pages`, for the pages outside this stream.
+    """
+    starting_here = substring_pages(tokens, pages, min_length) + elsewhere
     spread = starting_here.copy()
     for back in range(1, min_length):
         np.maximum(spread[back:], starting_here[:-back], out=spread[back:])

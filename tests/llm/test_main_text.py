@@ -114,6 +114,22 @@ def test_repetition_removes_a_template_that_no_markup_reveals(spark):
     assert tuples(found, "page_id", "text") == expected
 
 
+def test_a_page_is_judged_against_its_whole_host_however_small_the_slices(spark):
+    rng = random.Random(3)
+    notice = " ".join(invented_words(rng, 12))
+    rows, expected = [], []
+    for host, count in [("several.example", 6), ("few.example", 5), ("one.example", 1)]:
+        for number in range(count):
+            title, story = (" ".join(invented_words(rng, size)) for size in (4, 30))
+            page = f"<article><h1>{title}</h1><p>{story}<p>{notice}</article>"
+            text = "\n".join([title, story] + [notice] * (count < 6))
+            for _ in range(1 if number else 20):
+                expected.append((len(rows), text, int(count > 1)))
+                rows.append((len(rows), f"https://{host}/{number}", page))
+    found = extract_main_text(table(spark, rows, PAGES), slice_bytes=1_000)
+    assert tuples(found, "page_id", "text", "n_repeated") == expected
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     words = invented_words(random.Random(2), 200_000)
     rows = [(1, None, None), (2, "no scheme", ""), (None, None, "<p>a"), (None, None, "<p>a")]
