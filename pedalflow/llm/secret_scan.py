@@ -42,13 +42,14 @@ _HARMLESS = re.compile(
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                      # ULID
     | Qm[1-9A-HJ-NP-Za-km-z]{44}                                       # content address
     | [A-Z]{0,4} [0-9T+/_-]+ [XZ]?                                     # number, date or serial
-    | [A-Z]?[a-z]+ | [A-Z]+                                            # word of any language
     """
 )
-# What stands just before a digest or inside a web address, up to its query.
+# What stands just before a digest or a video's public id.
 _HARMLESS_LEAD = re.compile(
-    r"""(?ai)(\b(md5|sha-?\d+|checksum|digest|etag|commit)["']?[ :=]+["']?|://[^\s?#@:]*)\Z"""
+    r"""(?ai)(\b(md5|sha-?\d+|checksum|digest|etag|commit)["']?[ :=]+["']?|/watch/)\Z"""
 )
+# What stands before any place inside a web address, up to its query.
+_ADDRESS_LEAD = re.compile(r"(?a)://[^\s?#@:]*\Z")
 _LEAD_CHARS = 120
 _MIN_DISTINCT_CHARS = 8
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,6 +70,7 @@ def find_secrets(
     in ``KINDS``. Each shape is matched on its own, so spans of two shapes may overlap. ``random``
     marks the other strings of at least ``min_length`` key characters that have fewer than
     ``max_chars_per_token`` characters per token, unless they are a known digest or identifier.
+    In a web address, each segment of the path is such a string of its own.
 
     ``vocabulary`` is a tiktoken rank file, by default ``byte_bpe_50k.tiktoken`` in the folder
     ``TOKENIZER_DIR``. It is read here and sent with the job.
@@ -79,7 +81,6 @@ def find_secrets(
     limit_batch_bytes(docs.sparkSession)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rank_lines = Path(path).read_bytes()
-    candidates = rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"
 
     def spans_of(texts: pa.Array, encoding: tiktoken.Encoding) -> list[list[tuple]]:
         found = [[] for _ in range(len(texts))]
@@ -88,10 +89,10 @@ def find_secrets(
                 if len(match[match.lastindex]) >= shortest:
                     found[row].append((kind, *match.span(match.lastindex)))
         shaped = {(row, *span[1:]) for row, spans in enumerate(found) for span in spans}
-        for row, match in _matches(texts, candidates):
+        for row, match, spelled in _candidates(texts, min_length):
             if (row, *match.span()) in shaped or _is_harmless(match):
                 continue
-            if chars_per_token(match[0], encoding) < max_chars_per_token:
+            if chars_per_token(spelled, encoding) < max_chars_per_token:
                 found[row].append(("random", *match.span()))
         return [sorted(spans, key=itemgetter(1)) for spans in found]
 
@@ -148,6 +149,20 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
+def _candidates(texts: pa.Array, min_length: int) -> Iterator[tuple[int, re.Match, str]]:
+    """Every long run of key characters, with its row and the spelling to measure.
+
+    A web address is cut at its slashes, and the signs that it has for spaces are read as spaces.
+    """
+    segments = re.compile(rf"[A-Za-z0-9+_-]{{{min_length},}}={{0,2}}")
+    for row, run in _matches(texts, rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"):
+        if _ADDRESS_LEAD.search(run.string, max(0, run.start() - _LEAD_CHARS), run.start()):
+            for segment in segments.finditer(run.string, *run.span()):
+                yield row, segment, re.sub("[+_-]", " ", segment[0])
+        else:
+            yield row, run, run[0]
+
+
 def _is_harmless(match: re.Match) -> bool:
     lead_start = max(0, match.start() - _LEAD_CHARS)
     return bool(

@@ -63,6 +63,20 @@ def test_random_keys_are_exposed_but_digests_identifiers_and_words_are_not(spark
     assert [h for h, spans in zip(harmless, found[len(keys) :]) if spans] == []
 
 
+def test_keys_of_letters_alone_and_keys_in_a_web_address_are_exposed(spark):
+    # The keys and the webhook address are made up for the test.
+    rng = random.Random(3)
+    for lead, alphabet in [
+        ("use ", string.ascii_lowercase),
+        ("use ", string.ascii_uppercase),
+        ("https://hooks.example/services/T0/B0/", string.ascii_letters + string.digits),
+    ]:
+        found = scan(spark, [lead + "".join(rng.choices(alphabet, k=32)) for _ in range(200)])
+        assert found.count([("random", len(lead), len(lead) + 32)]) >= 0.9 * len(found)
+    harmless = ["GESCHWINDIGKEITSBEGRENZUNG", "https://a.example/2018/x1/how-to-mend-a-flat-tyre"]
+    assert scan(spark, harmless) == [[], []]
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     long_text = "word " * 600_000 + "token=abcdefghijkl"
     rows = [(None, text) for text in ODD_TEXTS] + [(1, long_text)] * 2
