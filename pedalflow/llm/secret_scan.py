@@ -63,6 +63,7 @@ def find_secrets(
     vocabulary: str | None = None,
     min_length: int = 20,
     max_chars_per_token: float = 1.9,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, a list of ``kind, start, end``, to every row, without a shuffle.
 
@@ -72,6 +73,9 @@ def find_secrets(
     ``max_chars_per_token`` characters per token, unless they are a known digest or identifier.
     In a web address, each segment of the path is such a string of its own.
 
+    The span of an assignment is its value, which is what :func:`redact` should hide. With
+    ``whole_matches`` it begins at the name instead.
+
     ``vocabulary`` is a tiktoken rank file, by default ``byte_bpe_50k.tiktoken`` in the folder
     ``TOKENIZER_DIR``. It is read here and sent with the job.
 
@@ -83,12 +87,12 @@ def find_secrets(
     rank_lines = Path(path).read_bytes()
 
     def spans_of(texts: pa.Array, encoding: tiktoken.Encoding) -> list[list[tuple]]:
-        found = [[] for _ in range(len(texts))]
+        found, shaped = [[] for _ in range(len(texts))], set()
         for kind, (pattern, shortest) in SHAPES.items():
             for row, match in _matches(texts, pattern):
                 if len(match[match.lastindex]) >= shortest:
-                    found[row].append((kind, *match.span(match.lastindex)))
-        shaped = {(row, *span[1:]) for row, spans in enumerate(found) for span in spans}
+                    found[row].append((kind, *match.span(0 if whole_matches else match.lastindex)))
+                    shaped.add((row, *match.span(match.lastindex)))
         for row, match, spelled in _candidates(texts, min_length):
             if (row, *match.span()) in shaped or _is_harmless(match):
                 continue

@@ -16,8 +16,8 @@ from tests.rows import tuples
 ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def known_shapes(text):
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGNED, text, re.I | re.A)]
+def known_shapes(text, group=2):
+    found = [("assign", *m.span(group)) for m in re.finditer(ASSIGNED, text, re.I | re.A)]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     shortest = {"assign": 12, "access": 18, "hex": 16}
@@ -98,12 +98,21 @@ def test_overlapping_spans_are_redacted_as_one(spark):
     ]
 
 
+def test_the_report_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [f"🚲 Token = '{'ab12' * 4}'", f"api_key:AKIA{'Q' * 14}", "secret=too-short", None]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:2:27,hex:11:27", "assign:0:26,access:8:26", "", ""]
+    found = tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == [(n, s, hashlib.sha256(s.encode()).hexdigest()) for n, s in enumerate(spans)]
+
+
 def test_the_sample_has_its_planted_secrets_and_no_others(spark, sample_dir):
     texts = corpus.sample_table(sample_dir, "documents").set_index("doc_id").text
     found = queries.secret_spans(spark, sample_dir).collect()
     assert len(found) == len(texts) and sum(row.n_assign for row in found) > 0
     for row in found:
-        spans = known_shapes(texts[row.doc_id] or "")
+        spans = known_shapes(texts[row.doc_id] or "", group=0)
         assert row.spans == ",".join("%s:%d:%d" % span for span in spans)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
