@@ -72,6 +72,19 @@ def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.record_batch(list(map(pa.array, zip(*chunk), schema.types)), schema=schema)
 
 
+def gathered(findings: Iterable[tuple], size: int) -> Iterator[list[np.ndarray]]:
+    """Tuples of arrays, joined until the longest has about ``size`` items. Never all are empty."""
+    found, count = [], 0
+    for arrays in findings:
+        found.append(arrays)
+        count += max(map(len, arrays))
+        if count >= size:
+            whole, found, count = list(map(np.concatenate, zip(*found))), [], 0
+            yield whole
+    if count:
+        yield list(map(np.concatenate, zip(*found)))
+
+
 def list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Consecutive lists of the given sizes, cut from one flat array."""
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)

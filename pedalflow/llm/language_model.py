@@ -3,22 +3,30 @@
 Every count is exact and covers all training text. The tree grows with the corpus, so it stays a
 table, and scoring joins a text's rare word sequences to it. No key of that table is hot, because
 frequent sequences are answered by a copy of bounded size that travels with the job.
+
+The hashes of a text's sequences are several times as large as the text. So training and scoring go
+in *waves*, each of which shuffles its share of them and frees that disk before the next begins.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 from math import ceil, log, log10
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pedalflow.llm.batches import limit_batch_bytes, list_array, pieces
-from pedalflow.llm.packed_keys import KeyFilter, pack, unpack
+from pedalflow.llm.batches import gathered, limit_batch_bytes, pieces, rows_of
+from pedalflow.llm.packed_keys import KeyFilter, deal, pack, unpack
 from pedalflow.llm.suffix_tree import (
     MIN_COUNT,
     PSEUDO_COUNT,
@@ -31,10 +39,21 @@ from pedalflow.llm.suffix_tree import (
 from pedalflow.storage.workspace import materialize, materialize_only, materialize_with
 
 _BUFFERED_KEYS = 4_000_000
-_BUFFERED_SEQUENCES = 2_000_000
-_PART_TOKENS = 1_000_000
+_BUFFERED_SEQUENCES = 1_000_000
+_PART_KEYS = 1_000_000
+# A wave has a key for about every second token, but small corpora are not worth dividing.
+_TOKENS_PER_WAVE_KEY = 2
+_MIN_WAVE_KEYS = 10_000_000
+_TOKEN_BYTES = 5
+# A sequence that changes no score stays in the tree only if it may be hot, to spare its joins.
+_MIN_IDLE_COUNT = 8
 _PACKED_COUNTS = "part long, contexts binary, suffixes binary, counts binary"
-_PARTIAL_SCORES = "n_tokens long, n_frequent long, frequent double, lift double, rare array<long>"
+_SUMS = ["copies", "n_tokens", "n_known", "worth", "lift"]
+_PACKED_SUMS = "part long, rows binary, sums binary"
+# What meets in a part: the tree's keys with their amounts, the keys that rows ask for, and sums.
+_DEALT = pa.schema(
+    {"part": pa.int64()} | dict.fromkeys(["keys", "worths", "lifts", "rows", "sums"], pa.binary())
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +61,8 @@ class LanguageModel:
     """The whole ``tree``, and the number of all and of distinct training tokens.
 
     The tree has ``key, n, worth, lift, is_state``. Only words have a ``worth``, which is log10 of
-    their probability at the root over that of an unseen word.
+    their probability at the root over that of an unseen word. A rare sequence that no state lists
+    adds nothing to any score, and has no row.
     """
 
     tree: DataFrame
@@ -52,7 +72,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, text: str = "text", max_depth: int = 3) -> LanguageModel:
-    """Grow a tree with contexts of up to ``max_depth`` words, in one scan for each level.
+    """Grow a tree with contexts of up to ``max_depth`` words, in a few scans a level.
 
     Every context is tested, and lists the words that follow it at least twice, whatever the size of
     the corpus. The price of a listed word in the divergence test is that of the Bayesian
@@ -75,18 +95,23 @@ def train_language_model(docs: DataFrame, text: str = "text", max_depth: int = 3
         F.lit(0.0).alias("lift"),
         F.lit(False).alias("is_state"),
     )
+    waves = _wave_count(total, keys_per_token=1)
+    needed = F.col("lift").isNotNull() | (F.col("n") >= _MIN_IDLE_COUNT)
 
-    def next_level(level: DataFrame, depth: int) -> DataFrame:
-        above = level.where(~F.col("is_state") & (F.col("n") >= MIN_COUNT))
-        counts = _count_sequences(texts, depth, KeyFilter.of(above), ceil(total / _PART_TOKENS))
-        return grow(above, materialize(counts), penalty=log(total) / 2)
+    def grow_wave(above: DataFrame, repeated: Broadcast, depth: int, wave: _Wave) -> DataFrame:
+        parts = _part_count(spark, total / waves)
+        counts = _count_sequences(texts, depth, repeated, parts, wave)
+        grown = grow(above, materialize(counts), log(total) / 2, wave.holds_column)
+        return grown if depth < max_depth else grown.where(needed).drop("probability")
 
     def all_levels() -> DataFrame:
         tree = level = root
         for depth in range(1, max_depth + 1) if total else ():
-            level = materialize_only(spark, partial(next_level, level, depth))
+            above = level.where(~F.col("is_state") & (F.col("n") >= MIN_COUNT))
+            with _shipped(spark, KeyFilter.of(above)) as repeated:
+                level = _all_waves(spark, partial(grow_wave, above, repeated, depth), waves)
             tree = tree.unionByName(level, allowMissingColumns=True)
-        return tree.drop("probability")
+        return tree.where(needed).drop("probability")
 
     return LanguageModel(materialize_only(spark, all_levels), max_depth, **corpus)
 
@@ -120,49 +145,78 @@ def _root_mass(tokens: int, distinct: int) -> float:
     return tokens + PSEUDO_COUNT * (distinct + 1)
 
 
-def _gathered(
-    batches: Iterable[pa.RecordBatch], find: Callable[[Tokens], np.ndarray], size: int
-) -> Iterator[np.ndarray]:
-    """What a function finds in the texts, in non-empty arrays of about ``size`` rows."""
-    found = []
-    for batch in batches:
-        for _, piece in pieces(batch["text"]):
-            found.append(find(tokenize(piece)))
-            if sum(map(len, found)) >= size:
-                whole, found = np.concatenate(found), []
-                yield whole
-    if any(map(len, found)):
-        yield np.concatenate(found)
+def _wave_count(tokens: float, keys_per_token: float) -> int:
+    return max(1, ceil(keys_per_token * min(_TOKENS_PER_WAVE_KEY, tokens / _MIN_WAVE_KEYS)))
+
+
+def _part_count(spark: SparkSession, keys: float) -> int:
+    return max(4 * spark.sparkContext.defaultParallelism, ceil(keys / _PART_KEYS))
+
+
+class _Wave(NamedTuple):
+    """One of some equal shares of all keys."""
+
+    number: int
+    of: int
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return keys.astype(np.uint8).astype(np.int32) * self.of >> 8 == self.number
+
+    def holds_column(self, key: str) -> Column:
+        return F.shiftright(F.col(key).bitwiseAND(255) * self.of, 8) == self.number
+
+
+def _all_waves(spark: SparkSession, build: Callable[[_Wave], DataFrame], waves: int) -> DataFrame:
+    """The rows of every wave. Only they are left of one when the next begins."""
+    done = [materialize_only(spark, partial(build, _Wave(at, waves))) for at in range(waves)]
+    return reduce(DataFrame.unionByName, done)
+
+
+@contextmanager
+def _shipped(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """One copy of a value on each executor, for all the jobs of a block."""
+    copy = spark.sparkContext.broadcast(value)
+    try:
+        yield copy
+    finally:
+        copy.destroy()
+
+
+def _tokens_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+    return (tokenize(piece) for batch in batches for _, piece in pieces(batch["text"]))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
     """``key, n`` for every token, summed within tasks first."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _gathered(batches, lambda text: text.symbols[text.codes], _BUFFERED_KEYS):
+        words = ((tokens.keys,) for tokens in _tokens_of(batches))
+        for [found] in gathered(words, _BUFFERED_KEYS):
             keys, counts = np.unique(found, return_counts=True)
             yield pa.record_batch({"key": keys, "n": counts})
 
     return texts.mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_sequences(texts: DataFrame, depth: int, above: KeyFilter, parts: int) -> DataFrame:
-    """``key, context, suffix, n`` for every repeated sequence of ``depth + 1`` tokens.
+def _count_sequences(
+    texts: DataFrame, depth: int, repeated: Broadcast, parts: int, wave: _Wave
+) -> DataFrame:
+    """``key, context, suffix, n`` for every repeated sequence of ``depth + 1`` tokens whose context
+    is in the wave.
 
     One can be repeated only if it is without its last word and without its first.
     """
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_repeat = above.load()
+    def halves(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        *_, (shorter, _), (_, inside) = sequences(tokens, depth)
+        ends = np.flatnonzero(inside & np.roll(wave.holds(shorter), 1))
+        for back in (1, 0):
+            ends = ends.compress(repeated.value.may_hold(shorter[ends - back]))
+        return shorter[ends - 1], shorter[ends]
 
-        def halves(tokens: Tokens) -> np.ndarray:
-            *_, (shorter, _), (_, inside) = sequences(tokens, depth)
-            repeated = may_repeat(shorter)
-            ends = np.flatnonzero(inside & repeated & np.roll(repeated, 1))
-            return np.column_stack([shorter[ends - 1], shorter[ends]])
-
-        for found in _gathered(batches, halves, _BUFFERED_SEQUENCES):
-            keys, *columns = _add_up(*found.T, np.ones(len(found), np.int32))
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contexts, suffixes in gathered(map(halves, _tokens_of(batches)), _BUFFERED_SEQUENCES):
+            keys, *columns = _add_up(contexts, suffixes, np.ones(len(contexts), np.int32))
             packed = list(map(pa.array, zip(*pack(keys, parts, *columns))))
             yield pa.record_batch(packed, ["part", "contexts", "suffixes", "counts"])
 
@@ -170,8 +224,8 @@ def _count_sequences(texts: DataFrame, depth: int, above: KeyFilter, parts: int)
         contexts, suffixes = (unpack(part[name].to_pylist()) for name in ("contexts", "suffixes"))
         counts = unpack(part["counts"].to_pylist(), np.int32).astype(np.int64)
         columns = _add_up(contexts, suffixes, counts)
-        repeated = columns[-1] >= MIN_COUNT
-        return pa.table([column[repeated] for column in columns], ["key", "context", "suffix", "n"])
+        listed = columns[-1] >= MIN_COUNT
+        return pa.table([column[listed] for column in columns], ["key", "context", "suffix", "n"])
 
     packed = texts.mapInArrow(tally, _PACKED_COUNTS)
     return packed.groupBy("part").applyInArrow(merge, "key long, context long, suffix long, n long")
@@ -187,62 +241,171 @@ def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> t
     return keys[starts], contexts[order[starts]], suffixes[order[starts]], sums
 
 
+class _Amounts(NamedTuple):
+    """What some keys of the tree add to a score. The place -1, of any other key, holds zeros."""
+
+    keys: pd.Index
+    worths: np.ndarray
+    lifts: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, worths: np.ndarray, lifts: np.ndarray) -> "_Amounts":
+        places, distinct = pd.factorize(keys)
+        sums = (np.bincount(places, amounts, len(distinct) + 1) for amounts in (worths, lifts))
+        return cls(pd.Index(distinct), *sums)
+
+    def sums(self, places: np.ndarray, owners: np.ndarray, count: int) -> list[np.ndarray]:
+        """``n_known, worth, lift`` over the places of each of ``count`` owners."""
+        worths = self.worths[places]
+        words = np.flatnonzero(worths > 0)
+        return [
+            np.bincount(owners[words], minlength=count),
+            np.bincount(owners[words], worths[words], count),
+            np.bincount(owners, self.lifts[places], count),
+        ]
+
+
 def _scores(texts: DataFrame, model: LanguageModel, hot_share: float) -> DataFrame:
+    spark = texts.sparkSession
+    # A hash, unlike a serial number, names the same row when a task is retried.
+    texts = texts.withColumn("row", F.xxhash64("id", "text"))
+    sized = texts.select("id", "row", F.expr("nvl(octet_length(text), 0) AS bytes"))
+    ids, size = materialize_with(sized, tokens=F.expr(f"nvl(sum(bytes / {_TOKEN_BYTES} + 1), 0)"))
+
+    tree = model.tree.fillna(0.0, "worth")
     is_hot = F.col("n") >= max(MIN_COUNT, ceil(hot_share * model.tokens))
-    frequent = model.tree.where(is_hot).groupBy("key").agg(F.sum("worth"), F.sum("lift"))
-    hot_keys, *amounts = (column.to_numpy() for column in frequent.fillna(0.0).toArrow().columns)
-    hot = pd.Index(hot_keys), *(np.append(amount, 0) for amount in amounts)
-    rare = model.tree.where(~is_hot & F.col("lift").isNotNull()).select("key", "worth", "lift")
-    rare_keys, depth = KeyFilter.of(rare), model.depth
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(_PARTIAL_SCORES)])
-
-    def score_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_be_rare = rare_keys.load()
-        for batch in batches:
-            for rows, piece in pieces(batch["text"]):
-                columns = _partial_scores(tokenize(piece), depth, hot, may_be_rare)
-                yield pa.record_batch([batch["id"][rows], *columns], schema.names)
-
-    begun = texts.mapInArrow(score_frequent, schema)
-    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-    rest = (
-        begun.select("row", F.explode("rare").alias("key"))
-        .join(rare, "key")
-        .groupBy("row")
-        .agg(
-            F.count("worth").alias("n_rare"),
-            F.sum("worth").alias("worth"),
-            F.sum("lift").alias("rare_lift"),
+    frequent = tree.where(is_hot).select("key", "worth", "lift").fillna(0.0)
+    hot = _Amounts.of(*(column.to_numpy() for column in frequent.toArrow().columns))
+    scoring = tree.where(F.col("lift").isNotNull())
+    rare, scoring_keys = scoring.where(~is_hot), KeyFilter.of(scoring)
+    entries, uses = rare.selectExpr("count(*)", "nvl(sum(n), 0)").first()
+    asked = min(model.depth, uses / max(1, model.tokens) + model.depth * scoring_keys.leak)
+    waves = _wave_count(size["tokens"], keys_per_token=asked)
+    parts = _part_count(spark, max(2 * entries, size["tokens"] * asked) / waves)
+    dealt = from_arrow_schema(_DEALT)
+
+    def sum_wave(known: Broadcast, wave: _Wave) -> DataFrame:
+        amounts = rare.where(wave.holds_column("key")).select("key", "worth", "lift")
+        return (
+            texts.select("row", "text")
+            .mapInArrow(partial(_ask, known, model.depth, wave, parts), dealt)
+            .union(amounts.mapInArrow(partial(_offer, parts), dealt))
+            .repartition("part")
+            .withColumn("is_asking", F.isnull("lifts"))
+            .sortWithinPartitions("part", "is_asking")
+            .mapInArrow(partial(_answer, parts), _PACKED_SUMS)
+            .groupBy("part")
+            .applyInArrow(_total, ", ".join(["row long", *(f"{name} double" for name in _SUMS)]))
         )
-    )
+
+    with _shipped(spark, (hot, scoring_keys)) as known:
+        sums = _all_waves(spark, partial(sum_wave, known), waves)
+    sums = sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in _SUMS))
     unseen = log10(PSEUDO_COUNT / _root_mass(model.tokens, model.distinct))
-    base_score = F.col("n_tokens") * unseen + F.col("frequent") + F.coalesce("worth", F.lit(0.0))
-    return begun.join(rest, "row", "left").select(
+    base_score = (F.col("n_tokens") * unseen + F.col("worth")) / F.col("copies")
+    return ids.join(sums, "row").select(
         "id",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.expr("bigint(n_tokens / copies) AS n_tokens"),
+        F.expr("bigint(n_known / copies) AS n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift") + F.coalesce("rare_lift", F.lit(0.0))).alias("score"),
+        (base_score + F.col("lift") / F.col("copies")).alias("score"),
     )
 
 
-def _partial_scores(tokens: Tokens, depth: int, hot: tuple, may_be_rare: Callable) -> list:
-    """What the frequent sequences give each text, and the keys of the others that may count."""
-    hot_keys, worths, lifts = hot
-    keys, inside = map(np.column_stack, zip(*sequences(tokens, depth)))
-    places = np.full(keys.shape, -1)
-    places[:, 0] = hot_keys.get_indexer(tokens.symbols)[tokens.codes]
-    for level in range(1, depth + 1):
-        shorter = places[:, level - 1] >= 0
-        possible = np.flatnonzero(inside[:, level] & shorter & np.roll(shorter, 1))
-        places[possible, level] = hot_keys.get_indexer(keys[possible, level])
-    rare = inside & (places < 0)
-    rare[rare] = may_be_rare(keys[rare])
-    first_keys = tokens.starts * (depth + 1)
-    return [
-        np.diff(tokens.starts, append=len(keys)),
-        np.add.reduceat(places[:, 0] >= 0, tokens.starts, dtype=np.int64),
-        np.add.reduceat(worths[places[:, 0]], tokens.starts),
-        np.add.reduceat(lifts[places].ravel(), first_keys),
-        list_array(keys[rare], np.add.reduceat(rare.ravel(), first_keys, dtype=np.int64)),
-    ]
+def _dealt(packed: Iterable[tuple], *names: str) -> pa.RecordBatch:
+    """Rows of a part and the named columns, with nulls in the others."""
+    return pa.RecordBatch.from_pylist([dict(zip(["part", *names], row)) for row in packed], _DEALT)
+
+
+def _offer(parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``key, worth, lift`` of the tree, packed by part."""
+    entries = (tuple(column.to_numpy() for column in batch.columns) for batch in batches)
+    for columns in gathered(entries, _BUFFERED_SEQUENCES):
+        yield _dealt(deal(columns[0], parts, *columns), "keys", "worths", "lifts")
+
+
+def _ask(
+    known: Broadcast, depth: int, wave: _Wave, parts: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over its frequent sequences, and the keys of the others, packed by part."""
+    begun = (
+        _begin_scores(tokenize(piece), np.array(batch["row"][rows]), depth, wave, *known.value)
+        for batch in batches
+        for rows, piece in pieces(batch["text"])
+    )
+    for wanted, askers, rows, sums in gathered(begun, _BUFFERED_SEQUENCES):
+        yield _dealt(deal(rows, parts, rows, sums), "rows", "sums")
+        yield _dealt(deal(wanted, parts, wanted, askers), "keys", "rows")
+
+
+def _begin_scores(
+    tokens: Tokens, rows: np.ndarray, depth: int, wave: _Wave, hot: _Amounts, scoring: KeyFilter
+) -> tuple:
+    """The wave's keys that may be rare entries of the tree and their rows, then each row's sums.
+
+    Rows and their tokens are counted in the first wave.
+    """
+    sizes = np.diff(tokens.starts, append=len(tokens.keys))
+    texts, found = np.repeat(np.arange(len(rows)), sizes), []
+    for keys, inside in sequences(tokens, depth):
+        ends = np.flatnonzero(inside & wave.holds(keys))
+        ends = ends.compress(scoring.may_hold(keys[ends]))
+        found.append((keys[ends], texts[ends]))
+    keys, owners = map(np.concatenate, zip(*found))
+    places = hot.keys.get_indexer(keys)
+    rare, once = np.flatnonzero(places < 0), np.full(len(rows), float(wave.number == 0))
+    sums = np.column_stack([once, once * sizes, *hot.sums(places, owners, len(rows))])
+    return keys[rare], rows[owners[rare]], rows, sums
+
+
+def _answer(parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums that a task finds for each row, packed by the part of the row."""
+    for found in gathered(_look_up(batches), _BUFFERED_SEQUENCES // len(_SUMS)):
+        rows, sums = _sum_by_row(*found)
+        yield _dealt(deal(rows, parts, rows, sums), "rows", "sums").select(["part", "rows", "sums"])
+
+
+def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What each part of the tree adds to each row that asks. Sums that are given pass through.
+
+    Only one part's entries are held. The asked keys follow them and are taken batch by batch.
+    """
+    held, offers, amounts = None, [], None
+    for batch in batches:
+        for part, group in groupby(rows_of([batch]), attrgetter("part")):
+            if part != held:
+                held, offers, amounts = part, [], None
+            asks = []
+            for packed in group:
+                if packed.sums:
+                    yield _unpack_sums([packed.rows], [packed.sums])
+                else:
+                    (asks if packed.is_asking else offers).append(packed)
+            if asks:
+                amounts = amounts or _Amounts.of(
+                    unpack(offer.keys for offer in offers),
+                    unpack((offer.worths for offer in offers), np.float64),
+                    unpack((offer.lifts for offer in offers), np.float64),
+                )
+                yield _sum_amounts(asks, amounts)
+
+
+def _sum_amounts(asks: list[tuple], amounts: _Amounts) -> tuple[np.ndarray, np.ndarray]:
+    places = amounts.keys.get_indexer(unpack(ask.keys for ask in asks))
+    askers, rows = pd.factorize(unpack(ask.rows for ask in asks).compress(places >= 0))
+    added = amounts.sums(places.compress(places >= 0), askers, len(rows))
+    return rows, np.column_stack([np.zeros((len(rows), 2)), *added])
+
+
+def _total(part: pa.Table) -> pa.Table:
+    rows, sums = _sum_by_row(*_unpack_sums(part["rows"].to_pylist(), part["sums"].to_pylist()))
+    return pa.table([rows, *sums.T], ["row", *_SUMS])
+
+
+def _unpack_sums(rows: list[bytes], sums: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return unpack(rows), unpack(sums, np.float64).reshape(-1, len(_SUMS))
+
+
+def _sum_by_row(rows: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places, distinct = pd.factorize(rows)
+    return distinct, np.column_stack([np.bincount(places, column) for column in sums.T])

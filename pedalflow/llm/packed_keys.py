@@ -3,23 +3,33 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from pedalflow.llm.batches import gathered
+
 _FILTER_PARTS, _PART_WORDS = 1 << 8, 1 << 14
+_BUFFERED_KEYS = 500_000
 
 
 def pack(keys: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple]:
     """Cut columns, in the order of sorted ``keys``, into a row of bytes for each range of keys."""
-    ranges = _range_of(keys, parts)
+    ranges = range_of(keys, parts)
     cuts = [*np.flatnonzero(np.diff(ranges, prepend=-1)).tolist(), len(keys)]
     for start, stop in zip(cuts, cuts[1:]):
         yield int(ranges[start]), *(column[start:stop].tobytes() for column in columns)
 
 
+def deal(keys: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """:func:`pack` for keys in any order. Within a range, the columns keep that order."""
+    order = np.argsort(range_of(keys, parts).astype(np.min_scalar_type(parts)), kind="stable")
+    return pack(keys[order], parts, *(column[order] for column in columns))
+
+
 def unpack(packed: Iterable[bytes], dtype: type = np.int64) -> np.ndarray:
     """One column of packed rows as one array."""
     return np.frombuffer(b"".join(packed), dtype)
@@ -31,15 +41,16 @@ class KeyFilter:
     keys it lets most others through as well, but it never loses one."""
 
     compressed: bytes
+    leak: float  # about the share of other keys that it lets through
 
     @classmethod
     def of(cls, rows: DataFrame) -> "KeyFilter":
         """The filter of the hashes in the column ``key``."""
 
-        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                keys = np.sort(batch["key"].to_numpy())
-                columns = zip(*pack(keys, _FILTER_PARTS, keys))
+        def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = ((batch["key"].to_numpy(),) for batch in batches)
+            for [keys] in gathered(found, _BUFFERED_KEYS):
+                columns = zip(*deal(keys, _FILTER_PARTS, keys))
                 yield pa.record_batch(list(map(pa.array, columns)), ["part", "keys"])
 
         def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,28 +62,30 @@ class KeyFilter:
             for part, filled in parts.items():
                 yield pa.record_batch({"part": [part], "words": [filled.tobytes()]})
 
-        dealt = rows.select("key").mapInArrow(deal, "part long, keys binary").repartition("part")
+        dealt = rows.select("key").mapInArrow(by_part, "part long, keys binary").repartition("part")
         words = np.zeros((_FILTER_PARTS, _PART_WORDS), np.int64)
         for part, filled in dealt.mapInArrow(fill, "part long, words binary").collect():
             words[part] = unpack([filled])
-        return cls(zstandard.compress(words.tobytes(), 1))
-
-    def load(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that tells which of some keys may be in the filter."""
-        words = unpack([zstandard.decompress(self.compressed)])
+        filled_share = np.unpackbits(words[0].view(np.uint8)).mean()
+        return cls(zstandard.compress(words.tobytes(), 1), float(filled_share**3))
 
-        def may_hold(keys: np.ndarray) -> np.ndarray:
-            places, bits = _marks(keys)
-            return words[places] & bits == bits
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Which of some keys may be in the filter."""
+        places, bits = _marks(keys)
+        return self._words.take(places) & bits == bits
 
-        return may_hold
+    @cached_property
+    def _words(self) -> np.ndarray:
+        # NumPy asks for huge pages for its own arrays, which makes scattered reads faster.
+        return unpack([zstandard.decompress(self.compressed)]).copy()
 
 
-def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """In which of some equal, consecutive ranges of all 64-bit numbers each key lies."""
     return ((keys >> 32) + (1 << 31)) * ranges >> 32
 
 
 def _marks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's word in the filter, and its three bits there."""
     bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
-    return _range_of(keys, _FILTER_PARTS * _PART_WORDS), bits
+    return range_of(keys, _FILTER_PARTS * _PART_WORDS), bits

@@ -10,15 +10,16 @@ that it lists has the rest of the way to its own probability. A token's score in
 is thus the root's plus the lifts on the way there, and a text's is a sum over its word sequences.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.words import scramble, split_words
-from pedalflow.storage.workspace import materialize
+from pedalflow.llm.words import scramble
 
 END = 0  # stands for the hash of the token that ends every text
 PSEUDO_COUNT = 0.5
@@ -30,18 +31,37 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 class Tokens(NamedTuple):
     """The words of some texts, each text followed by ``END``."""
 
-    symbols: np.ndarray  # the distinct tokens' hashes
-    codes: np.ndarray  # each token's place among the symbols
+    keys: np.ndarray  # each token's hash
     starts: np.ndarray  # each text's first token
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """The tokens of texts, none of them null."""
-    words = split_words(texts)
-    symbols = np.append(words.vocabulary_hashes().view(np.int64), END)
-    ends = np.cumsum(words.counts)
-    codes = np.insert(words.codes, ends, len(symbols) - 1)
-    return Tokens(symbols, codes, ends - words.counts + np.arange(len(texts)))
+    """The tokens of texts, none of them null. Words are hashed where they stand, without a copy."""
+    lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+    spelled = b" ".join([b"", *lowered, b" " * 8])
+    letters = np.frombuffer(spelled, np.uint8)
+    blank = (letters == 0x20) | (letters >= 0x09) & (letters <= 0x0D)
+    firsts, stops = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    ends = np.searchsorted(firsts, np.cumsum([len(text) + 1 for text in lowered]))
+    keys = np.insert(_word_keys(spelled, firsts, stops), ends, END)
+    return Tokens(keys, np.r_[0, ends[:-1]] + np.arange(len(texts)))
+
+
+def _word_keys(spelled: bytes, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each word, the sum of its groups of eight bytes, each scrambled with its place."""
+    from_each_byte = np.ndarray(len(spelled) - 7, "<u8", spelled, strides=1)
+
+    def groups(at: np.ndarray, to_end: np.ndarray) -> np.ndarray:
+        values = from_each_byte[at] << (8 * np.maximum(8 - to_end, 0)).view(np.uint64)
+        return scramble(scramble(values) + to_end.view(np.uint64))
+
+    lengths = stops - firsts
+    keys, longer = groups(firsts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[longer] - 1) // 8
+    before = np.cumsum(more) - more
+    to_end = np.repeat(lengths[longer] + 8 * before, more) - 8 * np.arange(1, more.sum() + 1)
+    keys[longer] += np.add.reduceat(groups(np.repeat(stops[longer], more) - to_end, to_end), before)
+    return keys.view(np.int64)
 
 
 def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -53,7 +73,7 @@ def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 def sequences(tokens: Tokens, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each level down to ``depth``: the key of the sequence that ends at each token, and
     whether it lies within the text. Before a text stands one ``END``."""
-    keys, inside = tokens.symbols[tokens.codes], np.ones(len(tokens.codes), bool)
+    keys, inside = tokens.keys, np.ones(len(tokens.keys), bool)
     levels = [(keys, inside)]
     for level in range(1, depth + 1):
         keys, inside = sequence_keys(np.roll(keys, 1), keys), np.roll(inside, 1)
@@ -62,21 +82,27 @@ def sequences(tokens: Tokens, depth: int) -> list[tuple[np.ndarray, np.ndarray]]
     return levels
 
 
-def grow(above: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
+def grow(
+    above: DataFrame, counts: DataFrame, penalty: float, is_counted: Callable[[str], Column]
+) -> DataFrame:
     """The next level, from ``key, context, suffix, n`` for the sequences that it lists.
 
     ``above`` has ``key, n, probability`` for the sequences of the level above. The result has
     those columns, ``lift`` and ``is_state``: a row for each sequence, whose lift is null unless a
-    state lists it, and a row for each retained context.
+    state lists it, and a row for each retained context. ``is_counted`` tells which keys of a column
+    are among the contexts that ``counts`` covers, each with all its sequences.
 
     A context is retained if its count times its divergence from its suffix state, which is the
     log-likelihood that it gains, exceeds ``penalty`` for each word that it lists.
     """
     n, total, inherited = F.col("n"), F.col("total"), F.col("inherited")
     suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
-    listed = materialize(counts.join(suffixes, "suffix").drop("suffix"))
+    # Spark infers this filter for one use of the sequences. With it on both, they share a shuffle.
+    counts = counts.where(is_counted("context"))
+    listed = counts.join(suffixes, "suffix").drop("suffix").repartition("context")
     contexts = listed.groupBy("context").agg(
         F.count("*").alias("words"),
+        F.max("key").alias("last"),
         F.sum(n).alias("n"),
         F.sum(inherited).alias("inherited"),
         F.sum(n * F.log((n - _DISCOUNT) / inherited)).alias("fit"),
@@ -84,18 +110,18 @@ def grow(above: DataFrame, counts: DataFrame, penalty: float) -> DataFrame:
     left_over = (total - n + _DISCOUNT * F.col("words")) / total
     backoff = left_over / F.greatest(1 - inherited, F.lit(1e-15))
     gain = F.col("fit") - n * F.log(total) + (total - n) * F.log(backoff)
-    states = materialize(
-        contexts.join(above.selectExpr("key AS context", "n AS total"), "context")
+    totals = above.where(is_counted("key")).selectExpr("key AS context", "n AS total")
+    states = (
+        contexts.join(totals, "context")
         .where(gain > penalty * F.col("words"))
-        .select("context", "total", F.log10(backoff).alias("lift"))
+        .select("context", "total", "last", F.log10(backoff).alias("lift"))
     )
     own = (n - _DISCOUNT) / total
-    entries = listed.join(states, "context", "left").select(
-        "key",
-        "n",
-        F.coalesce(own, inherited).alias("probability"),
-        (F.log10(own / inherited) - F.col("lift")).alias("lift"),
-        F.lit(False).alias("is_state"),
+    entry = [F.col("key"), n, F.coalesce(own, inherited), F.log10(own / inherited) - F.col("lift")]
+    state = [F.expr("IF(key = last, context, NULL)"), total, F.lit(None), F.col("lift")]
+    both = F.stack(F.lit(2), *entry, F.lit(False), *state, F.lit(True))
+    return (
+        listed.join(states, "context", "left")
+        .select(both.alias("key", "n", "probability", "lift", "is_state"))
+        .where("key IS NOT NULL")
     )
-    retained = states.selectExpr("context AS key", "total AS n", "lift", "true AS is_state")
-    return entries.unionByName(retained, allowMissingColumns=True)

@@ -7,11 +7,12 @@ from math import log, log10
 
 import pytest
 
-from pedalflow.llm import queries
+from pedalflow.llm import language_model, queries
 from pedalflow.llm.language_model import score_texts, train_language_model
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, table, words_of
 from tests.rows import tuples
+from tests.usage import usage_of
 
 END = None
 
@@ -86,6 +87,22 @@ def test_scores_equal_the_plain_model_whose_distributions_sum_to_one(spark):
         assert [row[1:] for row in found] == [pytest.approx(plain.scores(text)) for text in texts]
 
 
+def test_waves_shuffle_less_at_a_time_and_change_no_score(spark, monkeypatch):
+    rng = random.Random(3)
+    words = corpus.invented_words(rng, 2_000)
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(60)] * 2 + phrases(rng, 100)
+    docs, plain = table(spark, enumerate(texts)), PlainModel(texts, depth=2)
+
+    def scores():
+        return tuples(score_texts(docs, train_language_model(docs, max_depth=2), hot_share=0.001))
+
+    _, at_once = usage_of(spark, scores)
+    monkeypatch.setattr(language_model, "_MIN_WAVE_KEYS", 1, raising=False)
+    found, in_waves = usage_of(spark, scores)
+    assert [row[1:] for row in found] == [pytest.approx(plain.scores(text)) for text in texts]
+    assert in_waves.stage_shuffle < 0.7 * at_once.stage_shuffle
+
+
 def test_a_phrase_seen_twice_is_learnt_among_millions_of_other_words(spark):
     training = ["filler " * 100_000] * 45 + ["rare phrase"] * 2
     model = train_language_model(table(spark, enumerate(training)))
