@@ -1,14 +1,17 @@
 """The as-of join: what was last known about a key when an event happened."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.times import WEEK, time_slice
 from pedalflow.operators.ranking import hashed_groups, latest_per_key
 from pedalflow.operators.slices import ROWS_PER_SLICE, slice_groups
-from pedalflow.storage.workspace import materialize
+from pedalflow.storage.workspace import materialize_with
 
 _ORDER = ["_time", "_is_event", "_serial"]
+_ROWS_PER_TASK = 250_000
 
 
 def asof_join(
@@ -28,7 +31,8 @@ def asof_join(
     Times are never null, states have no null key, and the frames share no column but the key.
 
     No event is ever paired with more than one state: both sides are sorted into one timeline. That
-    is cut into slices, each seeded with the state in which the earlier ones ended.
+    is cut into slices, each seeded with the state in which the earlier ones ended. Slices are
+    dealt over as many tasks as the rows need, so a longer timeline makes no task sort more.
     """
     fields = [name for name in states.columns if name != key]
     asked = events.withColumns(
@@ -37,11 +41,15 @@ def asof_join(
     known = states.select(key, state_time, F.lit(False), state_serial, F.struct(*fields))
     timeline = asked.unionByName(known.toDF(key, *_ORDER, "_state"), allowMissingColumns=True)
 
+    timeline, size = materialize_with(timeline, rows=F.count("*"))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(size["rows"] / _ROWS_PER_TASK))
+
     week = time_slice("_time", WEEK)
-    sliced = slice_groups(materialize(timeline), [key], _ORDER, week, rows_per_slice)
-    seeded = sliced.unionByName(_seeds(sliced, key), allowMissingColumns=True)
+    sliced = slice_groups(timeline, [key], _ORDER, week, rows_per_slice)
+    seeded = sliced.unionByName(_seeds(sliced, key, tasks), allowMissingColumns=True)
 
-    hashed, groups = hashed_groups(seeded, [key, "_slice"])
+    hashed, groups = hashed_groups(seeded.repartition(tasks, key, "_slice"), [key, "_slice"])
     so_far = groups.orderBy(_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         hashed.withColumn("_match", F.last("_state", ignorenulls=True).over(so_far))
@@ -50,13 +58,15 @@ def asof_join(
     )
 
 
-def _seeds(sliced: DataFrame, key: str) -> DataFrame:
+def _seeds(sliced: DataFrame, key: str, tasks: int) -> DataFrame:
     """For each slice with events, the last state of the slices before it.
 
     One row for each slice is sorted here. A seed has no time, and so sorts first in its slice.
     """
     columns = [key, "_slice", "_is_event"]
-    closing = latest_per_key(sliced.where("NOT _is_event"), [key, "_slice"], _ORDER)
+    # States compress so well that one split of the stored timeline is far too many to sort.
+    states = sliced.where("NOT _is_event").repartition(tasks, key, "_slice")
+    closing = latest_per_key(states, [key, "_slice"], _ORDER)
     asking = sliced.where("_is_event").select(columns).distinct()
     in_order = Window.partitionBy(key).orderBy("_slice", F.desc("_is_event"))
     return (

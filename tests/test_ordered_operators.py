@@ -15,6 +15,7 @@ from pedalflow.operators.quantiles import distribution, lower_median, quantile
 from pedalflow.operators.runs import find_runs
 from pedalflow.operators.slices import numbered, slice_groups
 from tests.rows import tuples
+from tests.usage import usage_of
 
 KEYS = [1, 1, 1, 2, 3, 4]
 
@@ -118,6 +119,29 @@ def test_asof_join_takes_the_latest_state_whatever_the_slices(spark, rng, rows_p
     assert tuples(found) == [(n, key, at, *latest(key, at)) for n, key, at in events]
 
 
+def test_a_task_of_the_asof_join_needs_no_more_memory_for_a_longer_timeline(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    at = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2018-01-01')"
+
+    def task_memory(rows):
+        def join():
+            return asof_join(
+                spark.range(0, rows, 999).selectExpr("id", "id % 100 AS key", f"{at} AS at"),
+                spark.range(rows).selectExpr("id % 100 AS key", f"{at} AS since", "id AS serial"),
+                key="key",
+                event_time="at",
+                event_id="id",
+                state_time="since",
+                state_serial="serial",
+            ).collect()
+
+        found, usage = usage_of(spark, join)
+        assert {row.id: row.serial for row in found} == {n: n for n in range(0, rows, 999)}
+        return usage.task_memory
+
+    assert task_memory(4_000_000) < 2 * task_memory(1_000_000)
+
+
 def test_peak_overlap_counts_spans_from_the_day_before(spark, rng):
     spans = [(moment(rng, 6), rng.choice([1, 1_800, 7_200, 86_400])) for _ in range(80)]
 
