@@ -14,9 +14,12 @@ from pedalflow.llm.articles import article_blocks
 from pedalflow.llm.html_blocks import split_blocks
 from pedalflow.llm.main_text import deal_into_slices, extract_main_text
 from pedalflow.llm.suffix_array import repeat_spread, suffix_array
+from pedalflow.storage import filesystem
+from pedalflow.storage.workspace import disposable_workspace, workspace
 from tests.llm import corpus
 from tests.llm.corpus import invented_words, table
 from tests.rows import tuples
+from tests.usage import usage_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -130,6 +133,21 @@ def test_a_page_is_judged_against_its_whole_host_however_small_the_slices(spark)
     assert tuples(found, "page_id", "text", "n_repeated") == expected
 
 
+def test_a_large_host_takes_less_disk_than_its_html(spark):
+    rng = random.Random(4)
+    words = invented_words(rng, 300)
+    stories = [" ".join(rng.choices(words, k=600)) for _ in range(300)]
+    rows = [(number, "https://a.example/", f"<p>{story}") for number, story in enumerate(stories)]
+    pages = table(spark, rows, PAGES)
+    with disposable_workspace(spark):
+        found, usage = usage_of(
+            spark, lambda: tuples(extract_main_text(pages, slice_bytes=200_000), "page_id", "text")
+        )
+        stored = filesystem.size(spark, workspace(spark))
+    assert found == list(enumerate(stories))
+    assert stored + usage.stage_shuffle < sum(map(len, stories))
+
+
 def test_odd_repeated_and_very_long_rows(spark):
     words = invented_words(random.Random(2), 200_000)
     rows = [(1, None, None), (2, "no scheme", ""), (None, None, "<p>a"), (None, None, "<p>a")]
