@@ -13,6 +13,7 @@ from pedalflow.sources import tables
 from tests import rows
 from tests.compare import sql_frame
 from tests.rows import frame, snapshot, station, trip, tuples
+from tests.usage import usage_of
 
 HELD_OUT_RIDE = "right(ride_id, 1) IN ('0', '1', '2')"
 HELD_OUT_RIDER = "coalesce(right(user_day_code, 1) IN ('0', '1', '2'), false)"
@@ -118,6 +119,21 @@ def test_an_empty_station_forecast_sees_nothing_of_the_last_three_hours(spark):
     assert 0 < drained[4] < 1
 
 
+def test_a_task_of_the_empty_station_forecast_never_sorts_all_readings(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    reading = "struct(s AS id, 1 AS activate, 0 AS no_available, int((id + s) % 9) AS dock_bikes)"
+    snapshots = spark.range(15_000).selectExpr(
+        "id AS snapshot_id",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2018-01-01') AS taken_at",
+        f"transform(sequence(1L, 100L), s -> {reading}) AS stations",
+    )
+    forecasts, usage = usage_of(
+        spark, lambda: empty_stations.forecast_empty_stations(snapshots, date(2019, 1, 1)).count()
+    )
+    assert forecasts == (15_000 - 365 * 24) * 100
+    assert usage.task_memory < 250_000_000
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
 def test_clusters_are_a_repeatable_fixed_point_of_k_means(spark, request, data):
     data_dir = request.getfixturevalue(data)
