@@ -12,6 +12,7 @@ from pedalflow.storage.workspace import materialize_with
 
 _ORDER = ["_time", "_is_event", "_serial"]
 _ROWS_PER_TASK = 250_000
+_ROWS_PER_FILE = 50_000
 
 
 def asof_join(
@@ -32,7 +33,8 @@ def asof_join(
 
     No event is ever paired with more than one state: both sides are sorted into one timeline. That
     is cut into slices, each seeded with the state in which the earlier ones ended. Slices are
-    dealt over as many tasks as the rows need, so a longer timeline makes no task sort more.
+    dealt over as many tasks as the rows need, so a longer timeline makes no task sort more. The
+    tasks that deal them hold all that they read, so they too get a bounded number of rows.
     """
     fields = [name for name in states.columns if name != key]
     asked = events.withColumns(
@@ -41,7 +43,7 @@ def asof_join(
     known = states.select(key, state_time, F.lit(False), state_serial, F.struct(*fields))
     timeline = asked.unionByName(known.toDF(key, *_ORDER, "_state"), allowMissingColumns=True)
 
-    timeline, size = materialize_with(timeline, rows=F.count("*"))
+    timeline, size = materialize_with(timeline, _ROWS_PER_FILE, rows=F.count("*"))
     cores = events.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, ceil(size["rows"] / _ROWS_PER_TASK))
 

@@ -45,15 +45,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return unique_path(workspace(spark), purpose)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, rows_per_file: int | None = None) -> DataFrame:
     """Compute a frame once into a workspace table and return a scan of that table.
 
     Besides cutting the lineage, this tells Spark the true size of the result. A join with it is
     broadcast if it is under ``spark.sql.autoBroadcastJoinThreshold``, and is otherwise a plain
     shuffle join, the only kind whose hot keys adaptive execution can split.
+
+    Spark divides a scan by bytes, so a task gets any number of rows that compress well. But it
+    counts each file as 4 MB of a task's 128 MB, unless the session says otherwise. With
+    ``rows_per_file``, a task of the scan therefore reads at most 32 times that many rows.
     """
     path = work_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    frame.write.options(**limit).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -74,8 +79,10 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_with(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    frame: DataFrame, rows_per_file: int | None = None, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning aggregates of the frame taken in the same pass."""
     observation = Observation()
     observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    return materialize(observed, rows_per_file), observation.get

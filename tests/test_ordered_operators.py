@@ -142,6 +142,31 @@ def test_a_task_of_the_asof_join_needs_no_more_memory_for_a_longer_timeline(spar
     assert task_memory(4_000_000) < 2 * task_memory(1_000_000)
 
 
+def test_a_task_of_the_asof_join_deals_a_bounded_part_of_a_timeline_of_few_bytes(spark, configure):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    minute = "timestampadd(MINUTE, id DIV 100, TIMESTAMP_NTZ '2018-01-01')"
+    states = spark.range(2_400_000).selectExpr(
+        "id % 100 AS key", f"{minute} AS since", "id DIV 100 AS serial"
+    )
+    events = spark.range(0, 2_400_000, 2_399).selectExpr("id % 100 AS key", f"{minute} AS at", "id")
+
+    def joined():
+        return asof_join(
+            events,
+            states,
+            key="key",
+            event_time="at",
+            event_id="id",
+            state_time="since",
+            state_serial="serial",
+        ).collect()
+
+    found, usage = usage_of(spark, joined)
+    expected = [(event, event // 100) for event in range(0, 2_400_000, 2_399)]
+    assert sorted((row.id, row.serial) for row in found) == expected
+    assert usage.task_shuffle_rows <= 1_600_000
+
+
 def test_peak_overlap_counts_spans_from_the_day_before(spark, rng):
     spans = [(moment(rng, 6), rng.choice([1, 1_800, 7_200, 86_400])) for _ in range(80)]
 

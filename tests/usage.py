@@ -7,6 +7,7 @@ from typing import NamedTuple
 class Usage(NamedTuple):
     task_memory: int  # the most bytes that one task held for sorting and grouping
     stage_shuffle: int  # the most bytes that one stage wrote for a shuffle
+    task_shuffle_rows: int  # the most rows that one task wrote for a shuffle
 
 
 def usage_of(spark, work: Callable):
@@ -23,7 +24,7 @@ def usage_of(spark, work: Callable):
             yield newest_first.next()
 
     last = next((stage.stageId() for stage in stages()), -1)
-    result, memory, shuffle = work(), 0, 0
+    result, memory, shuffle, task_rows = work(), 0, 0, 0
     for stage in stages():
         if stage.stageId() <= last:
             break
@@ -31,4 +32,5 @@ def usage_of(spark, work: Callable):
         tasks = store.taskSummary(stage.stageId(), stage.attemptId(), largest)
         if tasks.isDefined():
             memory = max(memory, int(tasks.get().peakExecutionMemory().head()))
-    return result, Usage(memory, shuffle)
+            task_rows = max(task_rows, int(tasks.get().shuffleWriteMetrics().writeRecords().head()))
+    return result, Usage(memory, shuffle, task_rows)
