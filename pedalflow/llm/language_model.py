@@ -28,9 +28,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pedalflow.llm.batches import gathered, limit_batch_bytes, pieces, rows_of
 from pedalflow.llm.packed_keys import KeyFilter, deal, pack, unpack
 from pedalflow.llm.suffix_tree import (
+    BY_SUFFIX,
     MIN_COUNT,
     PSEUDO_COUNT,
     Tokens,
+    by_key,
+    by_suffix,
+    entries_of,
     grow,
     sequence_keys,
     sequences,
@@ -95,22 +99,25 @@ def train_language_model(docs: DataFrame, text: str = "text", max_depth: int = 3
         F.lit(0.0).alias("lift"),
         F.lit(False).alias("is_state"),
     )
-    waves = _wave_count(total, keys_per_token=1)
-    needed = F.col("lift").isNotNull() | (F.col("n") >= _MIN_IDLE_COUNT)
+    parts = _part_count(spark, total / _wave_count(total, keys_per_token=1))
 
     def grow_wave(above: DataFrame, repeated: Broadcast, depth: int, wave: _Wave) -> DataFrame:
-        parts = _part_count(spark, total / waves)
         counts = _count_sequences(texts, depth, repeated, parts, wave)
-        grown = grow(above, materialize(counts), log(total) / 2, wave.holds_column)
-        return grown if depth < max_depth else grown.where(needed).drop("probability")
+        grown = grow(above, counts, log(total) / 2, parts)
+        return grown if depth < max_depth else grown.drop("probability")
 
     def all_levels() -> DataFrame:
-        tree = level = root
+        tree, uses = root, total
+        above = materialize(by_key(root.where(F.col("n") >= MIN_COUNT), parts))
         for depth in range(1, max_depth + 1) if total else ():
-            above = level.where(~F.col("is_state") & (F.col("n") >= MIN_COUNT))
-            with _shipped(spark, KeyFilter.of(above)) as repeated:
+            # A sequence is counted only where one of the level above ends.
+            waves = _wave_count(total, keys_per_token=uses / total)
+            with _shipped(spark, KeyFilter.of(above, packed=True)) as repeated:
                 level = _all_waves(spark, partial(grow_wave, above, repeated, depth), waves)
-            tree = tree.unionByName(level, allowMissingColumns=True)
+            tree = tree.unionByName(entries_of(level), allowMissingColumns=True)
+            above = level.where(~F.col("is_state"))
+            [uses] = above.selectExpr("nvl(sum(uses), 0)").first()
+        needed = F.col("lift").isNotNull() | (F.col("n") >= _MIN_IDLE_COUNT)
         return tree.where(needed).drop("probability")
 
     return LanguageModel(materialize_only(spark, all_levels), max_depth, **corpus)
@@ -201,8 +208,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _count_sequences(
     texts: DataFrame, depth: int, repeated: Broadcast, parts: int, wave: _Wave
 ) -> DataFrame:
-    """``key, context, suffix, n`` for every repeated sequence of ``depth + 1`` tokens whose context
-    is in the wave.
+    """Every repeated sequence of ``depth + 1`` tokens whose context is in the wave, with its count,
+    packed by suffix.
 
     One can be repeated only if it is without its last word and without its first.
     """
@@ -223,12 +230,11 @@ def _count_sequences(
     def merge(part: pa.Table) -> pa.Table:
         contexts, suffixes = (unpack(part[name].to_pylist()) for name in ("contexts", "suffixes"))
         counts = unpack(part["counts"].to_pylist(), np.int32).astype(np.int64)
-        columns = _add_up(contexts, suffixes, counts)
+        _, *columns = _add_up(contexts, suffixes, counts)
         listed = columns[-1] >= MIN_COUNT
-        return pa.table([column[listed] for column in columns], ["key", "context", "suffix", "n"])
+        return by_suffix(parts, *(column[listed] for column in columns))
 
-    packed = texts.mapInArrow(tally, _PACKED_COUNTS)
-    return packed.groupBy("part").applyInArrow(merge, "key long, context long, suffix long, n long")
+    return texts.mapInArrow(tally, _PACKED_COUNTS).groupBy("part").applyInArrow(merge, BY_SUFFIX)
 
 
 def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple:
@@ -346,16 +352,34 @@ def _begin_scores(
     Rows and their tokens are counted in the first wave.
     """
     sizes = np.diff(tokens.starts, append=len(tokens.keys))
-    texts, found = np.repeat(np.arange(len(rows)), sizes), []
-    for keys, inside in sequences(tokens, depth):
+    texts, wanted, askers = np.repeat(np.arange(len(rows)), sizes), [], []
+    sums = np.zeros((len(rows), len(_SUMS)))
+    copies, n_tokens, n_known, worth, lift = sums.T
+    if wave.number == 0:
+        copies[:], n_tokens[:] = 1, sizes
+    for level, (keys, inside) in enumerate(sequences(tokens, depth)):
         ends = np.flatnonzero(inside & wave.holds(keys))
-        ends = ends.compress(scoring.may_hold(keys[ends]))
-        found.append((keys[ends], texts[ends]))
-    keys, owners = map(np.concatenate, zip(*found))
-    places = hot.keys.get_indexer(keys)
-    rare, once = np.flatnonzero(places < 0), np.full(len(rows), float(wave.number == 0))
-    sums = np.column_stack([once, once * sizes, *hot.sums(places, owners, len(rows))])
-    return keys[rare], rows[owners[rare]], rows, sums
+        # Most words are hot, and most longer sequences not in the tree at all.
+        if level:
+            ends = ends.compress(scoring.may_hold(keys[ends]))
+        places = hot.keys.get_indexer(keys[ends])
+        starts, rare = np.searchsorted(ends, tokens.starts), ends.compress(places < 0)
+        lift += _sum_runs(hot.lifts.take(places), starts)
+        if not level:
+            worths = hot.worths.take(places)
+            n_known += _sum_runs(np.sign(worths), starts)
+            worth += _sum_runs(worths, starts)
+            rare = rare.compress(scoring.may_hold(keys[rare]))
+        wanted.append(keys[rare])
+        askers.append(rows[texts[rare]])
+    return np.concatenate(wanted), np.concatenate(askers), rows, sums
+
+
+def _sum_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum from each start to the next, or to the end. A run may be empty."""
+    sums, filled = np.zeros(len(starts)), np.diff(starts, append=len(values)) > 0
+    sums[filled] = np.add.reduceat(values, starts[filled])
+    return sums
 
 
 def _answer(parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

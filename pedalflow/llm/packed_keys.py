@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -35,6 +36,26 @@ def unpack(packed: Iterable[bytes], dtype: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(packed), dtype)
 
 
+def packed_table(keys: np.ndarray, parts: int, **columns: np.ndarray) -> pa.Table:
+    """:func:`deal` as a table of ``part`` and the named columns."""
+    schema = pa.schema({"part": pa.int64()} | dict.fromkeys(columns, pa.binary()))
+    rows = [dict(zip(schema.names, row)) for row in deal(keys, parts, *columns.values())]
+    return pa.Table.from_pylist(rows, schema)
+
+
+def unpack_column(rows: pa.Table | pa.RecordBatch, name: str, dtype: type = np.int64) -> np.ndarray:
+    """:func:`unpack` for a column of a table."""
+    return unpack(rows[name].to_pylist(), dtype)
+
+
+def places_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each wanted key a place among ``keys``, which may repeat, or -1 if it has none."""
+    codes, distinct = pd.factorize(np.concatenate([keys, wanted]))
+    places = np.full(len(distinct), -1)
+    places[codes[: len(keys)]] = np.arange(len(keys))
+    return places[codes[len(keys) :]]
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """A Bloom filter of 32 MB for Python tasks. It only saves shuffle: with hundreds of millions of
@@ -44,11 +65,14 @@ class KeyFilter:
     leak: float  # about the share of other keys that it lets through
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "KeyFilter":
-        """The filter of the hashes in the column ``key``."""
+    def of(cls, rows: DataFrame, packed: bool = False) -> "KeyFilter":
+        """The filter of the hashes in the column ``key``, which may be ``packed``."""
 
         def by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = ((batch["key"].to_numpy(),) for batch in batches)
+            found = (
+                (unpack_column(batch, "key") if packed else batch["key"].to_numpy(),)
+                for batch in batches
+            )
             for [keys] in gathered(found, _BUFFERED_KEYS):
                 columns = zip(*deal(keys, _FILTER_PARTS, keys))
                 yield pa.record_batch(list(map(pa.array, columns)), ["part", "keys"])

@@ -10,20 +10,27 @@ that it lists has the rest of the way to its own probability. A token's score in
 is thus the root's plus the lifts on the way there, and a text's is a sum over its word sequences.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pedalflow.llm.batches import gathered
+from pedalflow.llm.packed_keys import packed_table, places_of, unpack, unpack_column
 from pedalflow.llm.words import scramble
 
 END = 0  # stands for the hash of the token that ends every text
 PSEUDO_COUNT = 0.5
 MIN_COUNT = 2
+BY_SUFFIX = "part long, context binary, suffix binary, n binary"
+_BY_CONTEXT = "part long, context binary, key binary, n binary, inherited binary"
+_BY_KEY = "part long, key binary, n binary, probability binary"
+_LEVEL = f"{_BY_KEY}, lift binary, is_state boolean, uses long"
+_BUFFERED_ENTRIES = 500_000
 _DISCOUNT = 0.75
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,7 +60,7 @@ def _word_keys(spelled: bytes, firsts: np.ndarray, stops: np.ndarray) -> np.ndar
 
     def groups(at: np.ndarray, to_end: np.ndarray) -> np.ndarray:
         values = from_each_byte[at] << (8 * np.maximum(8 - to_end, 0)).view(np.uint64)
-        return scramble(scramble(values) + to_end.view(np.uint64))
+        return scramble(values + to_end.view(np.uint64) * _ODD)
 
     lengths = stops - firsts
     keys, longer = groups(firsts, lengths), np.flatnonzero(lengths > 8)
@@ -66,8 +73,12 @@ def _word_keys(spelled: bytes, firsts: np.ndarray, stops: np.ndarray) -> np.ndar
 
 def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     """The hash of each sequence, from those of it without its last word and without its first."""
-    combined = contexts.view(np.uint64) * _ODD + suffixes.view(np.uint64) + _ODD
-    return scramble(combined).view(np.int64)
+    combined = contexts.view(np.uint64) * _ODD
+    # Both are hashes already, so one fold of the high bits into the low ones mixes them enough.
+    combined ^= combined >> np.uint64(32)
+    combined += suffixes.view(np.uint64)
+    combined += _ODD
+    return combined.view(np.int64)
 
 
 def sequences(tokens: Tokens, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -82,46 +93,101 @@ def sequences(tokens: Tokens, depth: int) -> list[tuple[np.ndarray, np.ndarray]]
     return levels
 
 
-def grow(
-    above: DataFrame, counts: DataFrame, penalty: float, is_counted: Callable[[str], Column]
-) -> DataFrame:
-    """The next level, from ``key, context, suffix, n`` for the sequences that it lists.
+def grow(above: DataFrame, counts: DataFrame, penalty: float, parts: int) -> DataFrame:
+    """The next level, from the sequences that it lists, as :func:`by_suffix` packs them.
 
-    ``above`` has ``key, n, probability`` for the sequences of the level above. The result has
-    those columns, ``lift`` and ``is_state``: a row for each sequence, whose lift is null unless a
-    state lists it, and a row for each retained context. ``is_counted`` tells which keys of a column
-    are among the contexts that ``counts`` covers, each with all its sequences.
+    A level is a table of ``key, n, probability, lift``, packed by the part of the key. It has an
+    entry for each sequence, whose lift is NaN unless a state lists it. Rows that are ``is_state``
+    have one for each retained context, and ``uses`` is the sum of a row's counts. ``above`` holds
+    the sequences of the level above, in as many ``parts``. ``counts`` may cover only some contexts,
+    each with all its sequences.
 
     A context is retained if its count times its divergence from its suffix state, which is the
     log-likelihood that it gains, exceeds ``penalty`` for each word that it lists.
+
+    A sequence meets the level above twice, in the part of its suffix and in that of its context.
+    Both sides stay packed, since shuffling and sorting a row for each costs more than the test.
     """
-    n, total, inherited = F.col("n"), F.col("total"), F.col("inherited")
-    suffixes = above.selectExpr("key AS suffix", "probability AS inherited")
-    # Spark infers this filter for one use of the sequences. With it on both, they share a shuffle.
-    counts = counts.where(is_counted("context"))
-    listed = counts.join(suffixes, "suffix").drop("suffix").repartition("context")
-    contexts = listed.groupBy("context").agg(
-        F.count("*").alias("words"),
-        F.max("key").alias("last"),
-        F.sum(n).alias("n"),
-        F.sum(inherited).alias("inherited"),
-        F.sum(n * F.log((n - _DISCOUNT) / inherited)).alias("fit"),
-    )
-    left_over = (total - n + _DISCOUNT * F.col("words")) / total
-    backoff = left_over / F.greatest(1 - inherited, F.lit(1e-15))
-    gain = F.col("fit") - n * F.log(total) + (total - n) * F.log(backoff)
-    totals = above.where(is_counted("key")).selectExpr("key AS context", "n AS total")
-    states = (
-        contexts.join(totals, "context")
-        .where(gain > penalty * F.col("words"))
-        .select("context", "total", "last", F.log10(backoff).alias("lift"))
-    )
-    own = (n - _DISCOUNT) / total
-    entry = [F.col("key"), n, F.coalesce(own, inherited), F.log10(own / inherited) - F.col("lift")]
-    state = [F.expr("IF(key = last, context, NULL)"), total, F.lit(None), F.col("lift")]
-    both = F.stack(F.lit(2), *entry, F.lit(False), *state, F.lit(True))
-    return (
-        listed.join(states, "context", "left")
-        .select(both.alias("key", "n", "probability", "lift", "is_state"))
-        .where("key IS NOT NULL")
-    )
+
+    def inherit(counted: pa.Table, entries: pa.Table) -> pa.Table:
+        return _inherit(counted, entries, parts)
+
+    def decide(listed: pa.Table, entries: pa.Table) -> pa.Table:
+        return _test_contexts(listed, entries, penalty, parts)
+
+    entries = above.select("part", "key", "n", "probability").groupBy("part")
+    listed = counts.groupBy("part").cogroup(entries).applyInArrow(inherit, _BY_CONTEXT)
+    return listed.groupBy("part").cogroup(entries).applyInArrow(decide, _LEVEL)
+
+
+def by_key(words: DataFrame, parts: int) -> DataFrame:
+    """Rows of ``key, n, probability``, packed as :func:`grow` takes the level above."""
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (tuple(column.to_numpy() for column in batch.columns) for batch in batches)
+        for key, n, probability in gathered(found, _BUFFERED_ENTRIES):
+            yield from packed_table(key, parts, key=key, n=n, probability=probability).to_batches()
+
+    return words.select("key", "n", "probability").mapInArrow(packed, _BY_KEY)
+
+
+def entries_of(level: DataFrame) -> DataFrame:
+    """A row ``key, n, lift, is_state`` for each packed entry, with null where it has no lift."""
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n = (unpack_column(batch, name) for name in ("key", "n"))
+            lift = pa.array(unpack_column(batch, "lift", np.float64), from_pandas=True)
+            sizes = pc.binary_length(batch["key"]).to_numpy() // key.itemsize
+            is_state = np.repeat(batch["is_state"].to_numpy(zero_copy_only=False), sizes)
+            yield pa.record_batch({"key": key, "n": n, "lift": lift, "is_state": is_state})
+
+    wanted = level.select("key", "n", "lift", "is_state")
+    return wanted.mapInArrow(unpacked, "key long, n long, lift double, is_state boolean")
+
+
+def by_suffix(parts: int, context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> pa.Table:
+    """Sequences and their counts as rows of ``BY_SUFFIX``, one for each part of the suffixes."""
+    return packed_table(suffix, parts, context=context, suffix=suffix, n=n)
+
+
+def _inherit(counts: pa.Table, entries: pa.Table, parts: int) -> pa.Table:
+    """One part's sequences with their suffixes' probabilities, packed by context."""
+    places = places_of(unpack_column(counts, "suffix"), unpack_column(entries, "key"))
+    found = places >= 0
+    context, suffix, n = (unpack_column(counts, name)[found] for name in ("context", "suffix", "n"))
+    inherited = unpack_column(entries, "probability", np.float64)[places[found]]
+    key = sequence_keys(context, suffix)
+    return packed_table(context, parts, context=context, key=key, n=n, inherited=inherited)
+
+
+def _test_contexts(listed: pa.Table, entries: pa.Table, penalty: float, parts: int) -> pa.Table:
+    """The rows of a level for one part's contexts, from all the sequences that they list."""
+    contexts, totals = (unpack_column(entries, name) for name in ("key", "n"))
+    places = places_of(unpack_column(listed, "context"), contexts)
+    found = places >= 0
+    key, n = (unpack_column(listed, name)[found] for name in ("key", "n"))
+    inherited = unpack_column(listed, "inherited", np.float64)[found]
+    owners, listing = pd.factorize(places[found])
+    contexts, totals = contexts[listing], totals[listing]
+
+    own = (n - _DISCOUNT) / totals[owners]
+    words, unlisted = np.bincount(owners), totals - np.bincount(owners, n)
+    left_over = (unlisted + _DISCOUNT * words) / totals
+    backoff = left_over / np.maximum(1 - np.bincount(owners, inherited), 1e-15)
+    gain = np.bincount(owners, n * np.log(own / inherited)) + unlisted * np.log(backoff)
+    retained = gain > penalty * words
+
+    in_state, lifts = retained[owners], np.log10(backoff)
+    lift = np.where(in_state, np.log10(own / inherited) - lifts[owners], np.nan)
+    states = contexts[retained], totals[retained], np.full(retained.sum(), np.nan), lifts[retained]
+    followers = key, n, np.where(in_state, own, inherited), lift
+    return pa.concat_tables([_level(followers, False, parts), _level(states, True, parts)])
+
+
+def _level(entries: tuple, is_state: bool, parts: int) -> pa.Table:
+    key, n, probability, lift = entries
+    packed = packed_table(key, parts, key=key, n=n, probability=probability, lift=lift)
+    uses = pa.array([unpack([counts]).sum() for counts in packed["n"].to_pylist()], pa.int64())
+    marked = packed.append_column("is_state", pa.repeat(is_state, len(packed)))
+    return marked.append_column("uses", uses)

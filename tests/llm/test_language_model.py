@@ -103,6 +103,19 @@ def test_waves_shuffle_less_at_a_time_and_change_no_score(spark, monkeypatch):
     assert in_waves.stage_shuffle < 0.7 * at_once.stage_shuffle
 
 
+def test_training_does_not_shuffle_a_row_for_each_repeated_sequence(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(language_model, "_part_count", lambda *_: 8)
+    rng = random.Random(4)
+    words = corpus.invented_words(rng, 200)
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(40)] * 2 + phrases(rng, 50)
+    docs, plain = table(spark, enumerate(texts)), PlainModel(texts, depth=2)
+    model, usage = usage_of(spark, lambda: train_language_model(docs, max_depth=2))
+    lifts = sorted(row.lift for row in model.tree.where("is_state").collect())
+    assert lifts == pytest.approx(sorted(log10(backoff) for _, backoff in plain.states.values()))
+    assert lifts and usage.task_shuffle_rows < 1_000
+
+
 def test_a_phrase_seen_twice_is_learnt_among_millions_of_other_words(spark):
     training = ["filler " * 100_000] * 45 + ["rare phrase"] * 2
     model = train_language_model(table(spark, enumerate(training)))
